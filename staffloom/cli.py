@@ -9,6 +9,8 @@ from decimal import Decimal
 
 from staffloom.catalog import all_jobs, jobs_by_subject
 from staffloom.session import build_session
+from staffloom.sources.scratch import scratch_scope
+from staffloom.sources.warehouse import Snapshot
 
 
 def parse_option(text: str) -> tuple[str, object]:
@@ -46,6 +48,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--save", metavar="FOLDER", help="write the whole result to this new Parquet folder")
     run.add_argument("--rows", type=int, default=20, help="how many rows to print (default: %(default)s)")
     run.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    tables = commands.add_parser("tables", help="show what an output folder holds")
+    tables.add_argument("folder")
+    tables.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     return parser
 
 
@@ -56,12 +61,22 @@ def _print_catalog() -> None:
             print(f"  {name}: {inspect.getdoc(job).splitlines()[0].replace('``', '')}")
 
 
+def _print_tables(state: Snapshot) -> None:
+    print(f"release {state.version}")
+    for table in state.table_names:
+        print(f"  {table}: {', '.join(state.read(table).columns)}")
+    for folder in state.superseded_folders():
+        print(f"no longer in use: {folder}")
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Carry out one command."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
         return _print_catalog()
+    if args.command == "tables":
+        return _print_tables(Snapshot.of(build_session(args.master), args.folder))
     job = all_jobs().get(args.job) or parser.error(f"no job {args.job!r}; see 'staffloom list'")
     if args.command == "describe":
         options = (p for p in inspect.signature(job).parameters.values() if p.kind == p.KEYWORD_ONLY)
@@ -72,8 +87,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         inspect.signature(job).bind(None, args.input, **options)
     except TypeError as mistake:
         parser.error(f"{args.job} {mistake}")
-    result = job(build_session(args.master), args.input, **options)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(args.rows, truncate=False)
+    with scratch_scope():
+        result = job(build_session(args.master), args.input, **options)
+        if args.save:
+            result.write.parquet(args.save)
+        else:
+            result.show(args.rows, truncate=False)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def exact_mean(total: Column | str, count: Column | str) -> Column:
     """A total of ``decimal(10,2)`` amounts over their number, to 20 places; null if there are none.
 
-    ``F.avg`` keeps six places, so rounding it to cents rounds twice and can miss by a cent in a group of
+    ``F.avg`` is already rounded to six places, so rounding it to cents can miss by a cent in a group of
     some thousand rows. Twenty places keep rounding and comparisons exact up to 10^17 rows.
     """
     amount = (F.col(total) if isinstance(total, str) else total).cast("decimal(20,2)")

@@ -5,13 +5,15 @@ structs ``old`` and ``new``. ``old`` means nothing for an INSERT, nor does ``new
 is read into the same form, so audit trails and summaries follow either in the same way.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffloom.operators.ordering import top_per_group
+from staffloom.operators.rules import RulesBroken
 
 INSERT, UPDATE, DELETE = OPS = ("INSERT", "UPDATE", "DELETE")
 
@@ -33,6 +35,10 @@ class Change:
         """The rows as they were, for updates and deletes."""
         return old_rows(self.log)
 
+    def then(self, following: "Change") -> "Change":
+        """This change and one that was made to its result, as a single change."""
+        return Change(following.after, self.log.unionByName(following.log))
+
 
 def new_rows(log: DataFrame) -> DataFrame:
     """The rows that a log adds."""
@@ -97,6 +103,28 @@ def update_from(table: DataFrame, source: DataFrame, key: str, columns: Sequence
     return update_where(joined, F.col("_source").isNotNull(), values, table.columns)
 
 
+class Staged(NamedTuple):
+    """The change of the stages that passed, each stage's fate, and why the one that was undone failed."""
+
+    change: Change
+    outcomes: list[Literal["kept", "undone", "skipped"]]
+    failure: str | None
+
+
+def apply_in_stages(table: DataFrame, stages: Sequence[Callable[[DataFrame], Change]]) -> Staged:
+    """Apply changes in order and keep the last state that passed.
+
+    Each stage gets the table as the earlier ones left it, and raises ``RulesBroken`` if its change must not stand.
+    """
+    kept = insert_rows(table, table.limit(0))
+    for passed, stage in enumerate(stages):
+        try:
+            kept = kept.then(stage(kept.after))
+        except RulesBroken as failure:
+            return Staged(kept, ["kept"] * passed + ["undone"] + ["skipped"] * (len(stages) - passed - 1), str(failure))
+    return Staged(kept, ["kept"] * len(stages), None)
+
+
 def feed_log(feed: DataFrame, key: str, columns: Sequence[str], *extra: str) -> DataFrame:
     """The log form of a feed with flat ``old_<column>`` and ``new_<column>`` values.
 

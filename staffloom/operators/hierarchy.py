@@ -161,10 +161,11 @@ def _hop(rows: DataFrame, chains: DataFrame, merges: _Merges) -> DataFrame:
 
 
 def _extended(chains: DataFrame, merges: _Merges) -> DataFrame:
-    rows = chains
+    """One pass in which each open chain is extended."""
+    rows = chains.where(F.col("_above").isNotNull())
     for _ in range(_HOPS_PER_PASS):
         rows = _hop(rows, chains, merges)
-    return rows
+    return rows.unionByName(chains.where(F.col("_above").isNull()))
 
 
 def _attach(nodes: DataFrame, parent: str, chains: DataFrame, merges: _Merges) -> DataFrame:

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staffloom.sources.scratch import measured
+
 _JOIN_HINTS = {"hash": "shuffle_hash", "merge": "merge", "broadcast": "broadcast"}
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -29,12 +31,13 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 def lookup(rows: DataFrame, entries: DataFrame, on: str | list[str] | Column, how: str = "left") -> DataFrame:
     """Join ``rows``, of which many may share a key, to ``entries`` that were computed per key.
 
-    Spark splits a hot key's partition only if the join shuffles both sides itself. Entries that come from
-    a grouping or join on the same key are already partitioned by it, so a plain join would hand all rows
-    of the hot key to one task. Rebalancing the entries restores the split, and lets Spark measure them
-    before it decides on a broadcast. Entries read straight from files need only a plain join.
+    Spark splits a hot key's partition only if the join shuffles both sides itself. Entries that come from a
+    grouping or join on the same key are already partitioned by it, so a plain join would hand all rows of the
+    hot key to one task. Measured entries are either broadcast or shuffled afresh.
+
+    Spark also forgoes the split if the next step groups or joins on the same key, so aggregate before the join.
     """
-    return rows.join(entries.hint("rebalance"), on, how)
+    return rows.join(measured(entries), on, how)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

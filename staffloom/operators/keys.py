@@ -63,7 +63,7 @@ def with_supplied_or_drawn_keys(
     key, and otherwise ``supplied``. The other rows get ``generated`` keys beyond all of these.
     """
     bringing = rows.where(F.col(key).isNotNull())
-    rules = [NotTaken("clash", [key], "table"), Unique("clash", [key], spare="lowest")]
+    rules = [NotTaken("clash", "table", {key: key}), Unique("clash", [key], spare="lowest")]
     is_free = F.col("broken_rules") == ""
     supplied = (
         with_broken_rules(bringing, rules, row_key, lambda _: table)

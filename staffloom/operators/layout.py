@@ -20,7 +20,7 @@ REBUILD_ABOVE = 30
 TARGET_FILE_BYTES = 128 * 2**20
 ROWS_PER_BUCKET = 5_000_000
 
-# Order within a file is judged on runs of 2^7 rows, far finer than any page that a reader could skip.
+# Order within a file is measured on runs of 2^7 rows, far finer than any page that a reader could skip.
 _BITS_PER_RUN = 7
 
 
@@ -94,7 +94,7 @@ def advice(disorder_pct: Column) -> Column:
 
 
 def with_disorder(parts: DataFrame, low: str, high: str, name: str) -> DataFrame:
-    """Judge one table from the key ranges of its files or folders.
+    """Assess one table from the key ranges of its files or folders.
 
     Adds ``name``, the number of other parts whose range a part overlaps, and for the table as a whole
     ``disorder_pct``, the share of parts that overlap any, and the ``advice`` that follows from it.

@@ -1,6 +1,6 @@
 """Statistics that describe a table: its columns, its possible keys and its relationships."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from staffloom.functions.numbers import or_zero
 from staffloom.functions.text import comparable
-from staffloom.operators.joins import any_of
+from staffloom.operators.joins import any_of, union_all
 
 # A sketch of 2^14 buckets has a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -17,33 +17,42 @@ _SKETCH_BITS = 14
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column, exactly: ``row_count``, ``null_count``, ``distinct_count``, ``min_value``, ``max_value``.
 
-    The extremes are found in the column's own type and then written as text, times to the second.
+    Each column is read by itself and grouped in its own type. The extremes become text, times to the second.
     """
 
-    def as_text(value: Column, name: str) -> Column:
-        text = value.cast("string")
+    def of_column(name: str) -> DataFrame:
         is_time = isinstance(rows.schema[name].dataType, TimestampType | TimestampNTZType)
-        return F.substring_index(text, ".", 1) if is_time else text
+        texts = (extreme("value").cast("string") for extreme in (F.min, F.max))
+        lowest, highest = (F.substring_index(text, ".", 1) if is_time else text for text in texts)
+        return (
+            rows.groupBy(F.col(name).alias("value"))
+            .count()
+            .agg(
+                F.lit(name).alias("column_name"),
+                or_zero(F.sum("count")).alias("row_count"),
+                or_zero(F.sum(F.when(F.isnull("value"), F.col("count")))).alias("null_count"),
+                F.count("value").alias("distinct_count"),
+                lowest.alias("min_value"),
+                highest.alias("max_value"),
+            )
+        )
 
-    extremes = _per_column(
-        rows,
-        lambda name: [as_text(F.min(name), name).alias("min_value"), as_text(F.max(name), name).alias("max_value")],
-    )
-    texts = rows.select(*(F.col(name).cast("string") for name in rows.columns))
-    distinct = texts.unpivot([], rows.columns, "column_name", "value").dropna().distinct().groupBy("column_name")
-    return extremes.join(distinct.count(), "column_name", "left").select(
-        "column_name", "row_count", "null_count", or_zero("count").alias("distinct_count"), "min_value", "max_value"
-    )
+    return union_all(map(of_column, rows.columns))
 
 
 def estimated_profile(rows: DataFrame) -> DataFrame:
     """Per column ``row_count``, ``null_count`` and ``approx_distinct``, in one scan that shuffles no rows."""
 
-    def estimate(name: str) -> list[Column]:
+    def of_column(name: str) -> Column:
         hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-        return [F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS)).alias("approx_distinct")]
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("row_count"),
+            (F.count("*") - F.count(name)).alias("null_count"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS)).alias("approx_distinct"),
+        )
 
-    return _per_column(rows, estimate)
+    return rows.agg(F.array(*map(of_column, rows.columns)).alias("lines")).select(F.inline("lines"))
 
 
 def histogram_bounds(rows: DataFrame, column: str, steps: int, rank_error: float) -> DataFrame:
@@ -101,16 +110,3 @@ def cardinality(rows: DataFrame, left: str, right: str, key: Sequence[str] = ())
     many_right, many_left = F.col("max_right_per_left") > 1, F.col("max_left_per_right") > 1
     kind = F.when(many_right & many_left, "M:N").when(many_right, "1:N").when(many_left, "N:1").otherwise("1:1")
     return sides.agg(*(or_zero(F.max(name)).alias(name) for name in sides.columns)).withColumn("cardinality", kind)
-
-
-def _per_column(rows: DataFrame, figures: Callable[[str], list[Column]]) -> DataFrame:
-    lines = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(name)).alias("null_count"),
-            *figures(name),
-        )
-        for name in rows.columns
-    ]
-    return rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))

@@ -13,10 +13,11 @@ from pyspark.sql.types import DateType
 
 from staffloom.operators.joins import lookup
 from staffloom.operators.ordering import numbered
-from staffloom.sources.scratch import stored
+from staffloom.sources.scratch import measured, stored
 
-# Bins come in widths of 1, 16, 256 and so on, and a range is cut into at most 17 bins of one width.
+# Bins come in widths of 1, 16, 256 and so on up to 2^60, and a range is cut into at most 17 bins of one width.
 _BITS_PER_WIDTH = 4
+_MOST_BITS = 60
 _MOST_BINS = 2**_BITS_PER_WIDTH + 1
 MAX_BROADCAST_BINS = 200_000
 
@@ -49,7 +50,7 @@ def range_join(
     """
     start, end = _whole_number(ranges, low), _whole_number(ranges, high)
     length = end.cast("decimal(20,0)") - start + 1
-    own_bits = (F.floor(F.log2(length) / _BITS_PER_WIDTH) * _BITS_PER_WIDTH).cast("int")
+    own_bits = F.least(F.floor(F.log2(length) / _BITS_PER_WIDTH) * _BITS_PER_WIDTH, F.lit(_MOST_BITS)).cast("int")
     valid = _valid(ranges, low, high)
     count, total_length, in_use = valid.agg(F.count("*"), F.sum(length), F.collect_set(own_bits)).first()
 
@@ -88,9 +89,9 @@ def overlapping_pairs(ranges: DataFrame, group: Sequence[str], key: str, low: st
     ``key`` is unique within a group. The result has the ``group`` columns, ``<key>_a`` and ``<key>_b``
     (the lower and the higher key), and the shared stretch as ``overlap_start`` and ``overlap_end``.
     """
-    valid = _valid(ranges, low, high).dropna(subset=list(group))
+    valid = measured(_valid(ranges, low, high).select(*group, key, low, high).dropna())
     boxed = valid.select(*group, F.struct(key, low, high).alias("_a"))
-    crowded = stored(valid.groupBy(*group).count().where(F.col("count") > MAX_DIRECT_RANGES).drop("count"))
+    crowded = measured(valid.groupBy(*group).count().where(F.col("count") > MAX_DIRECT_RANGES).drop("count"))
     a, b = F.col("_a"), F.col("_b")
 
     def direct_pairs(few: DataFrame) -> DataFrame:

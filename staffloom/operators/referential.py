@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffloom.operators.changes import DELETE, Change, delete_where, log_of, old_rows, update_where
-from staffloom.operators.joins import all_of
-from staffloom.operators.rules import Action, ForeignKey, Rule
-from staffloom.operators.validation import RulesBroken, Tables
+from staffloom.operators.joins import all_of, lookup
+from staffloom.operators.rules import Action, ForeignKey, Rule, RulesBroken
+from staffloom.operators.validation import Tables
 from staffloom.sources.scratch import stored
 
 Rules = Mapping[str, Sequence[Rule]]
@@ -35,7 +35,7 @@ def delete_with_actions(tables: Tables, rules: Rules, table: str, keys: DataFram
     """
     state = _State(tables)
     rows = tables(table)
-    gone = {table: stored(rows.join(keys, keys.columns, "left_semi"))}
+    gone = {table: stored(lookup(rows, keys, keys.columns, "left_semi"))}
     remaining = rows.join(gone[table], keys.columns, "left_anti").select(*rows.columns)
     state.add(table, Change(remaining, log_of(DELETE, gone[table], rows.columns)))
     for parent in _cascade_order(table, rules):
@@ -81,9 +81,7 @@ class _State:
         return self.changes[table].after if table in self.changes else self._tables(table)
 
     def add(self, table: str, change: Change) -> None:
-        if table in self.changes:
-            change = Change(change.after, self.changes[table].log.unionByName(change.log))
-        self.changes[table] = change
+        self.changes[table] = self.changes[table].then(change) if table in self.changes else change
 
 
 def _as_child_keys(parents: DataFrame, link: ForeignKey) -> DataFrame:

@@ -6,6 +6,10 @@ from enum import StrEnum
 from typing import Literal
 
 
+class RulesBroken(ValueError):
+    """A change was refused because its result would break a rule."""
+
+
 class Action(StrEnum):
     """What becomes of the rows that refer to a parent when it is deleted or gets a new key."""
 
@@ -41,11 +45,11 @@ class Unique:
 
 @dataclass(frozen=True)
 class NotTaken:
-    """No row of the stored ``table`` has this row's values in ``columns``. A row with a null passes."""
+    """No row of the stored ``table`` has this row's values in ``columns``, mapped to its own. Nulls pass."""
 
     name: str
-    columns: Sequence[str]
     table: str
+    columns: Mapping[str, str]
     kind: str = "unique"
 
 

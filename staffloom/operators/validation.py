@@ -12,15 +12,12 @@ from pyspark.sql import functions as F
 
 from staffloom.functions.text import comparable, text_length
 from staffloom.operators.joins import all_of, any_of, lookup, union_all
-from staffloom.operators.rules import Check, ForeignKey, NotTaken, Rule, Unique
+from staffloom.operators.rules import Check, ForeignKey, NotTaken, Rule, RulesBroken, Unique
+from staffloom.sources.scratch import fits_broadcast, measured
 
 Tables = Callable[[str], DataFrame]
 
 
-class RulesBroken(ValueError):
-    """A change was refused because its result would break a rule."""
-
-
 class _Tested(NamedTuple):
     """Rows with the working columns that the rules need, and for each rule whether a row breaks it."""
 
@@ -36,15 +33,12 @@ class _Tested(NamedTuple):
         }
 
 
-def with_broken_rules(
-    rows: DataFrame, rules: Sequence[Rule], key: Sequence[str], tables: Tables, small_batch: bool = False
-) -> DataFrame:
+def with_broken_rules(rows: DataFrame, rules: Sequence[Rule], key: Sequence[str], tables: Tables) -> DataFrame:
     """Add ``broken_rules``: the names of the rules a row breaks, sorted and joined by ',', '' if none.
 
-    ``tables`` reads the tables that the rules name. Set ``small_batch`` if they are far larger than
-    ``rows``; they are then cut down to the values in ``rows`` first, and never shuffled whole.
+    ``key`` tells the rows apart, and ``tables`` reads the other tables that the rules name.
     """
-    tested = _test(rows, rules, key, tables, small_batch)
+    tested = _test(rows, rules, key, tables)
     names = (F.when(broken, name) for name, broken in tested.by("name").items())
     return tested.rows.select(*rows.columns, F.concat_ws(",", *names).alias("broken_rules"))
 
@@ -147,9 +141,7 @@ def key_defects(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def _test(
-    rows: DataFrame, rules: Sequence[Rule], key: Sequence[str], tables: Tables, small_batch: bool = False
-) -> _Tested:
+def _test(rows: DataFrame, rules: Sequence[Rule], key: Sequence[str], tables: Tables) -> _Tested:
     joined, breaks = rows, []
     for number, rule in enumerate(rules):
         if isinstance(rule, Check):
@@ -165,7 +157,7 @@ def _test(
             broken = F.expr(f"({rule.where}) IS TRUE") & F.col(spared).isNotNull()
             breaks.append((rule, broken & (F.col(spared) != _row_key(key)) if rule.spare else broken))
         else:
-            entries = _stored_values(rule, tables, rows.select(*own) if small_batch else None).toDF(*names)
+            entries = _stored_values(rule, tables, rows.select(*own)).toDF(*names)
             joined = joined.join(entries, all_of(value == entry for value, entry in pairs), "left")
             found = F.col(names[0]).isNotNull()
             complete = all_of(value.isNotNull() for value in own)
@@ -189,14 +181,15 @@ def _repeated_values(rows: DataFrame, rule: Unique, values: list[Column], key: S
     )
 
 
-def _stored_values(rule: ForeignKey | NotTaken, tables: Tables, wanted: DataFrame | None) -> DataFrame:
-    """The values that the other table of a rule holds, each once, and only the ``wanted`` ones if given."""
+def _stored_values(rule: ForeignKey | NotTaken, tables: Tables, wanted: DataFrame) -> DataFrame:
+    """The values that the other table of a rule holds, each once, with at least the ``wanted`` ones among them."""
     is_key = isinstance(rule, ForeignKey)
     table = tables(rule.parent if is_key else rule.table)
-    columns = list(rule.columns.values() if is_key else rule.columns)
+    columns = list(rule.columns.values())
     values = table.select(*comparable(table, columns)).toDF(*columns)
-    if wanted is not None:
-        values = lookup(values, wanted.toDF(*columns).distinct(), columns, "left_semi")
+    if not fits_broadcast(values) and fits_broadcast(wanted):
+        # A small batch against a large table: scanning the table is enough, and it need not be shuffled.
+        values = values.join(wanted.toDF(*columns), columns, "left_semi")
     elif is_key and "string" not in dict(values.dtypes).values():
         return values
-    return values.distinct().hint("rebalance")
+    return measured(values.distinct())

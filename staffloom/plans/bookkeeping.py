@@ -1,6 +1,6 @@
 """What is published along with a change of employees: audit records, the summary and key counters."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,7 @@ from staffloom.operators.changes import feed_log
 from staffloom.operators.keys import Drawn, KeyCounter
 from staffloom.operators.summaries import Summary
 from staffloom.plans.terms import IS_ACTIVE
+from staffloom.session import side_by_side
 from staffloom.sources.schemas import COLUMNS
 from staffloom.sources.warehouse import Release, Snapshot
 
@@ -70,11 +71,6 @@ def with_audit_ids(release: Release, records: DataFrame) -> DataFrame:
     return record_keys(release, "employee_audit", drawn).select(*AUDIT_COLUMNS)
 
 
-def audit_of(release: Release, log: DataFrame) -> dict[str, DataFrame]:
-    """The rows to append to the audit table for a stamped log of employees."""
-    return {"employee_audit": with_audit_ids(release, employee_audit_records(log))}
-
-
 def summary_after(release: Release, log: DataFrame) -> dict[str, DataFrame]:
     """The department summary to publish with a change of employees; nothing if none is kept."""
     if not release.has("dept_summary"):
@@ -86,3 +82,14 @@ def start_summary(release: Release) -> None:
     """Store the department summary of the current employees, unless one is kept already."""
     if not release.has("dept_summary"):
         release.write({"dept_summary": DEPT_SUMMARY.build(release.read("employees"))})
+
+
+def write_with_audit(
+    release: Release, log: DataFrame, replace: Mapping[str, DataFrame], append: Mapping[str, DataFrame] | None = None
+) -> None:
+    """Write a job's tables along with the audit records and the summary for its stamped ``log`` of employees."""
+    side_by_side(
+        release.spark,
+        lambda: release.write({**replace, **summary_after(release, log)}, append),
+        lambda: release.write(append={"employee_audit": with_audit_ids(release, employee_audit_records(log))}),
+    )

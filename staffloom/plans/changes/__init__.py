@@ -7,7 +7,7 @@ from staffloom.plans.changes.departments import (
     department_dissolve,
     department_renumber,
 )
-from staffloom.plans.changes.employees import employee_offboarding, view_write_through
+from staffloom.plans.changes.employees import employee_offboarding, phone_backfill, view_write_through
 from staffloom.plans.changes.money import budget_transfers, staged_salary_raise
 
 __all__ = [
@@ -18,6 +18,7 @@ __all__ = [
     "department_dissolve",
     "department_renumber",
     "employee_offboarding",
+    "phone_backfill",
     "staged_salary_raise",
     "view_write_through",
 ]

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from staffloom.functions.numbers import or_zero
 from staffloom.operators.changes import Change
 from staffloom.operators.joins import union_all
+from staffloom.operators.ordering import top_per_group
 from staffloom.operators.referential import delete_with_actions, referring_rows, rekey_with_actions
-from staffloom.operators.rules import Action, ForeignKey, NotTaken, Unique, required
-from staffloom.operators.validation import RulesBroken, with_broken_rules
+from staffloom.operators.rules import Action, ForeignKey, NotTaken, RulesBroken, required
+from staffloom.operators.validation import with_broken_rules
 from staffloom.plans.bookkeeping import summary_after
 from staffloom.plans.staff_rules import FK_DEPT, FK_PROJECT
 from staffloom.sources.schemas import KEYS
@@ -19,6 +20,11 @@ from staffloom.sources.scratch import stored
 from staffloom.sources.warehouse import Release, Warehouse
 
 _CHILDREN = ("employees", "projects")
+_RENUMBER_RULES = (
+    ForeignKey("unknown_department", "departments", {"dept_id": "dept_id"}),
+    required("no_new_key", "to_dept_id"),
+    NotTaken("key_in_use", "departments", {"to_dept_id": "dept_id"}),
+)
 
 
 def _closures(release: Release) -> DataFrame:
@@ -145,7 +151,7 @@ def _close_if_unused(release: Release) -> None:
     requested = stored(_closures(release).join(known, "dept_id", "left"))
     children = _rows_with_department(release, _CHILDREN)
     employee_refs, project_refs = (or_zero(table) for table in _CHILDREN)
-    counts = referring_rows(children, FK_DEPT, requested).groupBy("dept_id").pivot("table_name", _CHILDREN).count()
+    counts = children.groupBy("dept_id").agg(*(F.count_if(F.col("table_name") == t).alias(t) for t in _CHILDREN))
     outcome = (
         F.when(F.col("known").isNull(), "unknown")
         .when(employee_refs + project_refs > 0, "blocked")
@@ -175,8 +181,8 @@ def department_renumber(
 
 
 def _renumber(release: Release, on_update: Action) -> None:
-    judged = stored(_judge_renumbers(release))
-    new_keys = judged.where(F.col("broken_rules") == "").select("dept_id", F.col("to_dept_id").alias("new_key"))
+    granted, refused = _settle_renumbers(release)
+    new_keys = granted.select("dept_id", F.col("to_dept_id").alias("new_key"))
     link = replace(FK_DEPT, on_update=on_update)
     changes = rekey_with_actions(release.read, dict.fromkeys(_CHILDREN, [link]), "departments", "dept_id", new_keys)
 
@@ -189,32 +195,21 @@ def _renumber(release: Release, on_update: Action) -> None:
         .join(new_keys, "dept_id", "left")
         .select("table_name", "row_id", F.col("dept_id").alias("old_dept_id"), afterwards.alias("new_dept_id"))
     )
-    refused = judged.where(F.col("broken_rules") != "")
     release.write(
         {**_tables_after(release, changes), "department_renumber_effects": effects, "renumbers_refused": refused}
     )
 
 
-def _judge_renumbers(release: Release) -> DataFrame:
-    """Renumber requests with their ``broken_rules``.
+def _settle_renumbers(release: Release) -> tuple[DataFrame, DataFrame]:
+    """The renumber requests that are granted, and the others with their ``broken_rules``.
 
     Among the requests that make sense, the first for each department stands, and among those the first for
     each new key.
     """
-    requests = release.delivered("dept_requests").where(F.col("kind") == "renumber")
-    sense = (
-        ForeignKey("unknown_department", "departments", {"dept_id": "dept_id"}),
-        required("no_new_key", "to_dept_id"),
-        NotTaken("key_in_use", ["to_dept_id"], "departments"),
-    )
-    departments = release.read("departments").select("dept_id", F.col("dept_id").alias("to_dept_id"))
-    judged = with_broken_rules(
-        requests.drop("kind", "amount").dropDuplicates(["request_id"]), sense, ["request_id"], lambda _: departments
-    )
-    for name, column in (("department_already_renumbered", "dept_id"), ("key_already_granted", "to_dept_id")):
-        first_only = Unique(name, [column], where="earlier = ''", spare="lowest")
-        rechecked = with_broken_rules(
-            stored(judged.withColumnRenamed("broken_rules", "earlier")), [first_only], ["request_id"], release.read
-        )
-        judged = rechecked.withColumn("broken_rules", F.concat("earlier", "broken_rules")).drop("earlier")
-    return judged
+    requests = release.delivered("dept_requests").where(F.col("kind") == "renumber").drop("kind", "amount")
+    checked = stored(with_broken_rules(requests.distinct(), _RENUMBER_RULES, ["request_id"], release.read))
+    granted = checked.where(F.col("broken_rules") == "")
+    for column in ("dept_id", "to_dept_id"):
+        granted = top_per_group(granted, [column], ["request_id"])
+    granted = stored(granted)
+    return granted, checked.join(granted, "request_id", "left_anti").replace("", "earlier_request", "broken_rules")

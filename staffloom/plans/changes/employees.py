@@ -1,17 +1,27 @@
-"""Deleting employees, and changing them through the view that joins them to their departments."""
+"""Deleting employees, filling gaps in their rows, and changing them through a view."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffloom.functions.numbers import or_zero
 from staffloom.functions.text import text_in
-from staffloom.operators.changes import DELETE, INSERT, UPDATE, apply_log, latest_changes, resolve_view_writes
+from staffloom.operators.changes import (
+    DELETE,
+    INSERT,
+    UPDATE,
+    apply_log,
+    latest_changes,
+    resolve_view_writes,
+    update_from,
+)
 from staffloom.operators.hierarchy import with_ancestors
+from staffloom.operators.ordering import top_per_group
 from staffloom.operators.referential import delete_with_actions
 from staffloom.operators.rules import Check
 from staffloom.operators.validation import with_broken_rules
-from staffloom.plans.bookkeeping import audit_of, employee_feed_log, stamped_now, start_summary, summary_after
+from staffloom.plans.bookkeeping import employee_feed_log, stamped_now, start_summary, write_with_audit
 from staffloom.plans.staff_rules import RULES
+from staffloom.plans.terms import phone_entries
 from staffloom.session import side_by_side
 from staffloom.sources.warehouse import Release, Warehouse
 
@@ -43,28 +53,46 @@ def _offboard(release: Release) -> None:
     leaving = candidates.join(blocked, "emp_id", "left_anti").select("emp_id")
     changes = delete_with_actions(release.read, RULES, "employees", leaving)
 
-    def went_along(table: str) -> DataFrame:
-        return changes[table].deleted.groupBy("emp_id").agg(F.count("*").alias(table))
+    def rows_in(table: str) -> DataFrame:
+        return release.read(table).groupBy("emp_id").agg(F.count("*").alias(table))
 
+    is_deleted = F.col("is_blocked").isNull()
     outcomes = (
-        candidates.join(blocked.withColumn("outcome", F.lit("blocked")), "emp_id", "left")
-        .join(went_along("employee_details"), "emp_id", "left")
-        .join(went_along("emp_projects"), "emp_id", "left")
+        candidates.join(blocked.withColumn("is_blocked", F.lit(True)), "emp_id", "left")
+        .join(rows_in("employee_details"), "emp_id", "left")
+        .join(rows_in("emp_projects"), "emp_id", "left")
         .select(
             "emp_id",
             "first_name",
-            F.coalesce("outcome", F.lit("deleted")).alias("outcome"),
-            or_zero("employee_details").alias("details_deleted"),
-            or_zero("emp_projects").alias("assignments_deleted"),
+            F.when(is_deleted, "deleted").otherwise("blocked").alias("outcome"),
+            or_zero(F.when(is_deleted, F.col("employee_details"))).alias("details_deleted"),
+            or_zero(F.when(is_deleted, F.col("emp_projects"))).alias("assignments_deleted"),
         )
     )
     departed = changes["employees"]
     tables = {table: change.after for table, change in changes.items()} | {"offboarding_outcomes": outcomes}
-    side_by_side(
-        release.spark,
-        lambda: release.write(tables | summary_after(release, departed.log), {"employees_archive": departed.deleted}),
-        lambda: release.write(append=audit_of(release, stamped_now(departed.log))),
-    )
+    write_with_audit(release, stamped_now(departed.log), tables, append={"employees_archive": departed.deleted})
+
+
+def phone_backfill(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give employees who have no phone on record a valid number from their newest address row that has one.
+
+    A work number goes before a mobile and a mobile before a home number. Publishes ``employees``, and returns
+    ``phones_backfilled``: the numbers that were filled in and the rows they came from.
+    """
+    warehouse = Warehouse(spark, input_dir, output_dir)
+    warehouse.publish_once("phone_backfill", _fill_phones)
+    return warehouse.read("phones_backfilled")
+
+
+def _fill_phones(release: Release) -> None:
+    employees = release.read("employees")
+    valid = phone_entries(release.read("employee_details")).where(F.col("problem").isNull())
+    preference = F.array_position(F.lit(["work", "mobile", "home"]), F.col("phone_type"))
+    best = top_per_group(valid, ["emp_id"], [F.desc("detail_id"), preference, "phone_no"])
+    wanted = best.join(employees.where(F.col("phone").isNull()), "emp_id", "left_semi")
+    release.write({"phones_backfilled": wanted.select("emp_id", F.col("phone_no").alias("phone"), "detail_id")})
+    release.write({"employees": update_from(employees, release.read("phones_backfilled"), "emp_id", ["phone"]).after})
 
 
 def view_write_through(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -98,8 +126,4 @@ def _write_through(release: Release) -> None:
         lambda: start_summary(release),
     )
     change = apply_log(employees, release.read("view_writes_applied"), "emp_id")
-    side_by_side(
-        spark,
-        lambda: release.write({"employees": change.after, **summary_after(release, change.log)}),
-        lambda: release.write(append=audit_of(release, change.log)),
-    )
+    write_with_audit(release, change.log, {"employees": change.after})

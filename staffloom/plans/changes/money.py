@@ -2,18 +2,19 @@
 
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from staffloom.functions.numbers import choose, or_zero
 from staffloom.functions.text import text_in
-from staffloom.operators.changes import update_where
+from staffloom.operators.changes import Change, apply_in_stages, update_where
 from staffloom.operators.joins import with_parent
-from staffloom.operators.validation import RulesBroken
-from staffloom.plans.bookkeeping import audit_of, stamped_now, summary_after
-from staffloom.session import side_by_side
+from staffloom.operators.rules import RulesBroken
+from staffloom.plans.bookkeeping import stamped_now, write_with_audit
 from staffloom.sources.literals import literal_rows
+from staffloom.sources.scratch import measured, stored
 from staffloom.sources.warehouse import Release, Warehouse
 
 _WIDE_AMOUNT = "decimal(25,2)"
@@ -109,48 +110,40 @@ def staged_salary_raise(
 def _raise_in_stages(release: Release, stages: Sequence[str], percent: Decimal) -> None:
     spark, employees = release.spark, release.read("employees")
     stage_no = F.coalesce(*(F.when(text_in("dept_name", name), number) for number, name in enumerate(stages, 1)))
-    in_stages = release.read("departments").select("dept_id", "budget", stage_no.alias("stage_no"))
-    staged = employees.join(in_stages.dropna(subset="stage_no"), "dept_id", "left").withColumn(
-        "raised", F.round(F.col("salary") * F.lit(1 + percent / 100), 2)
-    )
-
-    report = _review_stages(staged, stages)
-    outcome = choose(F.col("stage_no"), [line[2] for line in report])
-    change = update_where(staged, outcome == "kept", {"salary": F.col("raised")}, employees.columns)
-    outcomes = staged.select(
-        "emp_id",
-        F.col("salary").alias("old_salary"),
-        F.when(outcome == "kept", F.col("raised")).otherwise(F.col("salary")).cast("decimal(10,2)").alias("new_salary"),
-        F.coalesce(outcome, F.lit("none")).alias("outcome"),
+    departments = measured(
+        release.read("departments").select("dept_id", "budget", stage_no.alias("stage_no")).dropna(subset="stage_no")
     )
+    members = stored(employees.join(departments, "dept_id")).withColumn("old_salary", F.col("salary"))
+    raised = F.round(F.col("salary") * F.lit(1 + percent / 100), 2)
+    payrolls: dict[int, Decimal | None] = {}
+
+    def raise_stage(number: int, staff: DataFrame) -> Change:
+        in_stage = F.col("stage_no") == number
+        payrolls[number], failure = _review_raise(staff.where(in_stage), raised)
+        if failure:
+            raise RulesBroken(failure)
+        return update_where(staff, in_stage, {"salary": raised})
+
+    change, fates, failure = apply_in_stages(members, [partial(raise_stage, n + 1) for n in range(len(stages))])
+    others = employees.join(departments, "dept_id", "left_anti").withColumn("old_salary", F.col("salary"))
+    everyone = change.after.unionByName(others, allowMissingColumns=True)
+    outcome = F.coalesce(choose(F.col("stage_no"), fates), F.lit("none")).alias("outcome")
+    report = [
+        (number, name, fate, payrolls.get(number), failure if fate == "undone" else None)
+        for number, (name, fate) in enumerate(zip(stages, fates, strict=True), 1)
+    ]
     tables = {
-        "employees": change.after,
-        "raise_outcomes": outcomes,
+        "employees": everyone.select(*employees.columns),
+        "raise_outcomes": everyone.select("emp_id", "old_salary", F.col("salary").alias("new_salary"), outcome),
         "raise_stages": literal_rows(spark, report, _STAGE_REPORT),
     }
-    side_by_side(
-        spark,
-        lambda: release.write(tables | summary_after(release, change.log)),
-        lambda: release.write(append=audit_of(release, stamped_now(change.log))),
-    )
+    write_with_audit(release, stamped_now(change.log), tables)
 
 
-def _review_stages(staged: DataFrame, stages: Sequence[str]) -> list[tuple]:
-    """One report line per stage. Stages touch different employees, so one scan gives the figures for all."""
-    outgrown = F.count("raised") - F.count(F.col("raised").try_cast("decimal(10,2)"))
-    failure = F.when(F.sum("outgrown") > 0, "salary_out_of_range").when(
-        F.bool_or(F.col("payroll") > F.col("budget")), "over_budget"
-    )
-    figures = (
-        staged.dropna(subset="stage_no")
-        .groupBy("stage_no", "dept_id", "budget")
-        .agg(F.sum("raised").alias("payroll"), outgrown.alias("outgrown"))
-        .groupBy("stage_no")
-        .agg(F.struct(F.sum("payroll"), failure))
-    )
-    by_stage, report, has_failed = dict(figures.collect()), [], False
-    for number, name in enumerate(stages, 1):
-        payroll, reason = (None, None) if has_failed else by_stage.get(number, (None, None))
-        report.append((number, name, "skipped" if has_failed else "undone" if reason else "kept", payroll, reason))
-        has_failed = has_failed or reason is not None
-    return report
+def _review_raise(staff: DataFrame, raised: Column) -> Row:
+    """The payroll of ``staff`` after a raise, and the reason to refuse it, if any."""
+    outgrown = F.count(raised) - F.count(raised.try_cast(staff.schema["salary"].dataType))
+    is_over_budget = F.bool_or(F.col("payroll") > F.col("budget"))
+    failure = F.when(F.sum("outgrown") > 0, "salary_out_of_range").when(is_over_budget, "over_budget")
+    per_department = staff.groupBy("dept_id", "budget").agg(F.sum(raised).alias("payroll"), outgrown.alias("outgrown"))
+    return per_department.agg(F.sum("payroll"), failure).first()

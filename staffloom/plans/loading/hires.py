@@ -14,7 +14,7 @@ from staffloom.operators.keys import with_supplied_or_drawn_keys
 from staffloom.operators.reshape import DEFAULT_MARKER, fill_defaults
 from staffloom.operators.rules import Check, NotTaken, Rule, Unique, max_lengths, required, without
 from staffloom.operators.validation import scorecard, with_broken_rules
-from staffloom.plans.bookkeeping import audit_of, key_counter, record_keys, stamped_now, summary_after
+from staffloom.plans.bookkeeping import key_counter, record_keys, stamped_now, write_with_audit
 from staffloom.plans.staff_rules import (
     EMPLOYEE_CHECKS,
     EMPLOYEE_TEXT_WIDTHS,
@@ -23,7 +23,7 @@ from staffloom.plans.staff_rules import (
     REQUIRED_EMPLOYEE_COLUMNS,
 )
 from staffloom.session import side_by_side
-from staffloom.sources.scratch import stored
+from staffloom.sources.scratch import measured, stored
 from staffloom.sources.warehouse import Release, Warehouse, read_table
 
 # What can be said of one request, with its defaults filled, from the stored tables alone.
@@ -32,7 +32,7 @@ SCREENING_RULES = (
     *EMPLOYEE_CHECKS,
     FK_DEPT,
     FK_MANAGER,
-    NotTaken("uq_email", ["email"], "employees"),
+    NotTaken("uq_email", "employees", {"email": "email"}),
 )
 BATCH_RULES = (
     *SCREENING_RULES,
@@ -51,9 +51,9 @@ def with_hire_defaults(requests: DataFrame, overrides: Mapping[str, object] | No
     """
     standard = {"status": F.lit("active"), "hire_date": F.to_date("submitted_at"), "created_at": F.col("submitted_at")}
     text = F.col("hire_date")
-    is_bad = (text != DEFAULT_MARKER).eqNullSafe(True) & iso_date(text).isNull()
+    flagged = requests.withColumn("bad_date", (text != DEFAULT_MARKER).eqNullSafe(True) & iso_date(text).isNull())
     chosen = {column: F.lit(value) for column, value in (overrides or {}).items()}
-    return fill_defaults(requests.withColumn("bad_date", is_bad), standard, chosen, parsed={"hire_date": iso_date(text)})
+    return fill_defaults(flagged, standard, chosen, parsed={"hire_date": iso_date(text)})
 
 
 def hire_defaults_fill(
@@ -84,7 +84,7 @@ def _load_batches(release: Release) -> None:
         lambda: stored(with_broken_rules(requests, BATCH_RULES, ["request_id"], release.read)),
         lambda: key_counter(release, "employees").beyond(employees, "emp_id"),
     )
-    accepted, refused = _judge_batches(checked)
+    accepted, refused = _settle_batches(checked)
     drawn = counter.draw(accepted.drop("emp_id"), ["batch_id", "request_id"], "emp_id")
     hires = record_keys(release, "employees", drawn)
     change = insert_rows(employees, hires)
@@ -94,17 +94,11 @@ def _load_batches(release: Release) -> None:
         return rows.select("request_id", "batch_id", "broken_rules", outcome, key.alias("new_emp_id"))
 
     report = verdicts(hires, True, F.col("emp_id")).union(verdicts(refused, False, F.lit(None)))
-    side_by_side(
-        spark,
-        lambda: release.write(append=audit_of(release, stamped_now(change.log))),
-        lambda: release.write(
-            {"hire_verdicts": report, **summary_after(release, change.log)},
-            append={"employees": change.inserted, "hire_batches_refused": refused},
-        ),
-    )
+    appended = {"employees": change.inserted, "hire_batches_refused": refused}
+    write_with_audit(release, stamped_now(change.log), {"hire_verdicts": report}, appended)
 
 
-def _judge_batches(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _settle_batches(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split checked requests into those of accepted and of refused batches.
 
     Only emails tie one batch to another: a batch that is sound in itself still fails if an earlier accepted
@@ -114,17 +108,17 @@ def _judge_batches(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     faulty = checked.where(F.col("broken_rules") != "").select("batch_id").distinct()
     claims = stored(lookup(checked, faulty, "batch_id", "left_anti").select("batch_id", address.alias("address")))
     granted = stored(claims.join(losing_claimants(claims, "batch_id", "address"), "batch_id", "left_anti"))
-    winners = granted.select("batch_id").distinct()
+    winners = measured(granted.select("batch_id").distinct())
 
     held_earlier = (address == F.col("address")) & (F.col("holder") < F.col("batch_id"))
     names = F.array_union(F.array_remove(F.split("broken_rules", ","), ""), F.lit(["uq_email"]))
     broken = F.when(F.col("holder").isNull(), F.col("broken_rules")).otherwise(F.array_join(F.sort_array(names), ","))
     refused = (
-        lookup(checked, winners, "batch_id", "left_anti")
+        checked.join(winners, "batch_id", "left_anti")
         .join(granted.withColumnRenamed("batch_id", "holder"), held_earlier, "left")
         .withColumn("broken_rules", broken)
     )
-    return lookup(checked, winners, "batch_id", "left_semi"), refused.select(*checked.columns)
+    return checked.join(winners, "batch_id", "left_semi"), refused.select(*checked.columns)
 
 
 def hire_supplied_keys(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -36,17 +36,15 @@ def above_department_average(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     employees, departments, grades = read_tables(spark, input_dir, "employees", "departments", "salary_grades")
     active = employees.where(is_active())
-    means = active.groupBy("dept_id").agg(*_mean_salary()).join(departments, "dept_id")
-    above = lookup(active, means.withColumn("dept_avg", to_cents(F.col("mean"))), "dept_id", "inner").where(
-        F.col("salary") > F.col("bar")
-    )
+    means = departments.select("dept_id", "dept_name").join(active.groupBy("dept_id").agg(*_mean_salary()), "dept_id")
+    above = lookup(active, means, "dept_id", "inner").where(F.col("salary") > F.col("bar"))
     return with_grades(above, grades, keep_ungraded=True).select(
         "emp_id",
         "grade",
         "first_name",
         "salary",
         "dept_name",
-        "dept_avg",
+        to_cents(F.col("mean")).alias("dept_avg"),
         to_cents(F.col("salary") - F.col("mean"), precision=11).alias("above_by"),
     )
 

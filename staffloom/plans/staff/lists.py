@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffloom.functions.text import folded, json_object, text_in
+from staffloom.operators.joins import lookup
 from staffloom.operators.ordering import numbered, page
 from staffloom.plans.terms import active_in_departments, best_paid_first, full_name, phone_entries
-from staffloom.sources.warehouse import read_tables
+from staffloom.sources.warehouse import read_table, read_tables
 
 
 def _listed_staff(spark: SparkSession, input_dir: str, *columns: str) -> DataFrame:
@@ -36,7 +37,7 @@ def salary_list_page(spark: SparkSession, input_dir: str, *, number: int = 2, si
 def staff_at_location(spark: SparkSession, input_dir: str, *, site: str = "Quorrenholm") -> DataFrame:
     """Employees of any status whose department is at the given site."""
     employees, departments = read_tables(spark, input_dir, "employees", "departments")
-    at_site = employees.join(departments.where(text_in("location", site)), "dept_id", "left_semi")
+    at_site = lookup(employees, departments.where(text_in("location", site)).select("dept_id"), "dept_id", "left_semi")
     return at_site.select("emp_id", "first_name", "last_name", "dept_id", "salary")
 
 
@@ -58,18 +59,9 @@ def phone_directory(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def staff_without_phone(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Employees with no phone on record, with the number to fill in from their newest address row, if any.
-
-    Among several numbers in that row, a work number goes before a mobile and a mobile before a home number.
-    """
-    employees, details = read_tables(spark, input_dir, "employees", "employee_details")
-    preferred = F.max(F.struct("detail_id", "phone_type", "phone_no"))
-    known = phone_entries(details).where(F.col("problem").isNull()).groupBy("emp_id")
-    return (
-        employees.where(F.col("phone").isNull())
-        .join(known.agg(preferred["phone_no"].alias("suggested_phone")), "emp_id", "left")
-        .select("emp_id", full_name(), "suggested_phone")
-    )
+    """Employees of any status who have no phone on record."""
+    employees = read_table(spark, input_dir, "employees")
+    return employees.where(F.col("phone").isNull()).select("emp_id", full_name(), "email")
 
 
 def employee_json_export(spark: SparkSession, input_dir: str) -> DataFrame:

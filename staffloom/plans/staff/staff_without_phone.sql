@@ -1,14 +1 @@
-WITH entries AS (SELECT *, unnest(string_split(phones, ';')) AS entry FROM employee_details),
-parsed AS (
-    SELECT emp_id, detail_id, trim(substr(entry, instr(entry, ':') + 1), ' ') AS number,
-           list_position(['work', 'mobile', 'home'], lower(trim(split_part(entry, ':', 1), ' '))) AS preference
-    FROM entries
-    WHERE contains(entry, ':')
-)
-SELECT emp_id, first_name || ' ' || last_name AS full_name,
-       (SELECT number FROM parsed p
-        WHERE p.emp_id = e.emp_id AND preference IS NOT NULL AND length(number) BETWEEN 1 AND 15
-        ORDER BY detail_id DESC, preference, number DESC
-        LIMIT 1) AS suggested_phone
-FROM employees e
-WHERE phone IS NULL
+SELECT emp_id, first_name || ' ' || last_name AS full_name, email FROM employees WHERE phone IS NULL

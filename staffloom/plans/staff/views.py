@@ -12,6 +12,7 @@ from staffloom.functions.text import text_in
 from staffloom.operators.joins import any_of, with_parent
 from staffloom.operators.ordering import top_per_group
 from staffloom.plans.terms import REPORT_DATE, active_in_departments, full_name, is_active, pay_band
+from staffloom.sources.scratch import measured
 from staffloom.sources.warehouse import read_table, read_tables
 
 
@@ -85,13 +86,13 @@ def department_staff_report(
     Afterwards the session's SQL can also say ``FROM department_staff('Treasury', DATE '2025-06-30')`` or
     ``FROM department_staff_by_id(2, current_date())``.
     """
-    members = active_in_departments(*read_tables(spark, input_dir, "employees", "departments")).select(
-        "emp_id", "dept_name", full_name(), "job_title", "salary", "hire_date", "dept_id"
-    )
-    _create_table_functions(members)
+    employees, all_departments = read_tables(spark, input_dir, "employees", "departments")
+    columns = ("emp_id", "dept_name", full_name(), "job_title", "salary")
+    _create_table_functions(active_in_departments(employees, all_departments).select(*columns, "hire_date", "dept_id"))
     wanted = (text_in("dept_name", one) if isinstance(one, str) else F.col("dept_id") == one for one in departments)
-    report = members.where(any_of(wanted)).withColumn("years_exp", calendar_years("hire_date", as_of))
-    return report.drop("hire_date", "dept_id")
+    chosen = measured(all_departments.where(any_of(wanted)).select("dept_id", "dept_name"))
+    tenure = calendar_years("hire_date", as_of).alias("years_exp")
+    return active_in_departments(employees, chosen).select(*columns, tenure)
 
 
 def _create_table_functions(members: DataFrame) -> None:

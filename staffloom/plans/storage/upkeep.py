@@ -36,7 +36,7 @@ ORDER_KEYS = {
 _UPKEEP_REPORT = "moment string, files bigint, size_bytes bigint, disorder_pct double, advice string"
 
 
-def _judged_files(table: DataFrame, key: str) -> DataFrame:
+def _assessed_files(table: DataFrame, key: str) -> DataFrame:
     return with_disorder(stored(file_ranges(table, key)), "min_key", "max_key", "overlapping_files")
 
 
@@ -49,7 +49,7 @@ def file_health_report(spark: SparkSession, input_dir: str, *, keys: Mapping[str
     state = Snapshot.of(spark, input_dir)
 
     def of_table(table: str) -> DataFrame:
-        files = _judged_files(state.read(table), keys[table])
+        files = _assessed_files(state.read(table), keys[table])
         is_unordered = files.agg(~F.bool_and("in_key_order")).scalar()
         return files.select(F.lit(table).alias("table_name"), "*", is_unordered.alias("is_unordered"))
 
@@ -74,20 +74,16 @@ def order_folder_health(spark: SparkSession, input_dir: str, output_dir: str | N
 
 
 def orders_purge_and_compact(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, tidy: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, action: str | None = None
 ) -> DataFrame:
     """Delete the cancelled orders, tidy the files that remain, and return the final table's months.
 
-    ``tidy`` may be 'REORGANIZE' to merge small files, 'REBUILD' to sort the table by id, or 'OK' to leave it.
-    By default the measured disorder decides. The purged and the tidied ``customer_orders`` are each published
-    when complete, the latter only with its rows confirmed unchanged, and ``orders_upkeep_report`` has the
-    files and disorder before and after.
+    The purged and the tidied ``customer_orders`` are each published when complete. See ``tidy_table`` for
+    ``action`` and for the report on the files.
     """
-    if tidy not in (None, "OK", "REORGANIZE", "REBUILD"):
-        raise ValueError(f"Unknown way to tidy: {tidy!r}")
     warehouse = Warehouse(spark, input_dir, output_dir)
     warehouse.publish_once("orders_purge", _purge)
-    warehouse.publish_once("orders_compact", _tidy, tidy=tidy)
+    tidy_table(warehouse, "customer_orders", "order_id", action)
     return (
         warehouse.read("customer_orders")
         .groupBy(F.trunc("order_date", "month").alias("month_start"))
@@ -95,6 +91,19 @@ def orders_purge_and_compact(
     )
 
 
+def tidy_table(warehouse: Warehouse, table: str, key: str, action: str | None = None) -> DataFrame:
+    """Tidy the files of any table, such as one to which many small batches were appended.
+
+    ``action`` may be 'REORGANIZE' to merge small files, 'REBUILD' to sort the table by ``key``, or 'OK' to
+    leave it. By default the measured disorder decides. The new files are published only with their rows
+    confirmed unchanged. Returns ``<table>_upkeep``, the files and disorder before and after.
+    """
+    if action not in (None, "OK", "REORGANIZE", "REBUILD"):
+        raise ValueError(f"Unknown way to tidy: {action!r}")
+    warehouse.publish(_tidy, table=table, key=key, action=action)
+    return warehouse.read(f"{table}_upkeep")
+
+
 def _order_id_range() -> list[Column]:
     return [F.min("order_id").alias("min_order_id"), F.max("order_id").alias("max_order_id")]
 
@@ -104,9 +113,9 @@ def _purge(release: Release) -> None:
     release.write({"customer_orders": change.after})
 
 
-def _condition(orders: DataFrame) -> Row:
+def _condition(rows: DataFrame, key: str) -> Row:
     return (
-        _judged_files(orders, "order_id")
+        _assessed_files(rows, key)
         .agg(
             F.count("*").alias("files"),
             or_zero(F.sum("size_bytes")).alias("size_bytes"),
@@ -117,16 +126,18 @@ def _condition(orders: DataFrame) -> Row:
     )
 
 
-def _tidy(release: Release, tidy: str | None) -> None:
-    orders = release.read("customer_orders")
-    before = after = _condition(orders)
-    if (action := tidy or before.advice) != "OK":
-        tidied = clustered(orders, ["order_id"]) if action == "REBUILD" else merged_files(orders, before.size_bytes)
-        release.write({"customer_orders": tidied})
+def _tidy(release: Release, table: str, key: str, action: str | None) -> None:
+    rows = release.read(table)
+    before = after = _condition(rows, key)
+    action = action or before.advice
+    if action != "OK":
+        # The hash spreads the rows of a key that is far from unique over several files.
+        rebuilt = clustered(rows, [key, F.xxhash64(*rows.columns)])
+        release.write({table: rebuilt if action == "REBUILD" else merged_files(rows, before.size_bytes)})
         after, _ = side_by_side(
             release.spark,
-            lambda: _condition(release.read("customer_orders")),
-            lambda: require_same_rows(orders, release.read("customer_orders"), "tidied orders"),
+            lambda: _condition(release.read(table), key),
+            lambda: require_same_rows(rows, release.read(table), f"tidied {table}"),
         )
     report = literal_rows(release.spark, [("before", *before), ("after", *after)], _UPKEEP_REPORT)
-    release.write({"orders_upkeep_report": report})
+    release.write({f"{table}_upkeep": report})

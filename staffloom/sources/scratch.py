@@ -18,31 +18,47 @@ from staffloom.sources.files import OwnFolder
 _SCOPE: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
-def scratch_root(spark: SparkSession) -> str:
-    """This application's part of the shared folder.
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new path in the shared folder."""
+    folder = OwnFolder(spark, f"{_shared_folder(spark)}/staffloom-{spark.sparkContext.applicationId}", label)
+    if (made := _SCOPE.get()) is not None:
+        made.append(folder)
+    return folder.path
 
-    Only a local session may leave the setting out. It gets a temporary folder that goes with the process.
-    """
+
+def _shared_folder(spark: SparkSession) -> str:
+    """Only a local session may leave the setting out. It gets a temporary folder that goes with the process."""
     context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        temporary = tempfile.mkdtemp(prefix="staffloom-")
-        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-        context.setCheckpointDir(temporary)
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/staffloom-{context.applicationId}"
+    if named := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return named.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    temporary = tempfile.mkdtemp(prefix="staffloom-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    context.setCheckpointDir(temporary)
+    return context.getCheckpointDir()
 
 
 def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and return them as read back."""
-    spark = rows.sparkSession
-    folder = OwnFolder(spark, scratch_root(spark), "rows")
-    if (made := _SCOPE.get()) is not None:
-        made.append(folder)
-    rows.write.parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    path = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark, from the size of the files behind ``rows``, would broadcast them in a join."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """``rows`` as the small side of a join: as they are if plainly small, and otherwise stored.
+
+    Spark cannot foresee how much a filter or a grouping leaves, and by the time it finds out it has begun to
+    shuffle the large side. With the size of the stored rows it can plan a broadcast from the start.
+    """
+    return rows if fits_broadcast(rows) else stored(rows)
 
 
 @contextmanager

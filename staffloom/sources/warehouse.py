@@ -5,7 +5,7 @@ JSON manifest that names the current folders of every table. Readers follow the
 all of a job's tables or none, a stopped job leaves the earlier state as it was, and nothing is overwritten.
 
     <output>/_releases/00000007.json
-    <output>/employees/<random name>/part-*.parquet
+    <output>/tables/employees-<random name>/part-*.parquet
 
 One job at a time may publish to an output folder.
 """
@@ -26,7 +26,7 @@ from staffloom.sources import files
 from staffloom.sources.extracts import extract_path, read_extract
 from staffloom.sources.literals import literal_rows
 from staffloom.sources.schemas import COLUMNS
-from staffloom.sources.scratch import scratch_root, scratch_scope
+from staffloom.sources.scratch import scratch_folder, scratch_scope
 
 _RELEASES = "_releases"
 _ROUTE = "set_aside"
@@ -44,7 +44,7 @@ class Arranged:
 @dataclass
 class _Manifest:
     version: int = 0
-    input_dir: str | None = None
+    input_dirs: list[str] = field(default_factory=list)
     tables: dict[str, dict[str, Any]] = field(default_factory=dict)
     records: dict[str, Any] = field(default_factory=dict)
     finished_runs: list[str] = field(default_factory=list)
@@ -103,12 +103,12 @@ class Snapshot:
         return self._manifest.records.get(name)
 
     def read(self, table: str) -> DataFrame:
-        """The current rows of ``table``: as published, or as delivered if no job has changed it."""
+        """The current rows of ``table``: as published or, if no job has changed it, as last delivered."""
         if not self.has(table):
-            return self.delivered(table)
+            return self._read_unchanged(table)
         entry = self._manifest.tables[table]
         schema = StructType.fromJson(entry["schema"])
-        paths = [f"{self.root}/{folder}" for folder in entry["folders"]]
+        paths = [self._path(folder) for folder in entry["folders"]]
         if not paths:
             return literal_rows(self.spark, [], schema)
         if entry["buckets"]:
@@ -116,12 +116,27 @@ class Snapshot:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def delivered(self, table: str) -> DataFrame:
-        """The rows of ``table`` in the input folder."""
-        if self._manifest.input_dir and not files.exists(self.spark, extract_path(self.root, table)):
-            return read_table(self.spark, self._manifest.input_dir, table)
-        if table not in COLUMNS:
-            raise LookupError(f"No table {table} in {self.root}")
-        return read_extract(self.spark, self.root, table)
+        """The rows of ``table`` in the latest input folder, whatever has been published since."""
+        return read_table(self.spark, [*self._manifest.input_dirs, self.root][0], table)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that this state doesn't use: older versions, and what stopped jobs left behind.
+
+        Jobs never remove them, because a reader may still be at work there. That is left to the folder's owner.
+        """
+        in_use = {folder.partition("/")[0] for entry in self._manifest.tables.values() for folder in entry["folders"]}
+        return [self._path(name) for name in files.list_names(self.spark, self._path("")) if name not in in_use]
+
+    def _path(self, folder: str) -> str:
+        return f"{self.root}/tables/{folder}"
+
+    def _read_unchanged(self, table: str) -> DataFrame:
+        for folder in [*self._manifest.input_dirs, self.root]:
+            if folder != self.root and (upstream := Snapshot.of(self.spark, folder)).has(table):
+                return upstream.read(table)
+            if table in COLUMNS and files.exists(self.spark, extract_path(folder, table)):
+                return read_extract(self.spark, folder, table)
+        raise LookupError(f"No table {table} in {self.root} or its inputs")
 
     def _read_buckets(self, path: str, schema: StructType, count: int, column: str) -> DataFrame:
         # Spark learns of buckets only from its catalog, which a new session may have to be told again.
@@ -164,7 +179,7 @@ class Release(Snapshot):
         """
         flagged = rows.withColumn(_ROUTE, (rows[reason] != "").eqNullSafe(True))
         folder = self._write_folder(table, Arranged(flagged, partition_by=[_ROUTE]))
-        written = files.list_names(self.spark, f"{self.root}/{folder}")
+        written = files.list_names(self.spark, self._path(folder))
 
         def part(flag: str) -> list[str]:
             return [f"{folder}/{name}" for name in written if name == f"{_ROUTE}={flag}"]
@@ -177,8 +192,8 @@ class Release(Snapshot):
         self._manifest.records[name] = value
 
     def _write_folder(self, table: str, output: Arranged) -> str:
-        folder = f"{table}/{uuid4().hex}"
-        path = f"{self.root}/{folder}"
+        folder = f"{table}-{uuid4().hex}"
+        path = self._path(folder)
         writer = output.rows.write.format("parquet").partitionBy(*output.partition_by)
         if output.buckets:
             count, column = output.buckets
@@ -210,11 +225,11 @@ class Warehouse(Snapshot):
     """
 
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None):
-        root = files.qualified(spark, output_dir or f"{scratch_root(spark)}/output-{uuid4().hex}")
+        root = files.qualified(spark, output_dir or scratch_folder(spark, "output"))
         super().__init__(spark, root, _load_manifest(spark, root))
         self.input_dir = files.qualified(spark, input_dir)
-        if self.input_dir != root:
-            self._manifest.input_dir = self.input_dir
+        newest_first = [self.input_dir, *_load_manifest(spark, self.input_dir).input_dirs, *self._manifest.input_dirs]
+        self._manifest.input_dirs = list(dict.fromkeys(newest_first))
 
     def publish(self, build: Callable[..., None], **arguments: Any) -> None:
         """Call ``build(release, **arguments)`` and publish what it wrote, unless it raises an error."""

@@ -18,14 +18,18 @@ from staffloom.sources.warehouse import Release, Warehouse
 from staffloom.streaming.runner import Pace, follow
 
 
-def stream_audit_log(spark: SparkSession, input_dir: str, output_dir: str | None = None, **pace: Unpack[Pace]) -> DataFrame:
+def stream_audit_log(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, **pace: Unpack[Pace]
+) -> DataFrame:
     """Append to ``employee_audit`` as employee changes arrive, each change once, and return the records."""
     warehouse = Warehouse(spark, input_dir, output_dir)
     follow(warehouse, "employee_changes", audit_changes, "employee_audit", **pace)
     return warehouse.read("employee_audit").drop("audit_id")
 
 
-def stream_dept_summary(spark: SparkSession, input_dir: str, output_dir: str | None = None, **pace: Unpack[Pace]) -> DataFrame:
+def stream_dept_summary(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, **pace: Unpack[Pace]
+) -> DataFrame:
     """Publish a current ``dept_summary`` after each batch of employee changes, and return the last one."""
     warehouse = Warehouse(spark, input_dir, output_dir)
     warehouse.publish(start_summary)

@@ -35,5 +35,5 @@ def _screen(release: Release, requests: DataFrame) -> None:
     if release.has("hires_screened"):
         requests = not_among(requests, "request_id", _verdicts(release))
     filled = with_hire_defaults(requests)
-    checked = with_broken_rules(filled, SCREENING_RULES, ["request_id"], release.read, small_batch=True)
+    checked = with_broken_rules(filled, SCREENING_RULES, ["request_id"], release.read)
     release.route(checked, "broken_rules", "hires_screened", "hires_quarantined", append=True)

@@ -226,9 +226,9 @@ class _Maker:
             request("CLOSE", [1], [None]),
             request("transfer", [1], [8]) | {"amount": Decimal(10**9)},
         ]
-        ids = self.random.sample(range(2000), len(requests))
-        rows = [row | {"request_id": own, "requested_at": self.moment()} for row, own in zip(requests, ids, strict=True)]
-        return rows + rows[::4]
+        for row, request_id in zip(requests, self.random.sample(range(2000), len(requests)), strict=True):
+            row.update(request_id=request_id, requested_at=self.moment())
+        return requests + requests[::4]
 
     def customer_orders(self) -> list[dict]:
         return [

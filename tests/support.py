@@ -44,7 +44,9 @@ def write_part(folder: Path | str, table: str, part: int, rows: list[dict]) -> N
     schema = pa.schema({name: _arrow_type(data_type) for name, data_type in COLUMNS[table].items()})
     target = Path(folder) / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, schema), target / f"part-{part}.parquet")
+    # Spark skips names that start with an underscore, so a running stream never sees half a file.
+    pq.write_table(pa.Table.from_pylist(rows, schema), target / "_incoming")
+    (target / "_incoming").rename(target / f"part-{part}.parquet")
 
 
 def write_tables(folder: Path, files: int = 1, **tables: list[dict]) -> str:
@@ -60,6 +62,11 @@ def read_records(folder: str, table: str) -> list[dict]:
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 
 
+def fold(text: str | None) -> str | None:
+    """Text as the staff database compares it."""
+    return text and text.rstrip(" ").lower()
+
+
 def frame(spark: SparkSession, schema: str, *rows: tuple) -> DataFrame:
     """A DataFrame of the given rows."""
     return literal_rows(spark, rows, schema)
