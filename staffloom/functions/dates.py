@@ -21,3 +21,8 @@ def in_year(day: Column, year: int) -> Column:
 def iso_date(text: Column) -> Column:
     """The date that ``text`` gives if it is a real one written exactly ``yyyy-MM-dd``, else null."""
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+
+
+def wall_clock(moment: Column | date) -> Column:
+    """A date or a time as ``timestamp_ntz``. ``F.lit`` would shift it from Python's time zone to the session's."""
+    return F.lit(moment.isoformat() if isinstance(moment, date) else moment).cast("timestamp_ntz")

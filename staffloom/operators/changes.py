@@ -11,6 +11,7 @@ from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from staffloom.operators.ordering import top_per_group
 from staffloom.operators.rules import RulesBroken
@@ -56,10 +57,13 @@ def log_of(op: str, rows: DataFrame, columns: Sequence[str], *extra: Column | st
     return rows.select(F.lit(op).alias("op"), image.alias("old"), image.alias("new"), *extra)
 
 
-def insert_rows(table: DataFrame, rows: DataFrame) -> Change:
-    """Add ``rows``, cast to the table's types. Columns that they lack become null."""
-    typed = rows.to(table.schema.toNullable())
-    return Change(table.unionByName(typed), log_of(INSERT, typed, table.columns))
+def insert_rows(table: DataFrame, rows: DataFrame, *extra: str) -> Change:
+    """Add ``rows``, cast to the table's types. Columns that they lack become null.
+
+    Of the columns that the table lacks, the ``extra`` ones go into the log.
+    """
+    typed = rows.to(StructType([*table.schema, *rows.select(*extra).schema]).toNullable())
+    return Change(table.unionByName(typed.drop(*extra)), log_of(INSERT, typed, table.columns, *extra))
 
 
 def delete_where(table: DataFrame, condition: Column, columns: Sequence[str] | None = None) -> Change:

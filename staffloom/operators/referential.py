@@ -121,9 +121,11 @@ def _replace_key(rows: DataFrame, column: str, new_keys: DataFrame) -> Change:
 
 
 def _require_intact(state: _State, child: str, link: ForeignKey, action: Action, vacated: DataFrame) -> None:
-    if action == Action.NO_ACTION and not referring_rows(state.read(child), link, vacated).isEmpty():
-        raise RulesBroken(f"{child}.{link.name}: rows still refer to the changed rows of {link.parent}")
-    if action == Action.SET_DEFAULT and link.default is not None:
+    if action == Action.NO_ACTION:
+        in_use = state.read(child).select(*link.columns).distinct()
+        if not referring_rows(in_use, link, vacated).isEmpty():
+            raise RulesBroken(f"{child}.{link.name}: rows still refer to the changed rows of {link.parent}")
+    elif action == Action.SET_DEFAULT and link.default is not None:
         is_default = all_of(F.col(column) == link.default for column in link.columns.values())
         if state.read(link.parent).where(is_default).isEmpty():
             raise RulesBroken(f"{child}.{link.name}: {link.parent} would lack the default {link.default!r}")

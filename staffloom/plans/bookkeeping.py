@@ -2,10 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staffloom.functions.dates import wall_clock
 from staffloom.operators.audit import audit_records
 from staffloom.operators.changes import feed_log
 from staffloom.operators.keys import Drawn, KeyCounter
@@ -53,10 +55,14 @@ def employee_feed_log(feed: DataFrame, columns: Sequence[str] = tuple(COLUMNS["e
     return feed_log(feed, "emp_id", columns, *STAMP_COLUMNS)
 
 
-def stamped_now(log: DataFrame) -> DataFrame:
-    """The log of a change that a job makes by itself, stamped with the time and the session's user."""
+def stamped(log: DataFrame, changed_at: Column | date | None, changed_by: Column | str | None) -> DataFrame:
+    """The log of a change that a job makes by itself, with a time and a user; by default now and the session's."""
     return log.withColumns(
-        {"change_id": F.lit(None).cast("bigint"), "changed_at": F.localtimestamp(), "changed_by": F.current_user()}
+        {
+            "change_id": F.lit(None).cast("bigint"),
+            "changed_at": F.localtimestamp() if changed_at is None else wall_clock(changed_at),
+            "changed_by": F.current_user() if changed_by is None else F.lit(changed_by),
+        }
     )
 
 

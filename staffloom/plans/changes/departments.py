@@ -50,8 +50,7 @@ def department_close(spark: SparkSession, input_dir: str, output_dir: str | None
     department afterwards, and whether it was 'deleted', 'set_null' or 'kept'.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    warehouse.publish_once("department_close", _close_and_clear)
-    return warehouse.read("department_close_effects")
+    return warehouse.publish_once("department_close", _close_and_clear).read("department_close_effects")
 
 
 def _close_and_clear(release: Release) -> None:
@@ -78,8 +77,8 @@ def department_close_to_default(
     ``move_projects`` also ``projects``. Returns ``department_moves``, every employee's old and new department.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    warehouse.publish_once("department_close_to_default", _close_and_move, move_projects=move_projects)
-    return warehouse.read("department_moves")
+    published = warehouse.publish_once("department_close_to_default", _close_and_move, move_projects=move_projects)
+    return published.read("department_moves")
 
 
 def _close_and_move(release: Release, move_projects: bool) -> None:
@@ -112,8 +111,7 @@ def department_dissolve(spark: SparkSession, input_dir: str, output_dir: str | N
     ``department_dissolve_effects``, one row per row that was 'deleted' or 'set_null'.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    warehouse.publish_once("department_dissolve", _close_and_cascade)
-    return warehouse.read("department_dissolve_effects")
+    return warehouse.publish_once("department_dissolve", _close_and_cascade).read("department_dissolve_effects")
 
 
 def _close_and_cascade(release: Release) -> None:
@@ -141,8 +139,7 @@ def blocked_department_closures(spark: SparkSession, input_dir: str, output_dir:
     Returns ``closure_outcomes``: per requested department their numbers, and 'deleted', 'blocked' or 'unknown'.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    warehouse.publish_once("blocked_department_closures", _close_if_unused)
-    return warehouse.read("closure_outcomes")
+    return warehouse.publish_once("blocked_department_closures", _close_if_unused).read("closure_outcomes")
 
 
 def _close_if_unused(release: Release) -> None:
@@ -176,8 +173,8 @@ def department_renumber(
     ``renumbers_refused``. Returns ``department_renumber_effects``, each row's old and new department.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    warehouse.publish_once("department_renumber", _renumber, on_update=Action(on_update))
-    return warehouse.read("department_renumber_effects")
+    published = warehouse.publish_once("department_renumber", _renumber, on_update=Action(on_update))
+    return published.read("department_renumber_effects")
 
 
 def _renumber(release: Release, on_update: Action) -> None:

@@ -1,5 +1,8 @@
 """Deleting employees, filling gaps in their rows, and changing them through a view."""
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +22,7 @@ from staffloom.operators.ordering import top_per_group
 from staffloom.operators.referential import delete_with_actions
 from staffloom.operators.rules import Check
 from staffloom.operators.validation import with_broken_rules
-from staffloom.plans.bookkeeping import employee_feed_log, stamped_now, start_summary, write_with_audit
+from staffloom.plans.bookkeeping import employee_feed_log, stamped, start_summary, write_with_audit
 from staffloom.plans.staff_rules import RULES
 from staffloom.plans.terms import phone_entries
 from staffloom.session import side_by_side
@@ -32,7 +35,14 @@ VIEW_WRITE_RULES = (
 )
 
 
-def employee_offboarding(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def employee_offboarding(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    changed_at: date | None = None,
+    changed_by: str | None = None,
+) -> DataFrame:
     """Delete inactive employees with their addresses and assignments, unless someone who stays reports to them.
 
     Whoever is blocked stays too, and so blocks their own manager in turn. Publishes the three tables, and
@@ -40,11 +50,11 @@ def employee_offboarding(spark: SparkSession, input_dir: str, output_dir: str |
     ``offboarding_outcomes``: each inactive employee as 'deleted' or 'blocked', with the rows that went along.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    warehouse.publish_once("employee_offboarding", _offboard)
-    return warehouse.read("offboarding_outcomes")
+    offboard = partial(_offboard, changed_at=changed_at, changed_by=changed_by)
+    return warehouse.publish_once("employee_offboarding", offboard).read("offboarding_outcomes")
 
 
-def _offboard(release: Release) -> None:
+def _offboard(release: Release, changed_at: date | None, changed_by: str | None) -> None:
     employees = release.read("employees")
     is_candidate = text_in("status", "inactive").eqNullSafe(True)
     candidates = employees.where(is_candidate)
@@ -71,7 +81,8 @@ def _offboard(release: Release) -> None:
     )
     departed = changes["employees"]
     tables = {table: change.after for table, change in changes.items()} | {"offboarding_outcomes": outcomes}
-    write_with_audit(release, stamped_now(departed.log), tables, append={"employees_archive": departed.deleted})
+    log = stamped(departed.log, changed_at, changed_by)
+    write_with_audit(release, log, tables, append={"employees_archive": departed.deleted})
 
 
 def phone_backfill(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -81,8 +92,7 @@ def phone_backfill(spark: SparkSession, input_dir: str, output_dir: str | None =
     ``phones_backfilled``: the numbers that were filled in and the rows they came from.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    warehouse.publish_once("phone_backfill", _fill_phones)
-    return warehouse.read("phones_backfilled")
+    return warehouse.publish_once("phone_backfill", _fill_phones).read("phones_backfilled")
 
 
 def _fill_phones(release: Release) -> None:
@@ -104,26 +114,26 @@ def view_write_through(spark: SparkSession, input_dir: str, output_dir: str | No
     view afterwards, with the ``effect`` on each employee.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    warehouse.publish_once("view_write_through", _write_through)
+    published = warehouse.publish_once("view_write_through", _write_through)
     op = F.col("op")
     effect = F.when(op == INSERT, "inserted").when(op == UPDATE, "updated").otherwise("none")
     return (
-        warehouse.read("employees")
-        .join(warehouse.read("departments"), "dept_id", "left")
-        .join(warehouse.read("view_writes_applied").select("emp_id", "op"), "emp_id", "left")
+        published.read("employees")
+        .join(published.read("departments"), "dept_id", "left")
+        .join(published.read("view_writes_applied").select("emp_id", "op"), "emp_id", "left")
         .select("emp_id", *VIEW_WRITABLE_COLUMNS, "dept_name", effect.alias("effect"))
     )
 
 
 def _write_through(release: Release) -> None:
-    spark, employees = release.spark, release.read("employees")
-    writes = latest_changes(employee_feed_log(release.delivered("employee_changes")), "emp_id", "change_id")
+    employees = release.read("employees")
+    feed = employee_feed_log(release.delivered("employee_changes")).drop("old")
+    writes = latest_changes(feed, "emp_id", "change_id")
     resolved = resolve_view_writes(employees, writes, "emp_id", VIEW_WRITABLE_COLUMNS)
     checked = with_broken_rules(resolved, VIEW_WRITE_RULES, ["emp_id"], release.read)
-    side_by_side(
-        spark,
+    log, _ = side_by_side(
+        release.spark,
         lambda: release.route(checked, "broken_rules", "view_writes_applied", "view_writes_refused"),
         lambda: start_summary(release),
     )
-    change = apply_log(employees, release.read("view_writes_applied"), "emp_id")
-    write_with_audit(release, change.log, {"employees": change.after})
+    write_with_audit(release, log, {"employees": apply_log(employees, log, "emp_id").after})

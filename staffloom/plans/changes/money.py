@@ -1,6 +1,7 @@
 """Changes of budgets and salaries that are checked before they are published."""
 
 from collections.abc import Sequence
+from datetime import date
 from decimal import Decimal
 from functools import partial
 
@@ -9,10 +10,10 @@ from pyspark.sql import functions as F
 
 from staffloom.functions.numbers import choose, or_zero
 from staffloom.functions.text import text_in
-from staffloom.operators.changes import Change, apply_in_stages, update_where
+from staffloom.operators.changes import Change, apply_in_stages, unseen, update_where
 from staffloom.operators.joins import with_parent
 from staffloom.operators.rules import RulesBroken
-from staffloom.plans.bookkeeping import stamped_now, write_with_audit
+from staffloom.plans.bookkeeping import stamped, write_with_audit
 from staffloom.sources.literals import literal_rows
 from staffloom.sources.scratch import measured, stored
 from staffloom.sources.warehouse import Release, Warehouse
@@ -24,21 +25,21 @@ _STAGE_REPORT = "stage_no int, dept_name string, outcome string, raised_payroll
 def budget_transfers(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Move budget between departments, so that each debit and its credit apply together or not at all.
 
-    Publishes ``departments`` once the sum of all budgets is confirmed unchanged, and the requests as
-    ``transfers_applied`` or, with their ``problem``, as ``transfers_rejected``. Returns ``budget_movements``,
-    one row per department. An overdraft is reported there and not refused.
+    Publishes ``departments`` once the sum of all budgets is confirmed unchanged. The requests are appended to
+    ``transfers_applied``, which keeps a later delivery from applying them again, or with their ``problem`` to
+    ``transfers_rejected``. Returns ``budget_movements``, one row per department. An overdraft is reported there
+    and not refused.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    warehouse.publish_once("budget_transfers", _transfer)
-    return warehouse.read("budget_movements")
+    return warehouse.publish_once("budget_transfers", _transfer).read("budget_movements")
 
 
 def _transfer(release: Release) -> None:
     departments = release.read("departments")
     requests = release.delivered("dept_requests").where(F.col("kind") == "transfer").drop("kind")
-    checked = _with_problem(requests.dropDuplicates(["request_id"]), departments)
-    release.route(checked, "problem", "transfers_applied", "transfers_rejected")
-    release.write({"budget_movements": _movements(departments, release.read("transfers_applied"))})
+    checked = _with_problem(unseen(requests, "request_id", release.published("transfers_applied")), departments)
+    valid = release.route(checked, "problem", "transfers_applied", "transfers_rejected", append=True)
+    release.write({"budget_movements": _movements(departments, valid)})
 
     movements = release.read("budget_movements")
     new_budget, stored_type = F.col("new_budget"), departments.schema["budget"].dataType
@@ -92,6 +93,8 @@ def staged_salary_raise(
     *,
     stages: Sequence[str] = ("Field Service", "Treasury"),
     percent: Decimal = Decimal(10),
+    changed_at: date | None = None,
+    changed_by: str | None = None,
 ) -> DataFrame:
     """Raise pay in one named department after another, and fall back to the last stage that passed.
 
@@ -103,18 +106,21 @@ def staged_salary_raise(
     if len({name.rstrip(" ").lower() for name in stages}) != len(stages) or not stages:
         raise ValueError("Name at least one department, and each only once")
     warehouse = Warehouse(spark, input_dir, output_dir)
-    warehouse.publish_once("staged_salary_raise", _raise_in_stages, stages=stages, percent=Decimal(str(percent)))
-    return warehouse.read("raise_outcomes")
+    raise_pay = partial(_raise_in_stages, changed_at=changed_at, changed_by=changed_by)
+    factor = (1 + Decimal(str(percent)) / 100).normalize()
+    return warehouse.publish_once("staged_salary_raise", raise_pay, stages=stages, factor=factor).read("raise_outcomes")
 
 
-def _raise_in_stages(release: Release, stages: Sequence[str], percent: Decimal) -> None:
+def _raise_in_stages(
+    release: Release, stages: Sequence[str], factor: Decimal, changed_at: date | None, changed_by: str | None
+) -> None:
     spark, employees = release.spark, release.read("employees")
     stage_no = F.coalesce(*(F.when(text_in("dept_name", name), number) for number, name in enumerate(stages, 1)))
     departments = measured(
         release.read("departments").select("dept_id", "budget", stage_no.alias("stage_no")).dropna(subset="stage_no")
     )
     members = stored(employees.join(departments, "dept_id")).withColumn("old_salary", F.col("salary"))
-    raised = F.round(F.col("salary") * F.lit(1 + percent / 100), 2)
+    raised = F.round(F.col("salary") * F.lit(factor), 2)
     payrolls: dict[int, Decimal | None] = {}
 
     def raise_stage(number: int, staff: DataFrame) -> Change:
@@ -137,7 +143,7 @@ def _raise_in_stages(release: Release, stages: Sequence[str], percent: Decimal)
         "raise_outcomes": everyone.select("emp_id", "old_salary", F.col("salary").alias("new_salary"), outcome),
         "raise_stages": literal_rows(spark, report, _STAGE_REPORT),
     }
-    write_with_audit(release, stamped_now(change.log), tables)
+    write_with_audit(release, stamped(change.log, changed_at, changed_by), tables)
 
 
 def _review_raise(staff: DataFrame, raised: Column) -> Row:

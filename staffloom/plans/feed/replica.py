@@ -7,7 +7,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffloom.operators.changes import DELETE, apply_log, diff_snapshots, latest_changes, upsert
+from staffloom.functions.dates import wall_clock
+from staffloom.operators.changes import DELETE, apply_log, latest_changes, upsert
 from staffloom.plans.bookkeeping import employee_feed_log
 from staffloom.plans.terms import full_name, pay_band
 from staffloom.sources.scratch import stored
@@ -48,9 +49,9 @@ def employee_changes_merge(
 
 def _merge_batch(release: Release, feed: DataFrame, since: date | None, until: date | None) -> None:
     if since:
-        feed = feed.where(F.col("published_at") >= F.lit(since).cast("timestamp_ntz"))
+        feed = feed.where(F.col("published_at") >= wall_clock(since))
     if until:
-        feed = feed.where(F.col("published_at") < F.lit(until).cast("timestamp_ntz"))
+        feed = feed.where(F.col("published_at") < wall_clock(until))
     merge_changes(release, feed)
 
 
@@ -94,17 +95,3 @@ def _refresh_bands(release: Release) -> None:
     )
     changed = stored(_band_rows(sources, F.when(has_left, F.col("changed_at")), F.col("change_id")))
     release.write({"employee_bands": upsert(bands, changed, "emp_id")})
-
-
-def compare_employee_snapshots(old: DataFrame, new: DataFrame) -> DataFrame:
-    """One row per employee who differs between two snapshots: the action, the changed columns and the salaries.
-
-    ``staffloom.operators.changes.diff_snapshots`` gives the full rows, as ``deleted`` and ``inserted``.
-    """
-    return diff_snapshots(old, new, "emp_id").log.select(
-        "emp_id",
-        F.col("op").alias("action"),
-        F.array_join("changed_columns", ",").alias("changed_columns"),
-        F.col("old.salary").alias("old_salary"),
-        F.col("new.salary").alias("new_salary"),
-    )

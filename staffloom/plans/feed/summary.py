@@ -13,7 +13,7 @@ from staffloom.sources.warehouse import Release, Warehouse
 def dept_summary_build(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store ``dept_summary`` afresh from the employees, and report its known departments with their names."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    warehouse.publish(lambda release: release.write({"dept_summary": DEPT_SUMMARY.build(release.read("employees"))}))
+    warehouse.publish_tables(dept_summary=DEPT_SUMMARY.build(warehouse.read("employees")))
     names = warehouse.read("departments").select("dept_id", "dept_name")
     return names.join(DEPT_SUMMARY.report(warehouse.read("dept_summary")), "dept_id")
 

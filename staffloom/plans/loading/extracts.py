@@ -35,8 +35,7 @@ def hr_database_load(spark: SparkSession, input_dir: str, output_dir: str | None
     Returns ``load_report``, the rows read, loaded and rejected per table.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    warehouse.publish_once("hr_database_load", partial(_load, input_dir=input_dir))
-    return warehouse.read("load_report")
+    return warehouse.publish_once("hr_database_load", partial(_load, input_dir=input_dir)).read("load_report")
 
 
 def _load_rules(table: str) -> Sequence[Rule]:
@@ -79,10 +78,10 @@ def orphan_assignment_cleanup(spark: SparkSession, input_dir: str, output_dir: s
     ``emp_projects_orphaned``. Returns those, with what is ``missing``: 'employee', 'project' or 'both'.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    warehouse.publish_once("orphan_assignment_cleanup", _remove_orphans)
+    published = warehouse.publish_once("orphan_assignment_cleanup", _remove_orphans)
     broken = F.col("broken_rules")
     missing = F.when(broken == FK_EMP.name, "employee").when(broken == FK_PROJECT.name, "project").otherwise("both")
-    return warehouse.read("emp_projects_orphaned").withColumn("missing", missing).drop("broken_rules")
+    return published.read("emp_projects_orphaned").withColumn("missing", missing).drop("broken_rules")
 
 
 def _remove_orphans(release: Release) -> None:

@@ -14,7 +14,7 @@ from staffloom.operators.keys import with_supplied_or_drawn_keys
 from staffloom.operators.reshape import DEFAULT_MARKER, fill_defaults
 from staffloom.operators.rules import Check, NotTaken, Rule, Unique, max_lengths, required, without
 from staffloom.operators.validation import scorecard, with_broken_rules
-from staffloom.plans.bookkeeping import key_counter, record_keys, stamped_now, write_with_audit
+from staffloom.plans.bookkeeping import key_counter, record_keys, stamped, write_with_audit
 from staffloom.plans.staff_rules import (
     EMPLOYEE_CHECKS,
     EMPLOYEE_TEXT_WIDTHS,
@@ -67,13 +67,13 @@ def hire_defaults_fill(
 def hire_batch_load(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Insert batches of new hires, each all or nothing, as if one after another in ``batch_id`` order.
 
-    Accepted requests get consecutive keys and are appended to ``employees`` and ``employee_audit``. Refused
-    batches go to ``hire_batches_refused``, and the counter is recorded as ``keys/employees``. Returns
-    ``hire_verdicts``: per request its broken rules, whether its batch was accepted, and its new key.
+    Accepted requests get consecutive keys and are appended to ``employees`` and, in their sender's name, to
+    ``employee_audit``. Refused batches go to ``hire_batches_refused``, and the counter is recorded as
+    ``keys/employees``. Returns ``hire_verdicts``: per request its broken rules, whether its batch was accepted,
+    and its new key.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    warehouse.publish_once("hire_batch_load", _load_batches)
-    return warehouse.read("hire_verdicts")
+    return warehouse.publish_once("hire_batch_load", _load_batches).read("hire_verdicts")
 
 
 def _load_batches(release: Release) -> None:
@@ -87,7 +87,7 @@ def _load_batches(release: Release) -> None:
     accepted, refused = _settle_batches(checked)
     drawn = counter.draw(accepted.drop("emp_id"), ["batch_id", "request_id"], "emp_id")
     hires = record_keys(release, "employees", drawn)
-    change = insert_rows(employees, hires)
+    change = insert_rows(employees, hires, "submitted_at", "submitted_by")
 
     def verdicts(rows: DataFrame, is_accepted: bool, key: Column) -> DataFrame:
         outcome = F.lit(is_accepted).alias("accepted")
@@ -95,7 +95,8 @@ def _load_batches(release: Release) -> None:
 
     report = verdicts(hires, True, F.col("emp_id")).union(verdicts(refused, False, F.lit(None)))
     appended = {"employees": change.inserted, "hire_batches_refused": refused}
-    write_with_audit(release, stamped_now(change.log), {"hire_verdicts": report}, appended)
+    log = stamped(change.log, F.col("submitted_at"), F.col("submitted_by"))
+    write_with_audit(release, log, {"hire_verdicts": report}, appended)
 
 
 def _settle_batches(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -104,9 +105,10 @@ def _settle_batches(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     Only emails tie one batch to another: a batch that is sound in itself still fails if an earlier accepted
     batch has brought one of its emails. Requests that meet such an email get the rule added to theirs.
     """
-    address = folded("email")
-    faulty = checked.where(F.col("broken_rules") != "").select("batch_id").distinct()
-    claims = stored(lookup(checked, faulty, "batch_id", "left_anti").select("batch_id", address.alias("address")))
+    address, is_sound = folded("email"), F.col("broken_rules") == ""
+    faulty = checked.where(~is_sound).select("batch_id").distinct()
+    sound = checked.where(is_sound).select("batch_id", address.alias("address"))
+    claims = stored(lookup(sound, faulty, "batch_id", "left_anti"))
     granted = stored(claims.join(losing_claimants(claims, "batch_id", "address"), "batch_id", "left_anti"))
     winners = measured(granted.select("batch_id").distinct())
 
@@ -128,8 +130,7 @@ def hire_supplied_keys(spark: SparkSession, input_dir: str, output_dir: str | No
     ``keys/employees``, so that no key is generated again even after its employee has been deleted.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    warehouse.publish_once("hire_supplied_keys", _settle_keys)
-    return warehouse.read("hire_keys")
+    return warehouse.publish_once("hire_supplied_keys", _settle_keys).read("hire_keys")
 
 
 def _settle_keys(release: Release) -> None:
@@ -156,18 +157,18 @@ def salary_cap_new_rows_only(
     'tolerated' and every incoming one as 'accepted' or 'refused'.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    warehouse.publish_once("salary_cap_new_rows_only", _apply_new_rules, rules=rules, switched_off=switched_off)
+    state = warehouse.publish_once("salary_cap_new_rows_only", _apply_new_rules, rules=rules, switched_off=switched_off)
 
     def lines(rows: DataFrame, origin: str, key: str, outcome: Column | str) -> DataFrame:
         return rows.select(
             F.lit(origin).alias("origin"), F.col(key).alias("row_id"), "salary", F.lit(outcome).alias("outcome")
         )
 
-    employees = with_broken_rules(warehouse.read("employees"), rules, ["emp_id"], warehouse.read)
+    employees = with_broken_rules(state.read("employees"), rules, ["emp_id"], state.read)
     return (
         lines(employees, "stored", "emp_id", F.when(F.col("broken_rules") == "", "kept").otherwise("tolerated"))
-        .union(lines(warehouse.read("hires_within_rules"), "incoming", "request_id", "accepted"))
-        .union(lines(warehouse.read("hires_against_rules"), "incoming", "request_id", "refused"))
+        .union(lines(state.read("hires_within_rules"), "incoming", "request_id", "accepted"))
+        .union(lines(state.read("hires_against_rules"), "incoming", "request_id", "refused"))
     )
 
 

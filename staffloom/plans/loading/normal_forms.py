@@ -18,8 +18,7 @@ def normalize_phones(spark: SparkSession, input_dir: str, output_dir: str | None
     alphabetical order. Invalid entries go to ``phone_entries_rejected`` with their ``problem``.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    warehouse.publish(_split_phones)
-    return warehouse.read("employee_phones")
+    return warehouse.publish(_split_phones).read("employee_phones")
 
 
 def _split_phones(release: Release) -> None:
@@ -41,8 +40,7 @@ def normalize_products(spark: SparkSession, input_dir: str, output_dir: str | No
     back restores all others.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    warehouse.publish(_split_products)
-    return warehouse.read("products")
+    return warehouse.publish(_split_products).read("products")
 
 
 def _split_products(release: Release) -> None:

@@ -25,8 +25,7 @@ def shared_sequence_keys(
     delivery continues from it.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    warehouse.publish_once("shared_sequence_keys", _draw_keys, tables=tables)
-    return warehouse.read("sequence_keys")
+    return warehouse.publish_once("shared_sequence_keys", _draw_keys, tables=tables).read("sequence_keys")
 
 
 def _draw_keys(release: Release, tables: Sequence[str]) -> None:

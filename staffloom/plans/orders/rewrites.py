@@ -21,8 +21,7 @@ def order_reseed(
     and the counter as the record ``keys/customer_orders``. Returns ``order_key_map``, old keys to new.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    warehouse.publish_once("order_reseed", _reseed, seed=seed, step=step)
-    return warehouse.read("order_key_map")
+    return warehouse.publish_once("order_reseed", _reseed, seed=seed, step=step).read("order_key_map")
 
 
 def _reseed(release: Release, seed: int, step: int) -> None:
@@ -54,8 +53,7 @@ def orders_schema_migration(spark: SparkSession, input_dir: str, output_dir: str
     Amounts that no longer fit become null and are kept in ``order_amount_misfits``.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    warehouse.publish_once("orders_schema_migration", _migrate_orders)
-    return warehouse.read("customer_orders_v2")
+    return warehouse.publish_once("orders_schema_migration", _migrate_orders).read("customer_orders_v2")
 
 
 def _migrate_orders(release: Release) -> None:
@@ -78,5 +76,4 @@ def generate_test_orders(
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
     rows = warehouse.read("customer_orders").count() if count is None else count
-    warehouse.publish(lambda release: release.write({"test_orders": random_orders(spark, rows, seed)}))
-    return warehouse.read("test_orders")
+    return warehouse.publish_tables(test_orders=random_orders(spark, rows, seed)).read("test_orders")

@@ -19,7 +19,7 @@ def region_sales(spark: SparkSession, input_dir: str, output_dir: str | None = N
     """Order count, total and mean amount per region, from the narrow copy ``orders_for_analysis``."""
     warehouse = Warehouse(spark, input_dir, output_dir)
     narrow = warehouse.read("customer_orders").select("order_date", "amount", "status", "region")
-    warehouse.publish(lambda release: release.write({"orders_for_analysis": narrow}))
+    warehouse.publish_tables(orders_for_analysis=narrow)
     return (
         warehouse.read("orders_for_analysis")
         .groupBy(folded("region").alias("region"))
@@ -68,7 +68,7 @@ def hires_in_year(
     warehouse = Warehouse(spark, input_dir, output_dir)
     order = [F.desc(column[1:]) if column.startswith("-") else F.asc(column) for column in order_by]
     ordered = clustered(warehouse.read("employees"), [*order, "emp_id"])
-    warehouse.publish(lambda release: release.write({"employees_in_order": ordered}))
+    warehouse.publish_tables(employees_in_order=ordered)
     return warehouse.read("employees_in_order").where(in_year(F.col("hire_date"), year))
 
 
@@ -77,8 +77,7 @@ def active_staff_copy(spark: SparkSession, input_dir: str, output_dir: str | Non
     warehouse = Warehouse(spark, input_dir, output_dir)
     active = warehouse.read("employees").where(is_active()).select("emp_id", "dept_id", "salary", "first_name")
     ordered = clustered(active, ["dept_id", "salary", "emp_id"])
-    warehouse.publish(lambda release: release.write({"active_staff": ordered}))
-    return warehouse.read("active_staff")
+    return warehouse.publish_tables(active_staff=ordered).read("active_staff")
 
 
 def active_staff_in(

@@ -64,7 +64,7 @@ def order_folder_health(spark: SparkSession, input_dir: str, output_dir: str | N
     warehouse = Warehouse(spark, input_dir, output_dir)
     dated = warehouse.read("customer_orders").withColumn("month_start", F.trunc("order_date", "month"))
     by_month = Arranged(grouped_for_writing(dated, "month_start"), partition_by=["month_start"])
-    warehouse.publish(lambda release: release.write({"orders_by_month": by_month}))
+    warehouse.publish_tables(orders_by_month=by_month)
     folders = (
         warehouse.read("orders_by_month")
         .groupBy("month_start")

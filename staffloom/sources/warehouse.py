@@ -24,7 +24,6 @@ from pyspark.sql.types import StructType
 from staffloom.session import side_by_side
 from staffloom.sources import files
 from staffloom.sources.extracts import extract_path, read_extract
-from staffloom.sources.literals import literal_rows
 from staffloom.sources.schemas import COLUMNS
 from staffloom.sources.scratch import scratch_folder, scratch_scope
 
@@ -47,7 +46,7 @@ class _Manifest:
     input_dirs: list[str] = field(default_factory=list)
     tables: dict[str, dict[str, Any]] = field(default_factory=dict)
     records: dict[str, Any] = field(default_factory=dict)
-    finished_runs: list[str] = field(default_factory=list)
+    finished_runs: dict[str, int] = field(default_factory=dict)
 
 
 def _manifest_path(root: str, version: int) -> str:
@@ -108,12 +107,9 @@ class Snapshot:
             return self._read_unchanged(table)
         entry = self._manifest.tables[table]
         schema = StructType.fromJson(entry["schema"])
-        paths = [self._path(folder) for folder in entry["folders"]]
-        if not paths:
-            return literal_rows(self.spark, [], schema)
         if entry["buckets"]:
-            return self._read_buckets(paths[0], schema, *entry["buckets"])
-        return self.spark.read.schema(schema).parquet(*paths)
+            return self._read_buckets(self._path(*entry["folders"]), schema, *entry["buckets"])
+        return self._read_folders(entry["folders"], schema)
 
     def delivered(self, table: str) -> DataFrame:
         """The rows of ``table`` in the latest input folder, whatever has been published since."""
@@ -138,6 +134,9 @@ class Snapshot:
                 return read_extract(self.spark, folder, table)
         raise LookupError(f"No table {table} in {self.root} or its inputs")
 
+    def _read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*map(self._path, folders))
+
     def _read_buckets(self, path: str, schema: StructType, count: int, column: str) -> DataFrame:
         # Spark learns of buckets only from its catalog, which a new session may have to be told again.
         name = _catalog_name(path)
@@ -172,20 +171,22 @@ class Release(Snapshot):
         for (table, output), folder in zip(outputs.items(), folders, strict=True):
             self._enter(table, [folder], output.rows.schema, table in append, output.buckets)
 
-    def route(self, rows: DataFrame, reason: str, table: str, quarantine: str, append: bool = False) -> None:
+    def route(self, rows: DataFrame, reason: str, table: str, quarantine: str, append: bool = False) -> DataFrame:
         """Write ``rows`` in one pass: to ``quarantine`` if the column ``reason`` has text, else to ``table``.
 
-        Only the quarantine shows that column. With ``append``, both keep their earlier rows.
+        Only the quarantine shows that column. With ``append``, both keep their earlier rows. Returns the rows
+        that went to ``table``.
         """
         flagged = rows.withColumn(_ROUTE, (rows[reason] != "").eqNullSafe(True))
         folder = self._write_folder(table, Arranged(flagged, partition_by=[_ROUTE]))
         written = files.list_names(self.spark, self._path(folder))
-
-        def part(flag: str) -> list[str]:
-            return [f"{folder}/{name}" for name in written if name == f"{_ROUTE}={flag}"]
-
-        self._enter(table, part("false"), rows.drop(reason).schema, append)
-        self._enter(quarantine, part("true"), rows.schema, append)
+        passed, set_aside = (
+            [f"{folder}/{name}" for name in written if name == f"{_ROUTE}={flag}"] for flag in ("false", "true")
+        )
+        schema = rows.drop(reason).schema
+        self._enter(table, passed, schema, append)
+        self._enter(quarantine, set_aside, rows.schema, append)
+        return self._read_folders(passed, schema)
 
     def record(self, name: str, value: Any) -> None:
         """Publish a small JSON value, such as a key counter, together with the tables."""
@@ -231,26 +232,33 @@ class Warehouse(Snapshot):
         newest_first = [self.input_dir, *_load_manifest(spark, self.input_dir).input_dirs, *self._manifest.input_dirs]
         self._manifest.input_dirs = list(dict.fromkeys(newest_first))
 
-    def publish(self, build: Callable[..., None], **arguments: Any) -> None:
-        """Call ``build(release, **arguments)`` and publish what it wrote, unless it raises an error."""
-        self._publish(build, arguments, runs=[])
+    def publish(self, build: Callable[..., None], **arguments: Any) -> Snapshot:
+        """Call ``build(release, **arguments)`` and, unless it raises an error, publish and return what it made."""
+        return self._publish(partial(build, **arguments))
+
+    def publish_tables(self, **tables: DataFrame | Arranged) -> Snapshot:
+        """Publish new versions of ``tables``."""
+        return self._publish(lambda release: release.write(tables))
 
-    def publish_once(self, job: str, build: Callable[..., None], **arguments: Any) -> None:
-        """Like ``publish``, but do nothing if ``job`` has finished with this delivery and these arguments."""
+    def publish_once(self, job: str, build: Callable[..., None], **arguments: Any) -> Snapshot:
+        """Like ``publish``, but if ``job`` has run with this delivery and these arguments, return what it made then."""
         run = json.dumps([job, self.input_dir, arguments], sort_keys=True, default=str)
-        if run not in self._manifest.finished_runs:
-            self._publish(build, arguments, runs=[run])
+        if run in self._manifest.finished_runs:
+            return Snapshot.of(self.spark, self.root, self._manifest.finished_runs[run])
+        return self._publish(partial(build, **arguments), run)
 
-    def _publish(self, build: Callable[..., None], arguments: Mapping[str, Any], runs: list[str]) -> None:
+    def _publish(self, build: Callable[[Release], None], run: str | None = None) -> Snapshot:
         manifest = deepcopy(self._manifest)
         with scratch_scope():
-            build(Release(self.spark, self.root, manifest), **arguments)
-        manifest.finished_runs += runs
-        if manifest != self._manifest:
+            build(Release(self.spark, self.root, manifest))
+        if run or manifest != self._manifest:
             manifest.version += 1
+            if run:
+                manifest.finished_runs[run] = manifest.version
             text = json.dumps(asdict(manifest), indent=1)
             files.create_text(self.spark, _manifest_path(self.root, manifest.version), text)
             self._manifest = manifest
+        return Snapshot(self.spark, self.root, manifest)
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -1,4 +1,5 @@
 from collections import Counter
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -143,6 +144,23 @@ def test_transfers_keep_the_total_and_account_for_every_request(spark, request,
     assert sum(handled, Counter()) == bag(requests, "request_id")
 
 
+def test_a_transfer_that_comes_again_in_a_later_delivery_is_not_applied_again(spark, small_dir, tmp_path, output_dir):
+    departments, requests = (read_records(small_dir, table) for table in ("departments", "dept_requests"))
+    first = write_tables(tmp_path / "first", departments=departments, dept_requests=requests[:60])
+    first_movements = bag(changes.budget_transfers(spark, first, output_dir))
+    in_two_runs, in_one = (changes.budget_transfers(spark, small_dir, folder) for folder in (output_dir, None))
+    assert bag(in_two_runs, "dept_id", "new_budget") == bag(in_one, "dept_id", "new_budget")
+    assert bag(changes.budget_transfers(spark, first, output_dir)) == first_movements
+
+
+def test_the_audit_takes_a_given_time_and_user_in_any_time_zone(spark, small_dir, output_dir):
+    moment = datetime(2025, 3, 30, 2, 30)
+    with settings(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
+        changes.staged_salary_raise(spark, small_dir, output_dir, changed_at=moment, changed_by="payroll")
+    audit = read_table(spark, output_dir, "employee_audit")
+    assert set(bag(audit, "changed_at", "changed_by")) == {(moment, "payroll")}
+
+
 @pytest.mark.parametrize(
     ("salary", "budget", "failure"),
     [("100.05", "110.06", None), ("100.05", "110.05", "over_budget"), ("95000000", None, "salary_out_of_range")],

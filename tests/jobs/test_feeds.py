@@ -11,9 +11,9 @@ from pyspark.errors import StreamingQueryException
 from staffloom import streaming
 from staffloom.catalog import equivalent_sql
 from staffloom.plans import feed
-from staffloom.plans.feed.replica import compare_employee_snapshots
+from staffloom.plans.feed.snapshots import compare_employee_snapshots
 from staffloom.sources import files
-from staffloom.sources.warehouse import Snapshot, read_table
+from staffloom.sources.warehouse import Snapshot, Warehouse, read_table
 from tests.support import assert_matches_sql, bag, frame, read_records, write_part, write_tables
 
 STREAMS = {
@@ -127,11 +127,13 @@ def test_changes_to_or_from_null_can_be_left_out_of_the_audit(spark, tmp_path):
     assert bag(audit, "audit_id", "old_status") == {(1, "pending"): 1}
 
 
-def test_snapshots_are_compared_exactly(spark):
+def test_snapshots_are_compared_exactly(spark, empty_dir):
     schema = "emp_id int, status string, salary int"
     old = frame(spark, schema, (1, "on", 5), (2, None, None), (3, "on", 5), (4, "on", 5))
     new = frame(spark, schema, (2, None, None), (3, "on ", None), (4, "On", 5), (5, None, 9))
-    assert bag(compare_employee_snapshots(old, new)) == Counter(
+    warehouse = Warehouse(spark, empty_dir)
+    warehouse.publish_tables(employees=old)
+    assert bag(compare_employee_snapshots(warehouse, new)) == Counter(
         [
             (1, "DELETE", None, 5, None),
             (3, "UPDATE", "salary,status", 5, None),
@@ -139,3 +141,5 @@ def test_snapshots_are_compared_exactly(spark):
             (5, "INSERT", None, None, 9),
         ]
     )
+    assert bag(warehouse.read("employee_rows_removed")) == bag(old) - bag(new)
+    assert bag(warehouse.read("employee_rows_added")) == bag(new) - bag(old)
