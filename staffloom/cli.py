@@ -10,7 +10,7 @@ from decimal import Decimal
 from staffloom.catalog import all_jobs, jobs_by_subject
 from staffloom.session import build_session
 from staffloom.sources.scratch import scratch_scope
-from staffloom.sources.warehouse import Snapshot
+from staffloom.sources.warehouse import RUN_ID_SETTING, Snapshot
 
 
 def parse_option(text: str) -> tuple[str, object]:
@@ -45,6 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument(
         "--set", type=parse_option, action="append", default=[], metavar="NAME=VALUE", help="an option of the job"
     )
+    run.add_argument("--run-id", help="a new id lets a job run again on an input that it has already applied")
     run.add_argument("--save", metavar="FOLDER", help="write the whole result to this new Parquet folder")
     run.add_argument("--rows", type=int, default=20, help="how many rows to print (default: %(default)s)")
     run.add_argument("--master", help="the Spark master, unless spark-submit sets it")
@@ -87,8 +88,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         inspect.signature(job).bind(None, args.input, **options)
     except TypeError as mistake:
         parser.error(f"{args.job} {mistake}")
+    spark = build_session(args.master, {RUN_ID_SETTING: args.run_id} if args.run_id else None)
     with scratch_scope():
-        result = job(build_session(args.master), args.input, **options)
+        result = job(spark, args.input, **options)
         if args.save:
             result.write.parquet(args.save)
         else:

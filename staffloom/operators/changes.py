@@ -186,16 +186,20 @@ def resolve_view_writes(table: DataFrame, writes: DataFrame, key: str, writable:
     )
 
 
+def differing_columns(one: Column, other: Column, columns: Sequence[str]) -> Column:
+    """The ``columns`` in which two row images differ, sorted and joined by ','."""
+    return F.concat_ws(",", *(F.when(~one[name].eqNullSafe(other[name]), name) for name in sorted(columns)))
+
+
 def diff_snapshots(old: DataFrame, new: DataFrame, key: str) -> Change:
     """The change that leads from one snapshot to the next, with values compared exactly.
 
-    The log also has ``key`` and, for an UPDATE, the sorted array of its ``changed_columns``.
+    The log also has ``key`` and, for an UPDATE, its ``changed_columns``.
     """
     image = F.struct(*old.columns)
     before, after = F.col("old"), F.col("new")
     op = F.when(before.isNull(), INSERT).when(after.isNull(), DELETE).otherwise(UPDATE)
-    differing = [F.when(~before[name].eqNullSafe(after[name]), name) for name in sorted(old.columns)]
-    changed_columns = F.when(op == UPDATE, F.array_compact(F.array(*differing)))
+    changed_columns = F.when(op == UPDATE, differing_columns(before, after, old.columns))
     log = (
         old.select(key, image.alias("old"))
         .join(new.select(key, image.alias("new")), key, "full")

@@ -107,7 +107,10 @@ def min_before(value: Column) -> WindowFunction:
 def with_windows(
     rows: DataFrame, groups: Sequence[str], order: Order, tie_break: Order, **functions: WindowFunction
 ) -> DataFrame:
-    """Add a column for each of ``functions``, over the groups in ``order`` and then ``tie_break``."""
+    """Add a column for each of ``functions``, over the groups in ``order`` and then ``tie_break``.
+
+    ``rows`` are read more than once, so store them first if they are costly to compute.
+    """
     ordinary, hot = split_hot_groups(rows, groups)
     sliced = ordinary.withColumn("_slice", F.lit(0))
     if hot is not None:

@@ -1,10 +1,12 @@
 """Tables that are kept current from the change feed of employees, in batches."""
 
 from staffloom.plans.feed.audit import employee_audit_log
+from staffloom.plans.feed.consistency import change_feed_check
 from staffloom.plans.feed.replica import employee_band_refresh, employee_changes_merge
 from staffloom.plans.feed.summary import dept_summary_build, dept_summary_refresh
 
 __all__ = [
+    "change_feed_check",
     "dept_summary_build",
     "dept_summary_refresh",
     "employee_audit_log",

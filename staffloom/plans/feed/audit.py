@@ -1,17 +1,14 @@
 """The audit trail of the change feed."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from staffloom.operators.changes import unseen
-from staffloom.plans.bookkeeping import AUDITED_COLUMNS, employee_audit_records, employee_feed_log, with_audit_ids
+from staffloom.plans.bookkeeping import employee_audit_records, employee_feed_log, with_audit_ids
 from staffloom.sources.warehouse import Release, Warehouse
 
 
-def audit_changes(release: Release, feed: DataFrame, null_changes: bool = True) -> None:
-    """Append to ``employee_audit`` the records for any part of the feed that it doesn't have yet."""
-    records = employee_audit_records(employee_feed_log(feed, ["emp_id", *AUDITED_COLUMNS]), null_changes)
+def append_new_records(release: Release, records: DataFrame) -> None:
+    """Append to ``employee_audit`` those of the records from the feed that it doesn't have yet."""
     fresh = unseen(records, "change_id", release.published("employee_audit"))
     release.write(append={"employee_audit": with_audit_ids(release, fresh)})
 
@@ -25,6 +22,6 @@ def employee_audit_log(
     numbered on in the order of their commits. Without ``null_changes``, a change to or from null is left out.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    audit = partial(audit_changes, feed=warehouse.delivered("employee_changes"))
-    warehouse.publish_once("employee_audit_log", audit, null_changes=null_changes)
+    records = employee_audit_records(employee_feed_log(warehouse.delivered("employee_changes")), null_changes)
+    warehouse.publish(append_new_records, records=records)
     return warehouse.read("employee_audit")

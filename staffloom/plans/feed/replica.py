@@ -15,17 +15,17 @@ from staffloom.sources.scratch import stored
 from staffloom.sources.warehouse import Release, Warehouse
 
 
-def merge_changes(release: Release, feed: DataFrame) -> None:
-    """Bring ``employees`` up to date with any part of the feed. Doing so again changes nothing.
+def merge_changes(release: Release, log: DataFrame) -> None:
+    """Bring ``employees`` up to date with any part of the feed's log. Doing so again changes nothing.
 
     ``employee_versions`` holds the last change applied to each employee, deleted ones included.
     """
     versions = release.published("employee_versions")
-    log = stored(latest_changes(employee_feed_log(feed).drop("old"), "emp_id", "change_id", versions))
-    applied = log.select("emp_id", "change_id")
+    deciding = stored(latest_changes(log.select("op", "new", "emp_id", "change_id"), "emp_id", "change_id", versions))
+    applied = deciding.select("emp_id", "change_id")
     release.write(
         {
-            "employees": apply_log(release.read("employees"), log, "emp_id").after,
+            "employees": apply_log(release.read("employees"), deciding, "emp_id").after,
             "employee_versions": applied if versions is None else upsert(versions, applied, "emp_id"),
         }
     )
@@ -52,7 +52,7 @@ def _merge_batch(release: Release, feed: DataFrame, since: date | None, until: d
         feed = feed.where(F.col("published_at") >= wall_clock(since))
     if until:
         feed = feed.where(F.col("published_at") < wall_clock(until))
-    merge_changes(release, feed)
+    merge_changes(release, employee_feed_log(feed))
 
 
 def employee_band_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

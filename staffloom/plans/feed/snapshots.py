@@ -22,7 +22,7 @@ def _compare(release: Release, newer: DataFrame) -> None:
     differences = log.select(
         "emp_id",
         F.col("op").alias("action"),
-        F.array_join("changed_columns", ",").alias("changed_columns"),
+        "changed_columns",
         F.col("old.salary").alias("old_salary"),
         F.col("new.salary").alias("new_salary"),
     )

@@ -18,12 +18,16 @@ def dept_summary_build(spark: SparkSession, input_dir: str, output_dir: str | No
     return names.join(DEPT_SUMMARY.report(warehouse.read("dept_summary")), "dept_id")
 
 
-def summarize_changes(release: Release, feed: DataFrame) -> None:
-    """Bring ``dept_summary`` up to date with any part of the feed.
+def summary_log(feed: DataFrame) -> DataFrame:
+    """As much of the change feed as the summary needs."""
+    return employee_feed_log(feed, ["dept_id", "salary", "status"]).select("op", "old", "new", "change_id")
+
+
+def summarize_changes(release: Release, log: DataFrame) -> None:
+    """Bring ``dept_summary`` up to date with any part of the feed's ``summary_log``.
 
     Adding a change twice would be wrong, so ``dept_summary_changes`` lists the ids of those that are in.
     """
-    log = employee_feed_log(feed, ["dept_id", "salary", "status"]).select("op", "old", "new", "change_id")
     fresh = stored(unseen(log, "change_id", release.published("dept_summary_changes")))
     release.write(summary_after(release, fresh), append={"dept_summary_changes": fresh.select("change_id")})
 
@@ -35,6 +39,6 @@ def dept_summary_refresh(spark: SparkSession, input_dir: str, output_dir: str |
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
     warehouse.publish(start_summary)
-    refresh = partial(summarize_changes, feed=warehouse.delivered("employee_changes"))
+    refresh = partial(summarize_changes, log=summary_log(warehouse.delivered("employee_changes")))
     warehouse.publish_once("dept_summary_refresh", refresh)
     return DEPT_SUMMARY.report(warehouse.read("dept_summary"))

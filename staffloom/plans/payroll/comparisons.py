@@ -11,6 +11,7 @@ from staffloom.operators import windows
 from staffloom.operators.joins import lookup
 from staffloom.operators.ordering import nth_highest, with_dense_rank
 from staffloom.plans.terms import full_name, is_active, with_grades
+from staffloom.sources.scratch import stored
 from staffloom.sources.warehouse import read_table, read_tables
 
 
@@ -110,7 +111,7 @@ def paid_below_leads(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     is_marker = F.col("is_marker")
     compared = windows.with_windows(
-        entries,
+        stored(entries),
         groups=["dept_id"],
         order=[F.desc("salary"), is_marker],
         tie_break=["emp_id"],

@@ -11,6 +11,7 @@ One job at a time may publish to an output folder.
 """
 
 import json
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
@@ -27,6 +28,9 @@ from staffloom.sources.extracts import extract_path, read_extract
 from staffloom.sources.schemas import COLUMNS
 from staffloom.sources.scratch import scratch_folder, scratch_scope
 
+RUN_ID_SETTING = "spark.staffloom.runId"
+
+_LOG = logging.getLogger(__name__)
 _RELEASES = "_releases"
 _ROUTE = "set_aside"
 
@@ -118,7 +122,7 @@ class Snapshot:
     def superseded_folders(self) -> list[str]:
         """The folders that this state doesn't use: older versions, and what stopped jobs left behind.
 
-        Jobs never remove them, because a reader may still be at work there. That is left to the folder's owner.
+        Jobs never remove them. The folder's owner may, at a time when no job or reader is at work there.
         """
         in_use = {folder.partition("/")[0] for entry in self._manifest.tables.values() for folder in entry["folders"]}
         return [self._path(name) for name in files.list_names(self.spark, self._path("")) if name not in in_use]
@@ -241,9 +245,14 @@ class Warehouse(Snapshot):
         return self._publish(lambda release: release.write(tables))
 
     def publish_once(self, job: str, build: Callable[..., None], **arguments: Any) -> Snapshot:
-        """Like ``publish``, but if ``job`` has run with this delivery and these arguments, return what it made then."""
-        run = json.dumps([job, self.input_dir, arguments], sort_keys=True, default=str)
+        """Like ``publish``, but if the same run has finished before, only return what it made then.
+
+        A run is the same if it has the same ``job``, input folder, ``arguments`` and ``spark.staffloom.runId``.
+        """
+        run_id = self.spark.conf.get(RUN_ID_SETTING, None)
+        run = json.dumps([job, self.input_dir, arguments, run_id], sort_keys=True, default=str)
         if run in self._manifest.finished_runs:
+            _LOG.warning("%s has already run on %s; set another %s to repeat it", job, self.input_dir, RUN_ID_SETTING)
             return Snapshot.of(self.spark, self.root, self._manifest.finished_runs[run])
         return self._publish(partial(build, **arguments), run)
 
@@ -258,6 +267,7 @@ class Warehouse(Snapshot):
             text = json.dumps(asdict(manifest), indent=1)
             files.create_text(self.spark, _manifest_path(self.root, manifest.version), text)
             self._manifest = manifest
+            _LOG.info("Published release %d of %s", manifest.version, self.root)
         return Snapshot(self.spark, self.root, manifest)
 
 

@@ -1,4 +1,8 @@
-"""Jobs that follow a feed as its files arrive. See ``runner.follow`` for how they pace and restart."""
+"""Jobs that follow a feed as its files arrive.
+
+Each takes in the files that are there, at most ``files_per_batch`` at a time, and returns. With ``every``, such
+as '1 minute', it keeps running. Started again with the same folders, it goes on where it stopped.
+"""
 
 from staffloom.streaming.employee_feed import stream_audit_log, stream_dept_summary, stream_employee_upsert
 from staffloom.streaming.hire_screening import stream_hire_screening

@@ -3,58 +3,82 @@
 These apply the same steps as the batch jobs in ``staffloom.plans.feed`` and can take over from them.
 """
 
-from typing import Unpack
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffloom.operators.changes import DELETE, unseen
-from staffloom.plans.bookkeeping import DEPT_SUMMARY, STAMP_COLUMNS, employee_feed_log, start_summary
-from staffloom.plans.feed.audit import audit_changes
+from staffloom.plans.bookkeeping import (
+    DEPT_SUMMARY,
+    STAMP_COLUMNS,
+    employee_audit_records,
+    employee_feed_log,
+    start_summary,
+)
+from staffloom.plans.feed.audit import append_new_records
 from staffloom.plans.feed.replica import merge_changes
-from staffloom.plans.feed.summary import summarize_changes
+from staffloom.plans.feed.summary import summarize_changes, summary_log
 from staffloom.session import side_by_side
+from staffloom.sources.extracts import stream_extract
 from staffloom.sources.warehouse import Release, Warehouse
-from staffloom.streaming.runner import Pace, follow
+from staffloom.streaming.runner import follow
+
+_ARCHIVE = "employees_deleted_by_feed"
 
 
 def stream_audit_log(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, **pace: Unpack[Pace]
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Append to ``employee_audit`` as employee changes arrive, each change once, and return the records."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    follow(warehouse, "employee_changes", audit_changes, "employee_audit", **pace)
+    log = employee_feed_log(stream_extract(spark, input_dir, "employee_changes", files_per_batch))
+    follow(warehouse, employee_audit_records(log), append_new_records, "employee_audit", every)
     return warehouse.read("employee_audit").drop("audit_id")
 
 
 def stream_dept_summary(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, **pace: Unpack[Pace]
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Publish a current ``dept_summary`` after each batch of employee changes, and return the last one."""
     warehouse = Warehouse(spark, input_dir, output_dir)
     warehouse.publish(start_summary)
-    follow(warehouse, "employee_changes", summarize_changes, "dept_summary", **pace)
+    log = summary_log(stream_extract(spark, input_dir, "employee_changes", files_per_batch))
+    follow(warehouse, log, summarize_changes, "dept_summary", every)
     return DEPT_SUMMARY.report(warehouse.read("dept_summary"))
 
 
 def stream_employee_upsert(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, **pace: Unpack[Pace]
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Publish a complete ``employees`` after each batch of changes, and archive the rows that they delete.
 
     The archive is ``employees_deleted_by_feed``. Returns the last replica, with the change that last set each row.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    follow(warehouse, "employee_changes", _merge_and_archive, "employees_deleted_by_feed", **pace)
+    log = employee_feed_log(stream_extract(spark, input_dir, "employee_changes", files_per_batch))
+    follow(warehouse, log, _merge_and_archive, _ARCHIVE, every)
     versions = warehouse.read("employee_versions").withColumnRenamed("change_id", "last_change_id")
     return warehouse.read("employees").join(versions, "emp_id", "left")
 
 
-def _merge_and_archive(release: Release, feed: DataFrame) -> None:
-    archive = "employees_deleted_by_feed"
-    deleted = employee_feed_log(feed).where(F.col("op") == DELETE).select("old.*", *STAMP_COLUMNS)
+def _merge_and_archive(release: Release, log: DataFrame) -> None:
+    deleted = log.where(F.col("op") == DELETE).select("old.*", *STAMP_COLUMNS)
     side_by_side(
         release.spark,
-        lambda: merge_changes(release, feed),
-        lambda: release.write(append={archive: unseen(deleted, "change_id", release.published(archive))}),
+        lambda: merge_changes(release, log),
+        lambda: release.write(append={_ARCHIVE: unseen(deleted, "change_id", release.published(_ARCHIVE))}),
     )

@@ -1,19 +1,23 @@
 """Screening hire requests as they arrive."""
 
-from typing import Unpack
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffloom.operators.changes import not_among
 from staffloom.operators.validation import with_broken_rules
 from staffloom.plans.loading.hires import SCREENING_RULES, with_hire_defaults
+from staffloom.sources.extracts import stream_extract
 from staffloom.sources.warehouse import Release, Snapshot, Warehouse
-from staffloom.streaming.runner import Pace, follow
+from staffloom.streaming.runner import follow
 
 
 def stream_hire_screening(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, **pace: Unpack[Pace]
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Check each arriving hire request by itself against the stored employees and departments.
 
@@ -21,7 +25,8 @@ def stream_hire_screening(
     ``hires_quarantined``. Returns the verdicts of both tables.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    follow(warehouse, "hire_requests", _screen, "hires_screened", **pace)
+    requests = with_hire_defaults(stream_extract(spark, input_dir, "hire_requests", files_per_batch))
+    follow(warehouse, requests, _screen, "hires_screened", every)
     return _verdicts(warehouse)
 
 
@@ -34,6 +39,5 @@ def _verdicts(state: Snapshot) -> DataFrame:
 def _screen(release: Release, requests: DataFrame) -> None:
     if release.has("hires_screened"):
         requests = not_among(requests, "request_id", _verdicts(release))
-    filled = with_hire_defaults(requests)
-    checked = with_broken_rules(filled, SCREENING_RULES, ["request_id"], release.read)
+    checked = with_broken_rules(requests, SCREENING_RULES, ["request_id"], release.read)
     release.route(checked, "broken_rules", "hires_screened", "hires_quarantined", append=True)

@@ -1,32 +1,18 @@
 """Following a feed of files and publishing after every batch."""
 
 from collections.abc import Callable
-from typing import TypedDict
 from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import DataFrame
 
-from staffloom.sources.extracts import stream_extract
 from staffloom.sources.literals import literal_rows
 from staffloom.sources.warehouse import Release, Warehouse
 
 
-class Pace(TypedDict, total=False):
-    """The options of ``follow`` that every streaming job passes on."""
-
-    every: str
-    files_per_batch: int
-
-
 def follow(
-    warehouse: Warehouse,
-    feed: str,
-    apply: Callable[[Release, DataFrame], None],
-    target: str,
-    every: str | None = None,
-    files_per_batch: int | None = None,
+    warehouse: Warehouse, stream: DataFrame, apply: Callable[[Release, DataFrame], None], target: str, every: str | None
 ) -> None:
-    """Keep the table ``target`` current by publishing ``apply(release, batch)`` for each batch of ``feed``.
+    """Keep the table ``target`` current by publishing ``apply(release, batch)`` for each batch of ``stream``.
 
     Returns when the files that are there have been taken in. With ``every``, such as '1 minute', it keeps
     looking for more until the query is stopped.
@@ -39,10 +25,9 @@ def follow(
     def publish(batch: DataFrame, _batch_id: int | None = None) -> None:
         warehouse.publish(lambda release: apply(release, batch))
 
-    arriving = stream_extract(warehouse.spark, warehouse.input_dir, feed, files_per_batch)
     checkpoint = f"{warehouse.root}/_streams/{target}-{uuid5(NAMESPACE_URL, warehouse.input_dir).hex}"
     query = (
-        arriving.writeStream.foreachBatch(publish)
+        stream.writeStream.foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
@@ -52,4 +37,5 @@ def follow(
     finally:
         query.stop()
     if not warehouse.has(target):
-        publish(literal_rows(warehouse.spark, [], arriving.schema))
+        # A feed without files starts no batch, but its readers should still find their tables.
+        publish(literal_rows(warehouse.spark, [], stream.schema))

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from staffloom.sources.scratch import scratch_folder, scratch_scope, stored
-from staffloom.sources.warehouse import Arranged, Snapshot, Warehouse, read_table
+from staffloom.sources.warehouse import RUN_ID_SETTING, Arranged, Snapshot, Warehouse, read_table
 from tests.support import AS_IF_LARGE, bag, final_plan, frame, settings, write_part
 
 
@@ -38,11 +38,13 @@ def test_a_job_that_stops_publishes_nothing(spark, empty_dir, output_dir):
     assert warehouse.read("history").count() == read_table(spark, output_dir, "history").count() == 2
 
 
-def test_a_run_is_told_by_its_job_delivery_and_arguments(spark, empty_dir, small_dir, output_dir):
+def test_a_run_is_told_by_its_job_delivery_arguments_and_id(spark, empty_dir, small_dir, output_dir):
     runs = [(empty_dir, "a", 1), (f"file:{empty_dir}/", "a", 1), (empty_dir, "b", 1), (small_dir, "a", 1)]
     for input_dir, job, count in [*runs, (empty_dir, "a", 2), *runs]:
         Warehouse(spark, input_dir, output_dir).publish_once(job, write_numbers, count=count)
     assert Snapshot.of(spark, output_dir).version == 4
+    with settings(spark, {RUN_ID_SETTING: "once more"}):
+        assert Warehouse(spark, empty_dir, output_dir).publish_once("a", write_numbers, count=1).version == 5
 
 
 def test_the_second_of_two_concurrent_jobs_is_refused(spark, empty_dir, output_dir):
