@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffloom.operators.joins import lookup, union_all
-from staffloom.sources.scratch import stored
+from staffloom.sources.scratch import measured, stored
 
 # Nearly all conflicts are settled by this many passes of plain aggregation.
 _QUICK_PASSES = 3
@@ -35,17 +35,17 @@ def losing_claimants(claims: DataFrame, claimant: str, item: str) -> DataFrame:
         winners = standing.where("_leads").select("_claimant")
         if len(losers) > _QUICK_PASSES:
             winners = winners.union(_winners_within_slices(lookup(waiting, standing, "_claimant")))
-        held = lookup(waiting, winners, "_claimant", "left_semi").select("_item", F.col("_claimant").alias("_holder"))
-        beaten = lookup(waiting, held, "_item", "inner").where(F.col("_claimant") != F.col("_holder"))
-        losers.append(stored(beaten.select("_claimant").distinct()))
-        waiting = _contested(waiting.drop("_first").join(losers[-1], "_claimant", "left_anti"))
+        won = lookup(waiting, measured(winners), "_claimant", "left_semi")
+        beaten = lookup(waiting, won.select("_item", F.col("_claimant").alias("_holder")), "_item", "inner")
+        losers.append(stored(beaten.where(F.col("_claimant") != F.col("_holder")).select("_claimant").distinct()))
+        waiting = _contested(lookup(waiting.drop("_first"), losers[-1], "_claimant", "left_anti"))
     return union_all(losers).toDF(claimant)
 
 
 def _contested(claims: DataFrame) -> DataFrame:
     """The claims on items that several want, each with the ``_first`` claimant in its line."""
     lines = claims.groupBy("_item").agg(F.min("_claimant").alias("_first"), F.count("*").alias("_length"))
-    return stored(lookup(claims, lines.where(F.col("_length") > 1).drop("_length"), "_item", "inner"))
+    return stored(lookup(claims, measured(lines.where(F.col("_length") > 1).drop("_length")), "_item", "inner"))
 
 
 def _winners_within_slices(claims: DataFrame) -> DataFrame:

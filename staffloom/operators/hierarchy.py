@@ -1,9 +1,10 @@
 """Hierarchies of any depth, given as a unique ``key`` and the key of each node's ``parent``.
 
 Walking level by level takes one pass per level and never ends in a cycle. These operators jump instead.
-Each node holds a chain of the nodes above it, and a pass extends that chain by the chains of the nodes it
-reaches, which makes it five times as long. So 25 levels take two passes and a million levels take nine.
-Only nodes with children take part, and the leaves are attached by one join at the end.
+Each node holds a chain of the nodes above it, and a pass extends that chain by the chain of the node it has
+reached. That doubles its length, so a million levels take twenty passes. While the chains are few enough to
+broadcast, hops cost next to nothing and a pass makes four of them. Only nodes with children take part, and the
+leaves are attached by one join at the end.
 
 A table of chains has these columns:
 
@@ -18,9 +19,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staffloom.sources.scratch import stored
+from staffloom.operators.joins import lookup
+from staffloom.sources.scratch import fits_broadcast, measured, stored
 
-_HOPS_PER_PASS = 4
+_BROADCAST_HOPS = 4
 
 # How a value of the chain above and the value of the own chain make that of the joined chain, by column.
 _Merges = Mapping[str, Callable[[Column, Column], Column]]
@@ -54,15 +56,15 @@ def unreachable_nodes(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     chains = _first_chains(_parents(nodes, parent), nodes, key, parent).withColumn("_lowest", F.col("_node"))
     chains = _climb(chains, lambda table: _extended(table, merges))
     circling, cycles = _find_cycles(chains.where(F.col("_above").isNotNull()), merges)
-    lost = circling.unionByName(chains.where(F.col("_missing").isNotNull()))
+    entering = lookup(circling, cycles.toDF("_above", "_cycle"), "_above")
+    lost = entering.unionByName(chains.where(F.col("_missing").isNotNull()), allowMissingColumns=True)
     cause = (
         F.when(F.col("_missing").isNotNull(), "missing_parent")
         .when(F.col("_in_cycle"), "in_cycle")
         .otherwise("below_cycle")
     )
     return (
-        nodes.select(key, F.col(parent).alias("_node"))
-        .join(lost.join(cycles.toDF("_above", "_cycle"), "_above", "left"), "_node")
+        lookup(nodes, measured(lost.select(F.col("_node").alias(parent), "_missing", "_cycle")), parent, "inner")
         .join(cycles.select(F.col("_node").alias(key), F.lit(True).alias("_in_cycle")), key, "left")
         .select(key, cause.alias("cause"), F.coalesce("_missing", "_cycle").alias("blocker"))
     )
@@ -107,7 +109,7 @@ def with_ancestors(starts: DataFrame, nodes: DataFrame, key: str, parent: str) -
     nearest = [F.min(F.col("_distance") + F.col("_steps")).alias("_distance")]
     reach = 1
     while True:
-        chains, reach = stored(_handed_up(chains, nearest)), reach * (_HOPS_PER_PASS + 1)
+        chains, reach = stored(_handed_up(chains, nearest)), reach * (_hops(chains) + 1)
         # A node further from its nearest start would have been reached through one at the very limit.
         if chains.where(F.col("_distance") == reach - 1).isEmpty():
             return chains.dropna(subset="_distance").select(F.col("_node").alias(key))
@@ -147,10 +149,14 @@ def _climb(chains: DataFrame, one_pass: Callable[[DataFrame], DataFrame]) -> Dat
             return chains
 
 
+def _hops(chains: DataFrame) -> int:
+    return _BROADCAST_HOPS if fits_broadcast(chains) else 1
+
+
 def _hop(rows: DataFrame, chains: DataFrame, merges: _Merges) -> DataFrame:
     """Extend the chain of each row by the one that starts where it ends."""
-    upper = {name: f"_upper{name}" for name in ("_node", "_above", "_length", "_missing", *merges)}
-    joined = rows.join(chains.select(*upper).toDF(*upper.values()), F.col("_above") == F.col("_upper_node"), "left")
+    upper = {name: f"_upper{name}" for name in ("_above", "_length", "_missing", *merges)}
+    joined = lookup(rows, chains.select("_node", *upper).toDF("_above", *upper.values()), "_above")
     extended = {
         "_above": F.col("_upper_above"),
         "_length": F.col("_length") + F.zeroifnull("_upper_length"),
@@ -163,7 +169,7 @@ def _hop(rows: DataFrame, chains: DataFrame, merges: _Merges) -> DataFrame:
 def _extended(chains: DataFrame, merges: _Merges) -> DataFrame:
     """One pass in which each open chain is extended."""
     rows = chains.where(F.col("_above").isNotNull())
-    for _ in range(_HOPS_PER_PASS):
+    for _ in range(_hops(chains)):
         rows = _hop(rows, chains, merges)
     return rows.unionByName(chains.where(F.col("_above").isNull()))
 
@@ -185,7 +191,7 @@ def _handed_up(chains: DataFrame, figures: Sequence[Column]) -> DataFrame:
     """
     rows = chains
     stops = [F.struct("_node", F.lit(0).cast("bigint").alias("_steps"))]
-    for hop in range(_HOPS_PER_PASS):
+    for hop in range(_hops(chains)):
         stop = F.struct(F.col("_above").alias("_node"), F.col("_length").alias("_steps"))
         rows = _hop(rows.withColumn(f"_stop{hop}", stop), chains, {})
         stops.append(F.col(f"_stop{hop}"))

@@ -1,13 +1,15 @@
-"""Equality joins in the shapes that adaptive execution can split when one key holds many rows."""
+"""Equality joins that stay spread over the cluster when one key holds many rows."""
 
 import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staffloom.sources.scratch import measured
+from staffloom.operators.skew import pieces_per_key
+from staffloom.sources.scratch import fits_broadcast
 
 _JOIN_HINTS = {"hash": "shuffle_hash", "merge": "merge", "broadcast": "broadcast"}
 MAX_BROADCAST_ROWS = 1_000_000
@@ -28,16 +30,31 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def lookup(rows: DataFrame, entries: DataFrame, on: str | list[str] | Column, how: str = "left") -> DataFrame:
-    """Join ``rows``, of which many may share a key, to ``entries`` that were computed per key.
+def lookup(
+    rows: DataFrame,
+    entries: DataFrame,
+    on: str | Sequence[str],
+    how: Literal["left", "inner", "left_semi", "left_anti"] = "left",
+    null_safe: bool = False,
+    origin: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows``, of which any number may share a key, to ``entries``, of which few do.
 
-    Spark splits a hot key's partition only if the join shuffles both sides itself. Entries that come from a
-    grouping or join on the same key are already partitioned by it, so a plain join would hand all rows of the
-    hot key to one task. Measured entries are either broadcast or shuffled afresh.
+    Entries that are small enough are broadcast. Otherwise hot keys are salted: their rows are cut into pieces
+    that go to different tasks, and their entries are repeated for each piece. Finding them reads the keys of
+    ``rows`` once more, or those of ``origin``, a cheaper table that they come from.
 
-    Spark also forgoes the split if the next step groups or joins on the same key, so aggregate before the join.
+    Adaptive execution remains as a second net, but is not enough. It goes by compressed size, which hides
+    repeated rows, and it gives up when the step before or after the join is partitioned by the same key.
     """
-    return rows.join(measured(entries), on, how)
+    keys = [on] if isinstance(on, str) else list(on)
+    pieces = None if fits_broadcast(entries) else pieces_per_key(rows if origin is None else origin, keys)
+    if pieces is not None:
+        # Unlike a random salt, the number of a row's partition is the same when a task is retried.
+        rows = rows.withColumn("_piece", F.spark_partition_id() % pieces)
+        entries = entries.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        keys.append("_piece")
+    return (join_null_safe(rows, entries, keys, how) if null_safe else rows.join(entries, keys, how)).drop("_piece")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -58,23 +75,23 @@ def join_with_strategy(
         raise ValueError(f"Unknown join strategy {strategy!r}; choose from {', '.join(_JOIN_HINTS)}")
     if strategy == "broadcast" and right.count() > MAX_BROADCAST_ROWS:
         strategy = None
-    return left.join(right.hint(_JOIN_HINTS[strategy]) if strategy else right, list(keys))
+    return lookup(left, right.hint(_JOIN_HINTS[strategy]) if strategy else right, keys, "inner")
 
 
 def with_parent(rows: DataFrame, parents: DataFrame, key: str, parent_key: str, **columns: Column) -> DataFrame:
     """Add ``columns``, computed on the row of ``parents`` whose ``key`` a row names in ``parent_key``."""
     values = (value.alias(name) for name, value in columns.items())
-    return rows.join(parents.select(F.col(key).alias(parent_key), *values), parent_key, "left")
+    return lookup(rows, parents.select(F.col(key).alias(parent_key), *values), parent_key)
 
 
 def reconcile(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """Full outer join of ``children`` to ``parents``, which are unique on ``key``.
 
-    ``has_child`` and ``has_parent`` say which sides a row has. Spark cannot split a hot key in a full
+    ``has_child`` and ``has_parent`` say which sides a row has. A hot key cannot be split in a full
     join, so this is a left join plus the parents that the distinct child keys leave over.
     """
     marked = parents.withColumn("has_parent", F.lit(True))
-    with_child = children.join(marked, key, "left").withColumns(
+    with_child = lookup(children, marked, key).withColumns(
         {"has_child": F.lit(True), "has_parent": F.col("has_parent").isNotNull()}
     )
     childless = marked.join(children.select(key).distinct(), key, "left_anti")

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffloom.operators.joins import all_of, any_of
+from staffloom.operators.joins import all_of, any_of, lookup
 
 
 def one_entry_per_row(rows: DataFrame, column: str, separator: str, name: str) -> DataFrame:
@@ -45,8 +45,5 @@ def joined_back(rows: DataFrame, table: DataFrame, determinant: str, dependents:
     """
     own = {name: f"own_{name}" for name in dependents}
     differs = any_of(~F.col(name).eqNullSafe(F.col(renamed)) for name, renamed in own.items())
-    return (
-        rows.withColumnsRenamed(own)
-        .join(table.select(determinant, *dependents), determinant, "left")
-        .withColumn("differs", differs)
-    )
+    joined = lookup(rows.withColumnsRenamed(own), table.select(determinant, *dependents), determinant)
+    return joined.withColumn("differs", differs)

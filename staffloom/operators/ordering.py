@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staffloom.operators.joins import lookup
 from staffloom.sources.literals import literal_rows
 from staffloom.sources.scratch import stored
 
@@ -84,7 +85,7 @@ def nth_highest(rows: DataFrame, column: str, ranks: Sequence[int], name: str) -
 def with_dense_rank(rows: DataFrame, column: str, name: str) -> DataFrame:
     """Add the gapless rank of ``column`` in the whole table, 1 for the highest value and null for null."""
     levels = numbered(rows.select(column).dropna().distinct(), [F.desc(column)], name).rows
-    return rows.join(levels, column, "left").select(*rows.columns, name)
+    return lookup(rows, levels, column).select(*rows.columns, name)
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, n: int = 1) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.types import TimestampNTZType, TimestampType
 from staffloom.functions.numbers import or_zero
 from staffloom.functions.text import comparable
 from staffloom.operators.joins import any_of, union_all
+from staffloom.session import shuffle_partitions
 
 # A sketch of 2^14 buckets has a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -52,7 +53,7 @@ def estimated_profile(rows: DataFrame) -> DataFrame:
             F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS)).alias("approx_distinct"),
         )
 
-    return rows.agg(F.array(*map(of_column, rows.columns)).alias("lines")).select(F.inline("lines"))
+    return _in_few_parts(rows).agg(F.array(*map(of_column, rows.columns)).alias("lines")).select(F.inline("lines"))
 
 
 def histogram_bounds(rows: DataFrame, column: str, steps: int, rank_error: float) -> DataFrame:
@@ -66,7 +67,8 @@ def histogram_bounds(rows: DataFrame, column: str, steps: int, rank_error: float
     shares = F.expr(f"array({', '.join(f'{step / steps}D' for step in range(1, steps))})")
     bounds = F.array_append(F.percentile_approx(column, shares, int(1 / rank_error)), F.max(column))
     return (
-        rows.agg(bounds.alias("bounds"))
+        _in_few_parts(rows)
+        .agg(bounds.alias("bounds"))
         .select(F.posexplode("bounds").alias("index", "upper_bound"))
         .select((F.col("index") + 1).alias("step_no"), "upper_bound")
     )
@@ -110,3 +112,9 @@ def cardinality(rows: DataFrame, left: str, right: str, key: Sequence[str] = ())
     many_right, many_left = F.col("max_right_per_left") > 1, F.col("max_left_per_right") > 1
     kind = F.when(many_right & many_left, "M:N").when(many_right, "1:N").when(many_left, "N:1").otherwise("1:1")
     return sides.agg(*(or_zero(F.max(name)).alias(name) for name in sides.columns)).withColumn("cardinality", kind)
+
+
+def _in_few_parts(rows: DataFrame) -> DataFrame:
+    """One task merges the sketches of all partitions, so their number must not grow with that of the files."""
+    spark = rows.sparkSession
+    return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))

@@ -13,12 +13,14 @@ from pyspark.sql.types import DateType
 
 from staffloom.operators.joins import lookup
 from staffloom.operators.ordering import numbered
+from staffloom.session import shuffle_partitions
 from staffloom.sources.scratch import measured, stored
 
 # Bins come in widths of 1, 16, 256 and so on up to 2^60, and a range is cut into at most 17 bins of one width.
 _BITS_PER_WIDTH = 4
 _MOST_BITS = 60
 _MOST_BINS = 2**_BITS_PER_WIDTH + 1
+_BIN_KEY = ["_width", "_bin"]
 MAX_BROADCAST_BINS = 200_000
 
 # A group of up to this many ranges is joined with itself directly; a larger one is swept in order.
@@ -35,8 +37,8 @@ def _whole_number(rows: DataFrame, column: str) -> Column:
     return (F.unix_date(column) if is_date else F.floor(column)).cast("bigint")
 
 
-def _bin(number: Column, bits: str) -> Column:
-    return F.call_function("shiftright", number, F.col(bits))
+def _bin(number: Column) -> Column:
+    return F.call_function("shiftright", number, F.col("_width"))
 
 
 def range_join(
@@ -46,41 +48,43 @@ def range_join(
 
     A range is cut into bins whose width suits its length, and a point looks into one bin per width in
     use. So a range that runs to the year 9999 costs no more than one of a fortnight. The bins are broadcast
-    if their count allows it, and shuffled otherwise.
+    if their count allows it.
     """
-    start, end = _whole_number(ranges, low), _whole_number(ranges, high)
-    length = end.cast("decimal(20,0)") - start + 1
-    own_bits = F.least(F.floor(F.log2(length) / _BITS_PER_WIDTH) * _BITS_PER_WIDTH, F.lit(_MOST_BITS)).cast("int")
-    valid = _valid(ranges, low, high)
-    count, total_length, in_use = valid.agg(F.count("*"), F.sum(length), F.collect_set(own_bits)).first()
+    bins, widths, are_few = _binned(_valid(ranges, low, high), low, high)
+    holds = F.col(value).between(F.col(low), F.col(high))
 
-    finest = min(in_use, default=0)
-    if (int(total_length or 0) >> finest) + 2 * count <= MAX_BROADCAST_BINS:
-        # Few enough to cut them all to the finest width, which leaves one look per point.
-        own_bits, in_use, is_small = F.lit(finest), [finest], True
-    else:
-        is_small = count * _MOST_BINS <= MAX_BROADCAST_BINS
-    bins = (
-        valid.withColumn("_width", own_bits)
-        .withColumn("_bin", F.explode(F.sequence(_bin(start, "_width"), _bin(end, "_width"))))
-        .hint("broadcast" if is_small else "merge")
-    )
-    holds = (
-        (F.col("_look") == F.col("_width"))
-        & (_bin(_whole_number(points, value), "_look") == F.col("_bin"))
-        & F.col(value).between(F.col(low), F.col(high))
-    )
+    def looks(rows: DataFrame) -> DataFrame:
+        width = F.explode(F.lit(widths)) if len(widths) > 1 else F.lit(widths[0])
+        return rows.withColumn("_width", width).withColumn("_bin", _bin(_whole_number(points, value)))
 
-    def probe(rows: DataFrame, how: str) -> DataFrame:
-        looks = F.explode(F.lit(in_use)) if len(in_use) > 1 else F.lit(in_use[0])
-        return rows.withColumn("_look", looks).join(bins, holds, how).drop("_look", "_width", "_bin")
+    def matches(rows: DataFrame) -> DataFrame:
+        if are_few:
+            return looks(rows).join(F.broadcast(bins), _BIN_KEY).where(holds).drop(*_BIN_KEY)
+        return lookup(looks(rows), stored(bins), _BIN_KEY, "inner").where(holds).drop(*_BIN_KEY)
 
     if not keep_unmatched:
-        return probe(points, "inner")
-    if len(in_use) == 1:
-        return probe(points, "left")
-    matches = probe(points.select(value).distinct(), "inner")
-    return lookup(points, matches, value).select(*points.columns, *ranges.columns)
+        return matches(points)
+    if are_few and len(widths) == 1:
+        in_bin = F.shiftright(_whole_number(points, value), widths[0]) == F.col("_bin")
+        return points.join(F.broadcast(bins), in_bin & holds, "left").drop(*_BIN_KEY)
+    by_value = measured(matches(points.select(value).distinct()))
+    return lookup(points, by_value, value).select(*points.columns, *ranges.columns)
+
+
+def _binned(ranges: DataFrame, low: str, high: str) -> tuple[DataFrame, list[int], bool]:
+    """The ranges once per ``_bin`` of their ``_width``, the widths in use, and whether a broadcast is safe."""
+    start, end = _whole_number(ranges, low), _whole_number(ranges, high)
+    length = end.cast("decimal(20,0)") - start + 1
+    width = F.least(F.floor(F.log2(length) / _BITS_PER_WIDTH) * _BITS_PER_WIDTH, F.lit(_MOST_BITS)).cast("int")
+    count, total_length, widths = ranges.agg(F.count("*"), F.sum(length), F.collect_set(width)).first()
+
+    finest = min(widths, default=0)
+    bins_at_finest = (int(total_length or 0) >> finest) + 2 * count
+    if bins_at_finest <= MAX_BROADCAST_BINS:
+        # Few enough to cut them all to the finest width, which leaves one look per point.
+        width, widths = F.lit(finest), [finest]
+    bins = ranges.withColumn("_width", width).withColumn("_bin", F.explode(F.sequence(_bin(start), _bin(end))))
+    return bins, widths, min(bins_at_finest, count * _MOST_BINS) <= MAX_BROADCAST_BINS
 
 
 def overlapping_pairs(ranges: DataFrame, group: Sequence[str], key: str, low: str, high: str) -> DataFrame:
@@ -101,9 +105,8 @@ def overlapping_pairs(ranges: DataFrame, group: Sequence[str], key: str, low: st
     if crowded.isEmpty():
         pairs = direct_pairs(boxed)
     else:
-        pairs = direct_pairs(boxed.join(crowded, list(group), "left_anti")).unionByName(
-            _swept_pairs(boxed.join(crowded, list(group), "left_semi"), group, key, low, high)
-        )
+        few, many = (lookup(boxed, crowded, group, how) for how in ("left_anti", "left_semi"))
+        pairs = direct_pairs(few).unionByName(_swept_pairs(many, group, key, low, high))
     return pairs.select(
         *group,
         F.least(a[key], b[key]).alias(f"{key}_a"),
@@ -132,9 +135,8 @@ def _swept_pairs(boxed: DataFrame, group: Sequence[str], key: str, low: str, hig
     covering = placed.withColumn("_block", F.explode(F.sequence(first_block, last_block)))
     opening = placed.select(first_block.alias("_block"), a.alias("_b"), F.col("_opens_at").alias("_other"))
     # A fixed number of partitions keeps Spark from merging them by their input, which is far below the output.
-    tasks = int(boxed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        covering.repartition(tasks, "_block")
+        covering.repartition(shuffle_partitions(boxed.sparkSession), "_block")
         .join(opening.hint("shuffle_hash"), "_block")
         .where((F.col("_opens_at") < F.col("_other")) & (F.col("_other") < F.col("_closes_at")))
         .select(*group, "_a", "_b")
@@ -151,12 +153,12 @@ def with_overlap_counts(ranges: DataFrame, low: str, high: str, **groups: Sequen
     counted = valid = _valid(ranges, low, high)
     for name, group in groups.items():
         running = _running_counts(valid, low, high, group)
-        counted = (
-            counted.join(running.select(*group, F.col("_bound").alias(high), "_opened"), [*group, high], "left")
-            .join(running.select(*group, F.col("_bound").alias(low), "_closed"), [*group, low], "left")
-            .select(*counted.columns, F.zeroifnull(F.col("_opened") - F.col("_closed") - 1).alias(name))
-        )
-    return counted
+        for bound, figure in ((high, "_opened"), (low, "_closed")):
+            at_bound = running.select(*group, F.col("_bound").alias(bound), figure)
+            counted = lookup(counted, at_bound, [*group, bound], origin=valid)
+        overlaps = F.zeroifnull(F.col("_opened") - F.col("_closed") - 1)
+        counted = counted.withColumn(name, overlaps).drop("_opened", "_closed")
+    return counted.select(*ranges.columns, *groups)
 
 
 def _running_counts(ranges: DataFrame, low: str, high: str, group: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from staffloom.operators.changes import DELETE, Change, delete_where, log_of, ol
 from staffloom.operators.joins import all_of, lookup
 from staffloom.operators.rules import Action, ForeignKey, Rule, RulesBroken
 from staffloom.operators.validation import Tables
-from staffloom.sources.scratch import stored
+from staffloom.sources.scratch import measured, stored
 
 Rules = Mapping[str, Sequence[Rule]]
 
@@ -23,7 +23,7 @@ def foreign_keys_to(parent: str, rules: Rules) -> Iterator[tuple[str, ForeignKey
 
 def referring_rows(child: DataFrame, link: ForeignKey, parents: DataFrame) -> DataFrame:
     """The rows of ``child`` that refer to one of ``parents``."""
-    return child.join(_as_child_keys(parents, link), list(link.columns), "left_semi").select(*child.columns)
+    return lookup(child, _as_child_keys(parents, link), list(link.columns), "left_semi").select(*child.columns)
 
 
 def delete_with_actions(tables: Tables, rules: Rules, table: str, keys: DataFrame) -> dict[str, Change]:
@@ -35,7 +35,7 @@ def delete_with_actions(tables: Tables, rules: Rules, table: str, keys: DataFram
     """
     state = _State(tables)
     rows = tables(table)
-    gone = {table: stored(lookup(rows, keys, keys.columns, "left_semi"))}
+    gone = {table: stored(rows.join(measured(keys), keys.columns, "left_semi"))}
     remaining = rows.join(gone[table], keys.columns, "left_anti").select(*rows.columns)
     state.add(table, Change(remaining, log_of(DELETE, gone[table], rows.columns)))
     for parent in _cascade_order(table, rules):
@@ -103,7 +103,7 @@ def _cascade_order(table: str, rules: Rules) -> list[str]:
 
 
 def _marked(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    return rows.join(keys.withColumn("_hit", F.lit(True)), keys.columns, "left")
+    return lookup(rows, keys.withColumn("_hit", F.lit(True)), keys.columns)
 
 
 def _delete_matching(rows: DataFrame, keys: DataFrame) -> Change:
@@ -116,7 +116,7 @@ def _detach(rows: DataFrame, link: ForeignKey, action: Action, keys: DataFrame)
 
 
 def _replace_key(rows: DataFrame, column: str, new_keys: DataFrame) -> Change:
-    joined = rows.join(new_keys.select(column, F.col("new_key").alias("_new_key")), column, "left")
+    joined = lookup(rows, new_keys.select(column, F.col("new_key").alias("_new_key")), column)
     return update_where(joined, F.col("_new_key").isNotNull(), {column: F.col("_new_key")}, rows.columns)
 
 

@@ -1,35 +1,55 @@
-"""Finding the groups that are too large to leave to one task."""
+"""Finding the keys whose rows are too many to leave to one task."""
 
+from collections import defaultdict
 from collections.abc import Sequence
+from math import ceil, log
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staffloom.operators.joins import join_null_safe
-from staffloom.sources.literals import literal_rows
+from staffloom.session import shuffle_partitions
 
 HOT_GROUP_SETTING = "spark.staffloom.hotGroupRows"
-DEFAULT_HOT_GROUP_ROWS = 100_000
+DEFAULT_HOT_GROUP_ROWS = 50_000
 
 
-def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """Split ``rows`` into those of ordinary groups and those of hot groups, None if there is no hot group.
+def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many pieces the rows of each key should be cut, 1 unless it is hot; None if no key is.
+
+    A key is hot if it has more rows than ``spark.staffloom.hotGroupRows`` and than half an average shuffle
+    partition, so at most two keys per partition are collected. Each task finds its frequent keys with a sketch,
+    and no rows are shuffled. The estimate decides only how work is spread and never changes a result.
 
-    A group is hot if it has more rows than ``spark.staffloom.hotGroupRows`` and is among the n largest,
-    n being the number of shuffle partitions. That bounds the list that is collected and broadcast, and a
-    group that misses the list holds at most the n-th part of the rows, a task's fair share.
+    The expression can be used on any table that has the ``keys``.
     """
-    spark = rows.sparkSession
-    largest = (
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > int(spark.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS))))
-        .orderBy(F.desc("_rows"))
-        .limit(int(spark.conf.get("spark.sql.shuffle.partitions")))
-        .select(*keys)
+    spark, tasks = rows.sparkSession, shuffle_partitions(rows.sparkSession)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    tracked = min(max(4 * tasks, 256), 1_000_000)
+    # The null item carries the task's row count, so that the same scan gives the total.
+    frequent = f"array_append(approx_top_k(hash, {tracked}, {tracked}), struct(NULL AS item, count(*) AS count))"
+    counts = dict(
+        rows.select(F.spark_partition_id().alias("task"), key_hash.alias("hash"))
+        .groupBy("task")
+        .agg(F.expr(frequent).alias("frequent"))
+        .select(F.inline("frequent"))
+        .groupBy("item")
+        .agg(F.sum("count").alias("rows"))
+        .orderBy(F.desc("rows"), "item")
+        .take(2 * tasks + 1)
     )
-    found = largest.collect()
-    if not found:
-        return rows, None
-    hot = F.broadcast(literal_rows(spark, found, largest.schema))
-    return join_null_safe(rows, hot, keys, "left_anti"), join_null_safe(rows, hot, keys, "left_semi")
+    average = counts.pop(None, 0) / tasks
+    least = max(int(spark.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS))), average / 2)
+    hashes_by_pieces = defaultdict(list)
+    for item, count in counts.items():
+        if count > least:
+            # Pieces of at most a quarter of a partition, in powers of 4 to keep the expression short.
+            hashes_by_pieces[4 ** ceil(log(4 * count / average, 4))].append(item)
+    if not hashes_by_pieces:
+        return None
+    return F.coalesce(*(F.when(key_hash.isin(hashes), n) for n, hashes in hashes_by_pieces.items()), F.lit(1))
+
+
+def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """Split ``rows`` into those of ordinary keys and those of hot keys, None if there is no hot key."""
+    pieces = pieces_per_key(rows, keys)
+    return (rows, None) if pieces is None else (rows.where(pieces == 1), rows.where(pieces > 1))

@@ -148,20 +148,18 @@ def _test(rows: DataFrame, rules: Sequence[Rule], key: Sequence[str], tables: Ta
             breaks.append((rule, F.expr(f"({rule.condition}) IS FALSE")))
             continue
         own = comparable(rows, list(rule.columns))
-        names = [f"_rule{number}_{i}" for i in range(len(own))]
-        pairs = list(zip(own, map(F.col, names), strict=True))
+        keys, entry = {f"_value{i}": value for i, value in enumerate(own)}, f"_rule{number}"
+        values, found = rows.select(*own).toDF(*keys), F.col(entry).isNotNull()
         if isinstance(rule, Unique):
-            spared = f"_rule{number}_spared"
-            shared = _repeated_values(rows, rule, own, key).toDF(*names, spared)
-            joined = lookup(joined, shared, all_of(value.eqNullSafe(entry) for value, entry in pairs))
-            broken = F.expr(f"({rule.where}) IS TRUE") & F.col(spared).isNotNull()
-            breaks.append((rule, broken & (F.col(spared) != _row_key(key)) if rule.spare else broken))
+            entries = measured(_repeated_values(rows, rule, own, key).toDF(*keys, entry))
+            broken = F.expr(f"({rule.where}) IS TRUE") & found
+            breaks.append((rule, broken & (F.col(entry) != _row_key(key)) if rule.spare else broken))
         else:
-            entries = _stored_values(rule, tables, rows.select(*own)).toDF(*names)
-            joined = joined.join(entries, all_of(value == entry for value, entry in pairs), "left")
-            found = F.col(names[0]).isNotNull()
+            entries = _stored_values(rule, tables, values).withColumn(entry, F.lit(True))
             complete = all_of(value.isNotNull() for value in own)
             breaks.append((rule, found if isinstance(rule, NotTaken) else complete & ~found))
+        keyed = joined.withColumns(keys)
+        joined = lookup(keyed, entries, list(keys), null_safe=isinstance(rule, Unique), origin=values).drop(*keys)
     return _Tested(joined, breaks)
 
 
@@ -185,11 +183,10 @@ def _stored_values(rule: ForeignKey | NotTaken, tables: Tables, wanted: DataFram
     """The values that the other table of a rule holds, each once, with at least the ``wanted`` ones among them."""
     is_key = isinstance(rule, ForeignKey)
     table = tables(rule.parent if is_key else rule.table)
-    columns = list(rule.columns.values())
-    values = table.select(*comparable(table, columns)).toDF(*columns)
+    values = table.select(*comparable(table, list(rule.columns.values()))).toDF(*wanted.columns)
     if not fits_broadcast(values) and fits_broadcast(wanted):
         # A small batch against a large table: scanning the table is enough, and it need not be shuffled.
-        values = values.join(wanted.toDF(*columns), columns, "left_semi")
+        values = values.join(wanted, wanted.columns, "left_semi")
     elif is_key and "string" not in dict(values.dtypes).values():
         return values
     return measured(values.distinct())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from staffloom.functions.numbers import or_zero
 from staffloom.operators.changes import Change
-from staffloom.operators.joins import union_all
+from staffloom.operators.joins import lookup, union_all
 from staffloom.operators.ordering import top_per_group
 from staffloom.operators.referential import delete_with_actions, referring_rows, rekey_with_actions
 from staffloom.operators.rules import Action, ForeignKey, NotTaken, RulesBroken, required
@@ -59,10 +59,8 @@ def _close_and_clear(release: Release) -> None:
     closed = changes["departments"].deleted.select("dept_id", F.lit(True).alias("closed"))
     stays = F.col("closed").isNull()
     effect = F.when(stays, "kept").when(F.col("table_name") == "departments", "deleted").otherwise("set_null")
-    effects = (
-        _rows_with_department(release, ["departments", *_CHILDREN])
-        .join(closed, "dept_id", "left")
-        .select("table_name", "row_id", F.when(stays, F.col("dept_id")).alias("dept_id"), effect.alias("effect"))
+    effects = lookup(_rows_with_department(release, ["departments", *_CHILDREN]), closed, "dept_id").select(
+        "table_name", "row_id", F.when(stays, F.col("dept_id")).alias("dept_id"), effect.alias("effect")
     )
     release.write({**_tables_after(release, changes), "department_close_effects": effects})
 
@@ -91,15 +89,12 @@ def _close_and_move(release: Release, move_projects: bool) -> None:
         release.record("refused/department_close_to_default", str(refusal))
         tables, closed = {}, release.read("departments").limit(0)
     moved = F.col("closed").isNotNull()
-    moves = (
-        release.read("employees")
-        .join(closed.select("dept_id", F.lit(True).alias("closed")), "dept_id", "left")
-        .select(
-            "emp_id",
-            F.col("dept_id").alias("old_dept_id"),
-            F.when(moved, link.default).otherwise(F.col("dept_id")).alias("new_dept_id"),
-            moved.alias("moved"),
-        )
+    marked = lookup(release.read("employees"), closed.select("dept_id", F.lit(True).alias("closed")), "dept_id")
+    moves = marked.select(
+        "emp_id",
+        F.col("dept_id").alias("old_dept_id"),
+        F.when(moved, link.default).otherwise(F.col("dept_id")).alias("new_dept_id"),
+        moved.alias("moved"),
     )
     release.write({**tables, "department_moves": moves})
 
@@ -187,10 +182,8 @@ def _renumber(release: Release, on_update: Action) -> None:
     follows = (F.col("table_name") == "departments") | F.lit(on_update == Action.CASCADE)
     detached = link.default if on_update == Action.SET_DEFAULT else None
     afterwards = F.when(new_key.isNull(), F.col("dept_id")).when(follows, new_key).otherwise(detached)
-    effects = (
-        _rows_with_department(release, ["departments", *_CHILDREN])
-        .join(new_keys, "dept_id", "left")
-        .select("table_name", "row_id", F.col("dept_id").alias("old_dept_id"), afterwards.alias("new_dept_id"))
+    effects = lookup(_rows_with_department(release, ["departments", *_CHILDREN]), new_keys, "dept_id").select(
+        "table_name", "row_id", F.col("dept_id").alias("old_dept_id"), afterwards.alias("new_dept_id")
     )
     release.write(
         {**_tables_after(release, changes), "department_renumber_effects": effects, "renumbers_refused": refused}

@@ -18,6 +18,7 @@ from staffloom.operators.changes import (
     update_from,
 )
 from staffloom.operators.hierarchy import with_ancestors
+from staffloom.operators.joins import lookup
 from staffloom.operators.ordering import top_per_group
 from staffloom.operators.referential import delete_with_actions
 from staffloom.operators.rules import Check
@@ -118,8 +119,7 @@ def view_write_through(spark: SparkSession, input_dir: str, output_dir: str | No
     op = F.col("op")
     effect = F.when(op == INSERT, "inserted").when(op == UPDATE, "updated").otherwise("none")
     return (
-        published.read("employees")
-        .join(published.read("departments"), "dept_id", "left")
+        lookup(published.read("employees"), published.read("departments"), "dept_id")
         .join(published.read("view_writes_applied").select("emp_id", "op"), "emp_id", "left")
         .select("emp_id", *VIEW_WRITABLE_COLUMNS, "dept_name", effect.alias("effect"))
     )

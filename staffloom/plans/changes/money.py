@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from staffloom.functions.numbers import choose, or_zero
 from staffloom.functions.text import text_in
 from staffloom.operators.changes import Change, apply_in_stages, unseen, update_where
-from staffloom.operators.joins import with_parent
+from staffloom.operators.joins import lookup
 from staffloom.operators.rules import RulesBroken
 from staffloom.plans.bookkeeping import stamped, write_with_audit
 from staffloom.sources.literals import literal_rows
@@ -55,9 +55,9 @@ def _transfer(release: Release) -> None:
 
 
 def _with_problem(transfers: DataFrame, departments: DataFrame) -> DataFrame:
-    has_budget = F.col("budget").isNotNull()
-    looked_up = with_parent(transfers, departments, "dept_id", "dept_id", payer_funded=has_budget)
-    looked_up = with_parent(looked_up, departments, "dept_id", "to_dept_id", payee_funded=has_budget)
+    funded = departments.select("dept_id", F.col("budget").isNotNull())
+    with_payer = lookup(transfers, funded.toDF("dept_id", "payer_funded"), "dept_id")
+    looked_up = lookup(with_payer, funded.toDF("to_dept_id", "payee_funded"), "to_dept_id", origin=transfers)
     problem = (
         F.when(~(F.col("amount") > 0).eqNullSafe(True), "amount_not_positive")
         .when(F.col("payer_funded").isNull(), "unknown_payer")
@@ -119,7 +119,7 @@ def _raise_in_stages(
     departments = measured(
         release.read("departments").select("dept_id", "budget", stage_no.alias("stage_no")).dropna(subset="stage_no")
     )
-    members = stored(employees.join(departments, "dept_id")).withColumn("old_salary", F.col("salary"))
+    members = stored(lookup(employees, departments, "dept_id", "inner")).withColumn("old_salary", F.col("salary"))
     raised = F.round(F.col("salary") * F.lit(factor), 2)
     payrolls: dict[int, Decimal | None] = {}
 
@@ -131,7 +131,7 @@ def _raise_in_stages(
         return update_where(staff, in_stage, {"salary": raised})
 
     change, fates, failure = apply_in_stages(members, [partial(raise_stage, n + 1) for n in range(len(stages))])
-    others = employees.join(departments, "dept_id", "left_anti").withColumn("old_salary", F.col("salary"))
+    others = lookup(employees, departments, "dept_id", "left_anti").withColumn("old_salary", F.col("salary"))
     everyone = change.after.unionByName(others, allowMissingColumns=True)
     outcome = F.coalesce(choose(F.col("stage_no"), fates), F.lit("none")).alias("outcome")
     report = [

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from staffloom.operators import windows
 from staffloom.operators.changes import DELETE, INSERT, differing_columns
+from staffloom.operators.joins import lookup
 from staffloom.plans.bookkeeping import employee_feed_log
 from staffloom.sources.scratch import stored
 from staffloom.sources.warehouse import read_tables
@@ -19,9 +20,9 @@ def change_feed_check(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     employees, feed = read_tables(spark, input_dir, "employees", "employee_changes")
     op, before = F.col("op"), F.col("before")
-    log = employee_feed_log(feed).select("change_id", "emp_id", "op", "old", "new").distinct()
+    log = stored(employee_feed_log(feed).select("change_id", "emp_id", "op", "old", "new").distinct())
     in_sequence = windows.with_windows(
-        stored(log), ["emp_id"], ["change_id"], [], previous_op=windows.lag("op"), previous=windows.lag("new")
+        log, ["emp_id"], ["change_id"], [], previous_op=windows.lag("op"), previous=windows.lag("new")
     )
     previous_op = F.col("previous_op")
     state = F.when(previous_op.isNull(), F.col("stored")).when(previous_op != DELETE, F.col("previous"))
@@ -32,7 +33,7 @@ def change_feed_check(spark: SparkSession, input_dir: str) -> DataFrame:
         .when((op != INSERT) & (before != F.col("old")), "old_values_differ")
     )
     return (
-        in_sequence.join(employees.select("emp_id", F.struct("*").alias("stored")), "emp_id", "left")
+        lookup(in_sequence, employees.select("emp_id", F.struct("*").alias("stored")), "emp_id", origin=log)
         .withColumn("before", state)
         .where(problem.isNotNull())
         .select("change_id", "emp_id", "op", problem.alias("problem"), differing.alias("differing_columns"))

@@ -105,22 +105,21 @@ def _settle_batches(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     Only emails tie one batch to another: a batch that is sound in itself still fails if an earlier accepted
     batch has brought one of its emails. Requests that meet such an email get the rule added to theirs.
     """
-    address, is_sound = folded("email"), F.col("broken_rules") == ""
+    addressed, is_sound = checked.withColumn("address", folded("email")), F.col("broken_rules") == ""
     faulty = checked.where(~is_sound).select("batch_id").distinct()
-    sound = checked.where(is_sound).select("batch_id", address.alias("address"))
-    claims = stored(lookup(sound, faulty, "batch_id", "left_anti"))
-    granted = stored(claims.join(losing_claimants(claims, "batch_id", "address"), "batch_id", "left_anti"))
+    sound = addressed.where(is_sound).select("batch_id", "address")
+    claims = stored(lookup(sound, measured(faulty), "batch_id", "left_anti"))
+    granted = stored(lookup(claims, losing_claimants(claims, "batch_id", "address"), "batch_id", "left_anti"))
     winners = measured(granted.select("batch_id").distinct())
 
-    held_earlier = (address == F.col("address")) & (F.col("holder") < F.col("batch_id"))
     names = F.array_union(F.array_remove(F.split("broken_rules", ","), ""), F.lit(["uq_email"]))
-    broken = F.when(F.col("holder").isNull(), F.col("broken_rules")).otherwise(F.array_join(F.sort_array(names), ","))
-    refused = (
-        checked.join(winners, "batch_id", "left_anti")
-        .join(granted.withColumnRenamed("batch_id", "holder"), held_earlier, "left")
-        .withColumn("broken_rules", broken)
+    with_email_rule = F.when(F.col("holder") < F.col("batch_id"), F.array_join(F.sort_array(names), ","))
+    refused = lookup(addressed, winners, "batch_id", "left_anti")
+    explained = lookup(refused, granted.withColumnRenamed("batch_id", "holder"), "address", origin=addressed)
+    return (
+        lookup(checked, winners, "batch_id", "left_semi"),
+        explained.withColumn("broken_rules", F.coalesce(with_email_rule, "broken_rules")).select(*checked.columns),
     )
-    return checked.join(winners, "batch_id", "left_semi"), refused.select(*checked.columns)
 
 
 def hire_supplied_keys(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffloom.operators.joins import lookup
 from staffloom.operators.layout import require_same_rows
 from staffloom.operators.normalize import dependent_table, joined_back
 from staffloom.plans.terms import phone_entries
@@ -59,7 +60,7 @@ def _split_products(release: Release) -> None:
     # The restored lines must differ from the original ones by exactly the reported renamings.
     renamed = release.read("order_lines_renamed")
     before = renamed.drop("product_name").withColumnRenamed("own_product_name", "product_name")
-    restored = release.read("order_lines").join(products, "product_id", "left")
+    restored = lookup(release.read("order_lines"), products, "product_id")
     require_same_rows(
         items.unionByName(renamed.drop("own_product_name")), restored.unionByName(before), "order lines joined back"
     )

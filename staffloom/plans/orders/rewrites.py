@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffloom.functions.numbers import or_zero
+from staffloom.operators.joins import lookup
 from staffloom.operators.keys import KeyCounter
 from staffloom.operators.reshape import migrate
 from staffloom.plans.bookkeeping import record_keys
@@ -35,7 +36,7 @@ def _reseed(release: Release, seed: int, step: int) -> None:
     new_orders = rekeyed.withColumn("order_id", F.col("new_order_id")).drop("new_order_id")
     is_orphan = F.col("new_order_id").isNull()
     new_lines = (
-        lines.join(new_keys, "order_id", "left")
+        lookup(lines, new_keys, "order_id")
         .withColumns({"order_id": F.coalesce("new_order_id", "order_id"), "problem": F.when(is_orphan, "no_order")})
         .drop("new_order_id")
     )

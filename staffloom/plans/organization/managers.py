@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffloom.operators import windows
-from staffloom.operators.joins import with_parent
+from staffloom.operators.joins import lookup, with_parent
 from staffloom.plans.terms import full_name
 from staffloom.sources.warehouse import read_table, read_tables
 
@@ -38,9 +38,11 @@ def team_rosters(spark: SparkSession, input_dir: str) -> DataFrame:
     ``later_teammates`` counts those with a higher id, and its sum is the number of pairs.
     """
     employees, departments = read_tables(spark, input_dir, "employees", "departments")
+    team = ["dept_id", "manager_id"]
+    members = employees.select("emp_id", "first_name", *team).dropna(subset=team)
     seated = windows.with_windows(
-        employees.select("emp_id", "first_name", "dept_id", "manager_id").dropna(subset=["dept_id", "manager_id"]),
-        groups=["dept_id", "manager_id"],
+        members,
+        groups=team,
         order=["emp_id"],
         tie_break=[],
         earlier=windows.count_before(F.lit(True)),
@@ -48,8 +50,8 @@ def team_rosters(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     seat = F.col("earlier") + 1
     return (
-        seated.where(F.col("team_size") > 1)
-        .join(departments, "dept_id")
+        lookup(seated, departments, "dept_id", "inner", origin=members)
+        .where(F.col("team_size") > 1)
         .select(
             "emp_id",
             "first_name",

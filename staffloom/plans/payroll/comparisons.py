@@ -11,7 +11,7 @@ from staffloom.operators import windows
 from staffloom.operators.joins import lookup
 from staffloom.operators.ordering import nth_highest, with_dense_rank
 from staffloom.plans.terms import full_name, is_active, with_grades
-from staffloom.sources.scratch import stored
+from staffloom.sources.scratch import measured, stored
 from staffloom.sources.warehouse import read_table, read_tables
 
 
@@ -38,7 +38,7 @@ def above_department_average(spark: SparkSession, input_dir: str) -> DataFrame:
     employees, departments, grades = read_tables(spark, input_dir, "employees", "departments", "salary_grades")
     active = employees.where(is_active())
     means = departments.select("dept_id", "dept_name").join(active.groupBy("dept_id").agg(*_mean_salary()), "dept_id")
-    above = lookup(active, means, "dept_id", "inner").where(F.col("salary") > F.col("bar"))
+    above = lookup(active, measured(means), "dept_id", "inner").where(F.col("salary") > F.col("bar"))
     return with_grades(above, grades, keep_ungraded=True).select(
         "emp_id",
         "grade",
@@ -58,8 +58,9 @@ def salary_ranking(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     employees, departments = read_tables(spark, input_dir, "employees", "departments")
     salary = F.col("salary")
+    active = employees.where(is_active()).dropna(subset="dept_id").select("emp_id", "dept_id", full_name(), "salary")
     ranked = windows.with_windows(
-        employees.where(is_active()).dropna(subset="dept_id").select("emp_id", "dept_id", full_name(), "salary"),
+        active,
         groups=["dept_id"],
         order=[salary.desc_nulls_last()],
         tie_break=["emp_id"],
@@ -70,7 +71,7 @@ def salary_ranking(spark: SparkSession, input_dir: str) -> DataFrame:
         dept_rank=windows.rank("salary"),
     )
     share = F.try_divide(salary * 100, F.col("payroll").cast("decimal(20,2)"))
-    return ranked.join(departments, "dept_id").select(
+    return lookup(ranked, departments, "dept_id", "inner", origin=active).select(
         "emp_id",
         "dept_name",
         "full_name",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffloom.functions.numbers import or_zero, whole_mean
+from staffloom.operators.joins import lookup
 from staffloom.operators.ordering import numbered
 from staffloom.plans.payroll.subtotals import pay_rollup
 from staffloom.plans.terms import is_active, with_grades
@@ -53,9 +54,9 @@ def department_grade_grid(spark: SparkSession, input_dir: str) -> DataFrame:
     departments, grades, employees = read_tables(spark, input_dir, "departments", "salary_grades", "employees")
     filled = with_grades(employees.where(is_active()), grades).groupBy("dept_id", "grade").count()
     slots, slot_count = numbered(grades.select("grade", "label"), ["grade"], "slot")
+    cells = departments.withColumn("slot", F.explode(F.sequence(F.lit(1), F.lit(slot_count).cast("bigint"))))
     return (
-        departments.withColumn("slot", F.explode(F.sequence(F.lit(1), F.lit(slot_count).cast("bigint"))))
-        .join(slots, "slot")
+        lookup(cells, slots, "slot", "inner")
         .join(filled, ["dept_id", "grade"], "left")
         .select("dept_id", "grade", "dept_name", "label", or_zero("count").alias("headcount"))
     )

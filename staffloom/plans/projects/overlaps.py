@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffloom.operators.joins import lookup
 from staffloom.operators.ranges import overlapping_pairs, with_overlap_counts
 from staffloom.sources.warehouse import read_table, read_tables
 
@@ -10,7 +11,7 @@ from staffloom.sources.warehouse import read_table, read_tables
 def double_booked_staff(spark: SparkSession, input_dir: str) -> DataFrame:
     """Pairs of overlapping projects to which the same person is assigned, and the days that they share."""
     assignments, projects = read_tables(spark, input_dir, "emp_projects", "projects")
-    bookings = assignments.join(projects, "project_id")
+    bookings = lookup(assignments, projects.select("project_id", "start_date", "end_date"), "project_id", "inner")
     pairs = overlapping_pairs(bookings, ["emp_id"], "project_id", "start_date", "end_date")
     return pairs.withColumn("overlap_days", F.datediff("overlap_end", "overlap_start") + 1)
 

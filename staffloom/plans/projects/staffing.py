@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffloom.functions.numbers import or_zero, whole_mean
+from staffloom.operators.joins import lookup
 from staffloom.operators.ordering import top_per_group
 from staffloom.plans.terms import active_in_departments, full_name
 from staffloom.sources.warehouse import read_tables
@@ -15,11 +16,9 @@ def assignment_roster(spark: SparkSession, input_dir: str) -> DataFrame:
         spark, input_dir, "employees", "departments", "emp_projects", "projects"
     )
     staff = active_in_departments(employees, departments).select("emp_id", full_name(), "dept_name")
-    return (
-        assignments.join(projects.select("project_id", "project_name"), "project_id")
-        .join(staff, "emp_id")
-        .select("emp_id", "project_id", "full_name", "dept_name", "project_name", "role", "hours")
-    )
+    named = lookup(assignments, projects.select("project_id", "project_name"), "project_id", "inner")
+    roster = lookup(named, staff, "emp_id", "inner", origin=assignments)
+    return roster.select("emp_id", "project_id", "full_name", "dept_name", "project_name", "role", "hours")
 
 
 def project_staffing(
@@ -54,7 +53,7 @@ def top_project_per_employee(spark: SparkSession, input_dir: str, *, keep_unassi
     With ``keep_unassigned``, employees without a known project stay and are labelled 'No Projects'.
     """
     employees, assignments, projects = read_tables(spark, input_dir, "employees", "emp_projects", "projects")
-    candidates = assignments.join(projects, "project_id").select("emp_id", "project_id", "project_name", "budget")
+    candidates = lookup(assignments, projects.select("project_id", "project_name", "budget"), "project_id", "inner")
     largest = top_per_group(candidates, ["emp_id"], [F.desc_nulls_last("budget"), "project_id"])
     name = F.when(F.col("project_id").isNull(), "No Projects").otherwise(F.col("project_name"))
     return employees.join(largest, "emp_id", "left" if keep_unassigned else "inner").select(

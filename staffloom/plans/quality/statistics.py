@@ -31,8 +31,8 @@ def table_statistics_approx(
 
 
 def order_amount_histogram(spark: SparkSession, input_dir: str, *, steps: int = 100) -> DataFrame:
-    """The bounds of a histogram of order amounts with equally filled steps, right to 0.01% of the orders."""
-    return histogram_bounds(read_table(spark, input_dir, "customer_orders"), "amount", steps, rank_error=0.0001)
+    """The bounds of a histogram of order amounts with equally filled steps, right to 0.05% of the orders."""
+    return histogram_bounds(read_table(spark, input_dir, "customer_orders"), "amount", steps, rank_error=0.0005)
 
 
 def identity_marks(spark: SparkSession, input_dir: str, *, tables: Sequence[str] = COUNTED_TABLES) -> DataFrame:

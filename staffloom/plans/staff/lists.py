@@ -7,6 +7,7 @@ from staffloom.functions.text import folded, json_object, text_in
 from staffloom.operators.joins import lookup
 from staffloom.operators.ordering import numbered, page
 from staffloom.plans.terms import active_in_departments, best_paid_first, full_name, phone_entries
+from staffloom.sources.scratch import measured
 from staffloom.sources.warehouse import read_table, read_tables
 
 
@@ -37,8 +38,9 @@ def salary_list_page(spark: SparkSession, input_dir: str, *, number: int = 2, si
 def staff_at_location(spark: SparkSession, input_dir: str, *, site: str = "Quorrenholm") -> DataFrame:
     """Employees of any status whose department is at the given site."""
     employees, departments = read_tables(spark, input_dir, "employees", "departments")
-    at_site = lookup(employees, departments.where(text_in("location", site)).select("dept_id"), "dept_id", "left_semi")
-    return at_site.select("emp_id", "first_name", "last_name", "dept_id", "salary")
+    at_site = measured(departments.where(text_in("location", site)).select("dept_id"))
+    staff = lookup(employees, at_site, "dept_id", "left_semi")
+    return staff.select("emp_id", "first_name", "last_name", "dept_id", "salary")
 
 
 def phone_directory(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -77,7 +79,7 @@ def employee_json_export(spark: SparkSession, input_dir: str) -> DataFrame:
         F.coalesce("projects", F.array()).alias("projects"),
     )
     return (
-        employees.join(departments, "dept_id", "left")
+        lookup(employees, departments, "dept_id")
         .join(projects, "emp_id", "left")
         .select("emp_id", document.alias("document"))
     )

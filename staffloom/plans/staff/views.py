@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from staffloom.functions.dates import calendar_years
 from staffloom.functions.numbers import or_zero
 from staffloom.functions.text import text_in
-from staffloom.operators.joins import any_of, with_parent
+from staffloom.operators.joins import any_of, lookup
 from staffloom.operators.ordering import top_per_group
 from staffloom.plans.terms import REPORT_DATE, active_in_departments, full_name, is_active, pay_band
 from staffloom.sources.scratch import measured
@@ -34,7 +34,7 @@ def public_employee_view(spark: SparkSession, input_dir: str, *, preview: bool =
 def active_employee_view(spark: SparkSession, input_dir: str) -> DataFrame:
     """The view ``active_employees``: active staff with department and location, null where unknown."""
     employees, departments = read_tables(spark, input_dir, "employees", "departments")
-    active = employees.where(is_active()).join(departments, "dept_id", "left")
+    active = lookup(employees.where(is_active()), departments, "dept_id")
     columns = ("emp_id", "first_name", "last_name", "salary", "age", "dept_name", "location")
     return _as_view(active.select(*columns), "active_employees")
 
@@ -50,8 +50,9 @@ def employee_full_report(spark: SparkSession, input_dir: str, *, as_of: date = R
     )
     cities = top_per_group(details, ["emp_id"], [F.desc("detail_id")]).select("emp_id", "city")
     load = assignments.groupBy("emp_id").agg(F.count("*").alias("projects"), F.sum("hours").alias("hours"))
+    managers = employees.select(F.col("emp_id").alias("manager_id"), full_name().alias("manager"))
     report = (
-        with_parent(employees.join(departments, "dept_id"), employees, "emp_id", "manager_id", manager=full_name())
+        lookup(lookup(employees, departments, "dept_id", "inner"), managers, "manager_id", origin=employees)
         .join(cities, "emp_id", "left")
         .join(load, "emp_id", "left")
         .select(

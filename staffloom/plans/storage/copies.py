@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from staffloom.functions.dates import in_year
 from staffloom.functions.numbers import exact_mean, or_zero
 from staffloom.functions.text import folded
+from staffloom.operators.joins import lookup
 from staffloom.operators.layout import bucket_count, clustered, grouped_for_writing, require_same_rows
 from staffloom.operators.skew import split_hot_groups
 from staffloom.plans.terms import active_in_departments, is_active
+from staffloom.sources.scratch import measured
 from staffloom.sources.warehouse import Arranged, Release, Warehouse, read_table
 
 
@@ -100,12 +102,10 @@ def employee_workload(spark: SparkSession, input_dir: str, output_dir: str | Non
     def assignments_in(table: str) -> DataFrame:
         return warehouse.read(f"emp_projects_{table}").groupBy("emp_id").agg(F.count("*").alias(table))
 
-    counted = (
-        warehouse.read("employees_bucketed")
-        .join(assignments_in("bucketed"), "emp_id", "left")
-        .join(assignments_in("overflow"), "emp_id", "left")
-    )
-    return active_in_departments(counted, warehouse.read("departments")).select(
+    active = warehouse.read("employees_bucketed").where(is_active())
+    counted = active.join(assignments_in("bucketed"), "emp_id", "left")
+    counted = counted.join(measured(assignments_in("overflow")), "emp_id", "left")
+    return lookup(counted, warehouse.read("departments"), "dept_id", "inner", origin=active).select(
         "emp_id", "first_name", "dept_name", (or_zero("bucketed") + or_zero("overflow")).alias("project_count")
     )
 

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staffloom.operators.joins import lookup
 from staffloom.operators.normalize import one_entry_per_row
 from staffloom.operators.ranges import range_join
 
@@ -45,7 +46,7 @@ def best_paid_first() -> list[Column]:
 
 def active_in_departments(employees: DataFrame, departments: DataFrame) -> DataFrame:
     """The active employees whose department exists, with its columns."""
-    return employees.where(is_active()).join(departments, "dept_id")
+    return lookup(employees.where(is_active()), departments, "dept_id", "inner")
 
 
 def with_grades(rows: DataFrame, grades: DataFrame, keep_ungraded: bool = False) -> DataFrame:

@@ -163,7 +163,7 @@ class Release(Snapshot):
         """Write new versions of some tables and further rows of others, side by side."""
         replace, append = dict(replace or {}), dict(append or {})
         for table in [table for table in append if table in COLUMNS and not self.has(table)]:
-            replace[table] = self.delivered(table).unionByName(append.pop(table))
+            replace[table] = self.read(table).unionByName(append.pop(table))
         for table in filter(self.has, append):
             if dict(append[table].dtypes) != dict(self.read(table).dtypes):
                 raise ValueError(f"The rows to append to {table} don't have its columns and types")

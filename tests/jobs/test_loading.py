@@ -10,7 +10,7 @@ import pytest
 from staffloom.plans import loading, quality
 from staffloom.sources.extracts import SchemaMismatch
 from staffloom.sources.warehouse import Snapshot, read_table
-from tests.support import AS_IF_LARGE, bag, fold, read_records, settings, write_tables
+from tests.support import AS_IF_LARGE, bag, fold, read_records, settings, write_part, write_tables
 
 
 def is_date(text: str) -> bool:
@@ -78,6 +78,12 @@ def test_accepted_hires_are_appended_audited_and_counted(spark, awkward_dir, out
     assert (state.recorded("keys/employees")["last_key"],) == max(new_keys)
 
 
+def test_hires_join_employees_that_came_with_an_earlier_delivery(spark, awkward_dir, tmp_path, output_dir):
+    loading.normalize_phones(spark, awkward_dir, output_dir)
+    write_part(tmp_path / "later", "hire_requests", 0, read_records(awkward_dir, "hire_requests"))
+    assert bag(loading.hire_batch_load(spark, str(tmp_path / "later"), output_dir)) == load_one_by_one(awkward_dir)
+
+
 def test_a_generated_key_is_not_given_out_again_after_a_delete(spark, tmp_path, output_dir):
     def delivery(name: str, stored_ids: list[int]) -> str:
         request = {"request_id": 1, "batch_id": 1, "submitted_at": datetime(2025, 1, 1)}

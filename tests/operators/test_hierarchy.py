@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staffloom.operators import hierarchy
-from tests.support import bag, frame
+from tests.support import AS_IF_LARGE, bag, frame, settings
 
 
 def line(length: int, top: int | None = None, first: int = 0) -> dict[int, int | None]:
@@ -17,13 +17,14 @@ def tangle(seed: int) -> dict[int, int | None]:
     return {node: random.choice([None, 999, *random.sample(range(150), 20)]) for node in range(150)}
 
 
-# A pass makes chains five times as long, so lines around 5 and 25 nodes test when the passes may stop.
+# A pass makes chains two or five times as long, so lines around 5 and 25 nodes test when the passes may stop.
 FORESTS = {
     **{f"line of {length} beside a cycle": line(length) | {-1: -2, -2: -1} for length in (5, 6, 7, 26, 27)},
     "long tail below a long cycle": line(140, top=1039) | line(40, top=1039, first=1000),
     "long line below a missing parent": line(130, top=-7),
     "random": tangle(1),
 }
+CASES = [*((name, "broadcast") for name in FORESTS), ("line of 5 beside a cycle", "shuffled"), ("random", "shuffled")]
 
 
 def chain(parents: dict, node: int) -> list[int]:
@@ -39,9 +40,11 @@ def rooted_chains(parents: dict) -> list[list[int]]:
     return [nodes for nodes in chains if nodes[-1] in parents and parents[nodes[-1]] is None]
 
 
-@pytest.fixture(params=FORESTS)
-def parents(request):
-    return FORESTS[request.param]
+@pytest.fixture(params=CASES, ids=", ".join)
+def parents(spark, request):
+    name, joins = request.param
+    with settings(spark, AS_IF_LARGE if joins == "shuffled" else {}):
+        yield FORESTS[name]
 
 
 @pytest.fixture

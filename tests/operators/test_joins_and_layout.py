@@ -7,28 +7,36 @@ from staffloom.operators import joins, layout
 from staffloom.sources.scratch import stored
 from tests.support import AS_IF_LARGE, bag, final_plan, frame, settings
 
-SPLIT_SMALL_PARTITIONS = {
-    **AS_IF_LARGE,
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-}
-
 
 @pytest.fixture
 def lopsided(spark):
-    return spark.range(0, 20_000, 1, 8).withColumn("team", F.when(F.col("id") % 4 > 0, 0).otherwise(F.col("id") % 99))
+    """Half of the rows have team 0 and a quarter have none."""
+    team = F.when(F.col("id") % 4 < 2, 0).when(F.col("id") % 4 == 2, F.col("id") % 99)
+    return spark.range(0, 20_000, 1, 16).withColumn("team", team.cast("int"))
 
 
-def test_a_lookup_into_grouped_entries_splits_the_hot_key(spark, lopsided):
-    sizes = lopsided.groupBy("team").count()
-    with settings(spark, SPLIT_SMALL_PARTITIONS):
-        assert "skew=true" not in final_plan(lopsided.join(sizes, "team", "left"))
-        assert "skew=true" in final_plan(joins.lookup(lopsided, sizes, "team"))
+def largest_task_share(rows) -> float:
+    sizes = bag(rows.select(F.spark_partition_id())).values()
+    return max(sizes) / sum(sizes)
+
+
+@pytest.mark.parametrize("null_safe", [False, True])
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_salted_lookup_gives_the_rows_of_a_plain_join(spark, lopsided, how, null_safe):
+    entries = frame(spark, "team bigint, name string", (0, "a"), (0, "b"), (7, "c"), (None, "d"), (2**40, "e"))
+    plain = joins.join_null_safe(lopsided, entries, ["team"], how) if null_safe else lopsided.join(entries, "team", how)
+    with settings(spark, AS_IF_LARGE):
+        salted = joins.lookup(lopsided, entries, "team", how, null_safe)
+        assert "_piece" in final_plan(salted)
+        assert bag(salted) == bag(plain)
 
 
-def test_reconciling_splits_the_hot_key(spark, lopsided):
-    with settings(spark, SPLIT_SMALL_PARTITIONS):
-        assert "skew=true" in final_plan(joins.reconcile(lopsided, spark.range(200).toDF("team"), "team"))
+def test_a_hot_key_is_spread_over_tasks_without_adaptive_execution(spark, lopsided):
+    sizes = lopsided.groupBy("team").count()
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
+        assert largest_task_share(lopsided.join(sizes, "team")) > 0.6
+        assert largest_task_share(joins.lookup(lopsided, sizes, "team", "inner")) < 0.3
+        assert largest_task_share(joins.reconcile(lopsided, spark.range(200).toDF("team"), "team")) < 0.3
 
 
 @pytest.mark.parametrize(("limit", "join"), [(100, "BroadcastHashJoin"), (99, "SortMergeJoin")])

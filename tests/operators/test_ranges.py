@@ -37,17 +37,17 @@ def overlap(a: tuple, b: tuple) -> bool:
 def test_range_join_equals_comparing_everything(spark, monkeypatch, keep_unmatched, with_endless, broadcast_bins, join):
     monkeypatch.setattr(ranges, "MAX_BROADCAST_BINS", broadcast_bins)
     spans = [span for span in make_spans(30) if with_endless or span[1] != -1]
-    values = [None, 7, 7, *range(-320, 620, 3)]
-    joined = ranges.range_join(
-        frame(spark, "value bigint", *zip(values)), "value", frame(spark, SCHEMA, *spans), "low", "high", keep_unmatched
-    )
+    values = [None, *[7] * 100, *range(-320, 620, 3)]
+    points = frame(spark, "value bigint", *zip(values))
+    with settings(spark, AS_IF_LARGE):
+        joined = ranges.range_join(points, "value", frame(spark, SCHEMA, *spans), "low", "high", keep_unmatched)
+        assert keep_unmatched or join in final_plan(joined)
 
     def holders(value):
         ids = [span[1] for span in filter(is_valid, spans) if value is not None and span[2] <= value <= span[3]]
         return ids or [None] * keep_unmatched
 
     assert bag(joined, "value", "id") == Counter((value, key) for value in values for key in holders(value))
-    assert keep_unmatched or join in final_plan(joined)
 
 
 @pytest.mark.parametrize("direct_limit", [1000, 20, 0], ids=["direct", "mixed", "swept"])

@@ -33,3 +33,10 @@ def test_the_payroll_report_reads_three_columns_and_filters_in_the_scan(spark, s
 def test_the_best_rows_are_picked_before_any_shuffle(spark, small_dir):
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(payroll.top_earner_per_department(spark, small_dir)))
     assert "TakeOrderedAndProject" in final_plan(staff.salary_list_page(spark, small_dir))
+
+
+def test_a_salted_join_still_reads_only_the_columns_it_needs(spark, awkward_dir):
+    plan = final_plan(staff.top_paid_employees(spark, awkward_dir))
+    assert "_piece" in plan
+    assert "email" not in plan
+    assert "GreaterThanOrEqual(status,ACTIVE)" in plan
