@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
 
-from staffloom.catalog import all_jobs, jobs_by_subject
+from staffloom.catalog import Job, all_jobs, jobs_by_subject
 from staffloom.session import build_session
 from staffloom.sources.scratch import scratch_scope
 from staffloom.sources.warehouse import RUN_ID_SETTING, Snapshot
@@ -32,6 +32,12 @@ def _date_or_same(value: object) -> object:
         return value
 
 
+def _options(job: Job, given: dict[str, object]) -> dict[str, object]:
+    """The given options, with a single value taken as a list of one where the job expects a list."""
+    lists = {name for name, option in inspect.signature(job).parameters.items() if isinstance(option.default, tuple)}
+    return {name: [value] if name in lists and not isinstance(value, list) else value for name, value in given.items()}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="staffloom", description="Reports and jobs on staff and order data.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -83,7 +89,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         options = (p for p in inspect.signature(job).parameters.values() if p.kind == p.KEYWORD_ONLY)
         return print(inspect.getdoc(job), *(f"  {p.name} = {p.default!r}" for p in options), sep="\n")
 
-    options = dict(args.set) | ({"output_dir": args.output} if args.output else {})
+    options = _options(job, dict(args.set)) | ({"output_dir": args.output} if args.output else {})
     try:
         inspect.signature(job).bind(None, args.input, **options)
     except TypeError as mistake:

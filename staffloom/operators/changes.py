@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from staffloom.operators.joins import cut_down_for, lookup
 from staffloom.operators.ordering import top_per_group
 from staffloom.operators.rules import RulesBroken
 
@@ -152,7 +153,7 @@ def latest_changes(log: DataFrame, key: str, sequence: str, applied: DataFrame |
     latest = top_per_group(log, [key], [F.desc(sequence)])
     if applied is None:
         return latest
-    known = applied.select(F.col(key).alias("_key"), F.col(sequence).alias("_applied"))
+    known = cut_down_for(log, applied.select(key, sequence).dropna(), [key]).toDF("_key", "_applied")
     return latest.join(known, (F.col(key) == F.col("_key")) & (F.col(sequence) <= F.col("_applied")), "left_anti")
 
 
@@ -176,7 +177,7 @@ def resolve_view_writes(table: DataFrame, writes: DataFrame, key: str, writable:
     An UPDATE sets only the ``writable`` columns. An UPDATE or DELETE of an absent row and an INSERT of a
     present one amount to nothing. ``old`` becomes the row as stored, whatever the write took it to be.
     """
-    current = table.select(key, F.struct(*table.columns).alias("old"))
+    current = cut_down_for(writes, table, [key]).select(key, F.struct(*table.columns).alias("old"))
     updated = F.struct(*(f"{'new' if name in writable else 'old'}.{name}" for name in table.columns))
     return (
         writes.drop("old")
@@ -217,10 +218,9 @@ def not_among(rows: DataFrame, id_column: str, seen: DataFrame) -> DataFrame:
     """
     lowest, highest = rows.agg(F.min(id_column), F.max(id_column)).first()
     nearby = seen.select(id_column).where(F.col(id_column).between(lowest, highest))
-    return rows.join(nearby, id_column, "left_anti").select(*rows.columns)
+    return lookup(rows, cut_down_for(rows, nearby, [id_column]), id_column, "left_anti").select(*rows.columns)
 
 
 def unseen(deliveries: DataFrame, id_column: str, seen: DataFrame | None) -> DataFrame:
     """Each delivered row once, unless it was ``seen`` before. Rows with the same id must be copies."""
-    rows = deliveries.distinct()
-    return rows if seen is None else not_among(rows, id_column, seen)
+    return (deliveries if seen is None else not_among(deliveries, id_column, seen)).distinct()

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffloom.operators.skew import pieces_per_key
-from staffloom.sources.scratch import fits_broadcast
+from staffloom.sources.scratch import fits_broadcast, stored
 
 _JOIN_HINTS = {"hash": "shuffle_hash", "merge": "merge", "broadcast": "broadcast"}
 MAX_BROADCAST_ROWS = 1_000_000
@@ -57,6 +57,18 @@ def lookup(
     return (join_null_safe(rows, entries, keys, how) if null_safe else rows.join(entries, keys, how)).drop("_piece")
 
 
+def cut_down_for(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """As much of ``table`` as a join with ``batch`` on ``keys`` needs, if that is worth finding out.
+
+    An outer or anti join cannot broadcast its left side, so a small batch would have a huge table shuffled. In
+    that case one scan picks the table's distinct matching rows. In any other, the table is returned as it is.
+    """
+    wanted = batch.select(*keys)
+    if fits_broadcast(table) or not fits_broadcast(wanted):
+        return table
+    return stored(table.join(wanted, list(keys), "left_semi").distinct())
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on columns that both sides have, with null matching null. The left side's keys are kept."""
     renamed = {key: f"_other_{key}" for key in keys}

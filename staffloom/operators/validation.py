@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffloom.functions.text import comparable, text_length
-from staffloom.operators.joins import all_of, any_of, lookup, union_all
+from staffloom.operators.joins import all_of, any_of, cut_down_for, lookup, union_all
 from staffloom.operators.rules import Check, ForeignKey, NotTaken, Rule, RulesBroken, Unique
-from staffloom.sources.scratch import fits_broadcast, measured
+from staffloom.sources.scratch import measured
 
 Tables = Callable[[str], DataFrame]
 
@@ -183,10 +183,7 @@ def _stored_values(rule: ForeignKey | NotTaken, tables: Tables, wanted: DataFram
     """The values that the other table of a rule holds, each once, with at least the ``wanted`` ones among them."""
     is_key = isinstance(rule, ForeignKey)
     table = tables(rule.parent if is_key else rule.table)
-    values = table.select(*comparable(table, list(rule.columns.values()))).toDF(*wanted.columns)
-    if not fits_broadcast(values) and fits_broadcast(wanted):
-        # A small batch against a large table: scanning the table is enough, and it need not be shuffled.
-        values = values.join(wanted, wanted.columns, "left_semi")
-    elif is_key and "string" not in dict(values.dtypes).values():
-        return values
-    return measured(values.distinct())
+    held = table.select(*comparable(table, list(rule.columns.values()))).toDF(*wanted.columns)
+    values = cut_down_for(wanted, held, wanted.columns)
+    is_unique = is_key and "string" not in dict(values.dtypes).values()
+    return values if is_unique else measured(values.distinct())

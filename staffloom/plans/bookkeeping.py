@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from staffloom.functions.dates import wall_clock
 from staffloom.operators.audit import audit_records
 from staffloom.operators.changes import feed_log
+from staffloom.operators.joins import union_all
 from staffloom.operators.keys import Drawn, KeyCounter
 from staffloom.operators.summaries import Summary
 from staffloom.plans.terms import IS_ACTIVE
@@ -43,6 +44,13 @@ def key_counter(state: Snapshot, sequence: str) -> KeyCounter:
     return KeyCounter(**record["counter"]) if record else KeyCounter()
 
 
+def employee_key_counter(state: Snapshot) -> KeyCounter:
+    """The counter of employee ids, past all that are stored and all that jobs or the feed have since deleted."""
+    histories = filter(state.has, ("employee_audit", "employee_versions"))
+    used = union_all(state.read(table).select("emp_id") for table in ("employees", *histories))
+    return key_counter(state, "employees").beyond(used, "emp_id")
+
+
 def record_keys(release: Release, sequence: str, drawn: Drawn) -> DataFrame:
     """Record the counter and the first and last key of a draw as ``keys/<sequence>``; return the rows."""
     record = {"counter": asdict(drawn.counter), "first_key": drawn.first_key, "last_key": drawn.last_key}

@@ -1,17 +1,18 @@
 """Deleting employees, filling gaps in their rows, and changing them through a view."""
 
+from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffloom.functions.numbers import or_zero
 from staffloom.functions.text import text_in
 from staffloom.operators.changes import (
     DELETE,
     INSERT,
     UPDATE,
+    Change,
     apply_log,
     latest_changes,
     resolve_view_writes,
@@ -64,28 +65,26 @@ def _offboard(release: Release, changed_at: date | None, changed_by: str | None)
     leaving = candidates.join(blocked, "emp_id", "left_anti").select("emp_id")
     changes = delete_with_actions(release.read, RULES, "employees", leaving)
 
-    def rows_in(table: str) -> DataFrame:
-        return release.read(table).groupBy("emp_id").agg(F.count("*").alias(table))
-
-    is_deleted = F.col("is_blocked").isNull()
-    outcomes = (
-        candidates.join(blocked.withColumn("is_blocked", F.lit(True)), "emp_id", "left")
-        .join(rows_in("employee_details"), "emp_id", "left")
-        .join(rows_in("emp_projects"), "emp_id", "left")
-        .select(
-            "emp_id",
-            "first_name",
-            F.when(is_deleted, "deleted").otherwise("blocked").alias("outcome"),
-            or_zero(F.when(is_deleted, F.col("employee_details"))).alias("details_deleted"),
-            or_zero(F.when(is_deleted, F.col("emp_projects"))).alias("assignments_deleted"),
-        )
-    )
+    tables = {table: change.after for table, change in changes.items()}
+    tables["offboarding_outcomes"] = _offboarding_outcomes(candidates, blocked, changes)
     departed = changes["employees"]
-    tables = {table: change.after for table, change in changes.items()} | {"offboarding_outcomes": outcomes}
     log = stamped(departed.log, changed_at, changed_by)
     write_with_audit(release, log, tables, append={"employees_archive": departed.deleted})
 
 
+def _offboarding_outcomes(candidates: DataFrame, blocked: DataFrame, changes: Mapping[str, Change]) -> DataFrame:
+    def deleted_from(table: str, name: str) -> DataFrame:
+        return changes[table].deleted.groupBy("emp_id").agg(F.count("*").alias(name))
+
+    return (
+        candidates.select("emp_id", "first_name")
+        .join(blocked.withColumn("outcome", F.lit("blocked")), "emp_id", "left")
+        .join(deleted_from("employee_details", "details_deleted"), "emp_id", "left")
+        .join(deleted_from("emp_projects", "assignments_deleted"), "emp_id", "left")
+        .fillna({"outcome": "deleted", "details_deleted": 0, "assignments_deleted": 0})
+    )
+
+
 def phone_backfill(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give employees who have no phone on record a valid number from their newest address row that has one.
 

@@ -14,7 +14,7 @@ from staffloom.operators.keys import with_supplied_or_drawn_keys
 from staffloom.operators.reshape import DEFAULT_MARKER, fill_defaults
 from staffloom.operators.rules import Check, NotTaken, Rule, Unique, max_lengths, required, without
 from staffloom.operators.validation import scorecard, with_broken_rules
-from staffloom.plans.bookkeeping import key_counter, record_keys, stamped, write_with_audit
+from staffloom.plans.bookkeeping import employee_key_counter, record_keys, stamped, write_with_audit
 from staffloom.plans.staff_rules import (
     EMPLOYEE_CHECKS,
     EMPLOYEE_TEXT_WIDTHS,
@@ -82,7 +82,7 @@ def _load_batches(release: Release) -> None:
     checked, counter = side_by_side(
         spark,
         lambda: stored(with_broken_rules(requests, BATCH_RULES, ["request_id"], release.read)),
-        lambda: key_counter(release, "employees").beyond(employees, "emp_id"),
+        lambda: employee_key_counter(release),
     )
     accepted, refused = _settle_batches(checked)
     drawn = counter.draw(accepted.drop("emp_id"), ["batch_id", "request_id"], "emp_id")
@@ -135,7 +135,7 @@ def hire_supplied_keys(spark: SparkSession, input_dir: str, output_dir: str | No
 def _settle_keys(release: Release) -> None:
     requests = release.delivered("hire_requests").select("request_id", "emp_id")
     drawn = with_supplied_or_drawn_keys(
-        requests, ["request_id"], "emp_id", release.read("employees"), key_counter(release, "employees")
+        requests, ["request_id"], "emp_id", release.read("employees"), employee_key_counter(release)
     )
     keyed = record_keys(release, "employees", drawn)
     release.write({"hire_keys": keyed.select("request_id", "outcome", F.col("emp_id").alias("new_emp_id"))})

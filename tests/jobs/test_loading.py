@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from staffloom.plans import loading, quality
+from staffloom.plans import changes, loading, quality
 from staffloom.sources.extracts import SchemaMismatch
 from staffloom.sources.warehouse import Snapshot, read_table
 from tests.support import AS_IF_LARGE, bag, fold, read_records, settings, write_part, write_tables
@@ -93,6 +93,16 @@ def test_a_generated_key_is_not_given_out_again_after_a_delete(spark, tmp_path,
     assert bag(loading.hire_supplied_keys(spark, delivery("b", [3]), output_dir), "new_emp_id") == {(52,): 1}
 
 
+def test_the_key_of_an_offboarded_employee_is_not_given_out_again(spark, tmp_path, output_dir):
+    folder = write_tables(
+        tmp_path / "in",
+        employees=[{"emp_id": 3}, {"emp_id": 50, "status": "inactive"}],
+        hire_requests=[{"request_id": 1, "batch_id": 1, "first_name": "A", "last_name": "B", "email": "c"}],
+    )
+    changes.employee_offboarding(spark, folder, output_dir)
+    assert bag(loading.hire_batch_load(spark, folder, output_dir), "new_emp_id") == {(51,): 1}
+
+
 def test_a_later_delivery_continues_the_shared_sequence(spark, small_dir, awkward_dir, output_dir):
     loading.shared_sequence_keys(spark, small_dir, output_dir)
     keys = bag(loading.shared_sequence_keys(spark, awkward_dir, output_dir), "sequence_key")

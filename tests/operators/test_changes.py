@@ -13,7 +13,7 @@ from staffloom.operators.reshape import fill_defaults, migrate
 from staffloom.operators.rules import Action, Check, ForeignKey, RulesBroken
 from staffloom.operators.summaries import Summary
 from staffloom.operators.validation import require_valid
-from tests.support import bag, frame
+from tests.support import bag, final_plan, frame, settings
 
 SUMMARY = Summary(["team"], "people", sums={"pay": "salary"}, counts={"on_duty": "status = 'on'"})
 
@@ -67,6 +67,20 @@ def test_ambiguous_and_misspelled_updates_are_refused(people):
         changes.update_where(people, F.lit(True), {"salry": F.lit(1)})
 
 
+def test_a_small_batch_meets_a_large_table_without_a_shuffled_join(spark):
+    table = spark.range(100_000).withColumn("version", F.lit(5))
+    rows = frame(spark, "id bigint, version int", (1, 5), (2, 6), (-1, 1), (99_999, 4))
+    log = changes.log_of(changes.UPDATE, rows, table.columns, "id", "version")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k", "spark.sql.adaptive.enabled": "false"}):
+        for result, ids in (
+            (changes.latest_changes(log, "id", "version", applied=table), [2, -1]),
+            (changes.resolve_view_writes(table, log, "id", ["version"]), [1, 2, 99_999]),
+            (changes.unseen(rows.union(rows), "id", table), [-1]),
+        ):
+            assert "SortMergeJoin" not in final_plan(result)
+            assert bag(result, "id") == Counter(zip(ids))
+
+
 def test_stages_build_on_each_other_until_one_fails(people):
     def double(table):
         change = changes.update_where(table, F.col("team") == 1, {"salary": F.col("salary") * 2})

@@ -37,6 +37,11 @@ def test_the_payroll_report_is_the_default(spark, small_dir, tmp_path):
     assert bag(spark.read.parquet(str(tmp_path / "result"))) == bag(department_payroll(spark, small_dir))
 
 
+def test_a_single_value_serves_as_a_list(spark, small_dir, capsys):
+    main(["run", "headcount_pivot", "--input", small_dir, "--set", "names=Brand Studio"])
+    assert "\n|brand_studio|\n" in capsys.readouterr().out
+
+
 def test_a_job_publishes_to_the_output_folder(spark, small_dir, output_dir, capsys):
     main(["run", "generate_test_orders", "--input", small_dir, "--output", output_dir, "--set", "count=3"])
     main(["tables", output_dir])

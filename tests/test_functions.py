@@ -1,4 +1,7 @@
-"""The column expressions, at the places where the obvious Spark function would be wrong."""
+"""The column expressions, at the places where the obvious Spark function would be wrong.
+
+The names and garbled texts here are made up for the tests.
+"""
 
 from datetime import date
 from decimal import Decimal
