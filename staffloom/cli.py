@@ -3,14 +3,15 @@
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal
 
 from staffloom.catalog import Job, all_jobs, jobs_by_subject
+from staffloom.plans.storage.upkeep import tidy_table
 from staffloom.session import build_session
 from staffloom.sources.scratch import scratch_scope
-from staffloom.sources.warehouse import RUN_ID_SETTING, Snapshot
+from staffloom.sources.warehouse import RUN_ID_SETTING, Snapshot, Warehouse
 
 
 def parse_option(text: str) -> tuple[str, object]:
@@ -32,20 +33,73 @@ def _date_or_same(value: object) -> object:
         return value
 
 
-def _options(job: Job, given: dict[str, object]) -> dict[str, object]:
-    """The given options, with a single value taken as a list of one where the job expects a list."""
-    lists = {name for name, option in inspect.signature(job).parameters.items() if isinstance(option.default, tuple)}
-    return {name: [value] if name in lists and not isinstance(value, list) else value for name, value in given.items()}
+def _job_named(name: str) -> Job:
+    if name not in all_jobs():
+        raise argparse.ArgumentTypeError(f"no job {name!r}; see 'staffloom list'")
+    return all_jobs()[name]
+
+
+def _list(_: argparse.Namespace) -> None:
+    for subject, jobs in jobs_by_subject().items():
+        print(subject.removeprefix("plans."))
+        for name, job in jobs.items():
+            print(f"  {name}: {inspect.getdoc(job).splitlines()[0].replace('``', '')}")
+
+
+def _describe(args: argparse.Namespace) -> None:
+    print(inspect.getdoc(args.job).replace("``", ""))
+    for option in inspect.signature(args.job).parameters.values():
+        if option.kind == option.KEYWORD_ONLY:
+            print(f"  {option.name} = {option.default!r}")
+
+
+def _run(args: argparse.Namespace) -> None:
+    known = inspect.signature(args.job).parameters
+    options = dict(args.set) | ({"output_dir": args.output} if args.output else {})
+    for name, value in options.items():
+        if name not in known:
+            raise SystemExit(f"{args.job.__name__} takes no {name}; see 'staffloom describe {args.job.__name__}'")
+        if isinstance(known[name].default, tuple) and not isinstance(value, list):
+            options[name] = [value]
+    spark = build_session(args.master, {RUN_ID_SETTING: args.run_id} if args.run_id else None)
+    with scratch_scope():
+        result = args.job(spark, args.input, **options)
+        if args.save:
+            result.write.parquet(args.save)
+        else:
+            result.show(args.rows, truncate=False)
+
+
+def _tables(args: argparse.Namespace) -> None:
+    state = Snapshot.of(build_session(args.master), args.folder)
+    print(f"release {state.version}")
+    for table in state.table_names:
+        print(f"  {table}: {', '.join(state.read(table).columns)}")
+    for name, value in state.records.items():
+        print(f"record {name}: {json.dumps(value)}")
+    for folder in state.superseded_folders():
+        print(f"no longer in use: {folder}")
+
+
+def _tidy(args: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session(args.master), args.folder, args.folder)
+    tidy_table(warehouse, args.table, args.key, args.action).show()
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="staffloom", description="Reports and jobs on staff and order data.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list all reports and jobs")
-    describe = commands.add_parser("describe", help="explain one of them and its options")
-    describe.add_argument("job")
-    run = commands.add_parser("run", help="run one of them")
-    run.add_argument("job", nargs="?", default="department_payroll", help="default: %(default)s")
+    commands = parser.add_subparsers(required=True)
+
+    def command(name: str, handler: Callable[[argparse.Namespace], None], purpose: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=purpose)
+        added.set_defaults(handler=handler)
+        return added
+
+    command("list", _list, "list all reports and jobs")
+    command("describe", _describe, "explain one of them and its options").add_argument("job", type=_job_named)
+
+    run = command("run", _run, "run one of them")
+    run.add_argument("job", type=_job_named, nargs="?", default="department_payroll", help="default: %(default)s")
     run.add_argument("--input", required=True, help="a folder of extracts, or the output of earlier jobs")
     run.add_argument("--output", help="where a job publishes its tables; without it the run is a trial")
     run.add_argument(
@@ -54,50 +108,22 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--run-id", help="a new id lets a job run again on an input that it has already applied")
     run.add_argument("--save", metavar="FOLDER", help="write the whole result to this new Parquet folder")
     run.add_argument("--rows", type=int, default=20, help="how many rows to print (default: %(default)s)")
-    run.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-    tables = commands.add_parser("tables", help="show what an output folder holds")
-    tables.add_argument("folder")
-    tables.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-    return parser
-
 
-def _print_catalog() -> None:
-    for subject, jobs in jobs_by_subject().items():
-        print(subject.removeprefix("plans."))
-        for name, job in jobs.items():
-            print(f"  {name}: {inspect.getdoc(job).splitlines()[0].replace('``', '')}")
+    tables = command("tables", _tables, "show what an output folder holds")
+    tables.add_argument("folder")
 
+    tidy = command("tidy", _tidy, "merge or sort the files of a table in an output folder")
+    tidy.add_argument("folder")
+    tidy.add_argument("table")
+    tidy.add_argument("key", help="the column by which the table should be in order")
+    tidy.add_argument("--action", choices=["REORGANIZE", "REBUILD"], help="default: what the disorder calls for")
 
-def _print_tables(state: Snapshot) -> None:
-    print(f"release {state.version}")
-    for table in state.table_names:
-        print(f"  {table}: {', '.join(state.read(table).columns)}")
-    for folder in state.superseded_folders():
-        print(f"no longer in use: {folder}")
+    for uses_spark in (run, tables, tidy):
+        uses_spark.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Carry out one command."""
-    parser = _parser()
-    args = parser.parse_args(argv)
-    if args.command == "list":
-        return _print_catalog()
-    if args.command == "tables":
-        return _print_tables(Snapshot.of(build_session(args.master), args.folder))
-    job = all_jobs().get(args.job) or parser.error(f"no job {args.job!r}; see 'staffloom list'")
-    if args.command == "describe":
-        options = (p for p in inspect.signature(job).parameters.values() if p.kind == p.KEYWORD_ONLY)
-        return print(inspect.getdoc(job), *(f"  {p.name} = {p.default!r}" for p in options), sep="\n")
-
-    options = _options(job, dict(args.set)) | ({"output_dir": args.output} if args.output else {})
-    try:
-        inspect.signature(job).bind(None, args.input, **options)
-    except TypeError as mistake:
-        parser.error(f"{args.job} {mistake}")
-    spark = build_session(args.master, {RUN_ID_SETTING: args.run_id} if args.run_id else None)
-    with scratch_scope():
-        result = job(spark, args.input, **options)
-        if args.save:
-            result.write.parquet(args.save)
-        else:
-            result.show(args.rows, truncate=False)
+    args = _parser().parse_args(argv)
+    args.handler(args)

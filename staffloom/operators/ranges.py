@@ -34,7 +34,7 @@ def _valid(ranges: DataFrame, low: str, high: str) -> DataFrame:
 
 def _whole_number(rows: DataFrame, column: str) -> Column:
     is_date = isinstance(rows.schema[column].dataType, DateType)
-    return (F.unix_date(column) if is_date else F.floor(column)).cast("bigint")
+    return (F.unix_date(column) if is_date else F.col(column)).cast("bigint")
 
 
 def _bin(number: Column) -> Column:

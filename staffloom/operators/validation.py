@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from staffloom.functions.text import comparable, text_length
 from staffloom.operators.joins import all_of, any_of, cut_down_for, lookup, union_all
 from staffloom.operators.rules import Check, ForeignKey, NotTaken, Rule, RulesBroken, Unique
-from staffloom.sources.scratch import measured
+from staffloom.sources.scratch import fits_broadcast, measured
 
 Tables = Callable[[str], DataFrame]
 
@@ -147,43 +147,46 @@ def _test(rows: DataFrame, rules: Sequence[Rule], key: Sequence[str], tables: Ta
         if isinstance(rule, Check):
             breaks.append((rule, F.expr(f"({rule.condition}) IS FALSE")))
             continue
-        own = comparable(rows, list(rule.columns))
-        keys, entry = {f"_value{i}": value for i, value in enumerate(own)}, f"_rule{number}"
-        values, found = rows.select(*own).toDF(*keys), F.col(entry).isNotNull()
+        values = {f"_value{i}": value for i, value in enumerate(comparable(rows, list(rule.columns)))}
+        own, names, mark = rows.withColumns(values), list(values), f"_rule{number}"
         if isinstance(rule, Unique):
-            entries = measured(_repeated_values(rows, rule, own, key).toDF(*keys, entry))
-            broken = F.expr(f"({rule.where}) IS TRUE") & found
-            breaks.append((rule, broken & (F.col(entry) != _row_key(key)) if rule.spare else broken))
+            entries, broken = _among_own_rows(rule, own, names, key, mark)
         else:
-            entries = _stored_values(rule, tables, values).withColumn(entry, F.lit(True))
-            complete = all_of(value.isNotNull() for value in own)
-            breaks.append((rule, found if isinstance(rule, NotTaken) else complete & ~found))
-        keyed = joined.withColumns(keys)
-        joined = lookup(keyed, entries, list(keys), null_safe=isinstance(rule, Unique), origin=values).drop(*keys)
+            entries, broken = _against_other_table(rule, own.select(*names), tables, mark)
+        keyed = joined.withColumns(values)
+        joined = lookup(keyed, entries, names, null_safe=isinstance(rule, Unique), origin=own).drop(*names)
+        breaks.append((rule, broken))
     return _Tested(joined, breaks)
 
 
-def _row_key(key: Sequence[str]) -> Column:
-    return F.col(key[0]) if len(key) == 1 else F.struct(*key)
+def _among_own_rows(
+    rule: Unique, rows: DataFrame, values: list[str], key: Sequence[str], mark: str
+) -> tuple[DataFrame, Column]:
+    """The values that several rows share, with ``mark`` set, and whether a row joined to them breaks the rule."""
+    row_key = F.col(key[0]) if len(key) == 1 else F.struct(*key)
+    spared = {"lowest": F.min, "highest": F.max}[rule.spare](row_key) if rule.spare else F.lit(True)
+    counted = rows.where(rule.where).groupBy(*values).agg(spared.alias(mark), F.count("*").alias("_rows"))
+    shared = measured(counted.where(F.col("_rows") > 1).drop("_rows"))
+    broken = F.expr(f"({rule.where}) IS TRUE") & F.col(mark).isNotNull()
+    return shared, broken & (F.col(mark) != row_key) if rule.spare else broken
 
 
-def _repeated_values(rows: DataFrame, rule: Unique, values: list[Column], key: Sequence[str]) -> DataFrame:
-    """The values that several rows share, and the key of the row that the rule may spare."""
-    spared = {"lowest": F.min, "highest": F.max}[rule.spare](_row_key(key)) if rule.spare else F.lit(True)
-    return (
-        rows.where(rule.where)
-        .groupBy(*values)
-        .agg(spared, F.count("*").alias("_rows"))
-        .where(F.col("_rows") > 1)
-        .drop("_rows")
-    )
+def _against_other_table(
+    rule: ForeignKey | NotTaken, values: DataFrame, tables: Tables, mark: str
+) -> tuple[DataFrame, Column]:
+    """Distinct values with ``mark`` set, and whether a row joined to them breaks the rule.
 
-
-def _stored_values(rule: ForeignKey | NotTaken, tables: Tables, wanted: DataFrame) -> DataFrame:
-    """The values that the other table of a rule holds, each once, with at least the ``wanted`` ones among them."""
-    is_key = isinstance(rule, ForeignKey)
+    These are the other table's values if they can be broadcast. If not, the two sides' distinct values are
+    compared first, and the rows meet only the offending ones, which are usually few.
+    """
+    is_key, names = isinstance(rule, ForeignKey), values.columns
     table = tables(rule.parent if is_key else rule.table)
-    held = table.select(*comparable(table, list(rule.columns.values()))).toDF(*wanted.columns)
-    values = cut_down_for(wanted, held, wanted.columns)
-    is_unique = is_key and "string" not in dict(values.dtypes).values()
-    return values if is_unique else measured(values.distinct())
+    held = cut_down_for(values, table.select(*comparable(table, list(rule.columns.values()))).toDF(*names), names)
+    if not is_key or "string" in dict(held.dtypes).values():
+        held = held.distinct()
+    found = F.col(mark).isNotNull()
+    if fits_broadcast(held):
+        complete = all_of(F.col(column).isNotNull() for column in rule.columns)
+        return held.withColumn(mark, F.lit(True)), complete & ~found if is_key else found
+    offending = values.dropna().distinct().join(held, names, "left_anti" if is_key else "left_semi")
+    return measured(offending).withColumn(mark, F.lit(True)), found

@@ -118,20 +118,21 @@ def with_windows(
         sliced = sliced.unionByName(hot.drop("_serial"))
 
     in_slice = Window.partitionBy(*groups, "_slice")
-    with_ties, row_by_row = in_slice.orderBy(*order), in_slice.orderBy(*order, *tie_break)
-    result = sliced.withColumns(
-        {name: each.within_slice(with_ties if each.keeps_ties else row_by_row) for name, each in functions.items()}
-    )
-
-    needed = {name: {f"_{name}_{i}": c for i, c in enumerate(each.carries)} for name, each in functions.items()}
-    carries = {column: carry for own in needed.values() for column, carry in own.items()}
+    within_slice, carries, corrected = {}, {}, []
+    for name, function in functions.items():
+        window = in_slice.orderBy(*order) if function.keeps_ties else in_slice.orderBy(*order, *tie_break)
+        own_carries = {f"_{name}_{number}": carry for number, carry in enumerate(function.carries)}
+        within_slice[name] = function.within_slice(window)
+        carries |= own_carries
+        corrected.append(function.correct(F.col(name), *map(F.col, own_carries)).alias(name))
+
+    result = sliced.withColumns(within_slice)
     if hot is None:
         result = result.withColumns(dict.fromkeys(carries, F.lit(None)))
     else:
         for equal in dict.fromkeys(carry.among_equal for carry in carries.values()):
             alike = {column: carry for column, carry in carries.items() if carry.among_equal == equal}
             result = _with_carried(result, hot, [*groups, *equal], alike)
-    corrected = [each.correct(F.col(name), *map(F.col, needed[name])).alias(name) for name, each in functions.items()]
     return result.select(*rows.columns, *corrected)
 
 

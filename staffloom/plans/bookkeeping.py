@@ -40,7 +40,7 @@ DEPT_SUMMARY = Summary(
 
 def key_counter(state: Snapshot, sequence: str) -> KeyCounter:
     """The stored counter of a key sequence, or one that starts at 1."""
-    record = state.recorded(f"keys/{sequence}")
+    record = state.records.get(f"keys/{sequence}")
     return KeyCounter(**record["counter"]) if record else KeyCounter()
 
 

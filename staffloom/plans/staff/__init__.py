@@ -9,7 +9,11 @@ from staffloom.plans.staff.lists import (
     staff_without_phone,
     top_paid_employees,
 )
-from staffloom.plans.staff.matching import departments_without_active_staff, employee_department_match
+from staffloom.plans.staff.matching import (
+    departments_without_active_staff,
+    employee_department_match,
+    staff_without_department,
+)
 from staffloom.plans.staff.views import (
     active_employee_view,
     department_staff_report,
@@ -29,6 +33,7 @@ __all__ = [
     "salary_list_page",
     "staff_at_location",
     "staff_directory",
+    "staff_without_department",
     "staff_without_phone",
     "top_paid_employees",
 ]

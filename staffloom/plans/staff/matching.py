@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffloom.operators.joins import reconcile
-from staffloom.plans.terms import is_active
+from staffloom.operators.joins import lookup, reconcile
+from staffloom.plans.terms import full_name, is_active
 from staffloom.sources.warehouse import read_tables
 
 MATCH_KINDS = ("matched", "employee_only", "department_only")
@@ -37,6 +37,13 @@ def employee_department_match(
     )
 
 
+def staff_without_department(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Employees who belong to no known department, with the id that they have, null or dangling."""
+    employees, departments = read_tables(spark, input_dir, "employees", "departments")
+    unplaced = lookup(employees, departments.select("dept_id"), "dept_id", "left_anti")
+    return unplaced.select("emp_id", full_name(), "dept_id")
+
+
 def departments_without_active_staff(spark: SparkSession, input_dir: str) -> DataFrame:
     """Departments in which no active employee works.
 

@@ -93,6 +93,11 @@ class Snapshot:
         """The published tables."""
         return sorted(self._manifest.tables)
 
+    @property
+    def records(self) -> Mapping[str, Any]:
+        """The small values, such as key counters, that jobs recorded with their tables."""
+        return dict(self._manifest.records)
+
     def has(self, table: str) -> bool:
         """Whether ``table`` has been published here."""
         return table in self._manifest.tables
@@ -101,10 +106,6 @@ class Snapshot:
         """The current rows of ``table``, or None if it has not been published here."""
         return self.read(table) if self.has(table) else None
 
-    def recorded(self, name: str) -> Any:
-        """A small value that a job recorded with its tables, or None."""
-        return self._manifest.records.get(name)
-
     def read(self, table: str) -> DataFrame:
         """The current rows of ``table``: as published or, if no job has changed it, as last delivered."""
         if not self.has(table):

@@ -96,7 +96,7 @@ def test_staff_move_to_the_default_department_only_if_it_remains(spark, tmp_path
     assert bag(moves) == {(5, 1, afterwards, moved): 1}
     assert bag(state.read("projects"), "dept_id") == bag(state.read("employees"), "dept_id") == {(afterwards,): 1}
     assert state.read("departments").count() == len(dept_ids) - moved
-    assert (state.recorded("refused/department_close_to_default") is None) == moved
+    assert (state.records.get("refused/department_close_to_default") is None) == moved
 
 
 def test_blockers_are_listed_and_only_unused_departments_go(spark, awkward_dir, output_dir):

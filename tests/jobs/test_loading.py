@@ -75,7 +75,7 @@ def test_accepted_hires_are_appended_audited_and_counted(spark, awkward_dir, out
     assert bag(hires, "emp_id") == bag(state.read("employee_audit").where("action = 'INSERT'"), "emp_id") == new_keys
     assert set(bag(hires, "status")) == {("active",), ("Pending ",), (None,)}
     assert bag(state.read("hire_batches_refused"), "request_id") == bag(verdicts.where("NOT accepted"), "request_id")
-    assert (state.recorded("keys/employees")["last_key"],) == max(new_keys)
+    assert (state.records["keys/employees"]["last_key"],) == max(new_keys)
 
 
 def test_hires_join_employees_that_came_with_an_earlier_delivery(spark, awkward_dir, tmp_path, output_dir):

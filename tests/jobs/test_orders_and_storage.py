@@ -33,7 +33,7 @@ def test_reseeded_lines_still_belong_to_their_orders(spark, awkward_dir, output_
     assert bag(state.read("customer_orders"), "order_id") == bag(key_map, "new_order_id")
     unknown = state.delivered("order_items").join(key_map, "order_id", "left_anti")
     assert bag(state.read("order_items_orphaned").drop("problem")) == bag(unknown)
-    assert state.recorded("keys/customer_orders")["counter"] == {"seed": 10, "step": 5, "last": 10 + 5 * 299}
+    assert state.records["keys/customer_orders"]["counter"] == {"seed": 10, "step": 5, "last": 10 + 5 * 299}
 
 
 def test_the_migration_keeps_every_order_and_reports_the_amounts_it_lost(spark, awkward_dir, output_dir):

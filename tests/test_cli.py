@@ -6,6 +6,7 @@ import pytest
 from staffloom.catalog import all_jobs
 from staffloom.cli import main, parse_option
 from staffloom.plans.payroll import department_payroll
+from staffloom.sources.warehouse import read_table
 from tests.support import bag
 
 
@@ -50,6 +51,18 @@ def test_a_job_publishes_to_the_output_folder(spark, small_dir, output_dir, caps
     assert "test_orders: order_id, customer_id" in printed
 
 
+def test_a_table_that_was_appended_to_can_be_tidied_in_place(spark, small_dir, awkward_dir, output_dir, capsys):
+    for delivery in (small_dir, awkward_dir):
+        main(["run", "shared_sequence_keys", "--input", delivery, "--output", output_dir])
+    before = read_table(spark, output_dir, "sequence_keys")
+    main(["tidy", output_dir, "sequence_keys", "sequence_key", "--action", "REORGANIZE"])
+    after = read_table(spark, output_dir, "sequence_keys")
+    assert (len(before.inputFiles()), len(after.inputFiles())) == (2, 1)
+    assert bag(after) == bag(before)
+    main(["tables", output_dir])
+    assert f'"last_key": {after.count()}' in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("mistake", [["no_such_job"], ["org_chart", "--set", "x=3"], ["org_chart", "--output", "x"]])
 def test_mistakes_are_reported_before_spark_starts(mistake):
     with pytest.raises(SystemExit):
