@@ -1,24 +1,31 @@
 """Every report and job gives the result that its plain SQL statement gives in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from staffloom.catalog import all_jobs, equivalent_sql
 from tests.support import AS_IF_LARGE, assert_matches_sql, settings
 
-STATED_IN_SQL = [pytest.param(job, id=name) for name, job in all_jobs().items() if equivalent_sql(job)]
+STATED_IN_SQL = {name: job for name, job in all_jobs().items() if equivalent_sql(job)}
+SETTINGS_BY_TABLES = {"sample_dir": {}, "awkward_dir": AS_IF_LARGE, "empty_dir": {}}
 
 
-@pytest.mark.parametrize("job", STATED_IN_SQL)
-def test_on_sample_tables(spark, sample_dir, job):
-    assert_matches_sql(job(spark, sample_dir), sample_dir, equivalent_sql(job))
+@pytest.fixture(scope="module", params=SETTINGS_BY_TABLES)
+def comparisons(spark, request):
+    """The selected comparisons on one set of tables. They run side by side, since each leaves most cores idle."""
+    folder = request.getfixturevalue(request.param)
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
 
+    def compare(name: str) -> None:
+        job = STATED_IN_SQL[name]
+        assert_matches_sql(job(spark, folder), folder, equivalent_sql(job))
 
-@pytest.mark.parametrize("job", STATED_IN_SQL)
-def test_on_awkward_tables_planned_like_large_ones(spark, awkward_dir, job):
-    with settings(spark, AS_IF_LARGE):
-        assert_matches_sql(job(spark, awkward_dir), awkward_dir, equivalent_sql(job))
+    with settings(spark, SETTINGS_BY_TABLES[request.param]), ThreadPoolExecutor(4) as pool:
+        names = (case["name"] for case in selected if case["comparisons"] == request.param)
+        return {name: pool.submit(compare, name) for name in names}
 
 
-@pytest.mark.parametrize("job", STATED_IN_SQL)
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), empty_dir, equivalent_sql(job))
+@pytest.mark.parametrize("name", STATED_IN_SQL)
+def test_result_matches_sql(comparisons, name):
+    comparisons[name].result()
