@@ -6,6 +6,7 @@ batches are inserted one after another under a unique rule.
 """
 
 from itertools import groupby
+from math import ceil
 from operator import itemgetter
 
 import pandas as pd
@@ -18,6 +19,9 @@ from staffloom.sources.scratch import measured, stored
 # Nearly all conflicts are settled by this many passes of plain aggregation.
 _QUICK_PASSES = 3
 
+# A task holds the items of one slice in memory, and a pass settles at least the first slice.
+_CLAIMS_PER_SLICE = 1_000_000
+
 
 def losing_claimants(claims: DataFrame, claimant: str, item: str) -> DataFrame:
     """The claimants that lose, given the distinct non-null pairs of ``claimant`` and ``item``.
@@ -28,13 +32,14 @@ def losing_claimants(claims: DataFrame, claimant: str, item: str) -> DataFrame:
     """
     waiting = _contested(claims.select(F.col(claimant).alias("_claimant"), F.col(item).alias("_item")))
     losers = [waiting.select("_claimant").limit(0)]
-    while not waiting.isEmpty():
+    while open_claims := waiting.count():
         standing = waiting.groupBy("_claimant").agg(
             F.bool_and(F.col("_claimant") == F.col("_first")).alias("_leads"), F.count("*").alias("_claims")
         )
         winners = standing.where("_leads").select("_claimant")
         if len(losers) > _QUICK_PASSES:
-            winners = winners.union(_winners_within_slices(lookup(waiting, standing, "_claimant")))
+            slices = ceil(open_claims / _CLAIMS_PER_SLICE)
+            winners = winners.union(_winners_within_slices(lookup(waiting, standing, "_claimant"), slices))
         won = lookup(waiting, measured(winners), "_claimant", "left_semi")
         beaten = lookup(waiting, won.select("_item", F.col("_claimant").alias("_holder")), "_item", "inner")
         losers.append(stored(beaten.where(F.col("_claimant") != F.col("_holder")).select("_claimant").distinct()))
@@ -48,7 +53,7 @@ def _contested(claims: DataFrame) -> DataFrame:
     return stored(lookup(claims, measured(lines.where(F.col("_length") > 1).drop("_length")), "_item", "inner"))
 
 
-def _winners_within_slices(claims: DataFrame) -> DataFrame:
+def _winners_within_slices(claims: DataFrame, slices: int) -> DataFrame:
     """The claimants whose win follows from their own slice alone, wherever the slices are cut."""
 
     def serve(frames):
@@ -68,7 +73,7 @@ def _winners_within_slices(claims: DataFrame) -> DataFrame:
 
     return stored(
         claims.select("_claimant", "_claims", "_item", "_first")
-        .repartitionByRange("_claimant", "_item")
+        .repartitionByRange(slices, "_claimant", "_item")
         .sortWithinPartitions("_claimant")
         .mapInPandas(serve, claims.select("_claimant").schema)
     )

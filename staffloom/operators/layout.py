@@ -41,10 +41,11 @@ def grouped_for_writing(rows: DataFrame, column: str, buckets: int | None = None
     return rows.hint("rebalance", buckets, column) if buckets else rows.hint("rebalance", column)
 
 
-def bucket_count(rows: DataFrame) -> int:
-    """How many buckets keep each of a manageable size and all cores busy."""
-    spark = rows.sparkSession
-    wanted = max(ceil(rows.count() / ROWS_PER_BUCKET), spark.sparkContext.defaultParallelism)
+def bucket_count(*tables: DataFrame) -> int:
+    """How many buckets keep those of all ``tables`` at a manageable size and all cores busy."""
+    spark = tables[0].sparkSession
+    most_rows = max(table.count() for table in tables)
+    wanted = max(ceil(most_rows / ROWS_PER_BUCKET), spark.sparkContext.defaultParallelism)
     return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
 

@@ -137,7 +137,7 @@ def _swept_pairs(boxed: DataFrame, group: Sequence[str], key: str, low: str, hig
     # A fixed number of partitions keeps Spark from merging them by their input, which is far below the output.
     return (
         covering.repartition(shuffle_partitions(boxed.sparkSession), "_block")
-        .join(opening.hint("shuffle_hash"), "_block")
+        .join(opening, "_block")
         .where((F.col("_opens_at") < F.col("_other")) & (F.col("_other") < F.col("_closes_at")))
         .select(*group, "_a", "_b")
     )

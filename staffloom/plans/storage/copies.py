@@ -111,16 +111,16 @@ def employee_workload(spark: SparkSession, input_dir: str, output_dir: str | Non
 
 
 def _write_buckets(release: Release) -> None:
-    assignments = release.read("emp_projects")
+    employees, assignments = release.read("employees"), release.read("emp_projects")
     ordinary, hot = split_hot_groups(assignments, ["emp_id"])
-    count = bucket_count(assignments)
+    count = bucket_count(employees, assignments)
 
     def bucketed(rows: DataFrame) -> Arranged:
         return Arranged(grouped_for_writing(rows, "emp_id", count), buckets=(count, "emp_id"))
 
     release.write(
         {
-            "employees_bucketed": bucketed(release.read("employees")),
+            "employees_bucketed": bucketed(employees),
             "emp_projects_bucketed": bucketed(ordinary),
             "emp_projects_overflow": assignments.limit(0) if hot is None else hot,
         }
