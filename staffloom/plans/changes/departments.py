@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffloom.functions.numbers import or_zero
-from staffloom.operators.changes import Change
+from staffloom.operators.changes import DELETE, Change
 from staffloom.operators.joins import lookup, union_all
 from staffloom.operators.ordering import top_per_group
 from staffloom.operators.referential import delete_with_actions, referring_rows, rekey_with_actions
@@ -71,8 +71,9 @@ def department_close_to_default(
     """Delete the departments that are to close, and move their employees to the default department.
 
     If the default department is missing or would close too, nothing changes, and the reason is recorded as
-    ``refused/department_close_to_default``. Otherwise publishes ``departments`` and ``employees``, and with
-    ``move_projects`` also ``projects``. Returns ``department_moves``, every employee's old and new department.
+    ``refused/department_close_to_default``. Otherwise publishes ``departments`` and ``employees``. Projects keep
+    the closed department's id unless ``move_projects`` is set. Returns ``department_moves``, every employee's old
+    and new department.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
     published = warehouse.publish_once("department_close_to_default", _close_and_move, move_projects=move_projects)
@@ -120,7 +121,7 @@ def _close_and_cascade(release: Release) -> None:
         change.log.select(
             F.lit(table).alias("table_name"),
             F.concat_ws(":", *(f"old.{column}" for column in KEYS[table])).alias("row_key"),
-            F.when(F.col("op") == "DELETE", "deleted").otherwise("set_null").alias("effect"),
+            F.when(F.col("op") == DELETE, "deleted").otherwise("set_null").alias("effect"),
         )
         for table, change in changes.items()
     )
