@@ -40,13 +40,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Make a small UTF-8 file appear complete or not at all, and never in place of another."""
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Make a small file appear complete or not at all, and never in place of another."""
     system, target = _locate(spark, path)
     _, draft = _locate(spark, f"{path}.{uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(target) or not system.rename(draft, target):

@@ -10,6 +10,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,10 +19,10 @@ from staffloom.sources.files import OwnFolder
 _SCOPE: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path in the shared folder."""
+def scratch_folder(spark: SparkSession, label: str, lasting: bool = False) -> str:
+    """A new path in the shared folder. A ``lasting`` one outlives the current ``scratch_scope``."""
     folder = OwnFolder(spark, f"{_shared_folder(spark)}/staffloom-{spark.sparkContext.applicationId}", label)
-    if (made := _SCOPE.get()) is not None:
+    if not lasting and (made := _SCOPE.get()) is not None:
         made.append(folder)
     return folder.path
 
@@ -31,12 +32,16 @@ def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if named := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return named.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    temporary = tempfile.mkdtemp(prefix="staffloom-")
-    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-    context.setCheckpointDir(temporary)
-    return context.getCheckpointDir()
+    return _temporary_folder()
+
+
+@cache
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="staffloom-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file:{folder}"
 
 
 def stored(rows: DataFrame) -> DataFrame:

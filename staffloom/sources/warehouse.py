@@ -266,7 +266,7 @@ class Warehouse(Snapshot):
             if run:
                 manifest.finished_runs[run] = manifest.version
             text = json.dumps(asdict(manifest), indent=1)
-            files.create_text(self.spark, _manifest_path(self.root, manifest.version), text)
+            files.create_file(self.spark, _manifest_path(self.root, manifest.version), text.encode())
             self._manifest = manifest
             _LOG.info("Published release %d of %s", manifest.version, self.root)
         return Snapshot(self.spark, self.root, manifest)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from staffloom.operators.rules import RulesBroken
 from staffloom.plans import changes, feed, loading, quality
 from staffloom.plans.bookkeeping import DEPT_SUMMARY
+from staffloom.session import settings
 from staffloom.sources.warehouse import Snapshot, read_table
-from tests.support import AS_IF_LARGE, bag, fold, read_records, settings, write_tables
+from tests.support import AS_IF_LARGE, bag, fold, read_records, write_tables
 
 
 def offboard_one_by_one(folder: str) -> Counter:

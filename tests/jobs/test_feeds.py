@@ -26,14 +26,14 @@ STREAMS = {
 
 def stop_after_publishing(patch, releases: int) -> None:
     """Let a job publish so many times, and stop it before it learns that the last one went through."""
-    create_text, published = files.create_text, []
+    create_file, published = files.create_file, []
 
     def publish_and_stop(*arguments):
-        published.append(create_text(*arguments))
+        published.append(create_file(*arguments))
         if len(published) == releases:
             raise InterruptedError
 
-    patch.setattr(files, "create_text", publish_and_stop)
+    patch.setattr(files, "create_file", publish_and_stop)
 
 
 def stored_tables(folder: str) -> dict[str, list[dict]]:

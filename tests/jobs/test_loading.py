@@ -8,9 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from staffloom.plans import changes, loading, quality
+from staffloom.session import settings
 from staffloom.sources.extracts import SchemaMismatch
 from staffloom.sources.warehouse import Snapshot, read_table
-from tests.support import AS_IF_LARGE, bag, fold, read_records, settings, write_part, write_tables
+from tests.support import AS_IF_LARGE, bag, fold, read_records, write_part, write_tables
 
 
 def is_date(text: str) -> bool:

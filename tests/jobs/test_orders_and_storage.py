@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from staffloom.catalog import equivalent_sql
 from staffloom.plans import orders, storage
 from staffloom.plans.storage.copies import active_staff_in
+from staffloom.session import settings
 from staffloom.sources.generators import random_orders
 from staffloom.sources.warehouse import Snapshot, read_table
-from tests.support import AS_IF_LARGE, assert_matches_sql, bag, final_plan, read_records, settings, write_part
+from tests.support import AS_IF_LARGE, assert_matches_sql, bag, final_plan, read_records, write_part
 
 
 def column_ranges(rows, column: str) -> list[tuple]:

@@ -46,7 +46,7 @@ def test_stopping_and_rerunning_gives_the_tables_of_one_clean_run(spark, small_d
     job, clean, troubled = all_jobs()[name], str(tmp_path / "clean"), str(tmp_path / "troubled")
     expected = bag(job(spark, small_dir, clean))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(files, "create_text", stop)
+        patch.setattr(files, "create_file", stop)
         job(spark, small_dir, troubled)
     assert Snapshot.of(spark, troubled).table_names == []
     assert bag(job(spark, small_dir, troubled)) == bag(job(spark, small_dir, troubled)) == expected

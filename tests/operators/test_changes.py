@@ -13,7 +13,8 @@ from staffloom.operators.reshape import fill_defaults, migrate
 from staffloom.operators.rules import Action, Check, ForeignKey, RulesBroken
 from staffloom.operators.summaries import Summary
 from staffloom.operators.validation import require_valid
-from tests.support import bag, final_plan, frame, settings
+from staffloom.session import settings
+from tests.support import bag, final_plan, frame
 
 SUMMARY = Summary(["team"], "people", sums={"pay": "salary"}, counts={"on_duty": "status = 'on'"})
 

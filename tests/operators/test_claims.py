@@ -4,8 +4,9 @@ from random import Random
 import pytest
 
 from staffloom.operators import claims
+from staffloom.session import settings
 from staffloom.sources.scratch import stored
-from tests.support import AS_IF_LARGE, bag, frame, settings
+from tests.support import AS_IF_LARGE, bag, frame
 
 
 def losers_one_by_one(pairs: set[tuple[int, str]]) -> Counter:

@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from staffloom.operators import hierarchy
-from tests.support import AS_IF_LARGE, bag, frame, settings
+from staffloom.session import settings
+from tests.support import AS_IF_LARGE, bag, frame
 
 
 def line(length: int, top: int | None = None, first: int = 0) -> dict[int, int | None]:

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from staffloom.operators import joins, layout
+from staffloom.session import settings
 from staffloom.sources.scratch import stored
-from tests.support import AS_IF_LARGE, bag, final_plan, frame, settings
+from tests.support import AS_IF_LARGE, bag, final_plan, frame
 
 
 @pytest.fixture

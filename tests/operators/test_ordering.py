@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from staffloom.operators import ordering, windows
 from staffloom.operators.skew import HOT_GROUP_SETTING, split_hot_groups
-from tests.support import AS_IF_LARGE, bag, frame, settings
+from staffloom.session import settings
+from tests.support import AS_IF_LARGE, bag, frame
 
 
 @pytest.fixture

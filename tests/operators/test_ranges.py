@@ -5,7 +5,8 @@ from random import Random
 import pytest
 
 from staffloom.operators import ranges
-from tests.support import AS_IF_LARGE, bag, final_plan, frame, settings
+from staffloom.session import settings
+from tests.support import AS_IF_LARGE, bag, final_plan, frame
 
 SCHEMA = "owner int, id int, low bigint, high bigint"
 

@@ -15,7 +15,8 @@ from staffloom.operators.rules import (
     without,
 )
 from staffloom.operators.validation import require_valid, scorecard, violations, with_broken_rules
-from tests.support import bag, final_plan, frame, settings
+from staffloom.session import settings
+from tests.support import bag, final_plan, frame
 
 
 @pytest.fixture

@@ -1,8 +1,6 @@
 """Helpers for building input folders and comparing results."""
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -100,22 +98,6 @@ def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
         assert actual[name].to_numpy() == pytest.approx(expected[name].to_numpy(), rel=1e-12, nan_ok=True)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of the block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def final_plan(rows: DataFrame) -> str:
     """Run ``rows`` and return the physical plan as adaptive execution left it."""
     rows.collect()

@@ -7,7 +7,8 @@ import pytest
 
 from staffloom.catalog import all_jobs
 from staffloom.plans import payroll, staff
-from tests.support import AS_IF_LARGE, final_plan, settings
+from staffloom.session import settings
+from tests.support import AS_IF_LARGE, final_plan
 
 REPORTS = [name for name, job in all_jobs().items() if "output_dir" not in inspect.signature(job).parameters]
 

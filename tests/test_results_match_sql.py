@@ -5,7 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from staffloom.catalog import all_jobs, equivalent_sql
-from tests.support import AS_IF_LARGE, assert_matches_sql, settings
+from staffloom.session import settings
+from tests.support import AS_IF_LARGE, assert_matches_sql
 
 STATED_IN_SQL = {name: job for name, job in all_jobs().items() if equivalent_sql(job)}
 SETTINGS_BY_TABLES = {"sample_dir": {}, "awkward_dir": AS_IF_LARGE, "empty_dir": {}}

@@ -6,9 +6,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from staffloom.session import settings
 from staffloom.sources.scratch import scratch_folder, scratch_scope, stored
 from staffloom.sources.warehouse import RUN_ID_SETTING, Arranged, Snapshot, Warehouse, read_table
-from tests.support import AS_IF_LARGE, bag, final_plan, frame, settings, write_part
+from tests.support import AS_IF_LARGE, bag, final_plan, frame, write_part
 
 
 def write_numbers(release, count: int) -> None:
