@@ -5,75 +5,84 @@ them all. A loser holds nothing, so its items stay free for later claimants. Thi
 batches are inserted one after another under a unique rule.
 """
 
-from itertools import groupby
 from math import ceil
-from operator import itemgetter
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffloom.operators.joins import lookup, union_all
-from staffloom.sources.scratch import measured, stored
+from staffloom.operators.skew import HotKeys
+from staffloom.sources.scratch import stored
 
-# Nearly all conflicts are settled by this many passes of plain aggregation.
-_QUICK_PASSES = 3
+# A task holds the claims of one slice in memory, and a pass settles at least the first slice.
+_CLAIMS_PER_SLICE = 50_000
 
-# A task holds the items of one slice in memory, and a pass settles at least the first slice.
-_CLAIMS_PER_SLICE = 1_000_000
+# What is known of an item at some place in its line. Free is the lowest, so a maximum tells whether all are.
+_FREE, _HELD, _UNKNOWN = (ord(letter) for letter in "FHU")
 
 
-def losing_claimants(claims: DataFrame, claimant: str, item: str) -> DataFrame:
+def losing_claimants(claims: DataFrame, claimant: str, item: str, hot: HotKeys | None = None) -> DataFrame:
     """The claimants that lose, given the distinct non-null pairs of ``claimant`` and ``item``.
 
-    In each pass, whoever is first in line for all of its items wins, and its rivals lose and leave the
-    lines. Only contested items take part. A long chain of conflicts would cost a pass for every two links,
-    so later passes also follow chains through slices of consecutive claimants.
+    Only contested items take part. A pass cuts their claims into slices of consecutive claimants, and every slice
+    settles what follows from its own claims. Then the rivals of all winners leave the lines, so the next pass
+    has only the chains of conflicts that run across slices. ``hot`` may know the hot values of both columns.
     """
-    waiting = _contested(claims.select(F.col(claimant).alias("_claimant"), F.col(item).alias("_item")))
-    losers = [waiting.select("_claimant").limit(0)]
-    while open_claims := waiting.count():
-        standing = waiting.groupBy("_claimant").agg(
-            F.bool_and(F.col("_claimant") == F.col("_first")).alias("_leads"), F.count("*").alias("_claims")
+    hot, losers = hot or HotKeys(claims, [claimant], [item]), [claims.select(claimant).limit(0)]
+    while True:
+        lines = claims.groupBy(item).agg(F.min(claimant).alias("_first"), F.count("*").alias("_length"))
+        waiting = stored(lookup(claims, lines.where(F.col("_length") > 1), item, "inner", origin=hot))
+        slices = ceil(waiting.count() / _CLAIMS_PER_SLICE)
+        if not slices:
+            return union_all(losers)
+        served = _served_within_slices(waiting, claimant, item, slices).groupBy(claimant)
+        verdicts = stored(served.agg(F.bool_and("_won").alias("_won"), F.bool_or("_lost").alias("_lost")))
+        if slices == 1:
+            return union_all([*losers, verdicts.where("_lost").select(claimant)])
+        won = lookup(waiting, verdicts.where("_won"), claimant, "left_semi", origin=hot)
+        beaten = lookup(waiting, won.select(item, F.col(claimant).alias("_holder")), item, "inner", origin=hot)
+        losers.append(stored(beaten.where(F.col(claimant) != F.col("_holder")).select(claimant).distinct()))
+        claims = stored(lookup(waiting.select(claimant, item), losers[-1], claimant, "left_anti", origin=hot))
+
+
+def _served_within_slices(claims: DataFrame, claimant: str, item: str, slices: int) -> DataFrame:
+    """Whether each claimant has ``_won`` or ``_lost`` the items that it has in a slice; neither if that is unknown."""
+    by_slice = Window.partitionBy("_slice").orderBy(claimant, item)
+    numbered = (
+        claims.repartitionByRange(slices, claimant, item)
+        .withColumn("_slice", F.spark_partition_id())
+        .withColumn("_place", F.row_number().over(by_slice))
+    )
+    # The first two states stand for an item that nobody has claimed yet, and for one claimed in an earlier slice.
+    previous = F.lag("_place").over(Window.partitionBy("_slice", item).orderBy(claimant)) + 2
+    source = F.coalesce(previous, F.when(F.col(claimant) == F.col("_first"), 1).otherwise(2))
+    turns = (
+        numbered.withColumn("_source", source)
+        .groupBy("_slice", claimant)
+        .agg(
+            F.sort_array(F.collect_list(F.struct("_place", "_source")))["_source"].alias("sources"),
+            ((F.col("_slice") == 0) | (F.min("_place") > 1)).alias("whole"),
         )
-        winners = standing.where("_leads").select("_claimant")
-        if len(losers) > _QUICK_PASSES:
-            slices = ceil(open_claims / _CLAIMS_PER_SLICE)
-            winners = winners.union(_winners_within_slices(lookup(waiting, standing, "_claimant"), slices))
-        won = lookup(waiting, measured(winners), "_claimant", "left_semi")
-        beaten = lookup(waiting, won.select("_item", F.col("_claimant").alias("_holder")), "_item", "inner")
-        losers.append(stored(beaten.where(F.col("_claimant") != F.col("_holder")).select("_claimant").distinct()))
-        waiting = _contested(lookup(waiting.drop("_first"), losers[-1], "_claimant", "left_anti"))
-    return union_all(losers).toDF(claimant)
-
-
-def _contested(claims: DataFrame) -> DataFrame:
-    """The claims on items that several want, each with the ``_first`` claimant in its line."""
-    lines = claims.groupBy("_item").agg(F.min("_claimant").alias("_first"), F.count("*").alias("_length"))
-    return stored(lookup(claims, measured(lines.where(F.col("_length") > 1).drop("_length")), "_item", "inner"))
-
-
-def _winners_within_slices(claims: DataFrame, slices: int) -> DataFrame:
-    """The claimants whose win follows from their own slice alone, wherever the slices are cut."""
-
-    def serve(frames):
-        free, taken, winners = set(), set(), []
-        rows = (row for frame in frames for row in frame.itertuples(index=False, name=None))
-        for (claimant, claim_count), own in groupby(rows, key=itemgetter(0, 1)):
-            lines = {item: first for _, _, item, first in own}
-            free.update(item for item, first in lines.items() if first == claimant)
-            if not taken.isdisjoint(lines):
-                continue
-            if len(lines) == claim_count and free.issuperset(lines):
-                taken.update(lines)
-                winners.append(claimant)
-            free.difference_update(lines)
-        if winners:
-            yield pd.DataFrame({"_claimant": winners})
-
-    return stored(
-        claims.select("_claimant", "_claims", "_item", "_first")
-        .repartitionByRange(slices, "_claimant", "_item")
-        .sortWithinPartitions("_claimant")
-        .mapInPandas(serve, claims.select("_claimant").schema)
+        .groupBy("_slice")
+        .agg(F.sort_array(F.collect_list(F.struct(claimant, "sources", "whole"))).alias("turns"))
     )
+
+    def found(states: Column, turn: Column) -> Column:
+        return F.transform(turn["sources"], lambda place: F.ascii(F.substring(states, place, 1).cast("string")))
+
+    def serve(states: Column, turn: Column) -> Column:
+        """Add one byte per claim: the state in which the claimant leaves that item."""
+        before = found(states, turn)
+        wins = turn["whole"] & (F.array_max(before) == _FREE)
+        after = F.when(F.array_contains(before, _HELD), F.concat_ws("", F.transform(before, lambda code: F.char(code))))
+        changed = F.repeat(F.char(F.when(wins, _HELD).otherwise(_UNKNOWN)), F.size(turn["sources"]))
+        return F.concat(states, F.coalesce(after, changed).cast("binary"))
+
+    def verdict(states: Column, turn: Column) -> Column:
+        won, lost = F.array_max(found(states, turn)) == _FREE, F.array_contains(found(states, turn), _HELD)
+        return F.struct(turn[claimant].alias(claimant), won.alias("_won"), lost.alias("_lost"))
+
+    def verdicts(states: Column) -> Column:
+        return F.transform("turns", lambda turn: verdict(states, turn))
+
+    return turns.select(F.inline(F.aggregate("turns", F.lit(bytes([_FREE, _UNKNOWN])), serve, verdicts)))

@@ -8,11 +8,11 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staffloom.operators.skew import pieces_per_key
+from staffloom.operators.skew import HotKeys
 from staffloom.sources.scratch import fits_broadcast, stored
 
 _JOIN_HINTS = {"hash": "shuffle_hash", "merge": "merge", "broadcast": "broadcast"}
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 128 * 2**20
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
@@ -36,19 +36,21 @@ def lookup(
     on: str | Sequence[str],
     how: Literal["left", "inner", "left_semi", "left_anti"] = "left",
     null_safe: bool = False,
-    origin: DataFrame | None = None,
+    origin: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """Join ``rows``, of which any number may share a key, to ``entries``, of which few do.
 
     Entries that are small enough are broadcast. Otherwise hot keys are salted: their rows are cut into pieces
     that go to different tasks, and their entries are repeated for each piece. Finding them reads the keys of
-    ``rows`` once more, or those of ``origin``, a cheaper table that they come from.
+    ``rows`` once more, or those of ``origin``, a cheaper table that they come from. Several joins can share
+    one such scan by giving the same ``HotKeys`` as their ``origin``.
 
     Adaptive execution remains as a second net, but is not enough. It goes by compressed size, which hides
     repeated rows, and it gives up when the step before or after the join is partitioned by the same key.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    pieces = None if fits_broadcast(entries) else pieces_per_key(rows if origin is None else origin, keys)
+    hot = origin if isinstance(origin, HotKeys) else HotKeys(rows if origin is None else origin, keys)
+    pieces = None if fits_broadcast(entries) else hot.pieces(keys)
     if pieces is not None:
         # Unlike a random salt, the number of a row's partition is the same when a task is retried.
         rows = rows.withColumn("_piece", F.spark_partition_id() % pieces)
@@ -81,15 +83,22 @@ def join_with_strategy(
 ) -> DataFrame:
     """Inner join by ``'hash'``, ``'merge'`` or ``'broadcast'``; None leaves the choice to Spark.
 
-    A broadcast is granted only if ``right`` has at most ``MAX_BROADCAST_ROWS`` rows.
+    For a broadcast, ``right`` is measured first. It is an error if it takes more than ``MAX_BROADCAST_BYTES``.
     """
     if strategy is not None and strategy not in _JOIN_HINTS:
         raise ValueError(f"Unknown join strategy {strategy!r}; choose from {', '.join(_JOIN_HINTS)}")
-    if strategy == "broadcast" and right.count() > MAX_BROADCAST_ROWS:
-        strategy = None
+    if strategy == "broadcast" and (size := _bytes_in_memory(right)) > MAX_BROADCAST_BYTES:
+        raise ValueError(f"Cannot broadcast {size:,} bytes, more than {MAX_BROADCAST_BYTES:,}; use 'hash' or 'merge'")
     return lookup(left, right.hint(_JOIN_HINTS[strategy]) if strategy else right, keys, "inner")
 
 
+def _bytes_in_memory(rows: DataFrame) -> int:
+    """Eight bytes for each row and each cell, and for a value of variable length as many as its text has."""
+    varying = (name for name, kind in rows.dtypes if kind.startswith(("string", "binary", "array", "map", "struct")))
+    lengths = (F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in varying)
+    return rows.agg(F.sum(sum(lengths, F.lit(8 + 8 * len(rows.columns))))).first()[0] or 0
+
+
 def with_parent(rows: DataFrame, parents: DataFrame, key: str, parent_key: str, **columns: Column) -> DataFrame:
     """Add ``columns``, computed on the row of ``parents`` whose ``key`` a row names in ``parent_key``."""
     values = (value.alias(name) for name, value in columns.items())

@@ -91,11 +91,16 @@ def with_dense_rank(rows: DataFrame, column: str, name: str) -> DataFrame:
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, n: int = 1) -> DataFrame:
     """The first ``n`` rows of each group.
 
-    Spark applies the limit in every task before the shuffle, so a hot group sends ``n`` rows per task.
-    It does so only for small ``n``, and a larger one is refused.
+    The limit is applied to each task's rows first, so a hot group meets with only ``n`` rows per task. For small
+    ``n`` Spark does that by itself.
     """
-    most = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if not 1 <= n <= most:
-        raise ValueError(f"n must be from 1 to spark.sql.optimizer.windowGroupLimitThreshold ({most})")
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_place", place).where(F.col("_place") <= n).drop("_place")
+    if n < 1:
+        raise ValueError("n must be at least 1")
+
+    def limited(candidates: DataFrame, *groups: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        return candidates.withColumn("_place", place).where(F.col("_place") <= n).drop("_place")
+
+    if n > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = limited(rows.withColumn("_task", F.spark_partition_id()), *keys, "_task").drop("_task")
+    return limited(rows, *keys)

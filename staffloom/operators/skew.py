@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import cached_property
 from math import ceil, log
 
 from pyspark.sql import Column, DataFrame
@@ -13,43 +14,62 @@ HOT_GROUP_SETTING = "spark.staffloom.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 50_000
 
 
-def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Into how many pieces the rows of each key should be cut, 1 unless it is hot; None if no key is.
+class HotKeys:
+    """The hot values of one or more keys of ``rows``, all found in one scan when the first is asked for.
 
-    A key is hot if it has more rows than ``spark.staffloom.hotGroupRows`` and than half an average shuffle
-    partition, so at most two keys per partition are collected. Each task finds its frequent keys with a sketch,
-    and no rows are shuffled. The estimate decides only how work is spread and never changes a result.
-
-    The expression can be used on any table that has the ``keys``.
+    A value is hot if it has more rows than ``spark.staffloom.hotGroupRows`` and than half an average shuffle
+    partition, so at most two per key and partition are collected. Each task finds its frequent values with a
+    sketch, and no rows are shuffled. The estimate decides only how work is spread and never changes a result.
     """
-    spark, tasks = rows.sparkSession, shuffle_partitions(rows.sparkSession)
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    tracked = min(max(4 * tasks, 256), 1_000_000)
-    # The null item carries the task's row count, so that the same scan gives the total.
-    frequent = f"array_append(approx_top_k(hash, {tracked}, {tracked}), struct(NULL AS item, count(*) AS count))"
-    counts = dict(
-        rows.select(F.spark_partition_id().alias("task"), key_hash.alias("hash"))
-        .groupBy("task")
-        .agg(F.expr(frequent).alias("frequent"))
-        .select(F.inline("frequent"))
-        .groupBy("item")
-        .agg(F.sum("count").alias("rows"))
-        .orderBy(F.desc("rows"), "item")
-        .take(2 * tasks + 1)
-    )
-    average = counts.pop(None, 0) / tasks
-    least = max(int(spark.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS))), average / 2)
-    hashes_by_pieces = defaultdict(list)
-    for item, count in counts.items():
-        if count > least:
-            # Pieces of at most a quarter of a partition, in powers of 4 to keep the expression short.
-            hashes_by_pieces[4 ** ceil(log(4 * count / average, 4))].append(item)
-    if not hashes_by_pieces:
-        return None
-    return F.coalesce(*(F.when(key_hash.isin(hashes), n) for n, hashes in hashes_by_pieces.items()), F.lit(1))
+
+    def __init__(self, rows: DataFrame, *keys: Sequence[str]):
+        self._rows = rows
+        self._keys = [list(key) for key in keys]
+
+    def pieces(self, key: Sequence[str]) -> Column | None:
+        """Into how many pieces the rows of each value should be cut, 1 unless it is hot; None if no value is.
+
+        The expression can be used on any table that has the columns of ``key``.
+        """
+        by_pieces = self._hot_hashes[self._keys.index(list(key))]
+        hot = [F.when(self._hash(key).isin(hashes), pieces) for pieces, hashes in by_pieces.items()]
+        return F.coalesce(*hot, F.lit(1)) if hot else None
+
+    def _hash(self, key: Sequence[str]) -> Column:
+        return F.xxhash64(*(F.col(name).try_cast(self._rows.schema[name].dataType) for name in key))
+
+    @cached_property
+    def _hot_hashes(self) -> list[dict[int, list[int]]]:
+        spark, tasks = self._rows.sparkSession, shuffle_partitions(self._rows.sparkSession)
+        hashes = [self._hash(key).alias(f"hash{number}") for number, key in enumerate(self._keys)]
+        tracked = min(max(4 * tasks, 256), 1_000_000)
+        # The null item carries the task's row count, so that the same scan gives the total.
+        frequent = (
+            f"array_append(approx_top_k(hash{number}, {tracked}, {tracked}), struct(NULL AS item, count(*) AS count))"
+            for number in range(len(hashes))
+        )
+        counts = (
+            self._rows.select(F.spark_partition_id().alias("task"), *hashes)
+            .groupBy("task")
+            .agg(F.array(*map(F.expr, frequent)).alias("by_key"))
+            .select(F.posexplode("by_key").alias("key", "frequent"))
+            .select("key", F.inline("frequent"))
+            .groupBy("key", "item")
+            .agg(F.sum("count").alias("rows"))
+            .orderBy(F.desc("rows"), "item")
+            .take((2 * tasks + 1) * len(hashes))
+        )
+        average = counts[0].rows / tasks if counts else 0
+        least = max(int(spark.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS))), average / 2)
+        hot = [defaultdict(list) for _ in hashes]
+        for key, item, count in counts:
+            if item is not None and count > least:
+                # Pieces of at most a quarter of a partition, in powers of 4 to keep the expression short.
+                hot[key][4 ** ceil(log(4 * count / average, 4))].append(item)
+        return hot
 
 
 def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """Split ``rows`` into those of ordinary keys and those of hot keys, None if there is no hot key."""
-    pieces = pieces_per_key(rows, keys)
+    pieces = HotKeys(rows, keys).pieces(keys)
     return (rows, None) if pieces is None else (rows.where(pieces == 1), rows.where(pieces > 1))

@@ -1,10 +1,12 @@
 """Checking whole tables and incoming batches against rules.
 
 All rules on single rows are evaluated in one scan. Each rule that looks at other rows adds one join to a
-table that has at most one entry per value, so that no row is multiplied and hot values can be split.
+table that has at most one entry per value, so that no row is multiplied and hot values can be split. Those
+of all rules are found in one scan.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +15,8 @@ from pyspark.sql import functions as F
 from staffloom.functions.text import comparable, text_length
 from staffloom.operators.joins import all_of, any_of, cut_down_for, lookup, union_all
 from staffloom.operators.rules import Check, ForeignKey, NotTaken, Rule, RulesBroken, Unique
+from staffloom.operators.skew import HotKeys
+from staffloom.session import side_by_side
 from staffloom.sources.scratch import fits_broadcast, measured
 
 Tables = Callable[[str], DataFrame]
@@ -142,20 +146,27 @@ def key_defects(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _test(rows: DataFrame, rules: Sequence[Rule], key: Sequence[str], tables: Tables) -> _Tested:
-    joined, breaks = rows, []
-    for number, rule in enumerate(rules):
-        if isinstance(rule, Check):
-            breaks.append((rule, F.expr(f"({rule.condition}) IS FALSE")))
-            continue
-        values = {f"_value{i}": value for i, value in enumerate(comparable(rows, list(rule.columns)))}
-        own, names, mark = rows.withColumns(values), list(values), f"_rule{number}"
+    values_by_rule = {
+        number: {f"_value{number}_{i}": value for i, value in enumerate(comparable(rows, list(rule.columns)))}
+        for number, rule in enumerate(rules)
+        if not isinstance(rule, Check)
+    }
+    own = rows.withColumns({name: value for values in values_by_rule.values() for name, value in values.items()})
+    hot = HotKeys(own, *values_by_rule.values())
+
+    def entries_of(number: int) -> tuple[DataFrame, Column]:
+        rule, names, mark = rules[number], list(values_by_rule[number]), f"_rule{number}"
         if isinstance(rule, Unique):
-            entries, broken = _among_own_rows(rule, own, names, key, mark)
-        else:
-            entries, broken = _against_other_table(rule, own.select(*names), tables, mark)
-        keyed = joined.withColumns(values)
-        joined = lookup(keyed, entries, names, null_safe=isinstance(rule, Unique), origin=own).drop(*names)
-        breaks.append((rule, broken))
+            return _among_own_rows(rule, own, names, key, mark)
+        return _against_other_table(rule, own.select(*names), tables, mark)
+
+    joined = rows
+    breaks = [(rule, F.expr(f"({rule.condition}) IS FALSE")) for rule in rules if isinstance(rule, Check)]
+    prepared = side_by_side(rows.sparkSession, *(partial(entries_of, number) for number in values_by_rule))
+    for (number, values), (entries, broken) in zip(values_by_rule.items(), prepared, strict=True):
+        keyed, null_safe = joined.withColumns(values), isinstance(rules[number], Unique)
+        joined = lookup(keyed, entries, list(values), null_safe=null_safe, origin=hot).drop(*values)
+        breaks.append((rules[number], broken))
     return _Tested(joined, breaks)
 
 

@@ -34,7 +34,6 @@ def test_a_loser_leaves_its_items_to_later_claimants(spark):
 
 @pytest.mark.parametrize("seed", [1, 2])
 def test_tangled_claims_cut_into_slices_equal_serving_one_by_one(spark, monkeypatch, seed):
-    monkeypatch.setattr(claims, "_QUICK_PASSES", 0)
     monkeypatch.setattr(claims, "_CLAIMS_PER_SLICE", 40)
     random = Random(seed)
     pairs = chain(120) | {(random.choice([60, random.randrange(200)]), str(random.randrange(90))) for _ in range(200)}

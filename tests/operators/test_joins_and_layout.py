@@ -40,11 +40,13 @@ def test_a_hot_key_is_spread_over_tasks_without_adaptive_execution(spark, lopsid
         assert largest_task_share(joins.reconcile(lopsided, spark.range(200).toDF("team"), "team")) < 0.3
 
 
-@pytest.mark.parametrize(("limit", "join"), [(100, "BroadcastHashJoin"), (99, "SortMergeJoin")])
-def test_a_requested_broadcast_is_granted_only_within_the_limit(spark, monkeypatch, lopsided, limit, join):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
+def test_a_requested_broadcast_is_granted_within_the_limit_and_refused_beyond(spark, monkeypatch, lopsided):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 2000)
     with settings(spark, AS_IF_LARGE):
-        assert join in final_plan(joins.join_with_strategy(lopsided, spark.range(100), ["id"], "broadcast"))
+        granted = joins.join_with_strategy(lopsided, spark.range(99), ["id"], "broadcast")
+        assert "BroadcastHashJoin" in final_plan(granted)
+    with pytest.raises(ValueError, match="Cannot broadcast 2,024 bytes"):
+        joins.join_with_strategy(lopsided, frame(spark, "id bigint, note string", (1, "é" * 1000)), ["id"], "broadcast")
 
 
 def test_clustered_files_are_sorted_and_disjoint(spark):

@@ -46,7 +46,13 @@ def test_impossible_pages_ranks_and_limits_are_refused(scores):
     with pytest.raises(ValueError):
         ordering.nth_highest(scores, "score", [0], "place")
     with pytest.raises(ValueError):
-        ordering.top_per_group(scores, ["team"], ["id"], 1_000_000)
+        ordering.top_per_group(scores, ["team"], ["id"], 0)
+
+
+def test_any_number_of_top_rows_can_be_asked_for(spark):
+    rows = spark.range(0, 9000, 1, 4).withColumn("team", F.col("id") < 500)
+    best = ordering.top_per_group(rows, ["team"], [F.desc("id")], 1001)
+    assert bag(best, "id") == Counter(zip([*range(500), *range(7999, 9000)]))
 
 
 def test_a_rank_beyond_the_values_has_a_null(spark):
