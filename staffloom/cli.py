@@ -8,6 +8,7 @@ from datetime import date
 from decimal import Decimal
 
 from staffloom.catalog import Job, all_jobs, jobs_by_subject
+from staffloom.operators.layout import TARGET_FILE_BYTES
 from staffloom.plans.storage.upkeep import tidy_table
 from staffloom.session import build_session
 from staffloom.sources.scratch import scratch_scope
@@ -83,7 +84,7 @@ def _tables(args: argparse.Namespace) -> None:
 
 def _tidy(args: argparse.Namespace) -> None:
     warehouse = Warehouse(build_session(args.master), args.folder, args.folder)
-    tidy_table(warehouse, args.table, args.key, args.action).show()
+    tidy_table(warehouse, args.table, args.key, args.action, args.target_bytes).show()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -117,6 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     tidy.add_argument("table")
     tidy.add_argument("key", help="the column by which the table should be in order")
     tidy.add_argument("--action", choices=["REORGANIZE", "REBUILD"], help="default: what the disorder calls for")
+    tidy.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="the size of merged files")
 
     for uses_spark in (run, tables, tidy):
         uses_spark.add_argument("--master", help="the Spark master, unless spark-submit sets it")

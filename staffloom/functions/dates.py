@@ -1,10 +1,14 @@
 """Calendar arithmetic and strict date parsing."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The first day and the day after the last; None for no limit.
+Period = tuple[date | None, date | None]
+
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -26,3 +30,16 @@ def iso_date(text: Column) -> Column:
 def wall_clock(moment: Column | date) -> Column:
     """A date or a time as ``timestamp_ntz``. ``F.lit`` would shift it from Python's time zone to the session's."""
     return F.lit(moment.isoformat() if isinstance(moment, date) else moment).cast("timestamp_ntz")
+
+
+def periods(cutoffs: Iterable[date]) -> list[Period]:
+    """All of time, cut so that a new period starts on each of ``cutoffs``."""
+    days = sorted(set(cutoffs))
+    return list(zip([None, *days], [*days, None], strict=True))
+
+
+def in_period(moment: str, period: Period) -> Column:
+    """Whether the column ``moment`` lies in ``period``. A null counts as later than any time."""
+    since, until = period
+    started = F.lit(True) if since is None else (F.col(moment) >= wall_clock(since)) | F.isnull(moment)
+    return started if until is None else started & (F.col(moment) < wall_clock(until))

@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from staffloom.operators.joins import cut_down_for, lookup
+from staffloom.operators.joins import any_of, cut_down_for, lookup
 from staffloom.operators.ordering import top_per_group
 from staffloom.operators.rules import RulesBroken
 
 INSERT, UPDATE, DELETE = OPS = ("INSERT", "UPDATE", "DELETE")
 
+_MAX_ID_BLOCKS = 128
+
 
 @dataclass(frozen=True)
 class Change:
@@ -52,6 +54,13 @@ def old_rows(log: DataFrame) -> DataFrame:
     return log.where(F.col("op") != INSERT).select("old.*")
 
 
+def undone(log: DataFrame) -> DataFrame:
+    """The log that takes ``log`` back."""
+    op = F.col("op")
+    opposite = F.when(op == INSERT, DELETE).when(op == DELETE, INSERT).otherwise(op)
+    return log.withColumns({"op": opposite, "old": F.col("new"), "new": F.col("old")})
+
+
 def log_of(op: str, rows: DataFrame, columns: Sequence[str], *extra: Column | str) -> DataFrame:
     """The log of inserting or deleting ``rows``, with ``extra`` columns beside the images."""
     image = F.struct(*columns)
@@ -145,16 +154,25 @@ def feed_log(feed: DataFrame, key: str, columns: Sequence[str], *extra: str) ->
 
 
 def latest_changes(log: DataFrame, key: str, sequence: str, applied: DataFrame | None = None) -> DataFrame:
-    """The deciding change of each key, the one with the highest ``sequence``.
+    """The deciding change of each key, the one with the highest ``sequence``, if it is ``newer_than`` the applied."""
+    return newer_than(top_per_group(log, [key], [F.desc(sequence)]), key, sequence, applied, origin=log)
 
-    ``applied`` holds the sequence last applied to each key, deletes included. Changes that are no newer are
-    left out, so a late or repeated delivery can neither overwrite a row nor bring back a deleted one.
+
+def newer_than(
+    log: DataFrame, key: str, sequence: str, applied: DataFrame | None, origin: DataFrame | None = None
+) -> DataFrame:
+    """The changes whose ``sequence`` is higher than all that are ``applied`` to their ``key``, deletes included.
+
+    So a late or repeated delivery can neither overwrite a row nor bring back a deleted one. ``origin`` is a cheaper
+    table with the keys of ``log``.
     """
-    latest = top_per_group(log, [key], [F.desc(sequence)])
     if applied is None:
-        return latest
-    known = cut_down_for(log, applied.select(key, sequence).dropna(), [key]).toDF("_key", "_applied")
-    return latest.join(known, (F.col(key) == F.col("_key")) & (F.col(sequence) <= F.col("_applied")), "left_anti")
+        return log
+    origin = log if origin is None else origin
+    known = cut_down_for(origin, applied.select(key, sequence).dropna(), [key])
+    last = known.groupBy(key).agg(F.max(sequence).alias("_applied"))
+    is_old = (F.col(sequence) <= F.col("_applied")).eqNullSafe(True)
+    return lookup(log, last, key, origin=origin).where(~is_old).select(*log.columns)
 
 
 def upsert(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
@@ -171,17 +189,27 @@ def apply_log(table: DataFrame, log: DataFrame, key: str) -> Change:
     return Change(untouched.unionByName(new_rows(log)).select(*table.columns), log)
 
 
+def resolve_upserts(table: DataFrame, writes: DataFrame, key: str) -> DataFrame:
+    """Turn writes that set or delete a row, one per ``key``, into the log of what they really do to ``table``."""
+    deletes, is_stored = F.col("op") == DELETE, F.col("old").isNotNull()
+    op = F.when(deletes, DELETE).when(is_stored, UPDATE).otherwise(INSERT)
+    return _with_stored_row(table, writes, key).where(is_stored | ~deletes).withColumn("op", op)
+
+
+def _with_stored_row(table: DataFrame, writes: DataFrame, key: str) -> DataFrame:
+    current = cut_down_for(writes, table, [key]).select(key, F.struct(*table.columns).alias("old"))
+    return writes.drop("old").join(current, key, "left")
+
+
 def resolve_view_writes(table: DataFrame, writes: DataFrame, key: str, writable: Sequence[str]) -> DataFrame:
     """Turn writes to a view, one per ``key``, into the log that they amount to on its base ``table``.
 
     An UPDATE sets only the ``writable`` columns. An UPDATE or DELETE of an absent row and an INSERT of a
     present one amount to nothing. ``old`` becomes the row as stored, whatever the write took it to be.
     """
-    current = cut_down_for(writes, table, [key]).select(key, F.struct(*table.columns).alias("old"))
     updated = F.struct(*(f"{'new' if name in writable else 'old'}.{name}" for name in table.columns))
     return (
-        writes.drop("old")
-        .join(current, key, "left")
+        _with_stored_row(table, writes, key)
         .where((F.col("op") == INSERT) == F.col("old").isNull())
         .withColumn("new", F.when(F.col("op") == UPDATE, updated).otherwise(F.col("new")))
     )
@@ -210,15 +238,20 @@ def diff_snapshots(old: DataFrame, new: DataFrame, key: str) -> Change:
     return Change(new, log)
 
 
-def not_among(rows: DataFrame, id_column: str, seen: DataFrame) -> DataFrame:
-    """The rows whose id is not among those ``seen`` before, however long ago.
+def not_among(rows: DataFrame, id_column: str, seen: DataFrame, *also: str) -> DataFrame:
+    """The rows whose id, together with the columns ``also``, is not among those ``seen`` before, however long ago.
 
-    Only the stretch of ``seen`` between the lowest and the highest incoming id is read. Ids rise over time,
-    so Parquet skips most of a long history.
+    Only the blocks of ids that ``rows`` touch are read. Ids rise over time, so Parquet skips most of a long
+    history, and a late row adds only its own block.
     """
-    lowest, highest = rows.agg(F.min(id_column), F.max(id_column)).first()
-    nearby = seen.select(id_column).where(F.col(id_column).between(lowest, highest))
-    return lookup(rows, cut_down_for(rows, nearby, [id_column]), id_column, "left_anti").select(*rows.columns)
+    for bits in range(12, 61, 6):
+        by_block = rows.groupBy(F.shiftright(id_column, bits)).agg(F.min(id_column), F.max(id_column))
+        if len(blocks := by_block.take(_MAX_ID_BLOCKS + 1)) <= _MAX_ID_BLOCKS:
+            break
+    touched = any_of([F.lit(False), *(F.col(id_column).between(lowest, highest) for _, lowest, highest in blocks)])
+    key = [id_column, *also]
+    nearby = cut_down_for(rows, seen.select(*key).where(touched), key)
+    return lookup(rows, nearby, key, "left_anti").select(*rows.columns)
 
 
 def unseen(deliveries: DataFrame, id_column: str, seen: DataFrame | None) -> DataFrame:

@@ -47,7 +47,16 @@ class KeyCounter:
 
     def draw(self, rows: DataFrame, order: Order, name: str) -> Drawn:
         """Give ``rows`` the next keys in ``order``, in the new column ``name``."""
-        keyed, count = numbered(rows, order, name, self.next, self.step)
+        return self._after(*numbered(rows, order, name, self.next, self.step))
+
+    def draw_alongside(self, rows: DataFrame, other: Drawn, other_key: str, name: str) -> Drawn:
+        """Like ``draw``, but without a sort, for ``rows`` that have each key of an ``other`` draw once."""
+        first, step = other.first_key or 0, other.counter.step
+        place = F.call_function("div", F.col(other_key) - first, F.lit(step))
+        count = 0 if other.last_key is None else (other.last_key - first) // step + 1
+        return self._after(rows.withColumn(name, place * self.step + self.next), count)
+
+    def _after(self, keyed: DataFrame, count: int) -> Drawn:
         if not count:
             return Drawn(keyed, self, None, None)
         last = self.next + (count - 1) * self.step

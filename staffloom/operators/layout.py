@@ -4,14 +4,17 @@ Parquet keeps the range of every column per row group and page. If a table is wr
 column, a filter on that column skips nearly all of them. That is the part an index plays in a database.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from math import ceil
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from staffloom.operators.ordering import Order
 from staffloom.operators.ranges import with_overlap_counts
+from staffloom.sources.checksums import same_rows
+from staffloom.sources.literals import literal_rows
 
 # The disorder, in percent, above which each kind of upkeep is due.
 REORGANIZE_ABOVE = 10
@@ -20,8 +23,8 @@ REBUILD_ABOVE = 30
 TARGET_FILE_BYTES = 128 * 2**20
 ROWS_PER_BUCKET = 5_000_000
 
-# Order within a file is measured on runs of 2^7 rows, far finer than any page that a reader could skip.
-_BITS_PER_RUN = 7
+# The keys of a file are compared in runs of 2^20 rows, so that a very large file is spread over tasks.
+_BITS_PER_RUN = 20
 
 
 class RowsDiffer(RuntimeError):
@@ -49,38 +52,66 @@ def bucket_count(*tables: DataFrame) -> int:
     return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
 
-def merged_files(rows: DataFrame, total_bytes: int, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """``rows`` ready to be written as fewer files of about ``target_bytes``, without a shuffle or a sort."""
-    return rows.coalesce(max(1, ceil(total_bytes / target_bytes)))
+def small_neighbours(files: Iterable[Row], target_bytes: int) -> list[list[Row]]:
+    """Groups of ``file_ranges`` to merge: files of under half ``target_bytes`` that follow one another by key.
+
+    No group reaches across a larger file, so no new overlap arises. Files that overlap stay in one group, which
+    ends their overlap, unless it would grow beyond twice the target.
+    """
+    groups, size, reach = [[]], 0, None
+    for file in sorted(files, key=lambda file: (file.min_key is not None, file.min_key, file.file_path)):
+        overlaps = reach is not None and file.min_key <= reach
+        is_small = 2 * file.size_bytes < target_bytes
+        if not is_small or size + file.size_bytes > target_bytes * (2 if overlaps else 1):
+            groups.append([])
+            size, reach = 0, None
+        if is_small:
+            groups[-1].append(file)
+            size, reach = size + file.size_bytes, file.max_key if reach is None else max(reach, file.max_key)
+    return [group for group in groups if len(group) > 1]
+
+
+def merged_files(rows: DataFrame, groups: Sequence[Sequence[Row]], key: str) -> DataFrame:
+    """The rows of the grouped files, ready to be written as one sorted file per group. No other file is read."""
+    numbers = [(file.file_path, number) for number, group in enumerate(groups) for file in group]
+    small = rows.sparkSession.read.schema(rows.schema).parquet(*(unquote(path) for path, _ in numbers))
+    # One short row per file, which is no more than Spark itself holds to plan the scan.
+    group_of_file = F.broadcast(literal_rows(rows.sparkSession, numbers, "_file string, _group int"))
+    grouped = small.withColumn("_file", F.col("_metadata.file_path")).join(group_of_file, "_file").drop("_file")
+    return grouped.repartitionById(len(groups), "_group").sortWithinPartitions(key).drop("_group")
 
 
 def file_ranges(table: DataFrame, key: str) -> DataFrame:
-    """Per file of a table read straight from Parquet: rows, bytes, key range and ``in_key_order``."""
-    index = F.col("row_index")
+    """Per file of a table read straight from Parquet: rows, bytes, key range and ``in_key_order``.
+
+    Every key is compared with the one before it, and null counts as the lowest.
+    """
+    boxed, run = F.col("boxed"), F.shiftright("_metadata.row_index", _BITS_PER_RUN).alias("run")
+    within_run = Window.partitionBy("file_path", "run").orderBy("row_index")
     runs = (
-        table.select("_metadata.file_path", "_metadata.file_size", "_metadata.row_index", F.col(key).alias("key"))
-        .groupBy("file_path", "file_size", F.shiftright(index, _BITS_PER_RUN).alias("run"))
+        table.select("_metadata.file_path", "_metadata.file_size", "_metadata.row_index", run, F.col(key).alias("key"))
+        .withColumn("boxed", F.struct("key"))
+        .withColumn("falls", F.lag(boxed).over(within_run) > boxed)
+        .groupBy("file_path", "run")
         .agg(
             F.count("*").alias("rows"),
+            F.max("file_size").alias("size"),
             F.min("key").alias("lowest"),
-            F.max("key").alias("highest"),
-            F.min_by("key", index).alias("first"),
-            F.max_by("key", index).alias("last"),
+            F.min(boxed).alias("first"),
+            F.max(boxed).alias("last"),
+            F.bool_or("falls").alias("falls"),
         )
     )
-    rises = F.expr(
-        "first = lowest AND last = highest "
-        "AND lag(highest, 1, lowest) OVER (PARTITION BY file_path ORDER BY run) <= lowest"
-    )
+    falls_between = F.lag("last").over(Window.partitionBy("file_path").orderBy("run")) > F.col("first")
     return (
-        runs.withColumn("rises", rises)
+        runs.withColumn("falls", F.col("falls") | falls_between)
         .groupBy("file_path")
         .agg(
             F.sum("rows").alias("row_count"),
-            F.max("file_size").alias("size_bytes"),
+            F.max("size").alias("size_bytes"),
             F.min("lowest").alias("min_key"),
-            F.max("highest").alias("max_key"),
-            F.bool_and("rises").alias("in_key_order"),
+            F.max("last.key").alias("max_key"),
+            (F.count_if("falls") == 0).alias("in_key_order"),
         )
     )
 
@@ -106,16 +137,6 @@ def with_disorder(parts: DataFrame, low: str, high: str, name: str) -> DataFrame
 
 
 def require_same_rows(expected: DataFrame, actual: DataFrame, what: str) -> None:
-    """Raise ``RowsDiffer`` unless both hold the same rows equally often, in whatever order.
-
-    Row counts and the sums of 64-bit row hashes are compared, which takes one scan of each and no shuffle.
-    """
-
-    def signed(rows: DataFrame, sign: int, columns: Sequence[str]) -> DataFrame:
-        # The hash skips nulls, so the flags keep a value from passing for one in another column.
-        row_hash = F.xxhash64(*columns, *(F.isnull(name) for name in columns))
-        return rows.select(F.lit(sign).alias("rows"), (row_hash.cast("decimal(20,0)") * sign).alias("hashes"))
-
-    both = signed(expected, 1, expected.columns).union(signed(actual, -1, expected.columns))
-    if any(both.agg(F.sum("rows"), F.sum("hashes")).first()):
+    """Raise ``RowsDiffer`` unless both hold the same rows equally often, in whatever order."""
+    if not same_rows(expected, actual):
         raise RowsDiffer(what)

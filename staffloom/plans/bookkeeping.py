@@ -1,4 +1,12 @@
-"""What is published along with a change of employees: audit records, the summary and key counters."""
+"""What is published along with a change of employees: audit records, the summary, key counters and ledgers.
+
+There are two audit trails. ``employee_audit`` has what jobs really did to the table, and ``employee_feed_audit``
+what the feed says was done at its source.
+
+The stored ``dept_summary`` always is that of ``employees`` plus the changes in ``dept_summary_ahead``: those that a
+refresh has counted from the feed and that the table has not taken in yet. When it does, they are taken back out
+and its real change is counted instead. So each change counts once, in whatever order the jobs run.
+"""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
@@ -9,13 +17,14 @@ from pyspark.sql import functions as F
 
 from staffloom.functions.dates import wall_clock
 from staffloom.operators.audit import audit_records
-from staffloom.operators.changes import feed_log
-from staffloom.operators.joins import union_all
+from staffloom.operators.changes import feed_log, not_among, undone
+from staffloom.operators.joins import lookup, union_all
 from staffloom.operators.keys import Drawn, KeyCounter
 from staffloom.operators.summaries import Summary
 from staffloom.plans.terms import IS_ACTIVE
 from staffloom.session import side_by_side
 from staffloom.sources.schemas import COLUMNS
+from staffloom.sources.scratch import stored
 from staffloom.sources.warehouse import Release, Snapshot
 
 AUDITED_COLUMNS = ("salary", "status")
@@ -33,6 +42,12 @@ AUDIT_COLUMNS = (
     "changed_by",
 )
 
+TABLE_AUDIT, FEED_AUDIT = "employee_audit", "employee_feed_audit"
+SUMMARY_AHEAD = "dept_summary_ahead"
+
+# The last change of each employee that the table has taken in: whole, or as a write to the view.
+MERGED_VERSIONS, VIEW_VERSIONS = "employee_versions", "view_write_versions"
+
 DEPT_SUMMARY = Summary(
     keys=["dept_id"], row_count="headcount", sums={"total_salary": "salary"}, counts={"active_count": IS_ACTIVE}
 )
@@ -44,11 +59,32 @@ def key_counter(state: Snapshot, sequence: str) -> KeyCounter:
     return KeyCounter(**record["counter"]) if record else KeyCounter()
 
 
-def employee_key_counter(state: Snapshot) -> KeyCounter:
-    """The counter of employee ids, past all that are stored and all that jobs or the feed have since deleted."""
-    histories = filter(state.has, ("employee_audit", "employee_versions"))
-    used = union_all(state.read(table).select("emp_id") for table in ("employees", *histories))
-    return key_counter(state, "employees").beyond(used, "emp_id")
+def rows_of_any(state: Snapshot, tables: Sequence[str], *columns: str) -> DataFrame | None:
+    """``columns`` of those of ``tables`` that have been published; None if none has."""
+    parts = [state.read(table).select(*columns) for table in filter(state.has, tables)]
+    return union_all(parts) if parts else None
+
+
+def used_employee_keys(state: Snapshot) -> DataFrame:
+    """Every ``emp_id`` that is stored or was ever given out, also if it has since been deleted. Ids may repeat."""
+    current = state.read("employees").select("emp_id")
+    earlier = rows_of_any(state, (TABLE_AUDIT, FEED_AUDIT, MERGED_VERSIONS, "issued_keys"), "emp_id")
+    return current if earlier is None else current.union(earlier)
+
+
+def next_number(release: Release, name: str) -> int:
+    """Count the record ``name`` up, from 1, and return it."""
+    release.record(name, release.records.get(name, 0) + 1)
+    return release.records[name]
+
+
+def take_new(release: Release, ledger: str, requests: DataFrame) -> DataFrame:
+    """The requests that the table ``ledger`` doesn't list with the same id and content. From now on it does."""
+    marked = requests.withColumn("digest", F.xxhash64(F.to_json(F.struct(*requests.columns))))
+    if release.has(ledger):
+        marked = stored(not_among(marked, "request_id", release.read(ledger), "digest"))
+    release.write(append={ledger: marked.select("request_id", "digest")})
+    return marked.drop("digest")
 
 
 def record_keys(release: Release, sequence: str, drawn: Drawn) -> DataFrame:
@@ -79,10 +115,17 @@ def employee_audit_records(log: DataFrame, null_changes: bool = True) -> DataFra
     return audit_records(log, "emp_id", AUDITED_COLUMNS, *STAMP_COLUMNS, null_changes=null_changes)
 
 
-def with_audit_ids(release: Release, records: DataFrame) -> DataFrame:
-    """``records`` as rows to append to ``employee_audit``, numbered on from its last record."""
-    drawn = key_counter(release, "employee_audit").draw(records, ["change_id", "emp_id"], "audit_id")
-    return record_keys(release, "employee_audit", drawn).select(*AUDIT_COLUMNS)
+def append_audit(release: Release, trail: str, records: DataFrame, keyed_by: Drawn | None = None) -> None:
+    """Append ``records`` to an audit ``trail``, numbered on from its last one.
+
+    Records of just the employees that a draw was ``keyed_by`` are numbered by those keys, without a sort.
+    """
+    counter = key_counter(release, trail)
+    if keyed_by:
+        drawn = counter.draw_alongside(records, keyed_by, "emp_id", "audit_id")
+    else:
+        drawn = counter.draw(records, ["change_id", "emp_id"], "audit_id")
+    release.write(append={trail: record_keys(release, trail, drawn).select(*AUDIT_COLUMNS)})
 
 
 def summary_after(release: Release, log: DataFrame) -> dict[str, DataFrame]:
@@ -99,11 +142,26 @@ def start_summary(release: Release) -> None:
 
 
 def write_with_audit(
-    release: Release, log: DataFrame, replace: Mapping[str, DataFrame], append: Mapping[str, DataFrame] | None = None
+    release: Release,
+    log: DataFrame,
+    replace: Mapping[str, DataFrame],
+    append: Mapping[str, DataFrame] | None = None,
+    keyed_by: Drawn | None = None,
 ) -> None:
     """Write a job's tables along with the audit records and the summary for its stamped ``log`` of employees."""
     side_by_side(
         release.spark,
         lambda: release.write({**replace, **summary_after(release, log)}, append),
-        lambda: release.write(append={"employee_audit": with_audit_ids(release, employee_audit_records(log))}),
+        lambda: append_audit(release, TABLE_AUDIT, employee_audit_records(log), keyed_by),
     )
+
+
+def catch_up_summary(release: Release, taken_in: DataFrame) -> None:
+    """Uncount the changes that the summary was ahead by, up to each ``emp_id``'s ``change_id`` in ``taken_in``."""
+    if not release.has(SUMMARY_AHEAD):
+        return
+    ahead = release.read(SUMMARY_AHEAD)
+    marked = stored(lookup(ahead, taken_in.select("emp_id", F.col("change_id").alias("taken_in")), "emp_id"))
+    is_due = (F.col("change_id") <= F.col("taken_in")).eqNullSafe(True)
+    still_ahead = marked.where(~is_due).select(*ahead.columns)
+    release.write({SUMMARY_AHEAD: still_ahead, **summary_after(release, undone(marked.where(is_due)))})

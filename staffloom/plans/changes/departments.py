@@ -1,5 +1,6 @@
 """Closing and renumbering departments on request, with each way of treating their employees and projects."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
@@ -7,19 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffloom.functions.numbers import or_zero
-from staffloom.operators.changes import DELETE, Change
+from staffloom.operators.changes import DELETE, Change, not_among
 from staffloom.operators.joins import lookup, union_all
 from staffloom.operators.ordering import top_per_group
 from staffloom.operators.referential import delete_with_actions, referring_rows, rekey_with_actions
 from staffloom.operators.rules import Action, ForeignKey, NotTaken, RulesBroken, required
 from staffloom.operators.validation import with_broken_rules
-from staffloom.plans.bookkeeping import summary_after
+from staffloom.plans.bookkeeping import summary_after, take_new
 from staffloom.plans.staff_rules import FK_DEPT, FK_PROJECT
 from staffloom.sources.schemas import KEYS
 from staffloom.sources.scratch import stored
 from staffloom.sources.warehouse import Release, Warehouse
 
 _CHILDREN = ("employees", "projects")
+_FOLLOWS = ("dept_requests",)
+_CLOSED = "closures_fulfilled"
 _RENUMBER_RULES = (
     ForeignKey("unknown_department", "departments", {"dept_id": "dept_id"}),
     required("no_new_key", "to_dept_id"),
@@ -28,7 +31,17 @@ _RENUMBER_RULES = (
 
 
 def _closures(release: Release) -> DataFrame:
-    return release.delivered("dept_requests").where(F.col("kind") == "close").select("dept_id").distinct()
+    """The departments that are to close. One that took the key of a closed one is not meant by the old request."""
+    requests = release.delivered("dept_requests").where(F.col("kind") == "close").select("request_id", "dept_id")
+    if release.has(_CLOSED):
+        requests = not_among(requests, "request_id", release.read(_CLOSED), "dept_id")
+    return requests.select("dept_id").distinct()
+
+
+def _fulfilled(release: Release, closed: DataFrame) -> dict[str, DataFrame]:
+    """The requests that the ``closed`` departments answer, as rows to append to their ledger."""
+    requests = release.delivered("dept_requests").where(F.col("kind") == "close").select("dept_id", "request_id")
+    return {_CLOSED: lookup(requests, closed.select("dept_id"), "dept_id", "left_semi")}
 
 
 def _tables_after(release: Release, changes: Mapping[str, Change]) -> dict[str, DataFrame]:
@@ -50,7 +63,7 @@ def department_close(spark: SparkSession, input_dir: str, output_dir: str | None
     department afterwards, and whether it was 'deleted', 'set_null' or 'kept'.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    return warehouse.publish_once("department_close", _close_and_clear).read("department_close_effects")
+    return warehouse.publish_once("department_close", _close_and_clear, _FOLLOWS).read("department_close_effects")
 
 
 def _close_and_clear(release: Release) -> None:
@@ -62,7 +75,7 @@ def _close_and_clear(release: Release) -> None:
     effects = lookup(_rows_with_department(release, ["departments", *_CHILDREN]), closed, "dept_id").select(
         "table_name", "row_id", F.when(stays, F.col("dept_id")).alias("dept_id"), effect.alias("effect")
     )
-    release.write({**_tables_after(release, changes), "department_close_effects": effects})
+    release.write({**_tables_after(release, changes), "department_close_effects": effects}, _fulfilled(release, closed))
 
 
 def department_close_to_default(
@@ -72,12 +85,12 @@ def department_close_to_default(
 
     If the default department is missing or would close too, nothing changes, and the reason is recorded as
     ``refused/department_close_to_default``. Otherwise publishes ``departments`` and ``employees``. Projects keep
-    the closed department's id unless ``move_projects`` is set. Returns ``department_moves``, every employee's old
-    and new department.
+    the closed department's id unless ``move_projects`` is set; how many that leaves dangling is logged and recorded
+    as ``dangling_projects``. Returns ``department_moves``, every employee's old and new department.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    published = warehouse.publish_once("department_close_to_default", _close_and_move, move_projects=move_projects)
-    return published.read("department_moves")
+    job = "department_close_to_default"
+    return warehouse.publish_once(job, _close_and_move, _FOLLOWS, move_projects=move_projects).read("department_moves")
 
 
 def _close_and_move(release: Release, move_projects: bool) -> None:
@@ -97,7 +110,11 @@ def _close_and_move(release: Release, move_projects: bool) -> None:
         F.when(moved, link.default).otherwise(F.col("dept_id")).alias("new_dept_id"),
         moved.alias("moved"),
     )
-    release.write({**tables, "department_moves": moves})
+    release.write({**tables, "department_moves": moves}, _fulfilled(release, closed))
+    dangling = referring_rows(release.read("projects"), link, closed).count() if release.paths("projects") else 0
+    release.record("dangling_projects", dangling)
+    if dangling:
+        logging.getLogger(__name__).warning("%d projects still name a closed department; see move_projects", dangling)
 
 
 def department_dissolve(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -107,7 +124,8 @@ def department_dissolve(spark: SparkSession, input_dir: str, output_dir: str | N
     ``department_dissolve_effects``, one row per row that was 'deleted' or 'set_null'.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    return warehouse.publish_once("department_dissolve", _close_and_cascade).read("department_dissolve_effects")
+    published = warehouse.publish_once("department_dissolve", _close_and_cascade, _FOLLOWS)
+    return published.read("department_dissolve_effects")
 
 
 def _close_and_cascade(release: Release) -> None:
@@ -125,7 +143,8 @@ def _close_and_cascade(release: Release) -> None:
         )
         for table, change in changes.items()
     )
-    release.write({**_tables_after(release, changes), "department_dissolve_effects": effects})
+    tables = {**_tables_after(release, changes), "department_dissolve_effects": effects}
+    release.write(tables, _fulfilled(release, changes["departments"].deleted))
 
 
 def blocked_department_closures(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -135,7 +154,7 @@ def blocked_department_closures(spark: SparkSession, input_dir: str, output_dir:
     Returns ``closure_outcomes``: per requested department their numbers, and 'deleted', 'blocked' or 'unknown'.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    return warehouse.publish_once("blocked_department_closures", _close_if_unused).read("closure_outcomes")
+    return warehouse.publish_once("blocked_department_closures", _close_if_unused, _FOLLOWS).read("closure_outcomes")
 
 
 def _close_if_unused(release: Release) -> None:
@@ -156,7 +175,7 @@ def _close_if_unused(release: Release) -> None:
     blockers = referring_rows(children, FK_DEPT, requested.where("known"))
     release.write({"closure_outcomes": outcomes, "closure_blockers": blockers})
     unused = release.read("closure_outcomes").where(F.col("outcome") == "deleted")
-    release.write({"departments": departments.join(unused, "dept_id", "left_anti")})
+    release.write({"departments": departments.join(unused, "dept_id", "left_anti")}, _fulfilled(release, unused))
 
 
 def department_renumber(
@@ -169,7 +188,7 @@ def department_renumber(
     ``renumbers_refused``. Returns ``department_renumber_effects``, each row's old and new department.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    published = warehouse.publish_once("department_renumber", _renumber, on_update=Action(on_update))
+    published = warehouse.publish_once("department_renumber", _renumber, _FOLLOWS, on_update=Action(on_update))
     return published.read("department_renumber_effects")
 
 
@@ -198,6 +217,7 @@ def _settle_renumbers(release: Release) -> tuple[DataFrame, DataFrame]:
     each new key.
     """
     requests = release.delivered("dept_requests").where(F.col("kind") == "renumber").drop("kind", "amount")
+    requests = take_new(release, "renumbers_taken", requests)
     checked = stored(with_broken_rules(requests.distinct(), _RENUMBER_RULES, ["request_id"], release.read))
     granted = checked.where(F.col("broken_rules") == "")
     for column in ("dept_id", "to_dept_id"):

@@ -17,6 +17,7 @@ from staffloom.operators.changes import (
     latest_changes,
     resolve_view_writes,
     update_from,
+    upsert,
 )
 from staffloom.operators.hierarchy import with_ancestors
 from staffloom.operators.joins import lookup
@@ -24,10 +25,20 @@ from staffloom.operators.ordering import top_per_group
 from staffloom.operators.referential import delete_with_actions
 from staffloom.operators.rules import Check
 from staffloom.operators.validation import with_broken_rules
-from staffloom.plans.bookkeeping import employee_feed_log, stamped, start_summary, write_with_audit
+from staffloom.plans.bookkeeping import (
+    MERGED_VERSIONS,
+    VIEW_VERSIONS,
+    catch_up_summary,
+    employee_feed_log,
+    rows_of_any,
+    stamped,
+    start_summary,
+    write_with_audit,
+)
 from staffloom.plans.staff_rules import RULES
 from staffloom.plans.terms import phone_entries
 from staffloom.session import side_by_side
+from staffloom.sources.scratch import stored
 from staffloom.sources.warehouse import Release, Warehouse
 
 VIEW_WRITABLE_COLUMNS = ("first_name", "last_name", "salary", "status")
@@ -53,7 +64,7 @@ def employee_offboarding(
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
     offboard = partial(_offboard, changed_at=changed_at, changed_by=changed_by)
-    return warehouse.publish_once("employee_offboarding", offboard).read("offboarding_outcomes")
+    return warehouse.publish_once("employee_offboarding", offboard, ["employees"]).read("offboarding_outcomes")
 
 
 def _offboard(release: Release, changed_at: date | None, changed_by: str | None) -> None:
@@ -92,7 +103,8 @@ def phone_backfill(spark: SparkSession, input_dir: str, output_dir: str | None =
     ``phones_backfilled``: the numbers that were filled in and the rows they came from.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    return warehouse.publish_once("phone_backfill", _fill_phones).read("phones_backfilled")
+    published = warehouse.publish_once("phone_backfill", _fill_phones, ["employees", "employee_details"])
+    return published.read("phones_backfilled")
 
 
 def _fill_phones(release: Release) -> None:
@@ -108,13 +120,13 @@ def _fill_phones(release: Release) -> None:
 def view_write_through(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Route writes on the view of employees with their department's name to the employees table.
 
-    Each employee's latest change in the feed is one write. An update sets only the names, salary and status,
-    and a write with a missing name or a salary of 0 or less is refused. Publishes ``employees``, their audit
-    records, ``dept_summary``, and the writes as ``view_writes_applied`` and ``view_writes_refused``. Returns the
-    view afterwards, with the ``effect`` on each employee.
+    Each employee's latest change in the feed is one write, unless the table has taken it in before. An update sets
+    only the names, salary and status, and a write with a missing name or a salary of 0 or less is refused.
+    Publishes ``employees``, their audit records, ``dept_summary``, and the writes as ``view_writes_applied`` and
+    ``view_writes_refused``. Returns the view afterwards, with this run's ``effect`` on each employee.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    published = warehouse.publish_once("view_write_through", _write_through)
+    published = warehouse.publish_once("view_write_through", _write_through, ["employee_changes"])
     op = F.col("op")
     effect = F.when(op == INSERT, "inserted").when(op == UPDATE, "updated").otherwise("none")
     return (
@@ -127,7 +139,8 @@ def view_write_through(spark: SparkSession, input_dir: str, output_dir: str | No
 def _write_through(release: Release) -> None:
     employees = release.read("employees")
     feed = employee_feed_log(release.delivered("employee_changes")).drop("old")
-    writes = latest_changes(feed, "emp_id", "change_id")
+    earlier = rows_of_any(release, (MERGED_VERSIONS, VIEW_VERSIONS), "emp_id", "change_id")
+    writes = stored(latest_changes(feed, "emp_id", "change_id", earlier))
     resolved = resolve_view_writes(employees, writes, "emp_id", VIEW_WRITABLE_COLUMNS)
     checked = with_broken_rules(resolved, VIEW_WRITE_RULES, ["emp_id"], release.read)
     log, _ = side_by_side(
@@ -135,4 +148,8 @@ def _write_through(release: Release) -> None:
         lambda: release.route(checked, "broken_rules", "view_writes_applied", "view_writes_refused"),
         lambda: start_summary(release),
     )
-    write_with_audit(release, log, {"employees": apply_log(employees, log, "emp_id").after})
+    versions = writes.select("emp_id", "change_id")
+    catch_up_summary(release, versions)
+    if release.has(VIEW_VERSIONS):
+        versions = upsert(release.read(VIEW_VERSIONS), versions, "emp_id")
+    write_with_audit(release, log, {"employees": apply_log(employees, log, "emp_id").after, VIEW_VERSIONS: versions})

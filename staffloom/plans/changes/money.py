@@ -13,8 +13,10 @@ from staffloom.functions.text import text_in
 from staffloom.operators.changes import Change, apply_in_stages, unseen, update_where
 from staffloom.operators.joins import lookup
 from staffloom.operators.rules import RulesBroken
-from staffloom.plans.bookkeeping import stamped, write_with_audit
+from staffloom.operators.skew import HotKeys
+from staffloom.plans.bookkeeping import rows_of_any, stamped, write_with_audit
 from staffloom.sources.literals import literal_rows
+from staffloom.sources.schemas import COLUMNS
 from staffloom.sources.scratch import measured, stored
 from staffloom.sources.warehouse import Release, Warehouse
 
@@ -26,38 +28,36 @@ def budget_transfers(spark: SparkSession, input_dir: str, output_dir: str | None
     """Move budget between departments, so that each debit and its credit apply together or not at all.
 
     Publishes ``departments`` once the sum of all budgets is confirmed unchanged. The requests are appended to
-    ``transfers_applied``, which keeps a later delivery from applying them again, or with their ``problem`` to
-    ``transfers_rejected``. Returns ``budget_movements``, one row per department. An overdraft is reported there
-    and not refused.
+    ``transfers_applied`` or, with their ``problem``, to ``transfers_rejected``, and no later run takes them again.
+    Returns ``budget_movements``, one row per department. An overdraft is reported there and not refused. The result
+    gives ``old_budget`` in the extract's type, so only the table has one that earlier transfers took beyond it.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    return warehouse.publish_once("budget_transfers", _transfer).read("budget_movements")
+    movements = warehouse.publish_once("budget_transfers", _transfer, ["dept_requests"]).read("budget_movements")
+    return movements.withColumn("old_budget", F.col("old_budget").try_cast(COLUMNS["departments"]["budget"]))
 
 
 def _transfer(release: Release) -> None:
     departments = release.read("departments")
     requests = release.delivered("dept_requests").where(F.col("kind") == "transfer").drop("kind")
-    checked = _with_problem(unseen(requests, "request_id", release.published("transfers_applied")), departments)
+    handled = rows_of_any(release, ("transfers_applied", "transfers_rejected"), "request_id")
+    checked = _with_problem(unseen(requests, "request_id", handled), departments)
     valid = release.route(checked, "problem", "transfers_applied", "transfers_rejected", append=True)
     release.write({"budget_movements": _movements(departments, valid)})
 
     movements = release.read("budget_movements")
-    new_budget, stored_type = F.col("new_budget"), departments.schema["budget"].dataType
-    before, after, outgrown = movements.agg(
-        F.sum("old_budget"), F.sum(new_budget), F.count(new_budget) - F.count(new_budget.try_cast(stored_type))
-    ).first()
+    before, after = movements.agg(F.sum("old_budget"), F.sum("new_budget")).first()
     if before != after:
         raise RulesBroken(f"The transfers would change the total budget from {before} to {after}")
-    # A budget that outgrows its column widens it, since cutting the amount would lose money.
-    budget = new_budget if outgrown else new_budget.cast(stored_type)
-    moved = departments.join(movements.select("dept_id", "new_budget"), "dept_id").withColumn("budget", budget)
+    moved = departments.drop("budget").join(movements.select("dept_id", F.col("new_budget").alias("budget")), "dept_id")
     release.write({"departments": moved.select(*departments.columns)})
 
 
 def _with_problem(transfers: DataFrame, departments: DataFrame) -> DataFrame:
     funded = departments.select("dept_id", F.col("budget").isNotNull())
-    with_payer = lookup(transfers, funded.toDF("dept_id", "payer_funded"), "dept_id")
-    looked_up = lookup(with_payer, funded.toDF("to_dept_id", "payee_funded"), "to_dept_id", origin=transfers)
+    hot = HotKeys(transfers, ["dept_id"], ["to_dept_id"])
+    with_payer = lookup(transfers, funded.toDF("dept_id", "payer_funded"), "dept_id", origin=hot)
+    looked_up = lookup(with_payer, funded.toDF("to_dept_id", "payee_funded"), "to_dept_id", origin=hot)
     problem = (
         F.when(~(F.col("amount") > 0).eqNullSafe(True), "amount_not_positive")
         .when(F.col("payer_funded").isNull(), "unknown_payer")
@@ -77,7 +77,7 @@ def _movements(departments: DataFrame, transfers: DataFrame) -> DataFrame:
         .select(
             "dept_id",
             "dept_name",
-            F.col("budget").alias("old_budget"),
+            F.col("budget").cast(_WIDE_AMOUNT).alias("old_budget"),
             or_zero("paid", _WIDE_AMOUNT).alias("debits"),
             or_zero("received", _WIDE_AMOUNT).alias("credits"),
         )

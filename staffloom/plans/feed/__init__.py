@@ -2,14 +2,17 @@
 
 from staffloom.plans.feed.audit import employee_audit_log
 from staffloom.plans.feed.consistency import change_feed_check
-from staffloom.plans.feed.replica import employee_band_refresh, employee_changes_merge
+from staffloom.plans.feed.history import salary_history
+from staffloom.plans.feed.replica import audited_feed_apply, employee_band_refresh, employee_changes_merge
 from staffloom.plans.feed.summary import dept_summary_build, dept_summary_refresh
 
 __all__ = [
+    "audited_feed_apply",
     "change_feed_check",
     "dept_summary_build",
     "dept_summary_refresh",
     "employee_audit_log",
     "employee_band_refresh",
     "employee_changes_merge",
+    "salary_history",
 ]

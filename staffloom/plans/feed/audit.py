@@ -3,20 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staffloom.operators.changes import unseen
-from staffloom.plans.bookkeeping import employee_audit_records, employee_feed_log, with_audit_ids
+from staffloom.plans.bookkeeping import FEED_AUDIT, append_audit, employee_audit_records, employee_feed_log
 from staffloom.sources.warehouse import Release, Warehouse
 
 
 def append_new_records(release: Release, records: DataFrame) -> None:
-    """Append to ``employee_audit`` those of the records from the feed that it doesn't have yet."""
-    fresh = unseen(records, "change_id", release.published("employee_audit"))
-    release.write(append={"employee_audit": with_audit_ids(release, fresh)})
+    """Append to ``employee_feed_audit`` those of the records from the feed that it doesn't have yet."""
+    append_audit(release, FEED_AUDIT, unseen(records, "change_id", release.published(FEED_AUDIT)))
 
 
 def employee_audit_log(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, null_changes: bool = True
 ) -> DataFrame:
-    """Record hires, departures and changes of salary or status in ``employee_audit``, and return the table.
+    """Record the feed's hires, departures and changes of salary or status in ``employee_feed_audit``, and return it.
 
     The table only ever grows, and holds each change once however often it is delivered. New records are
     numbered on in the order of their commits. Without ``null_changes``, a change to or from null is left out.
@@ -24,4 +23,4 @@ def employee_audit_log(
     warehouse = Warehouse(spark, input_dir, output_dir)
     records = employee_audit_records(employee_feed_log(warehouse.delivered("employee_changes")), null_changes)
     warehouse.publish(append_new_records, records=records)
-    return warehouse.read("employee_audit")
+    return warehouse.read(FEED_AUDIT)

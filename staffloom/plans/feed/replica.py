@@ -2,57 +2,106 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffloom.functions.dates import wall_clock
-from staffloom.operators.changes import DELETE, apply_log, latest_changes, upsert
-from staffloom.plans.bookkeeping import employee_feed_log
-from staffloom.plans.terms import full_name, pay_band
+from staffloom.functions.dates import Period, in_period, periods
+from staffloom.functions.numbers import or_zero
+from staffloom.operators.changes import DELETE, OPS, apply_log, latest_changes, resolve_upserts, upsert
+from staffloom.plans.bookkeeping import (
+    DEPT_SUMMARY,
+    MERGED_VERSIONS,
+    TABLE_AUDIT,
+    catch_up_summary,
+    employee_feed_log,
+    key_counter,
+    next_number,
+    start_summary,
+    write_with_audit,
+)
+from staffloom.plans.terms import DELIVERY_CUTOFFS, full_name, pay_band
 from staffloom.sources.scratch import stored
 from staffloom.sources.warehouse import Release, Warehouse
 
+_FEED = "employee_changes"
 
-def merge_changes(release: Release, log: DataFrame) -> None:
-    """Bring ``employees`` up to date with any part of the feed's log. Doing so again changes nothing.
 
-    ``employee_versions`` holds the last change applied to each employee, deleted ones included.
+def merge_changes(release: Release, log: DataFrame) -> DataFrame:
+    """Bring ``employees``, its audit trail and a kept summary up to date with any part of the feed's log.
+
+    Doing so again changes nothing: ``employee_versions`` holds the last change applied to each employee, deleted
+    ones included. Returns the log of what really happened to the table.
     """
-    versions = release.published("employee_versions")
-    deciding = stored(latest_changes(log.select("op", "new", "emp_id", "change_id"), "emp_id", "change_id", versions))
-    applied = deciding.select("emp_id", "change_id")
-    release.write(
-        {
-            "employees": apply_log(release.read("employees"), deciding, "emp_id").after,
-            "employee_versions": applied if versions is None else upsert(versions, applied, "emp_id"),
-        }
-    )
+    employees, versions = release.read("employees"), release.published(MERGED_VERSIONS)
+    deciding = stored(latest_changes(log.drop("old"), "emp_id", "change_id", versions))
+    applied, real = deciding.select("emp_id", "change_id"), stored(resolve_upserts(employees, deciding, "emp_id"))
+    catch_up_summary(release, applied)
+    tables = {
+        "employees": apply_log(employees, deciding, "emp_id").after,
+        MERGED_VERSIONS: applied if versions is None else upsert(versions, applied, "emp_id"),
+    }
+    write_with_audit(release, real, tables)
+    return real
 
 
 def employee_changes_merge(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, cutoffs: Sequence[date] = (date(2025, 4, 1),)
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, cutoffs: Sequence[date] = DELIVERY_CUTOFFS
 ) -> DataFrame:
     """Merge the change feed into ``employees`` and return the table.
 
     The feed is cut into batches by the day of publication, a new one starting on each of ``cutoffs``. Every
-    batch publishes a complete version of the table, and a rerun resumes with the first unfinished batch. The
-    highest ``change_id`` of an employee decides, so the cuts don't affect the final table.
+    batch publishes a complete version of the table with its audit records and, if one is kept, the summary. A
+    rerun resumes with the first unfinished batch. The highest ``change_id`` of an employee decides, so the cuts
+    don't affect the final table.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    feed, days = warehouse.delivered("employee_changes"), sorted(set(cutoffs))
-    for since, until in zip([None, *days], [*days, None], strict=True):
-        warehouse.publish_once("employee_changes_merge", partial(_merge_batch, feed=feed), since=since, until=until)
+    for period in periods(cutoffs):
+        warehouse.publish_once("employee_changes_merge", _merge_batch, [_FEED], period=period)
     return warehouse.read("employees")
 
 
-def _merge_batch(release: Release, feed: DataFrame, since: date | None, until: date | None) -> None:
-    if since:
-        feed = feed.where(F.col("published_at") >= wall_clock(since))
-    if until:
-        feed = feed.where(F.col("published_at") < wall_clock(until))
-    merge_changes(release, employee_feed_log(feed))
+def _merge_batch(release: Release, period: Period) -> DataFrame:
+    return merge_changes(release, employee_feed_log(release.delivered(_FEED).where(in_period("published_at", period))))
+
+
+def audited_feed_apply(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, cutoffs: Sequence[date] = DELIVERY_CUTOFFS
+) -> DataFrame:
+    """Apply the change feed delivery by delivery, and report what each really did to every department.
+
+    A new delivery starts on each of ``cutoffs``, and takes effect in ``employees``, ``employee_audit`` and
+    ``dept_summary`` together. Returns ``feed_deliveries``, to which later runs add: per delivery and department
+    with staff before or after it, the audit records of each kind and the summary afterwards.
+    """
+    warehouse = Warehouse(spark, input_dir, output_dir)
+    for period in periods(cutoffs):
+        warehouse.publish_once("audited_feed_apply", _apply_delivery, [_FEED], period=period)
+    return warehouse.read("feed_deliveries")
+
+
+def _apply_delivery(release: Release, period: Period) -> None:
+    start_summary(release)
+    staffed_before = DEPT_SUMMARY.report(release.read("dept_summary")).select("dept_id")
+    first_record = key_counter(release, TABLE_AUDIT).next
+    log = _merge_batch(release, period)
+
+    department = F.when(F.col("op") == DELETE, F.col("old.dept_id")).otherwise(F.col("new.dept_id"))
+    records = release.read(TABLE_AUDIT).where(F.col("audit_id") >= first_record).select("emp_id", "action")
+    report = (
+        records.join(log.select("emp_id", department.alias("dept_id")), "emp_id")
+        .unionByName(DEPT_SUMMARY.report(release.read("dept_summary")), allowMissingColumns=True)
+        .unionByName(staffed_before, allowMissingColumns=True)
+        .groupBy("dept_id")
+        .agg(
+            *(F.count_if(F.col("action") == op).alias(f"audit_{op.lower()}s") for op in OPS),
+            or_zero(F.max("headcount")).alias("headcount"),
+            F.max("total_salary").alias("total_salary"),
+            or_zero(F.max("active_count")).alias("active_count"),
+        )
+    )
+    number = F.lit(next_number(release, "deliveries/employee_changes")).alias("delivery")
+    release.write(append={"feed_deliveries": report.select(number, "*")})
 
 
 def employee_band_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -64,7 +113,7 @@ def employee_band_refresh(spark: SparkSession, input_dir: str, output_dir: str |
     warehouse = Warehouse(spark, input_dir, output_dir)
     if not warehouse.has("employee_bands"):
         warehouse.publish(_derive_bands)
-    warehouse.publish_once("employee_band_refresh", _refresh_bands)
+    warehouse.publish_once("employee_band_refresh", _refresh_bands, [_FEED])
     return warehouse.read("employee_bands").drop("change_id")
 
 
@@ -86,7 +135,7 @@ def _derive_bands(release: Release) -> None:
 
 def _refresh_bands(release: Release) -> None:
     bands = release.read("employee_bands")
-    log = employee_feed_log(release.delivered("employee_changes"), ["first_name", "last_name", "salary"])
+    log = employee_feed_log(release.delivered(_FEED), ["first_name", "last_name", "salary"])
     has_left = F.col("op") == DELETE
     sources = (
         latest_changes(log, "emp_id", "change_id", applied=bands)

@@ -1,35 +1,57 @@
 """The stored summary of headcount, salary total and active staff per department."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from staffloom.operators.changes import unseen
-from staffloom.plans.bookkeeping import DEPT_SUMMARY, employee_feed_log, start_summary, summary_after
+from staffloom.operators.changes import newer_than, unseen
+from staffloom.plans.bookkeeping import (
+    DEPT_SUMMARY,
+    MERGED_VERSIONS,
+    SUMMARY_AHEAD,
+    VIEW_VERSIONS,
+    employee_feed_log,
+    next_number,
+    rows_of_any,
+    start_summary,
+    summary_after,
+)
 from staffloom.sources.scratch import stored
 from staffloom.sources.warehouse import Release, Warehouse
 
+SUMMARY_BUILDS = "builds/dept_summary"
+
 
 def dept_summary_build(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store ``dept_summary`` afresh from the employees, and report its known departments with their names."""
+    """Store ``dept_summary`` afresh from the employees, and report its known departments with their names.
+
+    Changes that only a refresh had counted are then out again, until the next refresh.
+    """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    warehouse.publish_tables(dept_summary=DEPT_SUMMARY.build(warehouse.read("employees")))
+    warehouse.publish(rebuild_summary)
     names = warehouse.read("departments").select("dept_id", "dept_name")
     return names.join(DEPT_SUMMARY.report(warehouse.read("dept_summary")), "dept_id")
 
 
+def rebuild_summary(release: Release) -> None:
+    """Make the summary that of the current employees, and no longer ahead of them."""
+    release.write({"dept_summary": DEPT_SUMMARY.build(release.read("employees"))})
+    release.drop(SUMMARY_AHEAD)
+    next_number(release, SUMMARY_BUILDS)
+
+
 def summary_log(feed: DataFrame) -> DataFrame:
     """As much of the change feed as the summary needs."""
-    return employee_feed_log(feed, ["dept_id", "salary", "status"]).select("op", "old", "new", "change_id")
+    return employee_feed_log(feed, ["dept_id", "salary", "status"]).select("op", "old", "new", "emp_id", "change_id")
 
 
 def summarize_changes(release: Release, log: DataFrame) -> None:
     """Bring ``dept_summary`` up to date with any part of the feed's ``summary_log``.
 
-    Adding a change twice would be wrong, so ``dept_summary_changes`` lists the ids of those that are in.
+    A change is left out if the summary is already ahead by it, or if the table has taken in it or a later one.
     """
-    fresh = stored(unseen(log, "change_id", release.published("dept_summary_changes")))
-    release.write(summary_after(release, fresh), append={"dept_summary_changes": fresh.select("change_id")})
+    taken_in = rows_of_any(release, (MERGED_VERSIONS, VIEW_VERSIONS), "emp_id", "change_id")
+    uncounted = unseen(log, "change_id", release.published(SUMMARY_AHEAD))
+    fresh = stored(newer_than(uncounted, "emp_id", "change_id", taken_in, origin=log))
+    release.write(summary_after(release, fresh), append={SUMMARY_AHEAD: fresh})
 
 
 def dept_summary_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -39,6 +61,10 @@ def dept_summary_refresh(spark: SparkSession, input_dir: str, output_dir: str |
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
     warehouse.publish(start_summary)
-    refresh = partial(summarize_changes, log=summary_log(warehouse.delivered("employee_changes")))
-    warehouse.publish_once("dept_summary_refresh", refresh)
+    job = f"dept_summary_refresh/{warehouse.records.get(SUMMARY_BUILDS, 0)}"
+    warehouse.publish_once(job, _refresh, ["employee_changes"])
     return DEPT_SUMMARY.report(warehouse.read("dept_summary"))
+
+
+def _refresh(release: Release) -> None:
+    summarize_changes(release, summary_log(release.delivered("employee_changes")))

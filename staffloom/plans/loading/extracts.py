@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from staffloom.operators.joins import union_all
 from staffloom.operators.rules import Rule, Unique, without
 from staffloom.operators.validation import require_valid, with_broken_rules
+from staffloom.plans.feed.summary import rebuild_summary
 from staffloom.plans.staff_rules import FK_EMP, FK_PROJECT, RULES
 from staffloom.session import side_by_side
 from staffloom.sources.extracts import read_verified_extract
@@ -32,10 +33,12 @@ def hr_database_load(spark: SparkSession, input_dir: str, output_dir: str | None
 
     A row whose parent was set aside is set aside too. Publishes each table under its name, its rejected rows
     with their ``broken_rules`` as ``<table>_rejected``, and the rules it did not apply as ``unchecked_rules``.
+    They replace any earlier versions, and a kept summary is rebuilt.
     Returns ``load_report``, the rows read, loaded and rejected per table.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    return warehouse.publish_once("hr_database_load", partial(_load, input_dir=input_dir)).read("load_report")
+    load = partial(_load, input_dir=input_dir)
+    return warehouse.publish_once("hr_database_load", load, list(RULES)).read("load_report")
 
 
 def _load_rules(table: str) -> Sequence[Rule]:
@@ -50,11 +53,14 @@ def _load(release: Release, input_dir: str) -> None:
     extracts = dict(zip(tables, verified, strict=True))
 
     def load_table(table: str) -> None:
+        release.take_newer_extract(table)
         checked = with_broken_rules(extracts[table], _load_rules(table), KEYS[table], release.read)
         release.route(checked, "broken_rules", table, f"{table}_rejected")
 
     for wave in LOAD_WAVES:
         side_by_side(spark, *(partial(load_table, table) for table in wave))
+    if release.has("dept_summary"):
+        rebuild_summary(release)
 
     def counted(table: str) -> DataFrame:
         parts = {"read": extracts[table], "loaded": release.read(table), "rejected": release.read(f"{table}_rejected")}
@@ -78,7 +84,7 @@ def orphan_assignment_cleanup(spark: SparkSession, input_dir: str, output_dir: s
     ``emp_projects_orphaned``. Returns those, with what is ``missing``: 'employee', 'project' or 'both'.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    published = warehouse.publish_once("orphan_assignment_cleanup", _remove_orphans)
+    published = warehouse.publish_once("orphan_assignment_cleanup", _remove_orphans, ["emp_projects"])
     broken = F.col("broken_rules")
     missing = F.when(broken == FK_EMP.name, "employee").when(broken == FK_PROJECT.name, "project").otherwise("both")
     return published.read("emp_projects_orphaned").withColumn("missing", missing).drop("broken_rules")

@@ -1,11 +1,12 @@
 """Taking in hire requests: defaults, rules and keys."""
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffloom.functions.dates import iso_date
+from staffloom.functions.dates import Period, in_period, iso_date, periods
 from staffloom.functions.text import folded
 from staffloom.operators.changes import insert_rows
 from staffloom.operators.claims import losing_claimants
@@ -13,8 +14,18 @@ from staffloom.operators.joins import lookup
 from staffloom.operators.keys import with_supplied_or_drawn_keys
 from staffloom.operators.reshape import DEFAULT_MARKER, fill_defaults
 from staffloom.operators.rules import Check, NotTaken, Rule, Unique, max_lengths, required, without
+from staffloom.operators.skew import HotKeys
 from staffloom.operators.validation import scorecard, with_broken_rules
-from staffloom.plans.bookkeeping import employee_key_counter, record_keys, stamped, write_with_audit
+from staffloom.plans.bookkeeping import (
+    key_counter,
+    next_number,
+    record_keys,
+    stamped,
+    start_summary,
+    take_new,
+    used_employee_keys,
+    write_with_audit,
+)
 from staffloom.plans.staff_rules import (
     EMPLOYEE_CHECKS,
     EMPLOYEE_TEXT_WIDTHS,
@@ -22,13 +33,17 @@ from staffloom.plans.staff_rules import (
     FK_MANAGER,
     REQUIRED_EMPLOYEE_COLUMNS,
 )
+from staffloom.plans.terms import DELIVERY_CUTOFFS
 from staffloom.session import side_by_side
-from staffloom.sources.scratch import measured, stored
+from staffloom.sources.scratch import stored
 from staffloom.sources.warehouse import Release, Warehouse, read_table
 
+NOT_NULL = required("not_null", *REQUIRED_EMPLOYEE_COLUMNS)
+READABLE_DATE = Check("bad_date", "NOT bad_date")
+
 # What can be said of one request, with its defaults filled, from the stored tables alone.
 SCREENING_RULES = (
-    required("not_null", *REQUIRED_EMPLOYEE_COLUMNS),
+    NOT_NULL,
     *EMPLOYEE_CHECKS,
     FK_DEPT,
     FK_MANAGER,
@@ -36,7 +51,7 @@ SCREENING_RULES = (
 )
 BATCH_RULES = (
     *SCREENING_RULES,
-    Check("bad_date", "NOT bad_date"),
+    READABLE_DATE,
     max_lengths("too_long", EMPLOYEE_TEXT_WIDTHS),
     Unique("uq_email", ["batch_id", "email"], where="email IS NOT NULL", spare="lowest"),
 )
@@ -47,15 +62,22 @@ def with_hire_defaults(requests: DataFrame, overrides: Mapping[str, object] | No
     """Hire requests with defaults filled and ``hire_date`` as a date; ``bad_date`` flags text that is none.
 
     By default a hire is active and starts on the day it was submitted, which is also when it was created.
-    ``overrides`` gives other defaults, as values or columns.
+    ``overrides`` gives other defaults, as values or columns. ``sent`` keeps the status and the date as they came.
     """
     standard = {"status": F.lit("active"), "hire_date": F.to_date("submitted_at"), "created_at": F.col("submitted_at")}
     text = F.col("hire_date")
-    flagged = requests.withColumn("bad_date", (text != DEFAULT_MARKER).eqNullSafe(True) & iso_date(text).isNull())
+    is_unreadable = (text != DEFAULT_MARKER).eqNullSafe(True) & iso_date(text).isNull()
+    flagged = requests.withColumns({"bad_date": is_unreadable, "sent": F.struct("status", "hire_date")})
     chosen = {column: F.lit(value) for column, value in (overrides or {}).items()}
     return fill_defaults(flagged, standard, chosen, parsed={"hire_date": iso_date(text)})
 
 
+def as_sent(requests: DataFrame) -> DataFrame:
+    """Take ``with_hire_defaults`` back, so that a quarantine shows exactly what was offered."""
+    restored = requests.withColumns({name: F.col("sent")[name] for name in ("status", "hire_date")})
+    return restored.drop("sent", "bad_date", "created_at")
+
+
 def hire_defaults_fill(
     spark: SparkSession, input_dir: str, *, defaults: Mapping[str, object] | None = None
 ) -> DataFrame:
@@ -68,25 +90,29 @@ def hire_batch_load(spark: SparkSession, input_dir: str, output_dir: str | None
     """Insert batches of new hires, each all or nothing, as if one after another in ``batch_id`` order.
 
     Accepted requests get consecutive keys and are appended to ``employees`` and, in their sender's name, to
-    ``employee_audit``. Refused batches go to ``hire_batches_refused``, and the counter is recorded as
-    ``keys/employees``. Returns ``hire_verdicts``: per request its broken rules, whether its batch was accepted,
-    and its new key.
+    ``employee_audit``. Refused batches go, as sent, to ``hire_batches_refused``, and the counter is recorded as
+    ``keys/employees``. Returns ``hire_verdicts``: for each request that no earlier run has judged, its broken
+    rules, whether its batch was accepted, and its new key.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    return warehouse.publish_once("hire_batch_load", _load_batches).read("hire_verdicts")
+    return warehouse.publish_once("hire_batch_load", _load_batches, ["hire_requests"]).read("hire_verdicts")
 
 
 def _load_batches(release: Release) -> None:
     spark, employees = release.spark, release.read("employees")
-    requests = with_hire_defaults(release.delivered("hire_requests"))
+    requests = with_hire_defaults(take_new(release, "hire_batches_taken", release.delivered("hire_requests")))
     checked, counter = side_by_side(
         spark,
         lambda: stored(with_broken_rules(requests, BATCH_RULES, ["request_id"], release.read)),
-        lambda: employee_key_counter(release),
+        lambda: key_counter(release, "employees").beyond(used_employee_keys(release), "emp_id"),
     )
     accepted, refused = _settle_batches(checked)
-    drawn = counter.draw(accepted.drop("emp_id"), ["batch_id", "request_id"], "emp_id")
-    hires = record_keys(release, "employees", drawn)
+    drawn, refused = side_by_side(
+        spark,
+        lambda: counter.draw(accepted.drop("emp_id"), ["batch_id", "request_id"], "emp_id"),
+        lambda: stored(as_sent(refused)),
+    )
+    hires = stored(record_keys(release, "employees", drawn))
     change = insert_rows(employees, hires, "submitted_at", "submitted_by")
 
     def verdicts(rows: DataFrame, is_accepted: bool, key: Column) -> DataFrame:
@@ -95,8 +121,11 @@ def _load_batches(release: Release) -> None:
 
     report = verdicts(hires, True, F.col("emp_id")).union(verdicts(refused, False, F.lit(None)))
     appended = {"employees": change.inserted, "hire_batches_refused": refused}
-    log = stamped(change.log, F.col("submitted_at"), F.col("submitted_by"))
-    write_with_audit(release, log, {"hire_verdicts": report}, appended)
+    write_with_audit(release, _in_senders_name(change.log), {"hire_verdicts": report}, appended, keyed_by=drawn)
+
+
+def _in_senders_name(log: DataFrame) -> DataFrame:
+    return stamped(log, F.col("submitted_at"), F.col("submitted_by"))
 
 
 def _settle_batches(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -106,18 +135,20 @@ def _settle_batches(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     batch has brought one of its emails. Requests that meet such an email get the rule added to theirs.
     """
     addressed, is_sound = checked.withColumn("address", folded("email")), F.col("broken_rules") == ""
+    hot = HotKeys(addressed, ["batch_id"], ["address"])
     faulty = checked.where(~is_sound).select("batch_id").distinct()
     sound = addressed.where(is_sound).select("batch_id", "address")
-    claims = stored(lookup(sound, measured(faulty), "batch_id", "left_anti"))
-    granted = stored(lookup(claims, losing_claimants(claims, "batch_id", "address"), "batch_id", "left_anti"))
-    winners = measured(granted.select("batch_id").distinct())
+    claims = stored(lookup(sound, faulty, "batch_id", "left_anti", origin=hot))
+    losers = faulty.union(losing_claimants(claims, "batch_id", "address", hot)).withColumn("lost", F.lit(True))
+    settled = stored(lookup(addressed, losers, "batch_id", origin=hot))
+    accepted = settled.where(F.col("lost").isNull())
 
     names = F.array_union(F.array_remove(F.split("broken_rules", ","), ""), F.lit(["uq_email"]))
     with_email_rule = F.when(F.col("holder") < F.col("batch_id"), F.array_join(F.sort_array(names), ","))
-    refused = lookup(addressed, winners, "batch_id", "left_anti")
-    explained = lookup(refused, granted.withColumnRenamed("batch_id", "holder"), "address", origin=addressed)
+    holders = accepted.select("address", F.col("batch_id").alias("holder"))
+    explained = lookup(settled.where("lost"), holders, "address", origin=hot)
     return (
-        lookup(checked, winners, "batch_id", "left_semi"),
+        accepted.select(*checked.columns),
         explained.withColumn("broken_rules", F.coalesce(with_email_rule, "broken_rules")).select(*checked.columns),
     )
 
@@ -125,20 +156,69 @@ def _settle_batches(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
 def hire_supplied_keys(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Accept the keys that senders supply, refuse clashes, and generate the rest above every key in use.
 
-    Publishes and returns ``hire_keys``. The counter, with the first and last generated key, is recorded as
-    ``keys/employees``, so that no key is generated again even after its employee has been deleted.
+    Publishes and returns ``hire_keys``, for the requests of this input folder that have no answer yet. The keys are
+    added to ``issued_keys``, so none is accepted or generated again, even after its employee has been deleted. The
+    counter, with the first and last generated key, is recorded as ``keys/employees``.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    return warehouse.publish_once("hire_supplied_keys", _settle_keys).read("hire_keys")
+    published = warehouse.publish_once("hire_supplied_keys", _issue_keys, ["hire_requests"], folder=warehouse.input_dir)
+    return published.read("hire_keys")
 
 
-def _settle_keys(release: Release) -> None:
-    requests = release.delivered("hire_requests").select("request_id", "emp_id")
-    drawn = with_supplied_or_drawn_keys(
-        requests, ["request_id"], "emp_id", release.read("employees"), employee_key_counter(release)
-    )
-    keyed = record_keys(release, "employees", drawn)
+def _issue_keys(release: Release, folder: str) -> None:
+    requests = release.delivered("hire_requests").select("request_id", "emp_id", F.lit(folder).alias("folder"))
+    keyed = _with_keys(release, take_new(release, "hire_keys_taken", requests))
     release.write({"hire_keys": keyed.select("request_id", "outcome", F.col("emp_id").alias("new_emp_id"))})
+    release.write(append={"issued_keys": release.read("hire_keys").select("new_emp_id").dropna().toDF("emp_id")})
+
+
+def _with_keys(release: Release, requests: DataFrame) -> DataFrame:
+    used, counter = used_employee_keys(release), key_counter(release, "employees")
+    drawn = with_supplied_or_drawn_keys(requests, ["request_id"], "emp_id", used, counter)
+    return record_keys(release, "employees", drawn)
+
+
+def hire_keyed_insert(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, cutoffs: Sequence[date] = DELIVERY_CUTOFFS
+) -> DataFrame:
+    """Store hires under the keys that they bring, and generate keys for the others, delivery by delivery.
+
+    A new delivery starts on each of ``cutoffs``. A request without a name or email, or with an unreadable date, is
+    'invalid', and one whose key was ever given out is a 'clash'. Both go, as sent, to ``keyed_hires_refused``. The
+    'supplied' and 'generated' ones are appended to ``employees``, audited, and counted in ``dept_summary``. Returns
+    every request so far with its delivery and outcome, and the main columns of its stored employee.
+    """
+    warehouse = Warehouse(spark, input_dir, output_dir)
+    for period in periods(cutoffs):
+        state = warehouse.publish_once("hire_keyed_insert", _insert_delivery, ["hire_requests"], period=period)
+    outcomes, hired = state.read("keyed_hire_outcomes"), F.col("emp_id").isNotNull()
+    stored_rows = state.read("employees").select("emp_id", "email", "salary", "status", "hire_date")
+    inserted = outcomes.where(hired).join(stored_rows, "emp_id", "left")
+    return outcomes.where(~hired).unionByName(inserted, allowMissingColumns=True)
+
+
+def _insert_delivery(release: Release, period: Period) -> None:
+    delivered = release.delivered("hire_requests").where(in_period("submitted_at", period))
+    requests, _ = side_by_side(
+        release.spark, lambda: take_new(release, "keyed_hires_taken", delivered), lambda: start_summary(release)
+    )
+    checked = with_broken_rules(with_hire_defaults(requests), (NOT_NULL, READABLE_DATE), ["request_id"], release.read)
+    checked = checked.withColumn("sent_key", F.col("emp_id")).withColumnRenamed("broken_rules", "faults")
+    is_valid = F.col("faults") == ""
+    invalid = checked.where(~is_valid).withColumns({"outcome": F.lit("invalid"), "emp_id": F.lit(None)})
+    settled = stored(_with_keys(release, checked.where(is_valid)).unionByName(invalid))
+
+    hired = F.col("emp_id").isNotNull()
+    change = insert_rows(release.read("employees"), settled.where(hired), "submitted_at", "submitted_by")
+    reason = F.when(is_valid, F.col("outcome")).otherwise(F.col("faults"))
+    refused = as_sent(settled.where(~hired)).withColumn("emp_id", F.col("sent_key"))
+    number = F.lit(next_number(release, "deliveries/hire_requests")).alias("delivery")
+    appended = {
+        "employees": change.inserted,
+        "keyed_hires_refused": refused.select(*requests.columns, reason.alias("reason")),
+        "keyed_hire_outcomes": settled.select("request_id", number, "outcome", "emp_id"),
+    }
+    write_with_audit(release, _in_senders_name(change.log), {}, appended)
 
 
 def salary_cap_new_rows_only(
@@ -156,7 +236,9 @@ def salary_cap_new_rows_only(
     'tolerated' and every incoming one as 'accepted' or 'refused'.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    state = warehouse.publish_once("salary_cap_new_rows_only", _apply_new_rules, rules=rules, switched_off=switched_off)
+    state = warehouse.publish_once(
+        "salary_cap_new_rows_only", _apply_new_rules, ["hire_requests"], rules=rules, switched_off=switched_off
+    )
 
     def lines(rows: DataFrame, origin: str, key: str, outcome: Column | str) -> DataFrame:
         return rows.select(

@@ -1,11 +1,11 @@
 """One key sequence for several tables."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffloom.functions.numbers import choose
 from staffloom.operators.joins import union_all
 from staffloom.plans.bookkeeping import key_counter, record_keys
 from staffloom.sources.schemas import KEYS
@@ -22,17 +22,21 @@ def shared_sequence_keys(
     """Number the delivered rows of several tables from one sequence, table by table and in key order.
 
     Appends to ``sequence_keys`` and returns it. The counter is recorded as ``keys/shared``, and the next
-    delivery continues from it.
+    delivery, or a further file of this one, continues from it.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    return warehouse.publish_once("shared_sequence_keys", _draw_keys, tables=tables).read("sequence_keys")
+    draw = partial(_draw_keys, folder=warehouse.input_dir)
+    state = warehouse.publish_once("shared_sequence_keys", draw, follows=tables, tables=tables)
+    return state.read("sequence_keys").drop("delivery")
 
 
-def _draw_keys(release: Release, tables: Sequence[str]) -> None:
+def _draw_keys(release: Release, tables: Sequence[str], folder: str) -> None:
+    identity = ["delivery", "table_name", "row_id"]
     rows = union_all(
-        release.delivered(table).select(F.lit(turn), *KEYS[table]).toDF("turn", "row_id")
-        for turn, table in enumerate(tables, start=1)
+        release.delivered(table).select(F.lit(turn), F.lit(folder), F.lit(table), *KEYS[table]).toDF("turn", *identity)
+        for turn, table in enumerate(tables)
     )
-    keyed = record_keys(release, "shared", key_counter(release, "shared").draw(rows, rows.columns, "sequence_key"))
-    table_name = choose(F.col("turn"), tables).alias("table_name")
-    release.write(append={"sequence_keys": keyed.select(table_name, "row_id", "sequence_key")})
+    if release.has("sequence_keys"):
+        rows = rows.join(release.read("sequence_keys").where(F.col("delivery") == folder), identity, "left_anti")
+    drawn = key_counter(release, "shared").draw(rows, ["turn", "row_id"], "sequence_key")
+    release.write(append={"sequence_keys": record_keys(release, "shared", drawn).select(*identity, "sequence_key")})

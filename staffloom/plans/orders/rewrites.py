@@ -22,7 +22,8 @@ def order_reseed(
     and the counter as the record ``keys/customer_orders``. Returns ``order_key_map``, old keys to new.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    return warehouse.publish_once("order_reseed", _reseed, seed=seed, step=step).read("order_key_map")
+    state = warehouse.publish_once("order_reseed", _reseed, ["customer_orders", "order_items"], seed=seed, step=step)
+    return state.read("order_key_map")
 
 
 def _reseed(release: Release, seed: int, step: int) -> None:
@@ -54,7 +55,8 @@ def orders_schema_migration(spark: SparkSession, input_dir: str, output_dir: str
     Amounts that no longer fit become null and are kept in ``order_amount_misfits``.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    return warehouse.publish_once("orders_schema_migration", _migrate_orders).read("customer_orders_v2")
+    state = warehouse.publish_once("orders_schema_migration", _migrate_orders, ["customer_orders"])
+    return state.read("customer_orders_v2")
 
 
 def _migrate_orders(release: Release) -> None:

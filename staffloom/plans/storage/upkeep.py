@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +12,16 @@ from staffloom.functions.text import text_in
 from staffloom.operators.changes import delete_where
 from staffloom.operators.joins import union_all
 from staffloom.operators.layout import (
+    TARGET_FILE_BYTES,
     clustered,
     file_ranges,
     grouped_for_writing,
     merged_files,
     require_same_rows,
+    small_neighbours,
     with_disorder,
 )
-from staffloom.session import side_by_side
+from staffloom.session import settings, side_by_side
 from staffloom.sources.literals import literal_rows
 from staffloom.sources.scratch import stored
 from staffloom.sources.warehouse import Arranged, Release, Snapshot, Warehouse
@@ -74,16 +77,21 @@ def order_folder_health(spark: SparkSession, input_dir: str, output_dir: str | N
 
 
 def orders_purge_and_compact(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, action: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    action: str | None = None,
+    target_bytes: int = TARGET_FILE_BYTES,
 ) -> DataFrame:
     """Delete the cancelled orders, tidy the files that remain, and return the final table's months.
 
-    The purged and the tidied ``customer_orders`` are each published when complete. See ``tidy_table`` for
-    ``action`` and for the report on the files.
+    The purged and the tidied ``customer_orders`` are each published when complete. A newer extract of the orders
+    takes the place of the published table. See ``tidy_table`` for the options and for the report on the files.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    warehouse.publish_once("orders_purge", _purge)
-    tidy_table(warehouse, "customer_orders", "order_id", action)
+    warehouse.publish_once("orders_purge", _purge, ["customer_orders"])
+    tidy_table(warehouse, "customer_orders", "order_id", action, target_bytes)
     return (
         warehouse.read("customer_orders")
         .groupBy(F.trunc("order_date", "month").alias("month_start"))
@@ -91,16 +99,19 @@ def orders_purge_and_compact(
     )
 
 
-def tidy_table(warehouse: Warehouse, table: str, key: str, action: str | None = None) -> DataFrame:
+def tidy_table(
+    warehouse: Warehouse, table: str, key: str, action: str | None = None, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
     """Tidy the files of any table, such as one to which many small batches were appended.
 
-    ``action`` may be 'REORGANIZE' to merge small files, 'REBUILD' to sort the table by ``key``, or 'OK' to
-    leave it. By default the measured disorder decides. The new files are published only with their rows
-    confirmed unchanged. Returns ``<table>_upkeep``, the files and disorder before and after.
+    ``action`` may be 'REORGANIZE' to merge small neighbouring files up to ``target_bytes`` and leave the others
+    where they are, 'REBUILD' to sort the whole table by ``key``, or 'OK' to leave it. By default the measured
+    disorder decides. The new files are published only with their rows confirmed unchanged. Returns
+    ``<table>_upkeep``, the files and disorder before and after.
     """
     if action not in (None, "OK", "REORGANIZE", "REBUILD"):
         raise ValueError(f"Unknown way to tidy: {action!r}")
-    warehouse.publish(_tidy, table=table, key=key, action=action)
+    warehouse.publish(_tidy, table=table, key=key, action=action, target_bytes=target_bytes)
     return warehouse.read(f"{table}_upkeep")
 
 
@@ -109,34 +120,38 @@ def _order_id_range() -> list[Column]:
 
 
 def _purge(release: Release) -> None:
+    release.take_newer_extract("customer_orders")
     change = delete_where(release.read("customer_orders"), text_in("status", "cancelled"))
-    release.write({"customer_orders": change.after})
+    # Spark packs small files into tasks by size, which would mix distant keys. At this cost each is read alone.
+    task_bytes = release.spark.conf.get("spark.sql.files.maxPartitionBytes")
+    with settings(release.spark, {"spark.sql.files.openCostInBytes": task_bytes}):
+        release.write({"customer_orders": change.after})
 
 
-def _condition(rows: DataFrame, key: str) -> Row:
-    return (
-        _assessed_files(rows, key)
-        .agg(
-            F.count("*").alias("files"),
-            or_zero(F.sum("size_bytes")).alias("size_bytes"),
-            or_zero(F.max("disorder_pct"), "double").alias("disorder_pct"),
-            F.coalesce(F.max("advice"), F.lit("OK")).alias("advice"),
-        )
-        .first()
-    )
+def _condition(assessed_files: DataFrame) -> Row:
+    return assessed_files.agg(
+        F.count("*").alias("files"),
+        or_zero(F.sum("size_bytes")).alias("size_bytes"),
+        or_zero(F.max("disorder_pct"), "double").alias("disorder_pct"),
+        F.coalesce(F.max("advice"), F.lit("OK")).alias("advice"),
+    ).first()
 
 
-def _tidy(release: Release, table: str, key: str, action: str | None) -> None:
-    rows = release.read(table)
-    before = after = _condition(rows, key)
+def _tidy(release: Release, table: str, key: str, action: str | None, target_bytes: int) -> None:
+    rows, paths = release.read(table), release.paths(table)
+    ranges = stored(file_ranges(rows, key))
+    before = after = _condition(with_disorder(ranges, "min_key", "max_key", "overlapping_files"))
     action = action or before.advice
-    if action != "OK":
+    if action == "REBUILD":
         # The hash spreads the rows of a key that is far from unique over several files.
-        rebuilt = clustered(rows, [key, F.xxhash64(*rows.columns)])
-        release.write({table: rebuilt if action == "REBUILD" else merged_files(rows, before.size_bytes)})
+        release.rewrite(table, clustered(rows, [key, F.xxhash64(*rows.columns)]), kept=[])
+    elif action == "REORGANIZE" and (groups := small_neighbours(listing := ranges.collect(), target_bytes)):
+        untouched = set(listing).difference(*groups)
+        release.rewrite(table, merged_files(rows, groups, key), sorted(unquote(file.file_path) for file in untouched))
+    if release.paths(table) != paths:
         after, _ = side_by_side(
             release.spark,
-            lambda: _condition(release.read(table), key),
+            lambda: _condition(_assessed_files(release.read(table), key)),
             lambda: require_same_rows(rows, release.read(table), f"tidied {table}"),
         )
     report = literal_rows(release.spark, [("before", *before), ("after", *after)], _UPKEEP_REPORT)

@@ -11,6 +11,9 @@ from staffloom.operators.ranges import range_join
 
 REPORT_DATE = date(2025, 6, 30)
 
+# The days on which a new delivery of a feed starts, unless a job is told others.
+DELIVERY_CUTOFFS = (date(2025, 4, 1),)
+
 # Every spelling of the word lies in the range, and unlike the exact test the range reaches Parquet.
 IS_ACTIVE = "status >= 'ACTIVE' AND status < 'active!' AND lower(rtrim(status)) = 'active'"
 

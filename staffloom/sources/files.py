@@ -1,5 +1,7 @@
 """Small file operations on whatever file system a path names (HDFS, an object store, a local disk)."""
 
+from collections.abc import Iterable, Iterator
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -30,6 +32,25 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything in a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A digest that changes when a data file at or below ``paths`` is added, removed or written anew."""
+
+    def described(system, location) -> Iterator[str]:
+        for entry in system.listStatus(location) if system.exists(location) else []:
+            if not (child := entry.getPath()).getName().startswith(("_", ".")):
+                own = [f"{child.toString()} {entry.getLen()} {entry.getModificationTime()}"]
+                yield from described(system, child) if entry.isDirectory() else own
+
+    lines = sorted(line for path in paths for line in described(*_locate(spark, path)))
+    return sha256("\n".join(lines).encode()).hexdigest()[:32]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)
@@ -40,7 +61,7 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+def create_file(spark: SparkSession, path: str, content: bytes) -> "Own":
     """Make a small file appear complete or not at all, and never in place of another."""
     system, target = _locate(spark, path)
     _, draft = _locate(spark, f"{path}.{uuid4().hex}.draft")
@@ -51,16 +72,25 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
     if system.exists(target) or not system.rename(draft, target):
         raise FileExistsError(path)
+    return Own(spark, path)
 
 
-class OwnFolder:
-    """A folder under a new random name, which its maker can therefore remove without harm to others."""
+class Own:
+    """A file or folder that this process has made, and can therefore remove without harm to others."""
 
-    def __init__(self, spark: SparkSession, parent: str, label: str):
+    def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self.path = f"{parent}/{label}-{uuid4().hex}"
+        self.path = path
 
     def remove(self) -> None:
-        """Remove the folder and what was written to it."""
+        """Remove it and what was written to it."""
         system, location = _locate(self._spark, self.path)
         system.delete(location, True)
+
+
+class OwnFolder(Own):
+    """A folder under a new random name."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.name = f"{label}-{uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")

@@ -115,6 +115,9 @@ COLUMNS: dict[str, dict[str, str]] = {
     },
 }
 
+# Transfers can gather more in one budget than an extract's column holds, so every job publishes it wider.
+PUBLISHED_TYPES: dict[str, dict[str, str]] = {"departments": {"budget": "decimal(25,2)"}}
+
 # The primary keys that the source system enforces. Order lines and the two change feeds have none.
 KEYS: dict[str, tuple[str, ...]] = {
     "departments": ("dept_id",),

@@ -16,25 +16,31 @@ from collections.abc import Callable, Mapping, Sequence
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from functools import partial
-from typing import Any
-from uuid import NAMESPACE_URL, uuid4, uuid5
+from typing import Any, NamedTuple
+from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from staffloom.session import side_by_side
 from staffloom.sources import files
+from staffloom.sources.checksums import same_rows
 from staffloom.sources.extracts import extract_path, read_extract
-from staffloom.sources.schemas import COLUMNS
+from staffloom.sources.schemas import COLUMNS, PUBLISHED_TYPES
 from staffloom.sources.scratch import scratch_folder, scratch_scope
 
 RUN_ID_SETTING = "spark.staffloom.runId"
+KEEP_PUBLISHED_SETTING = "spark.staffloom.keepPublished"
 
 _LOG = logging.getLogger(__name__)
 _RELEASES = "_releases"
 _ROUTE = "set_aside"
 
 
+class ExtractChanged(RuntimeError):
+    """A published table was made from another extract than the one that is there now."""
+
+
 @dataclass(frozen=True)
 class Arranged:
     """Rows to publish in one folder per value of ``partition_by``, or in ``(count, column)`` buckets."""
@@ -49,18 +55,28 @@ class _Manifest:
     version: int = 0
     input_dirs: list[str] = field(default_factory=list)
     tables: dict[str, dict[str, Any]] = field(default_factory=dict)
+    origins: dict[str, dict[str, list[str]]] = field(default_factory=dict)
     records: dict[str, Any] = field(default_factory=dict)
     finished_runs: dict[str, int] = field(default_factory=dict)
 
 
+class _Delivery(NamedTuple):
+    paths: list[str]
+    rows: DataFrame | None
+
+
 def _manifest_path(root: str, version: int) -> str:
     return f"{root}/{_RELEASES}/{version:08d}.json"
 
 
+def _newest_version(spark: SparkSession, root: str) -> int:
+    names = files.list_names(spark, f"{root}/{_RELEASES}")
+    return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+
+
 def _load_manifest(spark: SparkSession, root: str, version: int | None = None) -> _Manifest:
     if version is None:
-        names = files.list_names(spark, f"{root}/{_RELEASES}")
-        version = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        version = _newest_version(spark, root)
     if version == 0:
         return _Manifest()
     return _Manifest(**json.loads(files.read_text(spark, _manifest_path(root, version))))
@@ -70,6 +86,14 @@ def _catalog_name(path: str) -> str:
     return f"staffloom_{uuid5(NAMESPACE_URL, path).hex}"
 
 
+def _is_foreign(folder: str) -> bool:
+    return ":/" in folder
+
+
+def _in_published_types(table: str, rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: rows[name].cast(wide) for name, wide in PUBLISHED_TYPES.get(table, {}).items()})
+
+
 class Snapshot:
     """The tables of a folder as one manifest names them."""
 
@@ -109,35 +133,56 @@ class Snapshot:
     def read(self, table: str) -> DataFrame:
         """The current rows of ``table``: as published or, if no job has changed it, as last delivered."""
         if not self.has(table):
-            return self._read_unchanged(table)
+            return self.last_delivered(table)
         entry = self._manifest.tables[table]
+        if any(map(_is_foreign, entry["folders"])) and not self._origin_is_intact(table):
+            raise ExtractChanged(f"{table} includes {self._manifest.origins[table]['paths']}, which has been changed")
         schema = StructType.fromJson(entry["schema"])
         if entry["buckets"]:
             return self._read_buckets(self._path(*entry["folders"]), schema, *entry["buckets"])
         return self._read_folders(entry["folders"], schema)
 
+    def paths(self, table: str) -> list[str]:
+        """The folders or files that ``read`` takes the table from."""
+        if not self.has(table):
+            return self._last_delivery(table).paths
+        return [self._path(folder) for folder in self._manifest.tables[table]["folders"]]
+
     def delivered(self, table: str) -> DataFrame:
         """The rows of ``table`` in the latest input folder, whatever has been published since."""
         return read_table(self.spark, [*self._manifest.input_dirs, self.root][0], table)
 
+    def last_delivered(self, table: str) -> DataFrame:
+        """Like ``delivered``, but from an earlier input folder if the latest doesn't have the table."""
+        if (rows := self._last_delivery(table).rows) is None:
+            raise LookupError(f"No table {table} in {self.root} or its inputs")
+        return rows
+
     def superseded_folders(self) -> list[str]:
         """The folders that this state doesn't use: older versions, and what stopped jobs left behind.
 
-        Jobs never remove them. The folder's owner may, at a time when no job or reader is at work there.
+        Batch jobs never remove them. The folder's owner may, at a time when no job or reader is at work there.
         """
-        in_use = {folder.partition("/")[0] for entry in self._manifest.tables.values() for folder in entry["folders"]}
+        in_use = self._folders_in_use()
         return [self._path(name) for name in files.list_names(self.spark, self._path("")) if name not in in_use]
 
+    def _folders_in_use(self) -> set[str]:
+        return {folder.partition("/")[0] for entry in self._manifest.tables.values() for folder in entry["folders"]}
+
     def _path(self, folder: str) -> str:
-        return f"{self.root}/tables/{folder}"
+        return folder if _is_foreign(folder) else f"{self.root}/tables/{folder}"
 
-    def _read_unchanged(self, table: str) -> DataFrame:
+    def _last_delivery(self, table: str) -> _Delivery:
         for folder in [*self._manifest.input_dirs, self.root]:
             if folder != self.root and (upstream := Snapshot.of(self.spark, folder)).has(table):
-                return upstream.read(table)
-            if table in COLUMNS and files.exists(self.spark, extract_path(folder, table)):
-                return read_extract(self.spark, folder, table)
-        raise LookupError(f"No table {table} in {self.root} or its inputs")
+                return _Delivery(upstream.paths(table), upstream.read(table))
+            if table in COLUMNS and files.exists(self.spark, path := extract_path(folder, table)):
+                return _Delivery([path], read_extract(self.spark, folder, table))
+        return _Delivery([], None)
+
+    def _origin_is_intact(self, table: str) -> bool:
+        origin = self._manifest.origins[table]
+        return files.fingerprint(self.spark, origin["paths"]) == origin["fingerprints"][0]
 
     def _read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*map(self._path, folders))
@@ -153,28 +198,74 @@ class Snapshot:
         return self.spark.table(name)
 
 
-class Release(Snapshot):
+class _JobState(Snapshot):
+    """The tables as a job sees them, which must not overlook a newer extract of one that has been published."""
+
+    def read(self, table: str) -> DataFrame:
+        """As in a snapshot, but raises ``ExtractChanged`` rather than hide an extract with other rows."""
+        if self._has_newer_extract(table):
+            raise ExtractChanged(
+                f"{self._last_delivery(table).paths} is not the extract that the published {table} was made from. "
+                f"Load it, use a new output folder, or set {KEEP_PUBLISHED_SETTING}=true to pass over it."
+            )
+        return super().read(table)
+
+    def _has_newer_extract(self, table: str) -> bool:
+        """An empty extract is no news, nor is a copy of the first. Either is remembered, to be compared only once."""
+        origin = self._manifest.origins.get(table)
+        if origin is None or (latest := self._last_delivery(table)).rows is None:
+            return False
+        if (fingerprint := files.fingerprint(self.spark, latest.paths)) not in origin["fingerprints"]:
+            passed_over = self.spark.conf.get(KEEP_PUBLISHED_SETTING, "false") == "true" or latest.rows.isEmpty()
+            first = partial(self.spark.read.schema(latest.rows.schema).parquet, *origin["paths"])
+            if not (passed_over or (self._origin_is_intact(table) and same_rows(first(), latest.rows))):
+                return True
+            origin["fingerprints"].append(fingerprint)
+        return False
+
+
+class Release(_JobState):
     """The next state of a warehouse while a job builds it. Only this object sees what has been written."""
 
+    def __init__(self, spark: SparkSession, root: str, manifest: _Manifest):
+        super().__init__(spark, root, manifest)
+        self.written: list[files.OwnFolder] = []
+
     def write(
         self,
         replace: Mapping[str, DataFrame | Arranged] | None = None,
         append: Mapping[str, DataFrame] | None = None,
     ) -> None:
-        """Write new versions of some tables and further rows of others, side by side."""
+        """Write new versions of some tables and further rows of others, side by side.
+
+        Appending to a table that is still an extract doesn't copy it: the extract becomes its first folder.
+        """
         replace, append = dict(replace or {}), dict(append or {})
-        for table in [table for table in append if table in COLUMNS and not self.has(table)]:
-            replace[table] = self.read(table).unionByName(append.pop(table))
-        for table in filter(self.has, append):
+        for table in filter(self.paths, append):
             if dict(append[table].dtypes) != dict(self.read(table).dtypes):
                 raise ValueError(f"The rows to append to {table} don't have its columns and types")
         outputs = {
-            table: rows if isinstance(rows, Arranged) else Arranged(rows)
+            table: rows if isinstance(rows, Arranged) else Arranged(_in_published_types(table, rows))
             for table, rows in (replace | append).items()
         }
         folders = side_by_side(self.spark, *(partial(self._write_folder, *item) for item in outputs.items()))
         for (table, output), folder in zip(outputs.items(), folders, strict=True):
-            self._enter(table, [folder], output.rows.schema, table in append, output.buckets)
+            kept = self.paths(table) if table in append else []
+            self._enter(table, [folder], output.rows.schema, kept, output.buckets)
+
+    def rewrite(self, table: str, rows: DataFrame, kept: Sequence[str]) -> None:
+        """Write ``rows`` in place of all of ``table`` but the ``kept`` files or folders, which are not touched."""
+        kept = [files.qualified(self.spark, path) for path in kept]
+        self._enter(table, [self._write_folder(table, Arranged(rows))], rows.schema, kept)
+
+    def take_newer_extract(self, table: str) -> None:
+        """If ``table`` has been delivered anew since it was published, go on from that extract."""
+        if self._has_newer_extract(table):
+            del self._manifest.tables[table], self._manifest.origins[table]
+
+    def drop(self, table: str) -> None:
+        """Leave ``table``, if there is one, out of this release."""
+        self._manifest.tables.pop(table, None)
 
     def route(self, rows: DataFrame, reason: str, table: str, quarantine: str, append: bool = False) -> DataFrame:
         """Write ``rows`` in one pass: to ``quarantine`` if the column ``reason`` has text, else to ``table``.
@@ -182,6 +273,7 @@ class Release(Snapshot):
         Only the quarantine shows that column. With ``append``, both keep their earlier rows. Returns the rows
         that went to ``table``.
         """
+        rows = _in_published_types(table, rows)
         flagged = rows.withColumn(_ROUTE, (rows[reason] != "").eqNullSafe(True))
         folder = self._write_folder(table, Arranged(flagged, partition_by=[_ROUTE]))
         written = files.list_names(self.spark, self._path(folder))
@@ -189,8 +281,8 @@ class Release(Snapshot):
             [f"{folder}/{name}" for name in written if name == f"{_ROUTE}={flag}"] for flag in ("false", "true")
         )
         schema = rows.drop(reason).schema
-        self._enter(table, passed, schema, append)
-        self._enter(quarantine, set_aside, rows.schema, append)
+        self._enter(table, passed, schema, self.paths(table) if append else [])
+        self._enter(quarantine, set_aside, rows.schema, self.paths(quarantine) if append else [])
         return self._read_folders(passed, schema)
 
     def record(self, name: str, value: Any) -> None:
@@ -198,33 +290,35 @@ class Release(Snapshot):
         self._manifest.records[name] = value
 
     def _write_folder(self, table: str, output: Arranged) -> str:
-        folder = f"{table}-{uuid4().hex}"
-        path = self._path(folder)
+        folder = files.OwnFolder(self.spark, f"{self.root}/tables", table)
+        self.written.append(folder)
         writer = output.rows.write.format("parquet").partitionBy(*output.partition_by)
         if output.buckets:
             count, column = output.buckets
-            writer.bucketBy(count, column).sortBy(column).saveAsTable(_catalog_name(path), path=path)
+            writer.bucketBy(count, column).sortBy(column).saveAsTable(_catalog_name(folder.path), path=folder.path)
         else:
-            writer.save(path)
-        return folder
+            writer.save(folder.path)
+        return folder.name
 
     def _enter(
         self,
         table: str,
         folders: list[str],
         schema: StructType,
-        append: bool,
+        kept: Sequence[str],
         buckets: tuple[int, str] | None = None,
     ) -> None:
-        earlier = self._manifest.tables[table]["folders"] if append and self.has(table) else []
+        if table in COLUMNS and table not in self._manifest.origins:
+            paths = self._last_delivery(table).paths
+            self._manifest.origins[table] = {"paths": paths, "fingerprints": [files.fingerprint(self.spark, paths)]}
         self._manifest.tables[table] = {
-            "folders": earlier + folders,
+            "folders": [path.removeprefix(self._path("")) for path in kept] + folders,
             "schema": schema.toNullable().jsonValue(),
             "buckets": buckets,
         }
 
 
-class Warehouse(Snapshot):
+class Warehouse(_JobState):
     """An output folder that jobs publish to, given one delivery of extracts and feeds in ``input_dir``.
 
     Without ``output_dir`` the tables go to a new scratch folder, which makes the job a trial run.
@@ -236,6 +330,8 @@ class Warehouse(Snapshot):
         self.input_dir = files.qualified(spark, input_dir)
         newest_first = [self.input_dir, *_load_manifest(spark, self.input_dir).input_dirs, *self._manifest.input_dirs]
         self._manifest.input_dirs = list(dict.fromkeys(newest_first))
+        self._own_releases: list[tuple[files.Own, set[str]]] = []
+        self._own_folders: dict[str, files.OwnFolder] = {}
 
     def publish(self, build: Callable[..., None], **arguments: Any) -> Snapshot:
         """Call ``build(release, **arguments)`` and, unless it raises an error, publish and return what it made."""
@@ -245,29 +341,47 @@ class Warehouse(Snapshot):
         """Publish new versions of ``tables``."""
         return self._publish(lambda release: release.write(tables))
 
-    def publish_once(self, job: str, build: Callable[..., None], **arguments: Any) -> Snapshot:
+    def publish_once(
+        self, job: str, build: Callable[..., None], follows: Sequence[str] = (), **arguments: Any
+    ) -> Snapshot:
         """Like ``publish``, but if the same run has finished before, only return what it made then.
 
-        A run is the same if it has the same ``job``, input folder, ``arguments`` and ``spark.staffloom.runId``.
+        A run is the same if it has the same ``job``, input folder, ``arguments`` and ``spark.staffloom.runId``, and
+        the same files for the tables that the job ``follows``. When one of those gets another file, ``build``
+        sees the whole table again and must pass over the rows that it has applied.
         """
-        run_id = self.spark.conf.get(RUN_ID_SETTING, None)
-        run = json.dumps([job, self.input_dir, arguments, run_id], sort_keys=True, default=str)
+        paths = [path for table in follows for path in self._last_delivery(table).paths]
+        delivery, run_id = files.fingerprint(self.spark, paths), self.spark.conf.get(RUN_ID_SETTING, None)
+        run = json.dumps([job, self.input_dir, delivery, arguments, run_id], sort_keys=True, default=str)
         if run in self._manifest.finished_runs:
             _LOG.warning("%s has already run on %s; set another %s to repeat it", job, self.input_dir, RUN_ID_SETTING)
             return Snapshot.of(self.spark, self.root, self._manifest.finished_runs[run])
         return self._publish(partial(build, **arguments), run)
 
+    def keep_last(self, releases: int) -> None:
+        """Remove the manifests and folders that this very object wrote, unless its last ``releases`` need them."""
+        while len(self._own_releases) > max(releases, 1):
+            manifest, _ = self._own_releases.pop(0)
+            manifest.remove()
+        for name in self._own_folders.keys() - set().union(*(in_use for _, in_use in self._own_releases)):
+            self._own_folders.pop(name).remove()
+
     def _publish(self, build: Callable[[Release], None], run: str | None = None) -> Snapshot:
         manifest = deepcopy(self._manifest)
+        release = Release(self.spark, self.root, manifest)
         with scratch_scope():
-            build(Release(self.spark, self.root, manifest))
+            build(release)
         if run or manifest != self._manifest:
+            if _newest_version(self.spark, self.root) != manifest.version:
+                raise FileExistsError(f"Another job has published to {self.root} meanwhile")
             manifest.version += 1
             if run:
                 manifest.finished_runs[run] = manifest.version
-            text = json.dumps(asdict(manifest), indent=1)
-            files.create_file(self.spark, _manifest_path(self.root, manifest.version), text.encode())
+            content = json.dumps(asdict(manifest), indent=1).encode()
+            marker = files.create_file(self.spark, _manifest_path(self.root, manifest.version), content)
             self._manifest = manifest
+            self._own_releases.append((marker, self._folders_in_use()))
+            self._own_folders |= {folder.name: folder for folder in release.written}
             _LOG.info("Published release %d of %s", manifest.version, self.root)
         return Snapshot(self.spark, self.root, manifest)
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from staffloom.operators.changes import DELETE, unseen
 from staffloom.plans.bookkeeping import (
     DEPT_SUMMARY,
+    FEED_AUDIT,
+    MERGED_VERSIONS,
     STAMP_COLUMNS,
     employee_audit_records,
     employee_feed_log,
@@ -16,7 +18,7 @@ from staffloom.plans.bookkeeping import (
 )
 from staffloom.plans.feed.audit import append_new_records
 from staffloom.plans.feed.replica import merge_changes
-from staffloom.plans.feed.summary import summarize_changes, summary_log
+from staffloom.plans.feed.summary import SUMMARY_BUILDS, summarize_changes, summary_log
 from staffloom.session import side_by_side
 from staffloom.sources.extracts import stream_extract
 from staffloom.sources.warehouse import Release, Warehouse
@@ -33,11 +35,11 @@ def stream_audit_log(
     every: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Append to ``employee_audit`` as employee changes arrive, each change once, and return the records."""
+    """Append to ``employee_feed_audit`` as employee changes arrive, each change once, and return the records."""
     warehouse = Warehouse(spark, input_dir, output_dir)
     log = employee_feed_log(stream_extract(spark, input_dir, "employee_changes", files_per_batch))
-    follow(warehouse, employee_audit_records(log), append_new_records, "employee_audit", every)
-    return warehouse.read("employee_audit").drop("audit_id")
+    follow(warehouse, employee_audit_records(log), append_new_records, FEED_AUDIT, every)
+    return warehouse.read(FEED_AUDIT).drop("audit_id")
 
 
 def stream_dept_summary(
@@ -52,7 +54,7 @@ def stream_dept_summary(
     warehouse = Warehouse(spark, input_dir, output_dir)
     warehouse.publish(start_summary)
     log = summary_log(stream_extract(spark, input_dir, "employee_changes", files_per_batch))
-    follow(warehouse, log, summarize_changes, "dept_summary", every)
+    follow(warehouse, log, summarize_changes, "dept_summary", every, warehouse.records.get(SUMMARY_BUILDS, 0))
     return DEPT_SUMMARY.report(warehouse.read("dept_summary"))
 
 
@@ -66,12 +68,13 @@ def stream_employee_upsert(
 ) -> DataFrame:
     """Publish a complete ``employees`` after each batch of changes, and archive the rows that they delete.
 
-    The archive is ``employees_deleted_by_feed``. Returns the last replica, with the change that last set each row.
+    The archive is ``employees_deleted_by_feed``. The audit trail and a kept summary follow the table. Returns the
+    last replica, with the change that last set each row.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
     log = employee_feed_log(stream_extract(spark, input_dir, "employee_changes", files_per_batch))
     follow(warehouse, log, _merge_and_archive, _ARCHIVE, every)
-    versions = warehouse.read("employee_versions").withColumnRenamed("change_id", "last_change_id")
+    versions = warehouse.read(MERGED_VERSIONS).withColumnRenamed("change_id", "last_change_id")
     return warehouse.read("employees").join(versions, "emp_id", "left")
 
 

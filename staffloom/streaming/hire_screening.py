@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from staffloom.operators.changes import not_among
 from staffloom.operators.validation import with_broken_rules
-from staffloom.plans.loading.hires import SCREENING_RULES, with_hire_defaults
+from staffloom.plans.loading.hires import SCREENING_RULES, as_sent, with_hire_defaults
 from staffloom.sources.extracts import stream_extract
+from staffloom.sources.scratch import stored
 from staffloom.sources.warehouse import Release, Snapshot, Warehouse
 from staffloom.streaming.runner import follow
 
@@ -21,8 +22,8 @@ def stream_hire_screening(
 ) -> DataFrame:
     """Check each arriving hire request by itself against the stored employees and departments.
 
-    It is appended, with its defaults filled, to ``hires_screened`` or with its ``broken_rules`` to
-    ``hires_quarantined``. Returns the verdicts of both tables.
+    It is appended, with its defaults filled, to ``hires_screened`` or, as it was sent and with its
+    ``broken_rules``, to ``hires_quarantined``. Returns the verdicts of both tables.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
     requests = with_hire_defaults(stream_extract(spark, input_dir, "hire_requests", files_per_batch))
@@ -39,5 +40,7 @@ def _verdicts(state: Snapshot) -> DataFrame:
 def _screen(release: Release, requests: DataFrame) -> None:
     if release.has("hires_screened"):
         requests = not_among(requests, "request_id", _verdicts(release))
-    checked = with_broken_rules(requests, SCREENING_RULES, ["request_id"], release.read)
-    release.route(checked, "broken_rules", "hires_screened", "hires_quarantined", append=True)
+    checked = stored(with_broken_rules(requests, SCREENING_RULES, ["request_id"], release.read))
+    is_sound = F.col("broken_rules") == ""
+    screened, quarantined = checked.where(is_sound).drop("broken_rules"), as_sent(checked.where(~is_sound))
+    release.write(append={"hires_screened": screened, "hires_quarantined": quarantined})

@@ -1,16 +1,29 @@
 """Following a feed of files and publishing after every batch."""
 
 from collections.abc import Callable
+from itertools import accumulate
+from math import ceil
 from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import DataFrame
 
+from staffloom.operators.layout import TARGET_FILE_BYTES
+from staffloom.sources import files
 from staffloom.sources.literals import literal_rows
 from staffloom.sources.warehouse import Release, Warehouse
 
+KEPT_RELEASES_SETTING = "spark.staffloom.keptReleases"
+DEFAULT_KEPT_RELEASES = 5
+MAX_FOLDERS = 12
+
 
 def follow(
-    warehouse: Warehouse, stream: DataFrame, apply: Callable[[Release, DataFrame], None], target: str, every: str | None
+    warehouse: Warehouse,
+    stream: DataFrame,
+    apply: Callable[[Release, DataFrame], None],
+    target: str,
+    every: str | None,
+    generation: int = 0,
 ) -> None:
     """Keep the table ``target`` current by publishing ``apply(release, batch)`` for each batch of ``stream``.
 
@@ -19,13 +32,25 @@ def follow(
 
     The checkpoint lies in the output folder, so a restart goes on from there. Spark repeats a batch that was
     cut short, and the sender may repeat rows at any time, so ``apply`` must ignore what it has seen. It can
-    tell from the published tables, which is why no watermark is needed and no late row is ever dropped.
+    tell from the published tables, which is why no watermark is needed and no late row is ever dropped. A new
+    ``generation`` reads the feed from its start again.
+
+    A table that batches append to is kept to ``MAX_FOLDERS``. Of what the running stream has itself published, only
+    the last ``spark.staffloom.keptReleases`` stay, so a reader must finish within that many batches.
     """
+    kept_releases = int(warehouse.spark.conf.get(KEPT_RELEASES_SETTING, str(DEFAULT_KEPT_RELEASES)))
+
+    def build(release: Release, batch: DataFrame) -> None:
+        apply(release, batch)
+        for table in release.table_names:
+            if len(release.paths(table)) > MAX_FOLDERS and release.paths(table) != warehouse.paths(table):
+                _merge_smallest_folders(release, table)
 
     def publish(batch: DataFrame, _batch_id: int | None = None) -> None:
-        warehouse.publish(lambda release: apply(release, batch))
+        warehouse.publish(build, batch=batch)
+        warehouse.keep_last(kept_releases)
 
-    checkpoint = f"{warehouse.root}/_streams/{target}-{uuid5(NAMESPACE_URL, warehouse.input_dir).hex}"
+    checkpoint = f"{warehouse.root}/_streams/{target}-{generation}-{uuid5(NAMESPACE_URL, warehouse.input_dir).hex}"
     query = (
         stream.writeStream.foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
@@ -39,3 +64,12 @@ def follow(
     if not warehouse.has(target):
         # A feed without files starts no batch, but its readers should still find their tables.
         publish(literal_rows(warehouse.spark, [], stream.schema))
+
+
+def _merge_smallest_folders(release: Release, table: str) -> None:
+    """Merge the smaller half, and larger folders only once the others outweigh them, so history is rarely copied."""
+    sizes, paths = zip(*sorted((files.total_bytes(release.spark, path), path) for path in release.paths(table)))
+    totals = list(accumulate(sizes))
+    count = next((n for n in range(len(paths) - MAX_FOLDERS // 2, len(paths)) if sizes[n] > totals[n - 1]), len(paths))
+    rows = release.spark.read.schema(release.read(table).schema).parquet(*paths[:count])
+    release.rewrite(table, rows.coalesce(ceil(totals[count - 1] / TARGET_FILE_BYTES)), kept=paths[count:])

@@ -100,6 +100,17 @@ def test_staff_move_to_the_default_department_only_if_it_remains(spark, tmp_path
     assert (state.records.get("refused/department_close_to_default") is None) == moved
 
 
+def test_projects_that_a_closure_leaves_dangling_are_counted(spark, tmp_path, output_dir):
+    folder = write_tables(
+        tmp_path / "in",
+        departments=[{"dept_id": key} for key in (0, 1)],
+        projects=[{"project_id": key, "dept_id": owner} for key, owner in enumerate([0, 1, 1, 7])],
+        dept_requests=[{"request_id": 1, "kind": "close", "dept_id": 1}],
+    )
+    changes.department_close_to_default(spark, folder, output_dir)
+    assert Snapshot.of(spark, output_dir).records["dangling_projects"] == 2
+
+
 def test_blockers_are_listed_and_only_unused_departments_go(spark, awkward_dir, output_dir):
     outcomes = changes.blocked_department_closures(spark, awkward_dir, output_dir)
     state = Snapshot.of(spark, output_dir)
@@ -132,12 +143,12 @@ def test_renumbering_is_refused_if_it_would_leave_orphans(spark, awkward_dir, on
         changes.department_renumber(spark, awkward_dir, on_update=on_update)
 
 
-@pytest.mark.parametrize(("tables", "budget_type"), [("small_dir", "decimal(15,2)"), ("awkward_dir", "decimal(25,2)")])
-def test_transfers_keep_the_total_and_account_for_every_request(spark, request, output_dir, tables, budget_type):
+@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
+def test_transfers_keep_the_total_and_account_for_every_request(spark, request, output_dir, tables):
     movements = changes.budget_transfers(spark, request.getfixturevalue(tables), output_dir)
     state = Snapshot.of(spark, output_dir)
     before, after = state.delivered("departments"), state.read("departments")
-    assert dict(after.dtypes)["budget"] == budget_type
+    assert dict(after.dtypes)["budget"] == "decimal(25,2)"
     assert bag(after, "dept_id", "budget") == bag(movements, "dept_id", "new_budget")
     assert bag(after.agg(F.sum("budget"))) == bag(before.agg(F.sum("budget")))
     requests = state.delivered("dept_requests").where("kind = 'transfer'").distinct()

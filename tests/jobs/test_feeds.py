@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from staffloom import streaming
 from staffloom.catalog import equivalent_sql
 from staffloom.plans import feed
+from staffloom.plans.bookkeeping import FEED_AUDIT
 from staffloom.plans.feed.snapshots import compare_employee_snapshots
 from staffloom.sources import files
 from staffloom.sources.warehouse import Snapshot, Warehouse, read_table
@@ -70,7 +71,7 @@ def test_a_stream_whose_feed_has_no_files_yet_publishes_its_tables(spark, empty_
 def test_a_running_stream_publishes_files_as_they_arrive(spark, tmp_path, output_dir):
     def await_records(count: int) -> None:
         deadline = monotonic() + 60
-        while not ((audit := Snapshot.of(spark, output_dir).published("employee_audit")) and audit.count() == count):
+        while not ((audit := Snapshot.of(spark, output_dir).published(FEED_AUDIT)) and audit.count() == count):
             assert monotonic() < deadline
             sleep(0.2)
 
@@ -113,7 +114,7 @@ def test_the_audit_table_only_grows_and_a_stream_can_take_it_over(spark, awkward
     earlier = bag(feed.employee_audit_log(spark, first, output_dir))
     job = streaming.stream_audit_log
     assert_matches_sql(job(spark, awkward_dir, output_dir), awkward_dir, equivalent_sql(job))
-    audit = read_table(spark, output_dir, "employee_audit")
+    audit = read_table(spark, output_dir, FEED_AUDIT)
     assert earlier < bag(audit)
     assert bag(audit, "audit_id") == Counter(zip(range(1, audit.count() + 1)))
 

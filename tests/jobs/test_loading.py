@@ -67,6 +67,25 @@ def test_batches_are_loaded_as_if_one_after_another(spark, request, tables, sess
         assert bag(loading.hire_batch_load(spark, folder)) == load_one_by_one(folder)
 
 
+def test_the_batch_load_needs_few_jobs_even_without_broadcasts(spark, sample_dir):
+    context = spark.sparkContext
+    context.setJobGroup("batch load", "counted")
+    try:
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            loading.hire_batch_load(spark, sample_dir)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("batch load")) <= 65
+
+
+def test_the_keyed_order_lines_are_all_kept_by_another_run(spark, awkward_dir, output_dir):
+    outcomes = loading.order_lines_add_key(spark, awkward_dir, output_dir)
+    lines = read_table(spark, output_dir, "order_items")
+    assert bag(lines) == bag(outcomes.where("outcome = 'kept'"), *lines.columns)
+    assert bag(read_table(spark, output_dir, "order_items_quarantined")) == bag(outcomes.where("outcome <> 'kept'"))
+    assert bag(loading.order_lines_add_key(spark, output_dir), "row_count", "outcome") == {(1, "kept"): lines.count()}
+
+
 def test_accepted_hires_are_appended_audited_and_counted(spark, awkward_dir, output_dir):
     verdicts = loading.hire_batch_load(spark, awkward_dir, output_dir)
     state, before = Snapshot.of(spark, output_dir), read_table(spark, awkward_dir, "employees")

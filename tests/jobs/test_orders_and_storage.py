@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staffloom.catalog import equivalent_sql
+from staffloom.operators import layout
 from staffloom.plans import orders, storage
 from staffloom.plans.storage.copies import active_staff_in
 from staffloom.session import settings
@@ -127,6 +128,33 @@ def test_tidying_changes_files_and_not_rows(spark, awkward_dir, output_dir, acti
     assert bag(purged) == bag(read_table(spark, output_dir, "customer_orders"))
 
 
+def test_reorganizing_merges_only_small_neighbours(spark, tmp_path):
+    folder, output_dir = tmp_path / "in", str(tmp_path / "out put")
+    spans = [range(100 * part, 100 * part + (150 if part % 10 == 0 else 9 + part % 7)) for part in range(40)]
+    for part, ids in enumerate([*spans, range(10_000, 30_000)]):
+        orders = [{"order_id": key, "status": "shipped", "order_date": date(2024, 1, 1)} for key in ids]
+        write_part(folder, "customer_orders", part, orders)
+    storage.orders_purge_and_compact(spark, str(folder), output_dir, target_bytes=20_000)
+
+    report = {row.moment: row for row in read_table(spark, output_dir, "customer_orders_upkeep").collect()}
+    assert (report["before"].files, report["before"].advice) == (41, "REORGANIZE")
+    assert 3 < report["after"].files < 9
+    assert report["after"].disorder_pct == 0
+    purged, tidied = (Snapshot.of(spark, output_dir, version).read("customer_orders") for version in (1, 2))
+    assert len(set(purged.inputFiles()) & set(tidied.inputFiles())) == 1
+    assert bag(tidied) == bag(read_table(spark, str(folder), "customer_orders"))
+
+
+@pytest.mark.parametrize("bits_per_run", [20, 1])
+def test_the_file_report_compares_every_key_with_the_one_before(spark, tmp_path, monkeypatch, bits_per_run):
+    monkeypatch.setattr(layout, "_BITS_PER_RUN", bits_per_run)
+    cases = {(1, *range(127, 1, -1), 128): False, (1, 3, 2, 4): False, (1, None): False, (None, 1, 1, 2, 9): True}
+    for part, keys in enumerate(cases):
+        write_part(tmp_path, "employees", part, [{"emp_id": key} for key in keys])
+    report = storage.file_health_report(spark, str(tmp_path), keys={"employees": "emp_id"})
+    assert bag(report, "row_count", "in_key_order") == Counter((len(keys), cases[keys]) for keys in cases)
+
+
 def test_the_file_report_flags_unordered_rows_and_overlapping_files(spark, tmp_path):
     for part, ids in enumerate([[1, 5], [4, 6], *([key, key + 1] for key in range(10, 90, 10))]):
         write_part(tmp_path, "projects", part, [{"project_id": key} for key in ids])

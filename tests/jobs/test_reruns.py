@@ -25,6 +25,10 @@ JOBS_THAT_MUST_NOT_REPEAT = [
     "employee_audit_log",
     "dept_summary_refresh",
     "order_reseed",
+    "audited_feed_apply",
+    "conditional_employee_change",
+    "hire_keyed_insert",
+    "order_lines_add_key",
 ]
 
 
