@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffloom.operators.joins import lookup
+from staffloom.operators.skew import HotKeys
 from staffloom.sources.scratch import fits_broadcast
 
 
@@ -29,18 +30,19 @@ def unused_name(rows: DataFrame) -> str:
     return next(name for number in count() if (name := f"_working_{number}") not in taken)
 
 
-def with_finding(docs: DataFrame, findings: DataFrame, name: str, keys: DataFrame) -> DataFrame:
+def with_finding(docs: DataFrame, findings: DataFrame, name: str, origin: DataFrame | HotKeys) -> DataFrame:
     """Add the ``finding`` that ``findings`` has for a ``document``, or null, as the new column ``name``.
 
-    Few findings are broadcast. Otherwise the texts are shuffled, but not sorted. ``keys`` is a narrow table with
+    Few findings are broadcast. Otherwise the texts are shuffled, but not sorted. ``origin`` is a narrow table with
     the column ``document``, from which often repeated rows are found and spread without reading the texts.
     """
-    key = unused_name(docs.withColumn(name, F.lit(0)))
-    entries = findings.select(F.col("document").alias(key), F.col("finding").alias(name))
-    if not fits_broadcast(entries):
-        entries = entries.hint("shuffle_hash")
-    origin = keys.select(F.col("document").alias(key))
-    return lookup(docs.withColumn(key, document_key()), entries, key, origin=origin).drop(key)
+    keyed = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
+    return lookup(keyed, unsorted(findings), "document", origin=origin).select("row.*", F.col("finding").alias(name))
+
+
+def unsorted(entries: DataFrame) -> DataFrame:
+    """``entries`` as the far smaller side of a join, for which neither side needs to be sorted."""
+    return entries if fits_broadcast(entries) else entries.hint("shuffle_hash")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

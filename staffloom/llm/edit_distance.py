@@ -1,11 +1,10 @@
 """An exact test of edit similarity that takes about linear time on near copies, however long they are."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from staffloom.llm.documents import let
+from staffloom.operators.joins import any_of
 
 _FIVE_WORDS = r"(?<![^ ])(?=((?:[^ ]++ ){5}))"
 
@@ -13,38 +12,52 @@ _FIVE_WORDS = r"(?<![^ ])(?=((?:[^ ]++ ){5}))"
 def similar_by_edits(one: Column, other: Column, min_similarity: float) -> Column:
     """Whether ``1 - Levenshtein distance / longer length`` is at least ``min_similarity``.
 
-    A common start and end don't change the distance and are cut off. The quadratic table is filled only if a cheap
-    upper bound on the distance of the rest doesn't settle the question.
+    A common start and end don't change the distance and are cut off. The quadratic table is filled only if no cheap
+    upper bound on the distance of the rest settles the question.
     """
     slack = 1 - F.lit(min_similarity).cast("decimal(7,6)")
-    allowed = F.floor(F.greatest(F.length(one), F.length(other)) * slack).cast("int")
+    rest = _trimmed(_trimmed(F.array(one, other), at_start=True), at_start=False)
 
-    def close(pair: Column) -> Column:
+    def within(allowed: Column, pair: Column) -> Column:
+        bounds = F.greatest(F.length(pair[0]), F.length(pair[1])), _edits_in_place(pair), _edits_around_anchors(pair)
         exactly = F.call_function("levenshtein", pair[0], pair[1], allowed) >= 0
-        return (_edits_around_anchors(pair) <= allowed) | exactly
+        return any_of([*(bound <= allowed for bound in bounds), exactly])
+
+    limit = F.floor(F.greatest(F.length(one), F.length(other)) * slack).cast("int")
+    return let(limit, lambda allowed: let(rest, lambda pair: within(allowed, pair)))
 
-    return let(_trimmed(_trimmed(F.array(one, other), F.left, F.right), F.right, F.left), close)
 
+def _trimmed(texts: Column, at_start: bool) -> Column:
+    """Two texts without most of their common start or end, which is found by binary search on their bytes."""
 
-def _trimmed(texts: Column, end: Callable[..., Column], opposite_end: Callable[..., Column]) -> Column:
-    """Two texts without what they have in common at one ``end``, whose length is found by binary search."""
+    def end(text: Column, size: Column) -> Column:
+        return F.substring(text.cast("binary"), F.lit(1) if at_start else -size, size)
 
     def cut(pair: Column) -> Column:
-        def extend(length: Column, step: Column) -> Column:
-            return F.when(end(pair[0], length + step) == end(pair[1], length + step), length + step).otherwise(length)
+        def extend(size: Column, step: Column) -> Column:
+            return F.when(end(pair[0], size + step) == end(pair[1], size + step), size + step).otherwise(size)
 
-        powers = F.sequence(F.log2(F.length(pair[0]) + 1).cast("int"), F.lit(0))
+        def without(size: Column) -> Column:
+            # Up to three of these bytes may belong to a character in which the texts differ.
+            shared = F.greatest(F.length(end(pair[0], size).cast("string")) - 3, F.lit(0))
+            return F.transform(pair, lambda text: (F.right if at_start else F.left)(text, F.length(text) - shared))
+
+        powers = F.sequence(F.log2(F.octet_length(pair[0]) + 1).cast("int"), F.lit(0))
         steps = F.transform(powers, lambda power: F.call_function("shiftleft", F.lit(1), power))
-        return F.aggregate(
-            steps,
-            F.lit(0),
-            extend,
-            lambda shared: F.transform(pair, lambda text: opposite_end(text, F.length(text) - shared)),
-        )
+        return F.aggregate(steps, F.lit(0), extend, without)
 
     return let(texts, cut)
 
 
+def _edits_in_place(pair: Column) -> Column:
+    """The cost of deleting and inserting all but the words that have the same place in both texts."""
+
+    def spared(words: Column) -> Column:
+        return F.length(F.concat_ws(" ", F.filter(words[0], lambda word, place: word == F.get(words[1], place))))
+
+    return F.length(pair[0]) + F.length(pair[1]) - 2 * let(F.transform(pair, lambda text: F.split(text, " ")), spared)
+
+
 def _edits_around_anchors(pair: Column) -> Column:
     """The cost of deleting and inserting all but the words that begin a run of five in both texts.
 
