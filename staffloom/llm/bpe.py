@@ -9,7 +9,7 @@ Bytes are read as Latin-1, one character each, so that an Aho-Corasick automaton
 """
 
 import base64
-from array import array
+import struct
 from collections.abc import Mapping
 from functools import cached_property
 from pathlib import Path
@@ -37,23 +37,50 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-def with_token_ids(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+def with_token_ids(
+    docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, packed: bool = False
+) -> DataFrame:
     """Add ``token_ids``: every whole text encoded, each match of ``pattern`` separately and each row by itself.
 
+    They are an array or, if ``packed``, the bytes of little-endian 32-bit integers, as training loaders read them.
     There are no special tokens. Null and empty texts have no ids.
     """
-    codec = docs.sparkSession.sparkContext.broadcast(Codec(ranks, pattern))
-    return with_computed(docs, text_bytes(), "token_ids array<int>", lambda texts: codec.value.encode(texts))
+    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(ranks, pattern))
+
+    def encode(texts: pa.Array) -> pa.StructArray:
+        ids = pa.array([encoder.value.encode(text) for text in texts.to_pylist()], pa.binary())
+        return pa.StructArray.from_arrays([ids if packed else _unpacked(ids)], ["token_ids"])
+
+    return with_computed(docs, text_bytes(), "token_ids binary" if packed else "token_ids array<int>", encode)
 
 
 def with_decoded(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
-    """Add ``decoded``, the bytes that ``token_ids`` stand for. It is null if they are, or one is null or unknown."""
-    codec = rows.sparkSession.sparkContext.broadcast(Codec(ranks))
-    return with_computed(rows, F.col("token_ids"), "decoded binary", lambda ids: codec.value.decode(ids))
+    """Add ``decoded``, the bytes that ``token_ids`` of either form stand for; null if they or one is null or unknown."""
+    ids, tokens = np.fromiter(ranks.values(), np.int32), pa.array(list(ranks), pa.binary())
+    places = np.full(min(ids.max(initial=0), MAX_TOKENS) + 2, -1)
+    places[ids] = np.arange(len(ids))
+    by_id = rows.sparkSession.sparkContext.broadcast(tokens.take(pa.array(places, mask=places < 0)))
+
+    def decode(token_ids: pa.Array) -> pa.StructArray:
+        lists = token_ids if pa.types.is_list(token_ids.type) else _unpacked(token_ids)
+        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy()).astype(np.int32)
+        known = np.minimum(lists.flatten().fill_null(-1).to_numpy().astype(np.uint64), len(by_id.value) - 1)
+        parts = pa.ListArray.from_arrays(offsets, by_id.value.take(known), mask=token_ids.is_null())
+        return pa.StructArray.from_arrays([pc.binary_join(parts, b"")], ["decoded"])
+
+    return with_computed(rows, F.col("token_ids"), "decoded binary", decode)
 
 
-class Codec:
-    """One vocabulary. Its automaton and memos are built where it is first used, once per worker."""
+def _unpacked(packed: pa.Array) -> pa.ListArray:
+    values = packed.fill_null(b"").to_pylist()
+    if any(len(value) % 4 for value in values):
+        raise ValueError("Packed token ids take four bytes each")
+    offsets = offsets_of([len(value) // 4 for value in values]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(values), "<i4"))
+
+
+class Encoder:
+    """The encoder for one vocabulary. Its automaton and memos are built where it is first used, once per worker."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([byte]) not in ranks for byte in range(256)):
@@ -63,43 +90,32 @@ class Codec:
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
         self._pattern = regex.compile(pattern)
 
-    def encode(self, texts: pa.Array) -> pa.StructArray:
-        """The ``token_ids`` of UTF-8 texts."""
-        pieces = (self._pattern.findall(text.decode(errors="replace")) for text in texts.to_pylist())
-        packed = [b"".join(map(self._packed_ids.__getitem__, of_text)) for of_text in pieces]
-        offsets = offsets_of([len(ids) // 4 for ids in packed]).astype(np.int32)
-        ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
-        return pa.StructArray.from_arrays([ids], ["token_ids"])
-
-    def decode(self, token_ids: pa.ListArray) -> pa.StructArray:
-        """The ``decoded`` bytes of lists of ids."""
-        known_ids, tokens = self._tokens_by_id
-        offsets = offsets_of(token_ids.value_lengths().fill_null(0).to_numpy()).astype(np.int32)
-        parts = tokens.take(pc.index_in(token_ids.flatten(), known_ids))
-        lists = pa.ListArray.from_arrays(offsets, parts, mask=token_ids.is_null())
-        return pa.StructArray.from_arrays([pc.binary_join(lists, b"")], ["decoded"])
+    def encode(self, text: bytes) -> bytes:
+        """The packed ids of a UTF-8 text."""
+        return b"".join(map(self._packed_ids.__getitem__, self._pattern.findall(text.decode(errors="replace"))))
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """The ids of bytes that are not to be split any further."""
         text = piece.decode("latin-1")
         if text in self._ranks:
             return [self._ranks[text]]
-        longest = [""] * (len(text) + 1)
+        size = len(text)
+        longest = [""] * (size + 1)
         for last, token in self._automaton.iter(text):
             longest[last + 1 - len(token)] = token
-        dead_end = bytearray(len(text) + 1)
+        compatible, shorter, dead_end = self._compatible, self._shorter, bytearray(size + 1)
         chosen, position, token = [], 0, longest[0]
-        while position < len(text):
+        while position < size:
+            end = position + len(token)
             if not token:
                 dead_end[position] = True
                 position -= len(chosen[-1])
-                token = self._shorter[chosen.pop()]
-            elif dead_end[position + len(token)] or (chosen and not self._compatible[chosen[-1], token]):
-                token = self._shorter[token]
+                token = shorter[chosen.pop()]
+            elif dead_end[end] or (chosen and not compatible[chosen[-1], token]):
+                token = shorter[token]
             else:
                 chosen.append(token)
-                position += len(token)
-                token = longest[position]
+                position, token = end, longest[end]
         return [self._ranks[token] for token in chosen]
 
     @cached_property
@@ -124,11 +140,11 @@ class Codec:
 
     @cached_property
     def _packed_ids(self) -> Memo:
-        return Memo(lambda piece: array("i", self.encode_piece(piece.encode())).tobytes())
+        def packed(piece: str) -> bytes:
+            ids = self.encode_piece(piece.encode())
+            return struct.pack(f"<{len(ids)}i", *ids)
 
-    @cached_property
-    def _tokens_by_id(self) -> tuple[pa.Array, pa.Array]:
-        return pa.array(self._ranks.values(), pa.int32()), pa.array([token.encode("latin-1") for token in self._ranks])
+        return Memo(packed, 128 << 20)
 
     def _merged(self, text: str) -> list[str]:
         """Merge by rank, leftmost first. Only ever applied to one token or two, so its cost is bounded."""

@@ -4,11 +4,9 @@ The folder holds ``documents`` (doc_id, text, ...), ``labels`` (doc_id, toxic),
 ``pages`` (page_id, url), each as ``<table>.parquet``.
 """
 
-import hashlib
 import os
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +17,6 @@ from staffloom.llm.lines import drop_repeated_lines
 from staffloom.llm.secret_scan import BASE_RULES, with_secrets
 from staffloom.llm.simhash import near_duplicate_groups
 from staffloom.llm.surrogates import KINDS, with_surrogates
-from staffloom.llm.tasks import with_computed
 from staffloom.llm.toxicity import fit_toxicity_model, with_toxicity
 from staffloom.llm.urls import with_url_verdicts, write_rule_index
 from staffloom.sources.extracts import extract_path
@@ -73,15 +70,14 @@ def word_piece_counts(spark: SparkSession, folder: str, *, vocabulary: str = WOR
 
 def byte_bpe_digests(spark: SparkSession, folder: str, *, ranks_file: str = BPE_RANKS_FILE) -> DataFrame:
     """Encode every document with byte-level BPE and decode it again, giving digests of the ids and the bytes."""
-
-    def digests(token_ids: pa.ListArray) -> list[tuple]:
-        return [(len(ids), hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest()) for ids in token_ids]
-
     ranks = bpe.read_ranks(tokenizer_file(ranks_file))
-    decoded = bpe.with_decoded(bpe.with_token_ids(read_corpus_table(spark, folder, "documents"), ranks), ranks)
-    checked = decoded.select("doc_id", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
-    digested = with_computed(checked, F.col("token_ids"), "n_tokens bigint, ids_sha256 string", digests)
-    return digested.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+    encoded = bpe.with_token_ids(read_corpus_table(spark, folder, "documents"), ranks, packed=True)
+    return bpe.with_decoded(encoded, ranks).select(
+        "doc_id",
+        F.expr("length(token_ids) DIV 4").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def fuzzy_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
