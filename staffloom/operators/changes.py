@@ -24,10 +24,14 @@ _MAX_ID_BLOCKS = 128
 
 @dataclass(frozen=True)
 class Change:
-    """The table ``after`` a change, and the ``log`` of the rows that it touched. Both are lazy."""
+    """The table ``after`` a change, and the ``log`` of the rows that it touched. Both are lazy.
+
+    A plain delete also has ``marked``: all rows, with ``op`` set on those that go, to write both parts in one pass.
+    """
 
     after: DataFrame
     log: DataFrame
+    marked: DataFrame | None = None
 
     @property
     def inserted(self) -> DataFrame:
@@ -83,7 +87,8 @@ def delete_where(table: DataFrame, condition: Column, columns: Sequence[str] | N
     """
     columns = columns or table.columns
     after = table.where(~condition.eqNullSafe(True)).select(*columns)
-    return Change(after, log_of(DELETE, table.where(condition), columns))
+    marked = table.select(*columns, F.when(condition, DELETE).alias("op"))
+    return Change(after, log_of(DELETE, table.where(condition), columns), marked)
 
 
 def update_where(

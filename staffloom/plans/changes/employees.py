@@ -1,6 +1,5 @@
 """Deleting employees, filling gaps in their rows, and changing them through a view."""
 
-from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
@@ -12,7 +11,6 @@ from staffloom.operators.changes import (
     DELETE,
     INSERT,
     UPDATE,
-    Change,
     apply_log,
     latest_changes,
     resolve_view_writes,
@@ -58,9 +56,10 @@ def employee_offboarding(
 ) -> DataFrame:
     """Delete inactive employees with their addresses and assignments, unless someone who stays reports to them.
 
-    Whoever is blocked stays too, and so blocks their own manager in turn. Publishes the three tables, and
-    appends the deleted employees to ``employees_archive`` and ``employee_audit``. Returns
-    ``offboarding_outcomes``: each inactive employee as 'deleted' or 'blocked', with the rows that went along.
+    Whoever is blocked stays too, and so blocks their own manager in turn. Publishes the three tables and this
+    run's deleted dependents as ``<table>_offboarded``, and appends the deleted employees to ``employees_archive``
+    and ``employee_audit``. Returns ``offboarding_outcomes``: each inactive employee as 'deleted' or 'blocked', with
+    the rows that went along.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
     offboard = partial(_offboard, changed_at=changed_at, changed_by=changed_by)
@@ -76,16 +75,24 @@ def _offboard(release: Release, changed_at: date | None, changed_by: str | None)
     leaving = candidates.join(blocked, "emp_id", "left_anti").select("emp_id")
     changes = delete_with_actions(release.read, RULES, "employees", leaving)
 
-    tables = {table: change.after for table, change in changes.items()}
-    tables["offboarding_outcomes"] = _offboarding_outcomes(candidates, blocked, changes)
-    departed = changes["employees"]
-    log = stamped(departed.log, changed_at, changed_by)
-    write_with_audit(release, log, tables, append={"employees_archive": departed.deleted})
+    departed = changes.pop("employees")
+    tables, log = {"employees": departed.after}, stamped(departed.log, changed_at, changed_by)
 
+    def write_dependents() -> None:
+        routes = (partial(release.route, changes[name].marked, "op", name, f"{name}_offboarded") for name in changes)
+        side_by_side(release.spark, *routes)
+        release.write({"offboarding_outcomes": _offboarding_outcomes(release, candidates, blocked)})
 
-def _offboarding_outcomes(candidates: DataFrame, blocked: DataFrame, changes: Mapping[str, Change]) -> DataFrame:
+    side_by_side(
+        release.spark,
+        write_dependents,
+        lambda: write_with_audit(release, log, tables, append={"employees_archive": departed.deleted}),
+    )
+
+
+def _offboarding_outcomes(release: Release, candidates: DataFrame, blocked: DataFrame) -> DataFrame:
     def deleted_from(table: str, name: str) -> DataFrame:
-        return changes[table].deleted.groupBy("emp_id").agg(F.count("*").alias(name))
+        return release.read(f"{table}_offboarded").groupBy("emp_id").agg(F.count("*").alias(name))
 
     return (
         candidates.select("emp_id", "first_name")

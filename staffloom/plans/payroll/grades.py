@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from staffloom.functions.numbers import or_zero, whole_mean
 from staffloom.operators.joins import lookup
-from staffloom.operators.ordering import numbered
+from staffloom.operators.ordering import rows_between
 from staffloom.plans.payroll.subtotals import pay_rollup
 from staffloom.plans.terms import is_active, with_grades
 from staffloom.sources.warehouse import read_tables
@@ -53,7 +53,8 @@ def department_grade_grid(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     departments, grades, employees = read_tables(spark, input_dir, "departments", "salary_grades", "employees")
     filled = with_grades(employees.where(is_active()), grades).groupBy("dept_id", "grade").count()
-    slots, slot_count = numbered(grades.select("grade", "label"), ["grade"], "slot")
+    slot_count = grades.count()
+    slots = rows_between(grades.select("grade", "label"), ["grade"], "slot", 1, slot_count)
     cells = departments.withColumn("slot", F.explode(F.sequence(F.lit(1), F.lit(slot_count).cast("bigint"))))
     return (
         lookup(cells, slots, "slot", "inner")

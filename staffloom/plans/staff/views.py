@@ -89,7 +89,9 @@ def department_staff_report(
     """
     employees, all_departments = read_tables(spark, input_dir, "employees", "departments")
     columns = ("emp_id", "dept_name", full_name(), "job_title", "salary")
-    _create_table_functions(active_in_departments(employees, all_departments).select(*columns, "hire_date", "dept_id"))
+    # A call narrows the departments down to very few, so this join needs no search for hot keys.
+    members = employees.where(is_active()).join(all_departments, "dept_id")
+    _create_table_functions(members.select(*columns, "hire_date", "dept_id"))
     wanted = (text_in("dept_name", one) if isinstance(one, str) else F.col("dept_id") == one for one in departments)
     chosen = measured(all_departments.where(any_of(wanted)).select("dept_id", "dept_name"))
     tenure = calendar_years("hire_date", as_of).alias("years_exp")
