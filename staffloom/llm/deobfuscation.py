@@ -13,6 +13,7 @@ from itertools import groupby
 from math import log
 from zlib import crc32
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,9 +37,12 @@ _ALPHABET_SIZE = 64
 _WORD_START = " " * (ORDER - 1)
 
 _LETTER = r"[^\W\d_]"
-_SPAN = re.compile(r"(?:\S(?: \S){2,}[,.!?]*(?!\S)|\S+)\s*|\s+")
 _HAS_LETTER = re.compile(_LETTER)
-_AMBIGUOUS = re.compile(rf"[{re.escape(''.join(LEET) + SPACERS)}]{_LETTER}|{_LETTER}[0-9$@€]|({_LETTER})\1")
+_SPAN = re.compile(r"\S(?: \S){2,}[,.!?]*(?!\S)|[^ \n]+")
+_SIGN_IN_WORD = re.compile(rf"[{re.escape(''.join(LEET) + SPACERS.strip())}](?:{_LETTER}|(?<={_LETTER}[0-9$@€])(?!\$\$))")
+_SPACED_OUT = re.compile(r" \S \S(?<=\S \S \S)(?<!\S\S \S \S)")
+# Java tests listed characters first and far faster than a category.
+_PLAIN_WORD = r"[[abcdefghijklmnopqrstuvwxyz]\p{L}]+"
 
 
 def fit_character_model(docs: DataFrame) -> "Deobfuscator":
@@ -46,7 +50,7 @@ def fit_character_model(docs: DataFrame) -> "Deobfuscator":
 
     The counts are added up in ``BUCKETS`` hash buckets, which bounds the model's size without leaving any out.
     """
-    words = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)).alias("word"))
+    words = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_PLAIN_WORD), 0)).alias("word"))
     padded = F.concat(F.lit(_WORD_START), "word", F.lit(" "))
     longest = words.groupBy("word").count().select(
         F.explode(F.regexp_extract_all(padded, F.lit(f"(?=(.{{{ORDER}}}))"), 1)).alias("gram"), "count"
@@ -83,8 +87,15 @@ class Deobfuscator:
         return Deobfuscator, (self._counts,)
 
     def restore(self, text: bytes) -> str:
-        """Decode each span, which is a run without white space or a run of spaced-out single characters."""
-        return "".join(map(self._restored.__getitem__, _SPAN.findall(text.decode(errors="replace").lower())))
+        """Decode every word, or run of spaced-out characters, in which the channel may have been at work."""
+        lowered, pieces, done = text.decode(errors="replace").lower(), [], 0
+        for place in sorted(self._suspect_places(lowered)):
+            if place >= done:
+                start = max(lowered.rfind(" ", done, place), lowered.rfind("\n", done, place), done - 1) + 1
+                span = _SPAN.match(lowered, start)[0]
+                pieces += lowered[done:start], self._restored[span]
+                done = start + len(span)
+        return "".join(pieces) + lowered[done:]
 
     def best_reading(self, span: str) -> tuple[float, str]:
         """The cheapest path through the lattice of ``span``, with its cost. A state is the last few letters."""
@@ -117,38 +128,51 @@ class Deobfuscator:
 
     @cached_property
     def _transitions(self) -> Memo:
-        return Memo(lambda step: self.language_cost(step[1], step[0]), 16 << 20)
+        return Memo(lambda step: self.language_cost(step[1], step[0]))
 
     @cached_property
     def _restored(self) -> Memo:
-        return Memo(self._restore_span)
+        return Memo(lambda span: self.best_reading(span)[1] if _HAS_LETTER.search(span) else span)
 
-    def _restore_span(self, span: str) -> str:
-        """Numbers, punctuation and plain words have only one sensible reading, so they need no search."""
-        core = span.rstrip()
-        if core != span:
-            return self._restored[core] + span[len(core) :]
-        return self.best_reading(span)[1] if _AMBIGUOUS.search(span) and _HAS_LETTER.search(span) else span
+    @cached_property
+    def _is_odd_repeat(self) -> Memo:
+        """Whether the last of a few characters is a letter for the third time, or unexpectedly for the second."""
+
+        def is_odd(window: str) -> bool:
+            history, letter = self.language_cost(window[:-1])[0], window[-1]
+            return letter.isalpha() and (window.endswith(3 * letter) or self._surprise(history, letter) > _DOUBLED)
+
+        return Memo(is_odd)
+
+    def _suspect_places(self, text: str) -> Iterator[int]:
+        """Numbers, punctuation and plainly spelled words are taken as written and need no search."""
+        yield from (match.start() for match in _SIGN_IN_WORD.finditer(text))
+        yield from (match.start() - 1 for match in _SPACED_OUT.finditer(text))
+        codes, is_odd = np.frombuffer(text.encode("utf-32-le"), np.uint32), self._is_odd_repeat
+        repeats = np.flatnonzero(codes[:-1] == codes[1:]).tolist()
+        yield from (n for n in repeats if text[n].isalpha() and is_odd[text[max(n + 2 - ORDER, 0) : n + 2]])
 
     def _surprise(self, history: str, character: str) -> float:
         """Each longer history refines the estimate of the shorter one, as far as its counts bear that out."""
         probability = 1 / _ALPHABET_SIZE
         for start in range(len(history), -1, -1):
-            seen, followed = (self._counts[crc32((history[start:] + end).encode()) % BUCKETS] for end in ("?", character))
+            seen = self._counts[crc32(f"{history[start:]}?".encode()) % BUCKETS]
+            followed = self._counts[crc32(f"{history[start:]}{character}".encode()) % BUCKETS]
             probability = (min(followed, seen) + _SMOOTHING * probability) / (seen + _SMOOTHING)
         return -log(probability)
 
 
 def lattice(span: str) -> Iterator[list[tuple[str, float]]]:
     """For each run of one character, what may have been meant, with the cost of its being written that way."""
-    for character, run in groupby(span):
-        length = sum(1 for _ in run)
+    runs = [(character, sum(1 for _ in run)) for character, run in groupby(span)]
+    for number, (character, length) in enumerate(runs):
         if character.isalpha():
             letters, cost, readings = character, 0.0, [(character * length, 0.0)]
         else:
             letters, cost = LEET.get(character, ""), _SUBSTITUTED
-            readings = [(character * length, 0.0 if character == " " else _SIGN)]
+            as_written = 0.0 if character == " " else _SPACED if character in SPACERS else _SIGN
+            readings = [(character * length, as_written)]
             readings += [(letter * length, cost) for letter in letters if length <= 2]
         repeated = cost + (_DOUBLED if length == 2 else _STRETCHED)
         readings += [(letter * meant, repeated) for letter in letters for meant in (1, 2) if meant < length]
-        yield [*readings, ("", _SPACED)] if character in SPACERS else readings
+        yield [*readings, ("", _SPACED)] if character in SPACERS and 0 < number < len(runs) - 1 else readings

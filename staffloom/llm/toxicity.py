@@ -6,12 +6,12 @@ words, and a logistic regression turns the two sums and the text's size into a s
 """
 
 import re
-import sys
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
-from math import log, log1p
+from math import fsum, log, log1p
 
+import ahocorasick
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +29,8 @@ MAX_TERMS = 100_000
 _ABUSIVE_SHARE, _ABUSIVE_LIFT = 0.002, 20.0
 _STEM_LENGTHS = range(3, 9)
 _NEGLIGIBLE_LOG_ODDS = -4.0
-_WORD = re.compile(r"[^\W\d_]+")
+_OTHER_SIGN = re.compile(r"[^\x00-\x7f\w]")
+_ASCII_LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
 
 
 @dataclass(frozen=True)
@@ -43,28 +44,35 @@ class ToxicityModel:
 
     def judge(self, text: bytes) -> tuple[float, list[str]]:
         """The score of a text, and its restored words that are more likely abusive than not."""
-        words = sorted(set(_WORD.findall(self.deobfuscator.restore(text))))
-        weights = self._weights[None]
-        score = _sigmoid(np.dot(self.coefficients, self.features(words)))
-        return float(score), [word for word in words if weights[word][0] > 0.5]
+        features, abusive = self.evidence(set(_words(self.deobfuscator.restore(text))))
+        return float(_sigmoid(np.dot(self.coefficients, features))), abusive
+
+    def evidence(self, words: Collection[str], own_label: int | None = None) -> tuple[list[float], list[str]]:
+        """The regression's inputs and the abusive words. A training text's ``own_label`` is taken out of the counts."""
+        by_word, by_stem, weights = {}, {}, self._weights[own_label]
+        for end, term in self._automaton.iter(f" {' '.join(words)} ") if self.terms else ():
+            by_stem[end - len(term)] = max(weights[term], by_stem.get(end - len(term), 0.0))
+            if term.endswith(" "):
+                by_word[term.rstrip()] = weights[term]
+        sums = (log1p(fsum(found.values())) for found in (by_word, by_stem))
+        return [1.0, *sums, log((len(words) + 50) / 150)], sorted(word for word in by_word if by_word[word] > 0.5)
 
-    def features(self, words: Collection[str], own_label: int | None = None) -> list[float]:
-        """The regression's inputs. A training text gives its ``own_label``, to be left out of the counts."""
-        by_word, by_stem = map(sum, zip((0.0, 0.0), *map(self._weights[own_label].__getitem__, words)))
-        return [1.0, log1p(by_word), log1p(by_stem), log((len(words) + 50) / 150)]
+    @cached_property
+    def _automaton(self) -> ahocorasick.Automaton:
+        automaton = ahocorasick.Automaton()
+        for term in self.terms:
+            automaton.add_word(" " + term, term)
+        automaton.make_automaton()
+        return automaton
 
     @cached_property
     def _weights(self) -> dict[int | None, Memo]:
-        return {label: Memo(partial(self._word_weights, label), 16 << 20) for label in (None, 0, 1)}
-
-    def _word_weights(self, own_label: int | None, word: str) -> tuple[float, float]:
-        def abusive(term: str) -> float:
-            toxic, clean = self.terms.get(term, (0, sys.maxsize))
+        def abusive(own_label: int | None, term: str) -> float:
+            toxic, clean = self.terms[term]
             odds = _log_odds(toxic - (own_label == 1), clean - (own_label == 0), self.toxic_share)
             return float(_sigmoid(odds)) if odds > _NEGLIGIBLE_LOG_ODDS else 0.0
 
-        whole = abusive(word + " ")
-        return whole, max([whole, *(abusive(word[:length]) for length in _STEM_LENGTHS if length <= len(word))])
+        return {label: Memo(partial(abusive, label)) for label in (None, 0, 1)}
 
 
 def fit_toxicity_model(
@@ -85,11 +93,11 @@ def fit_toxicity_model(
     model = ToxicityModel(deobfuscator, _telling_terms(examples, share, max_terms), share)
 
     shared = context.broadcast(model)
-    kernel = for_each(lambda example: (shared.value.features(example["words"], example["toxic"]),))
+    kernel = for_each(lambda example: shared.value.evidence(example["words"], example["toxic"])[:1])
     inputs = with_computed(examples, F.struct("words", "toxic"), "features array<double>", kernel)
     rows = sorted(inputs.select("features", "toxic").collect())
     # One clean empty text is always among the examples, so that the fit is defined without any.
-    features, answers = map(np.array, zip((replace(model).features([]), 0), *rows, strict=True))
+    features, answers = map(np.array, zip((replace(model).evidence([])[0], 0), *rows, strict=True))
     return replace(model, coefficients=_logistic_regression(features, answers))
 
 
@@ -103,6 +111,11 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_computed(docs, text_bytes(), "score double, abusive_words array<string>", kernel)
 
 
+def _words(text: str) -> list[str]:
+    plain = text if text.isascii() else _OTHER_SIGN.sub(" ", text)
+    return plain.encode().translate(_ASCII_LETTERS_ONLY).decode().split()
+
+
 def _training_examples(docs: DataFrame, labels: DataFrame, deobfuscator: Deobfuscator, max_rows: int) -> DataFrame:
     """``toxic`` and the distinct restored ``words``, once for all texts with the same least five-word shingle."""
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
@@ -110,7 +123,7 @@ def _training_examples(docs: DataFrame, labels: DataFrame, deobfuscator: Deobfus
     decoder = docs.sparkSession.sparkContext.broadcast(deobfuscator)
 
     def describe(text: bytes) -> tuple[list[str], int]:
-        words = _WORD.findall(decoder.value.restore(text))
+        words = _words(decoder.value.restore(text))
         shingles = zip(*(words[start:] for start in range(min(5, len(words)))))
         return sorted(set(words)), min(map(xxh64_intdigest, map(str.encode, map(" ".join, shingles))), default=0) >> 1
 
