@@ -95,7 +95,9 @@ def distribute_blocks(spark: SparkSession, folder: str) -> list[str]:
     """Have every executor, also one that joins later, fetch the blocks in ``folder``. Returns their names."""
     if not files.exists(spark, folder):
         raise FileNotFoundError(folder)
-    names = [name for name in files.list_names(spark, folder) if name.startswith("part-")]
+    parts = (name for name in files.list_names(spark, folder) if name.startswith("part-"))
+    # Spark's first task writes a file even if it has no row.
+    names = [name for name in parts if files.total_bytes(spark, f"{folder}/{name}")]
     for name in names:
         spark.sparkContext.addFile(files.qualified(spark, f"{folder}/{name}"))
     return names
