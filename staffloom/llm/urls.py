@@ -43,7 +43,8 @@ def write_rule_index(rules: DataFrame, folder: str | None = None, rules_per_file
     )
     total, sound = rules.agg(F.count("*"), F.count_if(valid)).first()
     if sound < total:
-        raise ValueError(f"{total - sound} URL rules are not valid, such as {rules.where(~valid.eqNullSafe(True)).first()}")
+        example = rules.where(~valid.eqNullSafe(True)).first()
+        raise ValueError(f"{total - sound} URL rules are not valid, such as {example}")
     # A host's own entry lists how long its rules' paths are, so that a URL tries only those prefixes.
     entries = rules.select(F.concat(host, path).alias("key"), "verdict", F.lit(None).alias("length")).union(
         rules.select(host, F.lit(None), F.octet_length(path))
@@ -106,7 +107,7 @@ def _best_rules(block_names: Sequence[str], addresses: pa.Array) -> list[tuple]:
         for host, slash, rest in parts
     ]
     verdicts = find_entries(blocks, list({key for keys in tries for key in keys}), "verdict")
-    winners = (max(filter(verdicts.get, keys), key=len, default=None) for keys in tries)
+    winners = (max(filter(verdicts.get, keys), key=lambda rule: len(rule.decode()), default=None) for keys in tries)
     return [(winner, verdicts.get(winner)) for winner in winners]
 
 
