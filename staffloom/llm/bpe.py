@@ -55,7 +55,10 @@ def with_token_ids(
 
 
 def with_decoded(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
-    """Add ``decoded``, the bytes that ``token_ids`` of either form stand for; null if they or one is null or unknown."""
+    """Add ``decoded``, the bytes that ``token_ids`` of either form stand for.
+
+    It is null where the ids are null, or one of them is null or unknown.
+    """
     ids, tokens = np.fromiter(ranks.values(), np.int32), pa.array(list(ranks), pa.binary())
     places = np.full(min(ids.max(initial=0), MAX_TOKENS) + 2, -1)
     places[ids] = np.arange(len(ids))

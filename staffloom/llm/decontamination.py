@@ -26,7 +26,6 @@ from staffloom.llm.tasks import distribute_blocks, mapped_block, slices, with_co
 from staffloom.sources.scratch import scratch_folder
 
 BLOCK_BYTES = 4 << 20
-MAX_BENCHMARK_BYTES = 4 << 30
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _FOLDED = bytes.maketrans(
@@ -48,7 +47,7 @@ def with_contamination(
 
     Items with null or repeated ids are searched like any other. An empty benchmark contaminates nothing.
     """
-    item_id = benchmark.schema["item_id"].dataType.simpleString()
+    item_id = dict(benchmark.dtypes)["item_id"]
     match = f"struct<item_id: {item_id}, start: int, item_start: int, length: int>"
     kernel = partial(_contamination, _distributed(benchmark, block_bytes), window)
     searched = with_computed(docs, text_bytes(), f"n_words bigint, n_hit bigint, matches array<{match}>", kernel)
@@ -62,8 +61,8 @@ def longest_matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BL
 
     Gives the ``length`` in words and one of the places: ``doc_id``, ``start`` and ``item_start``.
     """
-    id_types = (table.schema[name].dataType.simpleString() for table, name in ((benchmark, "item_id"), (docs, "doc_id")))
-    schema = "item_id {}, length bigint, doc_id {}, start bigint, item_start bigint".format(*id_types)
+    item_id, doc_id = dict(benchmark.dtypes)["item_id"], dict(docs.dtypes)["doc_id"]
+    schema = f"item_id {item_id}, length bigint, doc_id {doc_id}, start bigint, item_start bigint"
     by_shard = docs.select("doc_id", text_bytes().alias("text")).mapInArrow(
         partial(_longest_by_shard, _distributed(benchmark, block_bytes)), schema
     )
@@ -75,8 +74,6 @@ def _distributed(benchmark: DataFrame, block_bytes: int) -> list[str]:
     """Split the items into words, write them in blocks and send those to the executors."""
     items = benchmark.select("item_id", text_bytes().alias("text")).distinct()
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"A benchmark goes to every executor's disk; split one of over {MAX_BENCHMARK_BYTES} bytes")
 
     def pack(table: pa.Table) -> pa.Table:
         return pa.table({"item_id": table["item_id"], "words": _split(table["text"].to_pylist())})
@@ -142,7 +139,8 @@ def _contamination(block_names: Sequence[str], window: int, texts: pa.Array) ->
         lengths = np.minimum(items.lengths[item], window) + windows - 1
         np.add.at(open_runs, places, 1)
         np.add.at(open_runs, places + lengths, -1)
-        details = zip(block.column("item_id").take(item).to_pylist(), *(a.tolist() for a in (start, item_start, lengths)))
+        item_ids = block.column("item_id").take(item).to_pylist()
+        details = zip(item_ids, start.tolist(), item_start.tolist(), lengths.tolist(), strict=True)
         for number, match in zip(doc, details, strict=True):
             matches[number].append(match)
     hits = np.add.reduceat(np.cumsum(open_runs) > 0, shard.starts, dtype=np.int64)
@@ -173,7 +171,6 @@ def _longest_by_shard(block_names: Sequence[str], batches: Iterator[pa.RecordBat
             by_length = np.argsort(-found.length, kind="stable")[: np.count_nonzero(found.length)]
             best = by_length[np.unique(items.locate(by_length)[0], return_index=True)[1]]
             (item, item_start), (doc, start) = items.locate(best), shard.locate(found.place[best])
-            yield pa.record_batch(
-                [block.column("item_id").take(item), found.length[best], docs.column("doc_id").take(doc), start, item_start],
-                ["item_id", "length", "doc_id", "start", "item_start"],
-            )
+            item_ids, doc_ids = block.column("item_id").take(item), docs.column("doc_id").take(doc)
+            columns = [item_ids, found.length[best], doc_ids, start, item_start]
+            yield pa.record_batch(columns, ["item_id", "length", "doc_id", "start", "item_start"])

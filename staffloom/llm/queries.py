@@ -22,6 +22,19 @@ from staffloom.llm.urls import with_url_verdicts, write_rule_index
 from staffloom.sources.extracts import extract_path
 from staffloom.sources.literals import literal_rows
 
+__all__ = [
+    "benchmark_contamination",
+    "byte_bpe_digests",
+    "compression_quality",
+    "fuzzy_line_dedup",
+    "pii_surrogates",
+    "secret_spans",
+    "simhash_groups",
+    "toxicity_scores",
+    "url_verdicts",
+    "word_piece_counts",
+]
+
 BPE_RANKS_FILE = "byte_bpe_50k.tiktoken"
 WORD_PIECES_FILE = "piece_bpe_32k.model"
 SURROGATE_KEY_SETTING = "spark.staffloom.surrogateSecret"
@@ -100,7 +113,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
     def listed(secrets: Column) -> Column:
-        return F.concat_ws(",", F.transform(secrets, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])))
+        spans = F.transform(secrets, lambda secret: F.concat_ws(":", secret["kind"], secret["start"], secret["end"]))
+        return F.concat_ws(",", spans)
 
     base_kinds = [rule.kind for rule in BASE_RULES]
     return with_secrets(read_corpus_table(spark, folder, "documents")).select(
@@ -137,7 +151,8 @@ def pii_surrogates(spark: SparkSession, folder: str) -> DataFrame:
 
     docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
     replaced = with_surrogates(docs, spark.conf.get(SURROGATE_KEY_SETTING, "trial"))
-    return replaced.select("doc_id", "text", F.size("replacements").cast("bigint").alias("n_replaced"), *map(count_of, KINDS))
+    total = F.size("replacements").cast("bigint").alias("n_replaced")
+    return replaced.select("doc_id", "text", total, *map(count_of, KINDS))
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -66,8 +66,8 @@ def with_surrogates(docs: DataFrame, key: str, given_names: GivenNames = GIVEN_N
     name = unused_name(docs)
     work = F.col(name)
     # Written once, the rows have lasting numbers, and only those with a mention need to be searched and shuffled.
-    any_mention = _mention_pattern(_named_person(given_names))
-    numbered = stored(docs.withColumn(name, F.when(F.col("text").rlike(any_mention), F.monotonically_increasing_id())))
+    any_mention = _mention_pattern(F.lit(_named_person(given_names)))
+    numbered = stored(docs.withColumn(name, F.when(F.rlike("text", any_mention), F.monotonically_increasing_id())))
     affected = numbered.where(work.isNotNull())
     mentions = stored(_mentions(affected.select(work.alias("row"), "text"), given_names))
 
@@ -118,8 +118,8 @@ def _named_person(given_names: GivenNames) -> str:
     return rf"(?=\p{{Lu}})(?:{lead})({_CAPITALISED}(?: {_CAPITALISED})?)"
 
 
-def _mention_pattern(person: str) -> str:
-    return f"{_BEFORE}(?:(?:{'|'.join(PATTERNS.values())}){_AFTER}|{person})"
+def _mention_pattern(person: Column) -> Column:
+    return F.concat(F.lit(f"{_BEFORE}(?:(?:{'|'.join(PATTERNS.values())}){_AFTER}|"), person, F.lit(")"))
 
 
 def _document_pattern(given_names: GivenNames) -> Column:
@@ -128,8 +128,7 @@ def _document_pattern(given_names: GivenNames) -> Column:
     parts = F.array_distinct(F.flatten(F.transform(people, lambda person: F.split(person, " "))))
     spellings = F.flatten(F.transform(parts, lambda part: F.array(part, F.upper(part))))
     longest_first = F.concat_ws("|", F.sort_array(spellings, asc=False), F.lit("(?!)"))
-    start, end = _mention_pattern("(?=\\p{Lu})(?:\0)(?![\\p{L}\\p{N}])").split("\0")
-    return F.concat(F.lit(start), longest_first, F.lit(end))
+    return _mention_pattern(F.concat(F.lit(r"(?=\p{Lu})(?:"), longest_first, F.lit(r")(?![\p{L}\p{N}])")))
 
 
 def _mentions(texts: DataFrame, given_names: GivenNames) -> DataFrame:
@@ -184,7 +183,8 @@ def _drawn(key: str, attempt: int) -> Column:
             return F.when(old == ":", old).otherwise(_picked(F.lit("0123456789abcdef"), seed, place))
 
         def with_check_digit(digits: Column) -> Column:
-            return F.concat(digits, F.pmod(_luhn_sum(value) - _luhn_sum(F.concat(digits, F.lit("0"))), 10).cast("string"))
+            check = F.pmod(_luhn_sum(value) - _luhn_sum(F.concat(digits, F.lit("0"))), 10)
+            return F.concat(digits, check.cast("string"))
 
         account = F.concat(F.left(value, F.lit(1)), redrawn(F.substring(value, 2, F.length(value) - 2)))
         return (
@@ -221,9 +221,8 @@ def _in_layout_of_mention() -> Column:
     old_digits = F.regexp_replace(mention, r"\D", "")
     digits = F.concat(F.left(old_digits, F.length(old_digits) - F.length("value")), surrogate)
     grouped = F.zip_with(F.split(mention, r"\d"), _characters(digits), lambda gap, digit: F.concat_ws("", gap, digit))
-    cased = F.zip_with(
-        _characters(mention), _characters(surrogate), lambda old, new: F.when(old != F.lower(old), F.upper(new)).otherwise(new)
-    )
+    pairs = _characters(mention), _characters(surrogate)
+    cased = F.zip_with(*pairs, lambda old, new: F.when(old != F.lower(old), F.upper(new)).otherwise(new))
     return (
         F.when(F.col("kind").isin(*_GROUPED_DIGITS), F.concat_ws("", grouped))
         .when((mention == F.upper(mention)) & (mention != F.lower(mention)), F.upper(surrogate))

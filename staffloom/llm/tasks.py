@@ -19,6 +19,7 @@ from staffloom.sources import files
 from staffloom.sources.scratch import scratch_folder
 
 SLICE_BYTES = 4 << 20
+MAX_DISTRIBUTED_BYTES = 16 << 30
 
 Kernel = Callable[[pa.Array], Sequence[tuple] | pa.StructArray]
 
@@ -96,8 +97,11 @@ def distribute_blocks(spark: SparkSession, folder: str) -> list[str]:
     if not files.exists(spark, folder):
         raise FileNotFoundError(folder)
     parts = (name for name in files.list_names(spark, folder) if name.startswith("part-"))
+    sizes = {name: files.total_bytes(spark, f"{folder}/{name}") for name in parts}
+    if sum(sizes.values()) > MAX_DISTRIBUTED_BYTES:
+        raise ValueError(f"{folder} would take more than {MAX_DISTRIBUTED_BYTES:,} bytes of every executor's disk")
     # Spark's first task writes a file even if it has no row.
-    names = [name for name in parts if files.total_bytes(spark, f"{folder}/{name}")]
+    names = [name for name, size in sizes.items() if size]
     for name in names:
         spark.sparkContext.addFile(files.qualified(spark, f"{folder}/{name}"))
     return names
