@@ -135,6 +135,12 @@ def summary_after(release: Release, log: DataFrame) -> dict[str, DataFrame]:
     return {"dept_summary": DEPT_SUMMARY.refresh(release.read("dept_summary"), log)}
 
 
+def summary_of_table(state: Snapshot) -> DataFrame:
+    """What the stored summary says of ``employees``, without any changes by which it is ahead of them."""
+    summary, ahead = state.read("dept_summary"), state.published(SUMMARY_AHEAD)
+    return DEPT_SUMMARY.report(summary if ahead is None else DEPT_SUMMARY.refresh(summary, undone(ahead)))
+
+
 def start_summary(release: Release) -> None:
     """Store the department summary of the current employees, unless one is kept already."""
     if not release.has("dept_summary"):

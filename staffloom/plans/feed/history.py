@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from staffloom.functions.text import folded
 from staffloom.operators import windows
-from staffloom.operators.changes import DELETE
+from staffloom.operators.changes import DELETE, unseen
 from staffloom.plans.bookkeeping import STAMP_COLUMNS, employee_feed_log
 from staffloom.sources.scratch import stored
 from staffloom.sources.warehouse import Release, Warehouse
@@ -14,20 +14,25 @@ from staffloom.sources.warehouse import Release, Warehouse
 def salary_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish and return ``salary_periods``: one row per unbroken stretch with the same salary and status.
 
-    History starts with the employees as delivered and follows the feed in the order of commit. ``valid_from`` and
-    ``changed_by`` are null for a period that was already running, and ``valid_to`` for one that still is. Another
-    spelling of a status is no change, while leaving and returning always starts a new period.
+    History starts with the employees as first delivered and follows, in the order of commit, the changes of all
+    deliveries so far, which ``salary_changes`` collects. ``valid_from`` and ``changed_by`` are null for a period that
+    was already running, and ``valid_to`` for one that still is. Another spelling of a status is no change, while
+    leaving and returning always starts a new period.
     """
     return Warehouse(spark, input_dir, output_dir).publish(_write_periods).read("salary_periods")
 
 
 def _write_periods(release: Release) -> None:
     log = employee_feed_log(release.delivered("employee_changes"), ["salary", "status"])
-    changes = log.select("emp_id", "new.*", (F.col("op") != DELETE).alias("employed"), *STAMP_COLUMNS).distinct()
-    # A stored row has no change id, which puts it before all changes.
-    starts = release.last_delivered("employees").select("emp_id", "salary", "status", F.lit(True).alias("employed"))
+    changes = log.select("emp_id", "new.*", (F.col("op") != DELETE).alias("employed"), *STAMP_COLUMNS)
+    fresh = unseen(changes, "change_id", release.published("salary_changes"))
+    if not release.has("salary_changes"):
+        # A stored row has no change id, which puts it before all changes.
+        starts = release.last_delivered("employees").select("emp_id", "salary", "status", F.lit(True).alias("employed"))
+        fresh = fresh.unionByName(starts, allowMissingColumns=True)
+    release.write(append={"salary_changes": fresh})
     state = F.when(F.col("employed"), F.struct("salary", folded("status").alias("status")))
-    events = stored(changes.unionByName(starts, allowMissingColumns=True).withColumn("state", state))
+    events = release.read("salary_changes").withColumn("state", state)
 
     in_commit_order = (["emp_id"], ["change_id"], [])
     compared = windows.with_windows(events, *in_commit_order, previous=windows.lag("state"))

@@ -10,7 +10,6 @@ from staffloom.functions.dates import Period, in_period, periods
 from staffloom.functions.numbers import or_zero
 from staffloom.operators.changes import DELETE, OPS, apply_log, latest_changes, resolve_upserts, upsert
 from staffloom.plans.bookkeeping import (
-    DEPT_SUMMARY,
     MERGED_VERSIONS,
     TABLE_AUDIT,
     catch_up_summary,
@@ -18,6 +17,7 @@ from staffloom.plans.bookkeeping import (
     key_counter,
     next_number,
     start_summary,
+    summary_of_table,
     write_with_audit,
 )
 from staffloom.plans.terms import DELIVERY_CUTOFFS, full_name, pay_band
@@ -82,7 +82,7 @@ def audited_feed_apply(
 
 def _apply_delivery(release: Release, period: Period) -> None:
     start_summary(release)
-    staffed_before = DEPT_SUMMARY.report(release.read("dept_summary")).select("dept_id")
+    staffed_before = summary_of_table(release).select("dept_id")
     first_record = key_counter(release, TABLE_AUDIT).next
     log = _merge_batch(release, period)
 
@@ -90,7 +90,7 @@ def _apply_delivery(release: Release, period: Period) -> None:
     records = release.read(TABLE_AUDIT).where(F.col("audit_id") >= first_record).select("emp_id", "action")
     report = (
         records.join(log.select("emp_id", department.alias("dept_id")), "emp_id")
-        .unionByName(DEPT_SUMMARY.report(release.read("dept_summary")), allowMissingColumns=True)
+        .unionByName(summary_of_table(release), allowMissingColumns=True)
         .unionByName(staffed_before, allowMissingColumns=True)
         .groupBy("dept_id")
         .agg(

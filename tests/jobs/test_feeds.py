@@ -101,7 +101,9 @@ def test_the_merge_resumes_with_the_first_unfinished_batch(spark, awkward_dir, o
     assert Snapshot.of(spark, output_dir).version == 4
 
 
-@pytest.mark.parametrize("job", [feed.dept_summary_refresh, feed.employee_band_refresh, feed.employee_changes_merge])
+@pytest.mark.parametrize(
+    "job", [feed.dept_summary_refresh, feed.employee_band_refresh, feed.employee_changes_merge, feed.salary_history]
+)
 def test_a_later_delivery_needs_only_the_feed_and_may_overlap_the_first(spark, awkward_dir, tmp_path, output_dir, job):
     rows = read_records(awkward_dir, "employee_changes")
     job(spark, write_tables(tmp_path / "first", **stored_tables(awkward_dir), employee_changes=rows[:250]), output_dir)
