@@ -18,7 +18,7 @@ def block_masks(count: int, unit: int = 1) -> list[int]:
 
 
 def pigeonhole_buckets(fingerprints: DataFrame, masks: Sequence[int], max_size: int) -> DataFrame:
-    """Pairs of ``bucket`` and ``fingerprint`` for the distinct values in the column ``fingerprint``.
+    """Put each distinct ``fingerprint`` in some ``bucket`` for every ``block``, which is its number in ``masks``.
 
     Two fingerprints that differ in fewer bits than there are ``masks`` agree on a whole block, so a bucket is
     one value of one block. A bucket of more than ``max_size`` is split by the same argument, with blocks made
@@ -27,7 +27,8 @@ def pigeonhole_buckets(fingerprints: DataFrame, masks: Sequence[int], max_size:
     if max_size < 2 ** (len(masks) - 1):
         raise ValueError(f"{len(masks)} blocks cannot split buckets down to {max_size} fingerprints")
     fingerprint = F.col("fingerprint")
-    members = _by_blocks(fingerprints.withColumn("bucket", F.lit(0)), F.lit(list(masks)).cast("array<bigint>"))
+    unsplit = fingerprints.withColumns({"bucket": F.lit(0), "block": F.lit(None)})
+    members = _by_blocks(unsplit, F.lit(list(masks)).cast("array<bigint>"))
     settled = []
     while True:
         sizes = members.groupBy("bucket").agg(
@@ -42,10 +43,15 @@ def pigeonhole_buckets(fingerprints: DataFrame, masks: Sequence[int], max_size:
         members = stored(_by_blocks(marked.where(F.col("blocks").isNotNull()), F.col("blocks")))
 
 
+def first_equal_block(one: Column, other: Column, masks: Sequence[int]) -> Column:
+    """The number of the first block on which two fingerprints agree, so that a pair is taken from only one."""
+    return F.coalesce(*(F.when(one.bitwiseXOR(other).bitwiseAND(mask) == 0, n) for n, mask in enumerate(masks)))
+
+
 def _by_blocks(members: DataFrame, masks: Column) -> DataFrame:
     value = F.col("fingerprint").bitwiseAND(F.col("mask"))
-    return members.select("bucket", "fingerprint", F.explode(masks).alias("mask")).select(
-        F.xxhash64("bucket", "mask", value).alias("bucket"), "fingerprint"
+    return members.select("bucket", "block", "fingerprint", F.posexplode(masks).alias("number", "mask")).select(
+        F.xxhash64("bucket", "mask", value).alias("bucket"), F.coalesce("block", "number").alias("block"), "fingerprint"
     )
 
 
