@@ -38,20 +38,30 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def with_token_ids(
-    docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, packed: bool = False
+    docs: DataFrame,
+    ranks: Mapping[bytes, int],
+    pattern: str = SPLIT_PATTERN,
+    packed: bool = False,
+    verify: bool = False,
 ) -> DataFrame:
     """Add ``token_ids``: every whole text encoded, each match of ``pattern`` separately and each row by itself.
 
     They are an array or, if ``packed``, the bytes of little-endian 32-bit integers, as training loaders read them.
-    There are no special tokens. Null and empty texts have no ids.
+    There are no special tokens. Null and empty texts have no ids. With ``verify`` the ids are decoded again on the
+    spot, and ``lossless`` says whether that gave the text. It does unless the text is not valid UTF-8.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(ranks, pattern))
+    shared = docs.sparkSession.sparkContext.broadcast((Encoder(ranks), _tokens_by_id(ranks)))
 
     def encode(texts: pa.Array) -> pa.StructArray:
-        ids = pa.array([encoder.value.encode(text) for text in texts.to_pylist()], pa.binary())
-        return pa.StructArray.from_arrays([ids if packed else _unpacked(ids)], ["token_ids"])
+        encoder, tokens = shared.value
+        ids = pa.array([encoder.encode(text) for text in texts.to_pylist()], pa.binary())
+        columns = {"token_ids": ids if packed else _unpacked(ids)}
+        if verify:
+            columns["lossless"] = pc.equal(_decoded(tokens, columns["token_ids"]), texts)
+        return pa.record_batch(columns).to_struct_array()
 
-    return with_computed(docs, text_bytes(), "token_ids binary" if packed else "token_ids array<int>", encode)
+    schema = f"token_ids {'binary' if packed else 'array<int>'}{', lossless boolean' if verify else ''}"
+    return with_computed(docs, text_bytes(), schema, encode)
 
 
 def with_decoded(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
@@ -59,21 +69,29 @@ def with_decoded(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
     It is null where the ids are null, or one of them is null or unknown.
     """
-    ids, tokens = np.fromiter(ranks.values(), np.int32), pa.array(list(ranks), pa.binary())
-    places = np.full(min(ids.max(initial=0), MAX_TOKENS) + 2, -1)
-    places[ids] = np.arange(len(ids))
-    by_id = rows.sparkSession.sparkContext.broadcast(tokens.take(pa.array(places, mask=places < 0)))
+    tokens = rows.sparkSession.sparkContext.broadcast(_tokens_by_id(ranks))
 
     def decode(token_ids: pa.Array) -> pa.StructArray:
-        lists = token_ids if pa.types.is_list(token_ids.type) else _unpacked(token_ids)
-        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy()).astype(np.int32)
-        known = np.minimum(lists.flatten().fill_null(-1).to_numpy().astype(np.uint64), len(by_id.value) - 1)
-        parts = pa.ListArray.from_arrays(offsets, by_id.value.take(known), mask=token_ids.is_null())
-        return pa.StructArray.from_arrays([pc.binary_join(parts, b"")], ["decoded"])
+        return pa.StructArray.from_arrays([_decoded(tokens.value, token_ids)], ["decoded"])
 
     return with_computed(rows, F.col("token_ids"), "decoded binary", decode)
 
 
+def _tokens_by_id(ranks: Mapping[bytes, int]) -> pa.Array:
+    """Unused ids have a null, and so has one more at the end, which stands for all that are out of range."""
+    if max(ranks.values()) >= MAX_TOKENS:
+        raise ValueError(f"A vocabulary goes to every executor and may have at most {MAX_TOKENS} ids")
+    tokens = {rank: token for token, rank in ranks.items()}
+    return pa.array([tokens.get(rank) for rank in range(max(tokens) + 2)], pa.binary())
+
+
+def _decoded(tokens: pa.Array, token_ids: pa.Array) -> pa.Array:
+    lists = token_ids if pa.types.is_list(token_ids.type) else _unpacked(token_ids)
+    offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy()).astype(np.int32)
+    places = np.minimum(lists.flatten().fill_null(-1).to_numpy().astype(np.uint64), len(tokens) - 1)
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.take(places), mask=token_ids.is_null()), b"")
+
+
 def _unpacked(packed: pa.Array) -> pa.ListArray:
     values = packed.fill_null(b"").to_pylist()
     if any(len(value) % 4 for value in values):
@@ -88,8 +106,6 @@ class Encoder:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
-        if max(len(ranks) - 1, *ranks.values()) >= MAX_TOKENS:
-            raise ValueError(f"A vocabulary goes to every executor and may have at most {MAX_TOKENS} ids")
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
         self._pattern = regex.compile(pattern)
 
