@@ -42,13 +42,15 @@ def with_token_ids(
     ranks: Mapping[bytes, int],
     pattern: str = SPLIT_PATTERN,
     packed: bool = False,
+    decode: bool = False,
     verify: bool = False,
 ) -> DataFrame:
     """Add ``token_ids``: every whole text encoded, each match of ``pattern`` separately and each row by itself.
 
     They are an array or, if ``packed``, the bytes of little-endian 32-bit integers, as training loaders read them.
-    There are no special tokens. Null and empty texts have no ids. With ``verify`` the ids are decoded again on the
-    spot, and ``lossless`` says whether that gave the text. It does unless the text is not valid UTF-8.
+    There are no special tokens. Null and empty texts have no ids. The same worker can decode the ids again:
+    ``decode`` adds the bytes as ``decoded``, and ``verify`` adds ``lossless``, whether they are the text. They are
+    unless the text is not valid UTF-8.
     """
     shared = docs.sparkSession.sparkContext.broadcast((Encoder(ranks), _tokens_by_id(ranks)))
 
@@ -56,11 +58,14 @@ def with_token_ids(
         encoder, tokens = shared.value
         ids = pa.array([encoder.encode(text) for text in texts.to_pylist()], pa.binary())
         columns = {"token_ids": ids if packed else _unpacked(ids)}
+        if decode:
+            columns["decoded"] = _decoded(tokens, columns["token_ids"])
         if verify:
             columns["lossless"] = pc.equal(_decoded(tokens, columns["token_ids"]), texts)
         return pa.record_batch(columns).to_struct_array()
 
-    schema = f"token_ids {'binary' if packed else 'array<int>'}{', lossless boolean' if verify else ''}"
+    schema = "token_ids binary" if packed else "token_ids array<int>"
+    schema += (", decoded binary" if decode else "") + (", lossless boolean" if verify else "")
     return with_computed(docs, text_bytes(), schema, encode)
 
 

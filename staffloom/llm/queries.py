@@ -84,8 +84,8 @@ def word_piece_counts(spark: SparkSession, folder: str, *, vocabulary: str = WOR
 def byte_bpe_digests(spark: SparkSession, folder: str, *, ranks_file: str = BPE_RANKS_FILE) -> DataFrame:
     """Encode every document with byte-level BPE and decode it again, giving digests of the ids and the bytes."""
     ranks = bpe.read_ranks(tokenizer_file(ranks_file))
-    encoded = bpe.with_token_ids(read_corpus_table(spark, folder, "documents"), ranks, packed=True)
-    return bpe.with_decoded(encoded, ranks).select(
+    encoded = bpe.with_token_ids(read_corpus_table(spark, folder, "documents"), ranks, packed=True, decode=True)
+    return encoded.select(
         "doc_id",
         F.expr("length(token_ids) DIV 4").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
