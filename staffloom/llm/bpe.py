@@ -52,7 +52,7 @@ def with_token_ids(
     ``decode`` adds the bytes as ``decoded``, and ``verify`` adds ``lossless``, whether they are the text. They are
     unless the text is not valid UTF-8.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((Encoder(ranks), _tokens_by_id(ranks)))
+    shared = docs.sparkSession.sparkContext.broadcast((Encoder(ranks, pattern), _tokens_by_id(ranks)))
 
     def encode(texts: pa.Array) -> pa.StructArray:
         encoder, tokens = shared.value

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from staffloom.llm import bpe, queries
-from tests.llm.support import ODD_TEXTS, in_id_order, write_corpus
+from tests.llm.support import ODD_TEXTS, documents, in_id_order, write_corpus
 from tests.support import bag, frame, read_records
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -50,6 +50,12 @@ def test_any_ranks_give_the_result_of_merging(tokens, text):
     assert bpe.Encoder(ranks).encode_piece(text.encode()) == by_merging(ranks).encode_ordinary(text)
 
 
+def test_the_given_split_pattern_decides_where_merges_stop(spark):
+    docs, ranks = documents(spark, ["a a"]), BYTES | {b"a ": 256, b" a": 257}
+    assert in_id_order(bpe.with_token_ids(docs, ranks), "token_ids") == [[97, 257]]
+    assert in_id_order(bpe.with_token_ids(docs, ranks, pattern=r"\S+\s*|\s+"), "token_ids") == [[256, 97]]
+
+
 def test_ids_that_are_null_or_unknown_decode_to_null(spark):
     rows = frame(spark, "id int, token_ids array<int>", *enumerate([[104, 255], [], None, [104, None], [999], [-1]]))
     assert in_id_order(bpe.with_decoded(rows, BYTES), "decoded") == [b"h\xff", b"", None, None, None, None]
