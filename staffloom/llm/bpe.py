@@ -9,6 +9,7 @@ Bytes are read as Latin-1, one character each, so that an Aho-Corasick automaton
 """
 
 import base64
+import re
 import struct
 from collections.abc import Mapping
 from functools import cached_property
@@ -30,6 +31,18 @@ from staffloom.llm.tasks import Memo, with_computed
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_TOKENS = 1_000_000
 
+# The code points that became letters or digits after Unicode 16. Like tiktoken, the split takes them as other signs.
+_NEWER_CODES = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8
+    16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128
+    1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER = re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _NEWER_CODES)
+# One range rules out most characters before the list is searched.
+_NEWER_CHARACTER = re.compile(f"[{_NEWER[0]}-{_NEWER[-1]}](?<=[{_NEWER}])")
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """The tokens of a ``.tiktoken`` file with their ranks, which are also their ids."""
@@ -116,7 +129,7 @@ class Encoder:
 
     def encode(self, text: bytes) -> bytes:
         """The packed ids of a UTF-8 text."""
-        return b"".join(map(self._packed_ids.__getitem__, self._pattern.findall(text.decode(errors="replace"))))
+        return b"".join(map(self._packed_ids.__getitem__, self._pieces(text.decode(errors="replace"))))
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """The ids of bytes that are not to be split any further."""
@@ -142,6 +155,12 @@ class Encoder:
                 position, token = end, longest[end]
         return [self._ranks[token] for token in chosen]
 
+    def _pieces(self, text: str) -> list[str]:
+        if text.isascii() or not _NEWER_CHARACTER.search(text):
+            return self._pattern.findall(text)
+        masked = _NEWER_CHARACTER.sub("\N{REPLACEMENT CHARACTER}", text)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
         """Matches the tokens that merges can reach. Any other can only stand for a whole piece."""

@@ -43,6 +43,14 @@ def test_long_pieces_and_every_assigned_character_encode_as_in_tiktoken(name):
     assert encoded == by_merging(ranks).encode_ordinary_batch(texts)
 
 
+def test_every_code_point_of_the_first_four_planes_is_split_as_in_tiktoken():
+    # These merges show whether a character is in one piece with a letter or a digit before it.
+    ranks = BYTES | {bytes([lead, byte]): 256 * n + byte for n, lead in enumerate(b"a1", 1) for byte in range(256)}
+    text = "".join(f"a{chr(code)}\n1{chr(code)}\n" for code in (*range(0xD800), *range(0xE000, 0x40000)))
+    encoded = np.frombuffer(bpe.Encoder(ranks).encode(text.encode()), "<u4")
+    assert np.array_equal(encoded, by_merging(ranks).encode_ordinary(text))
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.text("abc", min_size=2, max_size=4), unique=True, max_size=25), st.text("abc", min_size=1))
 def test_any_ranks_give_the_result_of_merging(tokens, text):
