@@ -26,9 +26,20 @@ GENDERED_ENDINGS = (
     "a dóttir ev eva ov ova ová ska ski son а ев ева ин ина ов ова ская ский α ας ης ος ου"
 ).split()
 
-# The consonants and vowels from which new words are made. Letters of any other script are replaced by Latin ones.
+# New words take their letters from these two sets in turn: consonants and vowels, where a script has them.
+# Letters of any other script are replaced by Latin ones.
 ALPHABETS = {
     "Latin": ("bcdfghklmnprstvz", "aeiou"),
     "Cyrillic": ("бвгдзклмнпрстфх", "аеиоу"),
     "Greek": ("βγδζθκλμνπρτφχ", "αειου"),
+    "Armenian": ("բգդզլկմնպսվտր", "աեիո"),
+    "Georgian": ("ბგდვზკლმნრსტ", "აეიოუ"),
+    "Hebrew": ("בגדזחטלסקרשת", "אהוי"),
+    "Arabic": ("بتجحدرسعفقكلمن", "اوي"),
+    "Devanagari": ("कगचजतदपबस", "नमयरलव"),
+    "Thai": ("กขคจชดตทบปพส", "งนมยรลว"),
+    "Hangul": ("강김박서송윤이장정조최한", "민수연영우준지진현호"),
+    "Hiragana": ("かきくさしたちなはまみやゆ", "あいうえおこのり"),
+    "Katakana": ("カキクサシタチナハマミヤユ", "アイウエオコノリ"),
+    "Han": ("王李林周高何田山中石白方", "明文安平美光大春玉青"),
 }

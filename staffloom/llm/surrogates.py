@@ -8,9 +8,10 @@ does, in every document, while collision checks keep different things apart.
 | Kind | What the surrogate keeps |
 |---|---|
 | ``email`` | Punctuation, script, case and the top-level domain |
-| ``phone`` | Country code and grouping |
+| ``phone`` | Country code and grouping; neither area nor exchange starts with 0 or 1 |
+| ``iban`` | Country, grouping and the places of letters; the check digits are right |
 | ``card`` | First digit, grouping, and whether the Luhn check holds |
-| ``ssn`` | Grouping |
+| ``ssn`` | Grouping; area, group and serial are in the ranges that get issued |
 | ``ipv4``, ``ipv6`` | The width of each part; the address is valid |
 | ``name`` | Script, case and gender: a listed given name becomes another, any other keeps a gendered ending |
 """
@@ -31,10 +32,12 @@ GivenNames = Mapping[tuple[str, str], Sequence[str]]
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}"
+_IBAN_COUNTRIES = "AT|BE|BG|CH|CY|CZ|DE|DK|EE|ES|FI|FR|GB|GR|HR|HU|IE|IS|IT|LI|LT|LU|LV|MT|NL|NO|PL|PT|RO|SE|SI|SK"
 PATTERNS = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
     "ipv4": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}",
     "ipv6": rf"(?:{_HEXTET}:){{2}}(?:(?:{_HEXTET}:){{5}}{_HEXTET}|(?:{_HEXTET}:){{0,4}}(?::{_HEXTET}){{1,5}})",
+    "iban": rf"(?:{_IBAN_COUNTRIES})\d\d(?:[A-Z\d]{{11,30}}|(?: [A-Z\d]{{4}}){{2,7}}(?: ?\d{{1,3}})?(?<=\d))",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "card": r"(?<!\d\.)(?:\d{14,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})",
     "phone": (
@@ -49,9 +52,16 @@ _ATTEMPTS_PER_FORMAT = 6
 _MAX_ATTEMPTS = 60
 _ENTITY = ["kind", "value"]
 _GROUPED_DIGITS = ("ssn", "card", "phone")
+# The digits that keep a number valid at these places, whatever stands at the others.
+_SSN_DIGITS = {0: "1234578", 4: "123456789", 8: "123456789"}
+_PHONE_DIGITS = {0: "23456789", 3: "23456789"}
 _BEFORE, _AFTER = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}]|\.\d)"
 _CAPITALISED = r"(?:\p{Lu}')?\p{Lu}\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?(?![\p{L}\p{N}])"
 
+# In a character followed by all alphabets, group 1 is its own alphabet, else Latin for a letter, else itself.
+_CLASSES = [r"\p{N}", *(rf"\p{{Is{script}}}" for script in ALPHABETS)]
+_OWN_ALPHABET = "^(?:" + "|".join(f"{own}.*? (?={own})" for own in _CLASSES) + r"|\p{L}.*? (?=\p{IsLatin}))?(\S+)"
+
 
 def with_surrogates(docs: DataFrame, key: str, given_names: GivenNames = GIVEN_NAMES) -> DataFrame:
     """Replace the personal data in every whole ``text``, and list each ``kind`` and ``surrogate`` in ``replacements``.
@@ -137,10 +147,11 @@ def _mentions(texts: DataFrame, given_names: GivenNames) -> DataFrame:
     found = F.posexplode(F.regexp_extract_all("text", _document_pattern(given_names), 0))
     kinds = (F.when(mention.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in PATTERNS.items())
     digits = F.regexp_replace(mention, r"^\+(?:\d{1,3}(?=\D)|[17]|\d\d)|\D", "")
+    plain = F.replace(F.lower(mention), F.lit(" "))
     return (
         texts.select("row", found.alias("place", "mention"))
         .withColumn("kind", F.coalesce(*kinds, F.lit("name")))
-        .withColumn("value", F.when(F.col("kind").isin(*_GROUPED_DIGITS), digits).otherwise(F.lower(mention)))
+        .withColumn("value", F.when(F.col("kind").isin(*_GROUPED_DIGITS), digits).otherwise(plain))
     )
 
 
@@ -186,6 +197,17 @@ def _drawn(key: str, attempt: int) -> Column:
             check = F.pmod(_luhn_sum(value) - _luhn_sum(F.concat(digits, F.lit("0"))), 10)
             return F.concat(digits, check.cast("string"))
 
+        def with_iban_check(account: Column) -> Column:
+            country = F.left(value, F.lit(2))
+            check = 98 - _modulo_97(F.concat(account, country, F.lit("00")))
+            return F.concat(country, F.lpad(check.cast("string"), 2, "0"), account)
+
+        def restricted(allowed: Mapping[int, str]) -> Column:
+            digits = redrawn(value)
+            for place, alphabet in allowed.items():
+                digits = F.overlay(digits, _picked(F.lit(alphabet), seed, F.lit(place)), place + 1)
+            return digits
+
         account = F.concat(F.left(value, F.lit(1)), redrawn(F.substring(value, 2, F.length(value) - 2)))
         return (
             F.when(kind == "email", keeping(r"\.[^.]+"))
@@ -193,7 +215,9 @@ def _drawn(key: str, attempt: int) -> Column:
             .when(kind == "ipv4", F.concat_ws(".", F.transform(F.split(value, r"\."), octet)))
             .when(kind == "ipv6", F.concat_ws("", F.transform(_characters(value), hex_digit)))
             .when(kind == "card", let(account, with_check_digit))
-            .otherwise(redrawn(value))
+            .when(kind == "iban", let(redrawn(F.substr(value, F.lit(5))), with_iban_check))
+            .when(kind == "ssn", restricted(_SSN_DIGITS))
+            .otherwise(restricted(_PHONE_DIGITS))
         )
 
     return let(_keyed_hash(key, F.concat_ws(":", kind, F.lit(str(attempt)), value)), draw)
@@ -201,16 +225,11 @@ def _drawn(key: str, attempt: int) -> Column:
 
 def _redrawn(text: Column, seed: Column) -> Column:
     """New digits for digits, and for letters alternating consonants and vowels of their script."""
+    alphabets = F.lit([" ".join(["", "0123456789", *letters]) for letters in zip(*ALPHABETS.values(), strict=True)])
 
     def redraw(old: Column, place: Column) -> Column:
-        by_script = {script: F.lit(list(letters))[place % 2] for script, letters in ALPHABETS.items()}
-        alphabet = F.coalesce(
-            F.when(old.rlike(r"\p{N}"), "0123456789"),
-            *(F.when(old.rlike(rf"\p{{Is{script}}}"), letters) for script, letters in by_script.items()),
-            F.when(old.rlike(r"\p{L}"), by_script["Latin"]),
-            old,
-        )
-        return let(alphabet, lambda letters: _picked(letters, seed, place))
+        own = F.regexp_extract(F.concat(old, alphabets[place % 2]), _OWN_ALPHABET, 1)
+        return let(own, lambda letters: _picked(letters, seed, place))
 
     return F.concat_ws("", F.transform(_characters(text), redraw))
 
@@ -220,16 +239,22 @@ def _in_layout_of_mention() -> Column:
     mention, surrogate = F.col("mention"), F.col("surrogate")
     old_digits = F.regexp_replace(mention, r"\D", "")
     digits = F.concat(F.left(old_digits, F.length(old_digits) - F.length("value")), surrogate)
-    grouped = F.zip_with(F.split(mention, r"\d"), _characters(digits), lambda gap, digit: F.concat_ws("", gap, digit))
     pairs = _characters(mention), _characters(surrogate)
     cased = F.zip_with(*pairs, lambda old, new: F.when(old != F.lower(old), F.upper(new)).otherwise(new))
     return (
-        F.when(F.col("kind").isin(*_GROUPED_DIGITS), F.concat_ws("", grouped))
+        F.when(F.col("kind").isin(*_GROUPED_DIGITS), _filled_in(mention, r"\d", digits))
+        .when(F.col("kind") == "iban", _filled_in(mention, r"\S", F.upper(surrogate)))
         .when((mention == F.upper(mention)) & (mention != F.lower(mention)), F.upper(surrogate))
         .otherwise(F.concat_ws("", cased))
     )
 
 
+def _filled_in(layout: Column, slot: str, content: Column) -> Column:
+    """``layout`` with the characters of ``content`` in place of those that match ``slot``."""
+    pieces = F.zip_with(F.split(layout, slot), _characters(content), lambda gap, new: F.concat_ws("", gap, new))
+    return F.concat_ws("", pieces)
+
+
 def _characters(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit("."), 0)
 
@@ -238,6 +263,12 @@ def _picked(alphabet: Column, seed: Column, place: Column) -> Column:
     return F.substring(alphabet, F.pmod(F.xxhash64(seed, place), F.length(alphabet)).cast("int") + 1, 1)
 
 
+def _modulo_97(text: Column) -> Column:
+    """The remainder of the number that ``text`` spells, with the letters standing for 10 to 35."""
+    numbers = F.transform(_characters(text), lambda character: F.conv(character, 36, 10).cast("int"))
+    return F.aggregate(numbers, F.lit(0), lambda rest, one: (rest * F.when(one > 9, 100).otherwise(10) + one) % 97)
+
+
 def _luhn_sum(digits: Column) -> Column:
     def term(digit: Column, place: Column) -> Column:
         return F.when(place % 2 == 0, digit).otherwise(F.translate(digit, "0123456789", "0246813579")).cast("int")

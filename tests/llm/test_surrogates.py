@@ -10,7 +10,7 @@ import regex
 from pyspark.sql import functions as F
 
 from staffloom.llm import queries, surrogates
-from staffloom.llm.names import GIVEN_NAMES
+from staffloom.llm.names import ALPHABETS, GIVEN_NAMES
 from staffloom.llm.surrogates import assign_surrogates, with_surrogates
 from staffloom.session import settings
 from tests.llm.support import ODD_TEXTS, documents, in_id_order, prose
@@ -81,6 +81,27 @@ def test_names_keep_gender_and_script_and_still_refer_to_one_person(spark):
     assert regex.fullmatch(r"\p{Cyrillic}{4}ева \p{Cyrillic}{4}ев \p{Greek}{5}", families)
 
 
+def test_an_address_keeps_its_script(spark):
+    texts = [f"{first[0]}{second[-1] * 4}@example.org" for first, second in ALPHABETS.values()]
+    for script, old, new in zip(ALPHABETS, texts, replaced(spark, texts), strict=True):
+        assert regex.fullmatch(rf"\p{{{script}}}{{5}}@[a-z]{{7}}\.org", new)
+        assert new[:5] != old[:5]
+
+
+def test_bank_accounts_and_personal_numbers_become_valid_ones(spark):
+    accounts = ["DE00 1111 2222 3333 4444 55", "DE00111122223333444455", "GB00 FAKE 1111 2222 3333 44"]
+    numbers = [f"000-00-{number:04d} (000) 000-{number:04d}" for number in range(200)]
+    result = replaced(spark, [f"{account} ONLY" for account in accounts] + numbers)
+    spaced, compact, british = (text.removesuffix(" ONLY") for text in result[:3])
+    assert spaced.replace(" ", "") == compact
+    for old, new in zip(accounts, (spaced, compact, british), strict=True):
+        assert (new[:2], shape(new)) == (old[:2], shape(old))
+        assert new[4:] != old[4:]
+        assert int("".join(str(int(sign, 36)) for sign in new[4:] + new[:4] if sign != " ")) % 97 == 1
+    valid = r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4} \([2-9]\d\d\) [2-9]\d\d-\d{4}"
+    assert all(re.fullmatch(valid, text) for text in result[3:])
+
+
 def test_text_without_personal_data_is_left_alone(spark):
     texts = [*ODD_TEXTS, "On 2024-01-31, version 1.2.3.4.5 cost 3.14159265358979 at 12:30:45 in New York @home"]
     assert replaced(spark, texts) == texts
