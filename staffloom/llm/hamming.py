@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from staffloom.operators.joins import lookup, union_all
 from staffloom.sources.scratch import stored
 
+# A bucket's id ends in its block's number. As the only key of a join, that one long can be sorted by radix.
+_BLOCK_BITS = 6
+
 
 def block_masks(count: int, unit: int = 1) -> list[int]:
     """Cut 64 bits into ``count`` blocks of whole ``unit``-bit pieces. The masks are signed, like Spark's longs."""
@@ -18,7 +21,7 @@ def block_masks(count: int, unit: int = 1) -> list[int]:
 
 
 def pigeonhole_buckets(fingerprints: DataFrame, masks: Sequence[int], max_size: int) -> DataFrame:
-    """Put each distinct ``fingerprint`` in some ``bucket`` for every ``block``, which is its number in ``masks``.
+    """Put each distinct ``fingerprint`` in some ``bucket`` for every block of ``masks``.
 
     Two fingerprints that differ in fewer bits than there are ``masks`` agree on a whole block, so a bucket is
     one value of one block. A bucket of more than ``max_size`` is split by the same argument, with blocks made
@@ -27,7 +30,7 @@ def pigeonhole_buckets(fingerprints: DataFrame, masks: Sequence[int], max_size:
     if max_size < 2 ** (len(masks) - 1):
         raise ValueError(f"{len(masks)} blocks cannot split buckets down to {max_size} fingerprints")
     fingerprint = F.col("fingerprint")
-    unsplit = fingerprints.withColumns({"bucket": F.lit(0), "block": F.lit(None)})
+    unsplit = fingerprints.withColumn("bucket", F.lit(None).cast("bigint"))
     members = _by_blocks(unsplit, F.lit(list(masks)).cast("array<bigint>"))
     settled = []
     while True:
@@ -43,6 +46,11 @@ def pigeonhole_buckets(fingerprints: DataFrame, masks: Sequence[int], max_size:
         members = stored(_by_blocks(marked.where(F.col("blocks").isNotNull()), F.col("blocks")))
 
 
+def block_of(bucket: Column) -> Column:
+    """The number of the block that a bucket stands for, however often it has been split."""
+    return bucket.bitwiseAND((1 << _BLOCK_BITS) - 1)
+
+
 def first_equal_block(one: Column, other: Column, masks: Sequence[int]) -> Column:
     """The number of the first block on which two fingerprints agree, so that a pair is taken from only one."""
     return F.coalesce(*(F.when(one.bitwiseXOR(other).bitwiseAND(mask) == 0, n) for n, mask in enumerate(masks)))
@@ -50,8 +58,9 @@ def first_equal_block(one: Column, other: Column, masks: Sequence[int]) -> Colum
 
 def _by_blocks(members: DataFrame, masks: Column) -> DataFrame:
     value = F.col("fingerprint").bitwiseAND(F.col("mask"))
-    return members.select("bucket", "block", "fingerprint", F.posexplode(masks).alias("number", "mask")).select(
-        F.xxhash64("bucket", "mask", value).alias("bucket"), F.coalesce("block", "number").alias("block"), "fingerprint"
+    block = F.coalesce(block_of(F.col("bucket")), "number")
+    return members.select("bucket", "fingerprint", F.posexplode(masks).alias("number", "mask")).select(
+        F.shiftleft(F.xxhash64("bucket", "mask", value), _BLOCK_BITS).bitwiseOR(block).alias("bucket"), "fingerprint"
     )
 
 
