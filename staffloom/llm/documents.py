@@ -10,9 +10,6 @@ from staffloom.operators.joins import lookup
 from staffloom.operators.skew import HotKeys
 from staffloom.sources.scratch import fits_broadcast
 
-# At most a million longs, however many documents there are.
-_FILTER_BITS = 1 << 26
-
 
 def text_bytes() -> Column:
     """The UTF-8 bytes of ``text``; none if it is null."""
@@ -43,15 +40,6 @@ def with_finding(docs: DataFrame, findings: DataFrame, name: str, origin: DataFr
     return lookup(keyed, unsorted(findings), "document", origin=origin).select("row.*", F.col("finding").alias(name))
 
 
-def texts_likely_among(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Id and text of every ``document`` of ``findings``, and of the few others that a fixed Bloom filter lets by."""
-    own, wanted = (F.pmod(F.xxhash64(column), _FILTER_BITS).cast("int") for column in ("doc_id", "document.doc_id"))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), wanted % 64)
-    words = findings.groupBy(F.shiftright(wanted, 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
-    is_set = (F.shiftright(own, 6) == F.col("word")) & (F.bit_get("bits", own % 64) == 1)
-    return docs.select("doc_id", "text").join(F.broadcast(words), is_set, "left_semi")
-
-
 def unsorted(entries: DataFrame) -> DataFrame:
     """``entries`` as the far smaller side of a join, for which neither side needs to be sorted."""
     return entries if fits_broadcast(entries) else entries.hint("shuffle_hash")

@@ -9,13 +9,17 @@ from staffloom.operators.joins import any_of
 _FIVE_WORDS = r"(?<![^ ])(?=((?:[^ ]++ ){5}))"
 
 
+def allowed_edits(length: Column, min_similarity: float) -> Column:
+    """The most edits that leave two texts similar, if the longer has this ``length``."""
+    return F.floor(length * (1 - F.lit(min_similarity).cast("decimal(7,6)"))).cast("int")
+
+
 def similar_by_edits(one: Column, other: Column, min_similarity: float) -> Column:
     """Whether ``1 - Levenshtein distance / longer length`` is at least ``min_similarity``.
 
     A common start and end don't change the distance and are cut off. The quadratic table is filled only if no cheap
     upper bound on the distance of the rest settles the question.
     """
-    slack = 1 - F.lit(min_similarity).cast("decimal(7,6)")
     rest = _trimmed(_trimmed(F.array(one, other), at_start=True), at_start=False)
 
     def within(allowed: Column, pair: Column) -> Column:
@@ -23,7 +27,7 @@ def similar_by_edits(one: Column, other: Column, min_similarity: float) -> Colum
         exactly = F.call_function("levenshtein", pair[0], pair[1], allowed) >= 0
         return any_of([*(bound <= allowed for bound in bounds), exactly])
 
-    limit = F.floor(F.greatest(F.length(one), F.length(other)) * slack).cast("int")
+    limit = allowed_edits(F.greatest(F.length(one), F.length(other)), min_similarity)
     return let(limit, lambda allowed: let(rest, lambda pair: within(allowed, pair)))
 
 

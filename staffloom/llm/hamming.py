@@ -51,11 +51,6 @@ def block_of(bucket: Column) -> Column:
     return bucket.bitwiseAND((1 << _BLOCK_BITS) - 1)
 
 
-def first_equal_block(one: Column, other: Column, masks: Sequence[int]) -> Column:
-    """The number of the first block on which two fingerprints agree, so that a pair is taken from only one."""
-    return F.coalesce(*(F.when(one.bitwiseXOR(other).bitwiseAND(mask) == 0, n) for n, mask in enumerate(masks)))
-
-
 def _by_blocks(members: DataFrame, masks: Column) -> DataFrame:
     value = F.col("fingerprint").bitwiseAND(F.col("mask"))
     block = F.coalesce(block_of(F.col("bucket")), "number")
