@@ -40,7 +40,7 @@ _LETTER = r"[^\W\d_]"
 _HAS_LETTER = re.compile(_LETTER)
 _SPAN = re.compile(r"\S(?: \S){2,}[,.!?]*(?!\S)|[^ \n]+")
 _DISGUISING_SIGNS = re.escape("".join(LEET) + SPACERS.strip())
-_SIGN_IN_WORD = re.compile(rf"[{_DISGUISING_SIGNS}](?:{_LETTER}|(?<={_LETTER}[0-9$@€])(?!\$\$))")
+_SIGN_IN_WORD = re.compile(rf"[{_DISGUISING_SIGNS}](?:{_LETTER}|(?<={_LETTER}[0-9$@€]))")
 _SPACED_OUT = re.compile(r" \S \S(?<=\S \S \S)(?<!\S\S \S \S)")
 # Java tests listed characters first and far faster than a category.
 _PLAIN_WORD = r"[[abcdefghijklmnopqrstuvwxyz]\p{L}]+"

@@ -25,6 +25,8 @@ DISGUISES = {
     "fooooool": "fool",
     "looooser": "loser",
     "w0rthl333$$": "worthless",
+    "worthle$$$": "worthless",
+    "worthle$$$$$ fool": "worthless fool",
     "stuupid": "stupid",
 }
 
