@@ -6,22 +6,23 @@ the reading with the lowest sum of both costs. All costs are negative natural lo
 """
 
 import re
-from array import array
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 from itertools import groupby
 from math import log
-from zlib import crc32
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from staffloom.llm.documents import text_bytes
-from staffloom.llm.tasks import Memo, for_each, with_computed
+from staffloom.llm.tasks import Memo, distribute_blocks, for_each, mapped_block, with_computed, write_blocks
+from staffloom.sources.scratch import scratch_folder, stored
 
 ORDER = 5
-BUCKETS = 1 << 20
+KEYS_PER_BLOCK = 1 << 20
 
 # The letters that a sign may stand for in leetspeak.
 LEET = {
@@ -34,6 +35,7 @@ SPACERS = " .-_*~/"
 _SUBSTITUTED, _SPACED, _DOUBLED, _STRETCHED, _SIGN = 1.5, 1.0, 5.0, 0.5, 4.0
 _SMOOTHING = 8.0
 _ALPHABET_SIZE = 64
+_SPARK_SEED = 42
 _WORD_START = " " * (ORDER - 1)
 
 _LETTER = r"[^\W\d_]"
@@ -46,10 +48,10 @@ _SPACED_OUT = re.compile(r" \S \S(?<=\S \S \S)(?<!\S\S \S \S)")
 _PLAIN_WORD = r"[[abcdefghijklmnopqrstuvwxyz]\p{L}]+"
 
 
-def fit_character_model(docs: DataFrame) -> "Deobfuscator":
+def fit_character_model(docs: DataFrame, keys_per_block: int = KEYS_PER_BLOCK) -> "Deobfuscator":
     """Count the character n-grams of all words of all texts, each word padded with spaces.
 
-    The counts are added up in ``BUCKETS`` hash buckets, which bounds the model's size without leaving any out.
+    Every n-gram keeps its own count, in sorted blocks that the executors of this session map into memory.
     """
     words = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_PLAIN_WORD), 0)).alias("word"))
     padded = F.concat(F.lit(_WORD_START), "word", F.lit(" "))
@@ -59,17 +61,18 @@ def fit_character_model(docs: DataFrame) -> "Deobfuscator":
     # Each n-gram counts for itself and for its history, which is written with a question mark after it.
     grams = [F.substring("gram", start, ORDER) for start in range(1, ORDER + 1)]
     histories = [F.concat(F.substring("gram", start, ORDER - start), F.lit("?")) for start in range(1, ORDER + 1)]
-    totals = (
+    totals = stored(
         longest.groupBy("gram")
         .agg(F.sum("count").alias("count"))
         .select(F.explode(F.array(*grams, *histories)).alias("key"), "count")
-        .groupBy(F.crc32(F.col("key").cast("binary")) % BUCKETS)
-        .agg(F.sum("count"))
+        .groupBy("key")
+        .agg(F.sum("count").alias("count"))
     )
-    counts = array("f", bytes(4 * BUCKETS))
-    for bucket, count in zip(*totals.toArrow().to_pydict().values(), strict=True):
-        counts[bucket] = count
-    return Deobfuscator(counts)
+    range_bits = (totals.count() // keys_per_block).bit_length()
+    folder = scratch_folder(docs.sparkSession, "character-counts", lasting=True)
+    digests = totals.withColumn("digest", F.shiftrightunsigned(F.xxhash64("key"), 1))
+    write_blocks(digests, F.shiftright("digest", 63 - range_bits), lambda table: table.sort_by("digest"), folder)
+    return Deobfuscator(distribute_blocks(docs.sparkSession, folder))
 
 
 def with_restored_text(docs: DataFrame, deobfuscator: "Deobfuscator") -> DataFrame:
@@ -81,11 +84,25 @@ def with_restored_text(docs: DataFrame, deobfuscator: "Deobfuscator") -> DataFra
 class Deobfuscator:
     """The decoder with its language model."""
 
-    def __init__(self, counts: array):
-        self._counts = counts
+    def __init__(self, block_names: Sequence[str]):
+        self._block_names = block_names
 
     def __reduce__(self) -> tuple:
-        return Deobfuscator, (self._counts,)
+        return Deobfuscator, (self._block_names,)
+
+    def count(self, key: str) -> int:
+        """How often the corpus has an n-gram or a history. It is found by its digest and confirmed by its text."""
+        digest = xxh64_intdigest(key.encode(), _SPARK_SEED) >> 1
+        number = bisect_left(self._blocks, digest, key=lambda block: block[0][-1])
+        if number == len(self._blocks):
+            return 0
+        digests, keys, counts = self._blocks[number]
+        place = bisect_left(digests, digest)
+        while place < len(digests) and digests[place] == digest:
+            if keys[place].as_py() == key:
+                return counts[place]
+            place += 1
+        return 0
 
     def restore(self, text: bytes) -> str:
         """Decode every word, or run of spaced-out characters, in which the channel may have been at work."""
@@ -127,6 +144,16 @@ class Deobfuscator:
                 cost, history = cost + self._surprise(history, " "), _WORD_START
         return history, cost
 
+    @cached_property
+    def _blocks(self) -> list[tuple]:
+        """The digests, keys and counts of each block, in the order of their digests."""
+        blocks = sorted(map(mapped_block, self._block_names), key=lambda block: block["digest"][0].as_py())
+        return [(block["digest"].to_numpy().data, block["key"], block["count"].to_numpy().data) for block in blocks]
+
+    @cached_property
+    def _counts(self) -> Memo:
+        return Memo(self.count)
+
     @cached_property
     def _transitions(self) -> Memo:
         return Memo(lambda step: self.language_cost(step[1], step[0]))
@@ -157,9 +184,9 @@ class Deobfuscator:
         """Each longer history refines the estimate of the shorter one, as far as its counts bear that out."""
         probability = 1 / _ALPHABET_SIZE
         for start in range(len(history), -1, -1):
-            seen = self._counts[crc32(f"{history[start:]}?".encode()) % BUCKETS]
-            followed = self._counts[crc32(f"{history[start:]}{character}".encode()) % BUCKETS]
-            probability = (min(followed, seen) + _SMOOTHING * probability) / (seen + _SMOOTHING)
+            seen = self._counts[f"{history[start:]}?"]
+            followed = self._counts[history[start:] + character]
+            probability = (followed + _SMOOTHING * probability) / (seen + _SMOOTHING)
         return -log(probability)
 
 

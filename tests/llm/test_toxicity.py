@@ -7,7 +7,7 @@ from zlib import crc32
 import pytest
 
 from staffloom.llm import queries
-from staffloom.llm.deobfuscation import lattice, with_restored_text
+from staffloom.llm.deobfuscation import fit_character_model, lattice, with_restored_text
 from staffloom.llm.toxicity import fit_toxicity_model, with_toxicity
 from tests.llm.support import documents, in_id_order, prose, write_corpus
 from tests.support import bag, frame
@@ -51,6 +51,15 @@ def test_viterbi_finds_the_cheapest_of_all_readings(model, span):
     assert decoder.best_reading(span) == (pytest.approx(min(costs)[0]), min(costs)[1])
 
 
+def test_unseen_spellings_never_take_the_counts_of_others(spark):
+    letters = [chr(code) for code in range(0x4E00, 0x5E00)]
+    seen, unseen = letters[:2000], letters[2000:]
+    text = " ".join("".join(Random(seed).choices(seen, k=6)) for seed in range(3000))
+    decoder = fit_character_model(documents(spark, [text]), keys_per_block=20_000)
+    assert len({decoder.language_cost(letter)[1] for letter in unseen}) == 1
+    assert [decoder.count(letter) for letter in letters] == [text.count(letter) for letter in letters]
+
+
 def test_disguised_insults_score_like_plain_ones(spark, model):
     endings = ["", "idiot loser", "1d10t l o s e r", "IDIOOOT l0$er"]
     start = f"{prose(999, 60)} "
