@@ -10,10 +10,12 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffloom.llm import bpe, wordpiece
+from staffloom.llm import bpe, merkle, wordpiece
+from staffloom.llm.collocations import best_collocations, mine_collocations
 from staffloom.llm.compression import with_quality
 from staffloom.llm.decontamination import with_contamination
 from staffloom.llm.lines import drop_repeated_lines
+from staffloom.llm.packing import packed_sequences, token_pieces, with_placements
 from staffloom.llm.secret_scan import BASE_RULES, with_secrets
 from staffloom.llm.simhash import near_duplicate_groups
 from staffloom.llm.surrogates import KINDS, with_surrogates
@@ -26,17 +28,22 @@ __all__ = [
     "benchmark_contamination",
     "byte_bpe_digests",
     "compression_quality",
+    "dataset_manifest",
     "fuzzy_line_dedup",
+    "packed_pieces",
+    "phrase_collocations",
     "pii_surrogates",
     "secret_spans",
     "simhash_groups",
     "toxicity_scores",
+    "training_sequences",
     "url_verdicts",
     "word_piece_counts",
 ]
 
 BPE_RANKS_FILE = "byte_bpe_50k.tiktoken"
 WORD_PIECES_FILE = "piece_bpe_32k.model"
+PACKING_TOKENIZER_FILE, END_OF_DOCUMENT_ID = "word_bpe_49k.json", 1
 SURROGATE_KEY_SETTING = "spark.staffloom.surrogateSecret"
 
 # Host, path and verdict of the default URL policy.
@@ -159,3 +166,37 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Give every document its SimHash and the smallest id in its group of near duplicates."""
     groups = near_duplicate_groups(read_corpus_table(spark, folder, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every document its digest, the roots of its source and of the corpus, and the proof that links them."""
+    return merkle.build_manifest(read_corpus_table(spark, folder, "documents"))
+
+
+def received_text_audit(docs: DataFrame) -> DataFrame:
+    """The manifest of ``docs`` with a digest of each proof, and whether each ``received_text`` leads to its root."""
+    audited, proof = merkle.audit_copy(docs, {"text": "received_text"}), merkle.proof_digest(F.col("proof"))
+    return audited.select("doc_id", "leaf", "subroot", "root", proof.alias("proof_sha256"), "folded_root", "verified")
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Say where every piece of every document goes in the training sequences, with a checksum of its tokens."""
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return with_placements(_document_pieces(spark, folder).select("doc_id", "piece", "start", "length", checksum))
+
+
+def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The tokens of all documents, packed into as few sequences as can be found."""
+    return packed_sequences(with_placements(_document_pieces(spark, folder)))
+
+
+def _document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
+    return token_pieces(docs, tokenizer_file(PACKING_TOKENIZER_FILE), END_OF_DOCUMENT_ID, by_word=True)
+
+
+def phrase_collocations(spark: SparkSession, folder: str, *, per_language: int = 2000) -> DataFrame:
+    """Rank each language's firmest phrases. ``a``, ``l``, ``r`` and ``n`` count a phrase, its parts and all words."""
+    best = best_collocations(mine_collocations(read_corpus_table(spark, folder, "documents")), per_language)
+    counts = {"count": "a", "left_count": "l", "right_count": "r", "lang_words": "n"}
+    return best.select("lang", "rank", "phrase", *counts, "score").withColumnsRenamed(counts)
