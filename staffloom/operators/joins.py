@@ -9,11 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffloom.operators.skew import HotKeys
+from staffloom.session import shuffle_partitions
 from staffloom.sources.scratch import fits_broadcast, stored
 
 _JOIN_HINTS = {"hash": "shuffle_hash", "merge": "merge", "broadcast": "broadcast"}
 MAX_BROADCAST_BYTES = 128 * 2**20
 
+# A tile of a many-to-many join has about this many rows of each side, and so at most some four million pairs.
+TILE_ROWS = 2_000
+
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conditions joined by AND."""
@@ -59,6 +63,36 @@ def lookup(
     return (join_null_safe(rows, entries, keys, how) if null_safe else rows.join(entries, keys, how)).drop("_piece")
 
 
+def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join of two large tables in which any number of rows on both sides may share a key.
+
+    The pairs of a crowded key form a rectangle, which is cut into tiles for different tasks. A row belongs to one strip
+    of its side, and is repeated for each strip of the other side. Both tables are read twice.
+    """
+    sides = {"_left": left, "_right": right}
+    marked = union_all(rows.select(*keys, F.lit(side).alias("_side")) for side, rows in sides.items())
+    counts = [f"{side}_strips" for side in sides]
+    strips = (F.ceil(F.count_if(F.col("_side") == side) / TILE_ROWS).alias(f"{side}_strips") for side in sides)
+    crowded = stored(marked.groupBy(*keys).agg(*strips).where(F.col(counts[0]) * F.col(counts[1]) > 1))
+
+    def tiled(own: str, other: str) -> DataFrame:
+        own_count, other_count = (F.coalesce(f"{side}_strips", F.lit(1)) for side in (own, other))
+        drawn = sides[own].withColumn("_draw", F.xxhash64(F.spark_partition_id(), *sides[own].columns))
+        return (
+            lookup(drawn, crowded, keys, origin=sides[own])
+            .withColumn(f"{own}_strip", F.pmod("_draw", own_count))
+            .withColumn(f"{other}_strip", F.explode(F.sequence(F.lit(0), other_count - 1)))
+            .drop("_draw", *counts)
+        )
+
+    tile = list(keys)
+    if not crowded.isEmpty():
+        left, right, tile = tiled("_left", "_right"), tiled("_right", "_left"), [*keys, "_left_strip", "_right_strip"]
+    # Spark would merge partitions, or broadcast a side, by the size of the rows before they multiply.
+    left, right = (rows.repartition(shuffle_partitions(rows.sparkSession), *tile) for rows in (left, right))
+    return left.join(right.hint("merge"), tile).drop("_left_strip", "_right_strip")
+
+
 def cut_down_for(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """As much of ``table`` as a join with ``batch`` on ``keys`` needs, if that is worth finding out.
 

@@ -1,6 +1,6 @@
 """Projects and who works on them."""
 
-from staffloom.plans.projects.overlaps import double_booked_staff, project_overlap_counts
+from staffloom.plans.projects.overlaps import double_booked_staff, project_overlap_counts, project_promotion_overlaps
 from staffloom.plans.projects.staffing import (
     assignment_roster,
     department_project_budgets,
@@ -13,6 +13,7 @@ __all__ = [
     "department_project_budgets",
     "double_booked_staff",
     "project_overlap_counts",
+    "project_promotion_overlaps",
     "project_staffing",
     "top_project_per_employee",
 ]

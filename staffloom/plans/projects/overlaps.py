@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffloom.operators.joins import lookup
+from staffloom.operators.overlaps import overlap_join
 from staffloom.operators.ranges import overlapping_pairs, with_overlap_counts
 from staffloom.sources.warehouse import read_table, read_tables
 
@@ -21,3 +22,15 @@ def project_overlap_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     projects = read_table(spark, input_dir, "projects")
     counted = with_overlap_counts(projects, "start_date", "end_date", company_overlaps=[], dept_overlaps=["dept_id"])
     return counted.select("project_id", "company_overlaps", "dept_overlaps")
+
+
+def project_promotion_overlaps(spark: SparkSession, input_dir: str, *, open_ended: bool = False) -> DataFrame:
+    """Each project with every promotion that ran during it, and the days that they share.
+
+    With ``open_ended``, one without an end date is still running. An overlap of two such has no end and no days.
+    """
+    projects, promotions = read_tables(spark, input_dir, "projects", "promotions")
+    span = ("start_date", "end_date")
+    pairs = overlap_join(projects.select("project_id", "project_name", *span), promotions, *span, open_ended=open_ended)
+    days = (F.datediff("overlap_end", "overlap_start") + 1).alias("overlap_days")
+    return pairs.select("project_id", "promo_id", "project_name", "promo_name", "overlap_start", "overlap_end", days)
