@@ -6,6 +6,7 @@ from staffloom.plans.orders.sales import (
     daily_order_calendar,
     order_cube,
     orders_in_promotions,
+    orders_without_current_lines,
 )
 
 __all__ = [
@@ -16,4 +17,5 @@ __all__ = [
     "order_reseed",
     "orders_in_promotions",
     "orders_schema_migration",
+    "orders_without_current_lines",
 ]

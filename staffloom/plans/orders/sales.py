@@ -7,6 +7,7 @@ from staffloom.functions.numbers import or_zero
 from staffloom.functions.text import folded
 from staffloom.operators.joins import join_with_strategy
 from staffloom.operators.ranges import range_join
+from staffloom.operators.subqueries import not_in
 from staffloom.sources.warehouse import read_table, read_tables
 
 
@@ -65,3 +66,13 @@ def current_order_lines(spark: SparkSession, input_dir: str, *, strategy: str |
     return join_with_strategy(lines, orders, ["order_id", "version"], strategy).select(
         "order_id", "version", "customer_id", "order_date", "product_id", "quantity", "unit_price"
     )
+
+
+def orders_without_current_lines(spark: SparkSession, input_dir: str, *, null_may_match: bool = True) -> DataFrame:
+    """Orders that certainly have no line of their current version, given that a null version might be any.
+
+    Without ``null_may_match``, a null version matches nothing, which lists the doubtful orders too.
+    """
+    orders, lines = read_tables(spark, input_dir, "customer_orders", "order_items")
+    listed = orders.select("order_id", "version", "customer_id", "status", "amount")
+    return not_in(listed, lines, ["order_id", "version"], null_may_match)

@@ -6,6 +6,7 @@ from staffloom.plans.payroll.comparisons import (
     company_salary_levels,
     nth_highest_salaries,
     paid_below_leads,
+    pay_inversion_counts,
     salary_ranking,
 )
 from staffloom.plans.payroll.departments import (
@@ -14,12 +15,8 @@ from staffloom.plans.payroll.departments import (
     high_paying_departments,
     top_earner_per_department,
 )
-from staffloom.plans.payroll.grades import (
-    department_grade_grid,
-    employee_salary_grades,
-    grade_coverage,
-    grade_rollup,
-)
+from staffloom.plans.payroll.grades import department_grade_grid, employee_salary_grades, grade_coverage, grade_rollup
+from staffloom.plans.payroll.offers import hire_pay_comparison
 from staffloom.plans.payroll.subtotals import headcount_grouping_sets, headcount_pivot, payroll_rollup
 
 __all__ = [
@@ -35,8 +32,10 @@ __all__ = [
     "headcount_grouping_sets",
     "headcount_pivot",
     "high_paying_departments",
+    "hire_pay_comparison",
     "nth_highest_salaries",
     "paid_below_leads",
+    "pay_inversion_counts",
     "payroll_rollup",
     "salary_ranking",
     "top_earner_per_department",

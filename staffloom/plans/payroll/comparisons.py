@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from staffloom.functions.numbers import exact_mean, mean_amount, to_cents
 from staffloom.functions.text import text_in
 from staffloom.operators import windows
+from staffloom.operators.inequalities import Inequality, with_partner_counts
 from staffloom.operators.joins import lookup
 from staffloom.operators.ordering import nth_highest, with_dense_rank
 from staffloom.plans.terms import full_name, is_active, with_grades
@@ -127,3 +128,10 @@ def paid_below_leads(spark: SparkSession, input_dir: str) -> DataFrame:
         F.col("nearest.emp_id").alias("nearest_lead_id"),
         F.col("nearest.salary").alias("nearest_lead_salary"),
     )
+
+
+def pay_inversion_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For each employee, how many colleagues anywhere in the company were hired later and yet earn more."""
+    staff = read_table(spark, input_dir, "employees").select("emp_id", "hire_date", "salary")
+    earns_more, hired_later = Inequality("salary", ">"), Inequality("hire_date", ">")
+    return with_partner_counts(staff, staff, earns_more, hired_later, "later_better_paid")

@@ -102,3 +102,16 @@ def final_plan(rows: DataFrame) -> str:
     """Run ``rows`` and return the physical plan as adaptive execution left it."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def recorded_plans(spark: SparkSession, patch: pytest.MonkeyPatch) -> list[str]:
+    """A list that from now on gets the physical plan of everything that is written, intermediate results included."""
+    plans, kind = [], type(spark.range(0))
+    write = kind.write
+
+    def recording(rows: DataFrame):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write.fget(rows)
+
+    patch.setattr(kind, "write", property(recording))
+    return plans
