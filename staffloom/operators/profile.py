@@ -1,6 +1,7 @@
 """Statistics that describe a table: its columns, its possible keys and its relationships."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,15 +46,71 @@ def estimated_profile(rows: DataFrame) -> DataFrame:
     """Per column ``row_count``, ``null_count`` and ``approx_distinct``, in one scan that shuffles no rows."""
 
     def of_column(name: str) -> Column:
-        hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count("*").alias("row_count"),
             (F.count("*") - F.count(name)).alias("null_count"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS)).alias("approx_distinct"),
+            F.hll_sketch_estimate(_sketch(name)).alias("approx_distinct"),
         )
 
-    return _in_few_parts(rows).agg(F.array(*map(of_column, rows.columns)).alias("lines")).select(F.inline("lines"))
+    return in_few_parts(rows).agg(F.array(*map(of_column, rows.columns)).alias("lines")).select(F.inline("lines"))
+
+
+@dataclass(frozen=True)
+class Statistics:
+    """Statistics of ``columns`` in a stored form that can be merged, so that new rows are added without the old.
+
+    That form is one row: ``row_count`` and, under each column's name, its nulls, its extremes in its own type, and a
+    sketch of its values. A value that several parts have counts once, and the error doesn't grow with their number.
+    """
+
+    columns: Sequence[str]
+
+    def of_rows(self) -> list[Column]:
+        """The aggregates that give the stored form for a table, or for each of its groups."""
+        figures = ((F.count_if(F.isnull(name)), F.min(name), F.max(name), _sketch(name)) for name in self.columns)
+        return self._stored_form(F.count("*"), figures)
+
+    def merge(self, *parts: DataFrame) -> DataFrame:
+        """The stored form of everything that the rows of ``parts``, each in stored form, describe."""
+
+        def merged(own: Column) -> tuple[Column, ...]:
+            sketch = F.hll_union_agg(own["sketch"], allowDifferentLgConfigK=True)
+            return or_zero(F.sum(own["nulls"])), F.min(own["min"]), F.max(own["max"]), sketch
+
+        rows = in_few_parts(union_all(part.select("row_count", *self.columns) for part in parts))
+        return rows.agg(*self._stored_form(or_zero(F.sum("row_count")), (merged(F.col(name)) for name in self.columns)))
+
+    def report(self, statistics: DataFrame) -> DataFrame:
+        """Per column ``row_count``, ``null_count``, ``min_value`` and ``max_value`` as text, ``approx_distinct``."""
+
+        def line(name: str) -> Column:
+            own, rows = F.col(name), F.col("row_count")
+            return F.struct(
+                F.lit(name).alias("column_name"),
+                rows,
+                own["nulls"].alias("null_count"),
+                own["min"].cast("string").alias("min_value"),
+                own["max"].cast("string").alias("max_value"),
+                F.least(F.hll_sketch_estimate(own["sketch"]), rows - own["nulls"]).alias("approx_distinct"),
+            )
+
+        return statistics.select(F.inline(F.array(*map(line, self.columns))))
+
+    def shared_share(self, one: DataFrame, other: DataFrame, column: str) -> float:
+        """About what share of all values of ``column`` occurs in both, going by their stored forms."""
+        estimate = F.hll_sketch_estimate(F.col(column)["sketch"])
+        sizes = [self.merge(*parts).select(estimate).first()[0] for parts in ([one], [other], [one, other])]
+        return (sizes[0] + sizes[1] - sizes[2]) / max(sizes[2], 1)
+
+    def _stored_form(self, row_count: Column, figures: Iterable[Sequence[Column]]) -> list[Column]:
+        fields = ("nulls", "min", "max", "sketch")
+        boxed = (F.struct(*(value.alias(name) for value, name in zip(own, fields, strict=True))) for own in figures)
+        return [row_count.alias("row_count"), *(box.alias(name) for box, name in zip(boxed, self.columns, strict=True))]
+
+
+def _sketch(column: str) -> Column:
+    return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), _SKETCH_BITS)
 
 
 def histogram_bounds(rows: DataFrame, column: str, steps: int, rank_error: float) -> DataFrame:
@@ -67,7 +124,7 @@ def histogram_bounds(rows: DataFrame, column: str, steps: int, rank_error: float
     shares = F.expr(f"array({', '.join(f'{step / steps}D' for step in range(1, steps))})")
     bounds = F.array_append(F.percentile_approx(column, shares, int(1 / rank_error)), F.max(column))
     return (
-        _in_few_parts(rows)
+        in_few_parts(rows)
         .agg(bounds.alias("bounds"))
         .select(F.posexplode("bounds").alias("index", "upper_bound"))
         .select((F.col("index") + 1).alias("step_no"), "upper_bound")
@@ -114,7 +171,7 @@ def cardinality(rows: DataFrame, left: str, right: str, key: Sequence[str] = ())
     return sides.agg(*(or_zero(F.max(name)).alias(name) for name in sides.columns)).withColumn("cardinality", kind)
 
 
-def _in_few_parts(rows: DataFrame) -> DataFrame:
+def in_few_parts(rows: DataFrame) -> DataFrame:
     """One task merges the sketches of all partitions, so their number must not grow with that of the files."""
     spark = rows.sparkSession
     return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))

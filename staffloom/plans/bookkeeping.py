@@ -78,6 +78,16 @@ def next_number(release: Release, name: str) -> int:
     return release.records[name]
 
 
+def delivery_number(release: Release, feed: str, turn: int, news: DataFrame) -> int | None:
+    """The number of the delivery that a period of ``feed`` makes, or None if it makes none.
+
+    ``turn`` counts the periods of a run from 0. In the first run each is a delivery, even an empty one. After that it
+    is one only if it brings ``news``.
+    """
+    counter = f"deliveries/{feed}"
+    return None if release.records.get(counter, 0) > turn and news.isEmpty() else next_number(release, counter)
+
+
 def take_new(release: Release, ledger: str, requests: DataFrame) -> DataFrame:
     """The requests that the table ``ledger`` doesn't list with the same id and content. From now on it does."""
     marked = requests.withColumn("digest", F.xxhash64(F.to_json(F.struct(*requests.columns))))

@@ -1,4 +1,4 @@
-"""Integrity checks and statistics. These only read."""
+"""Integrity checks and statistics."""
 
 from staffloom.plans.quality.constraints import (
     constraint_summary,
@@ -6,6 +6,7 @@ from staffloom.plans.quality.constraints import (
     required_value_check,
     rule_trust_report,
 )
+from staffloom.plans.quality.refresh import order_statistics_refresh
 from staffloom.plans.quality.statistics import (
     employee_column_profile,
     identity_marks,
@@ -15,6 +16,7 @@ from staffloom.plans.quality.statistics import (
 from staffloom.plans.quality.uniqueness import (
     candidate_key_check,
     duplicate_emails,
+    minimal_key_discovery,
     order_item_key_check,
     phone_unique_check,
     relationship_cardinality,
@@ -27,8 +29,10 @@ __all__ = [
     "duplicate_emails",
     "employee_column_profile",
     "identity_marks",
+    "minimal_key_discovery",
     "order_amount_histogram",
     "order_item_key_check",
+    "order_statistics_refresh",
     "phone_unique_check",
     "relationship_cardinality",
     "required_value_check",

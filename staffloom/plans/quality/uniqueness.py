@@ -1,13 +1,16 @@
 """Which columns are unique, and how tables relate to each other."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffloom.operators.joins import union_all
+from staffloom.operators.key_discovery import minimal_keys
 from staffloom.operators.profile import cardinality, key_candidate
 from staffloom.operators.validation import key_defects, shared_values
+from staffloom.session import side_by_side
 from staffloom.sources.schemas import KEYS
 from staffloom.sources.warehouse import Snapshot, read_table
 
@@ -17,6 +20,8 @@ KEY_CANDIDATES = {
     "order_items": [["order_id", "product_id"], ["order_id", "version", "product_id"]],
 }
 
+SEARCHED_TABLES = ("departments", "projects", "emp_projects", "order_items")
+
 # Each relationship with its table and its left and right column.
 RELATIONSHIPS = {
     "employee_detail": ("employee_details", "emp_id", "detail_id"),
@@ -59,6 +64,25 @@ def candidate_key_check(
     )
 
 
+def minimal_key_discovery(spark: SparkSession, input_dir: str, *, tables: Sequence[str] = SEARCHED_TABLES) -> DataFrame:
+    """Every smallest set of columns that tells a table's rows apart, once exact copies count as one row.
+
+    A set that ``has_null`` can be declared unique, but cannot be the primary key.
+    """
+    state = Snapshot.of(spark, input_dir)
+
+    def of_table(table: str) -> DataFrame:
+        return minimal_keys(state.read(table)).select(
+            F.lit(table).alias("table_name"),
+            F.concat_ws(",", "key_columns").alias("key_columns"),
+            F.size("key_columns").alias("column_count"),
+            "has_null",
+            "distinct_rows",
+        )
+
+    return union_all(side_by_side(spark, *(partial(of_table, table) for table in tables)))
+
+
 def relationship_cardinality(
     spark: SparkSession, input_dir: str, *, relationships: Mapping[str, Sequence[str]] = RELATIONSHIPS
 ) -> DataFrame:

@@ -1,15 +1,26 @@
 """Comparing whole tables without a shuffle."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def row_hash(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of a row, in a type in which the hashes of a table can be added up."""
+    # The hash skips nulls, so the flags keep a value from passing for one in another column.
+    return F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20,0)")
+
+
+def checksum(rows: DataFrame) -> str:
+    """A text that is the same for tables with the same rows, in whatever order."""
+    return "{}:{}".format(*rows.agg(F.count("*"), F.sum(row_hash(rows.columns))).first())
+
+
 def same_rows(one: DataFrame, other: DataFrame) -> bool:
     """Whether both hold the same rows equally often, going by row counts and the sums of 64-bit row hashes."""
 
     def signed(rows: DataFrame, sign: int) -> DataFrame:
-        # The hash skips nulls, so the flags keep a value from passing for one in another column.
-        row_hash = F.xxhash64(*one.columns, *map(F.isnull, one.columns))
-        return rows.select(F.lit(sign).alias("rows"), (row_hash.cast("decimal(20,0)") * sign).alias("hashes"))
+        return rows.select(F.lit(sign).alias("rows"), (row_hash(one.columns) * sign).alias("hashes"))
 
     return not any(signed(one, 1).union(signed(other, -1)).agg(F.sum("rows"), F.sum("hashes")).first())

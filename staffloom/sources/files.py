@@ -38,17 +38,21 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
-    """A digest that changes when a data file at or below ``paths`` is added, removed or written anew."""
+def data_files(spark: SparkSession, paths: Iterable[str]) -> list[tuple[str, int, int]]:
+    """The path, size and time of change of each file at or below ``paths`` that Spark would read."""
 
-    def described(system, location) -> Iterator[str]:
+    def below(system, location) -> Iterator[tuple[str, int, int]]:
         for entry in system.listStatus(location) if system.exists(location) else []:
             if not (child := entry.getPath()).getName().startswith(("_", ".")):
-                own = [f"{child.toString()} {entry.getLen()} {entry.getModificationTime()}"]
-                yield from described(system, child) if entry.isDirectory() else own
+                own = [(child.toString(), entry.getLen(), entry.getModificationTime())]
+                yield from below(system, child) if entry.isDirectory() else own
+
+    return sorted(file for path in paths for file in below(*_locate(spark, path)))
 
-    lines = sorted(line for path in paths for line in described(*_locate(spark, path)))
-    return sha256("\n".join(lines).encode()).hexdigest()[:32]
+
+def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A digest that changes when a data file at or below ``paths`` is added, removed or written anew."""
+    return sha256(repr(data_files(spark, paths)).encode()).hexdigest()[:32]
 
 
 def read_text(spark: SparkSession, path: str) -> str:
