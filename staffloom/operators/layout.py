@@ -22,6 +22,7 @@ REBUILD_ABOVE = 30
 
 TARGET_FILE_BYTES = 128 * 2**20
 ROWS_PER_BUCKET = 5_000_000
+_MAX_BLOOM_BYTES = 8 * 2**20
 
 # The keys of a file are compared in runs of 2^20 rows, so that a very large file is spread over tasks.
 _BITS_PER_RUN = 20
@@ -52,6 +53,15 @@ def bucket_count(*tables: DataFrame) -> int:
     return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
 
+def bloom_filter_options(column: str, values_per_file: int) -> dict[str, str]:
+    """The writer's options that give every row group a Bloom filter of ``column``, wrong about once in a hundred."""
+    return {
+        f"parquet.bloom.filter.enabled#{column}": "true",
+        f"parquet.bloom.filter.expected.ndv#{column}": str(max(values_per_file, 1)),
+        "parquet.bloom.filter.max.bytes": str(_MAX_BLOOM_BYTES),
+    }
+
+
 def small_neighbours(files: Iterable[Row], target_bytes: int) -> list[list[Row]]:
     """Groups of ``file_ranges`` to merge: files of under half ``target_bytes`` that follow one another by key.
 

@@ -43,11 +43,15 @@ class ExtractChanged(RuntimeError):
 
 @dataclass(frozen=True)
 class Arranged:
-    """Rows to publish in one folder per value of ``partition_by``, or in ``(count, column)`` buckets."""
+    """Rows to publish in one folder per value of ``partition_by``, or in ``(count, column)`` buckets.
+
+    ``options`` go to the Parquet writer.
+    """
 
     rows: DataFrame
     partition_by: Sequence[str] = ()
     buckets: tuple[int, str] | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
 
 
 @dataclass
@@ -292,7 +296,7 @@ class Release(_JobState):
     def _write_folder(self, table: str, output: Arranged) -> str:
         folder = files.OwnFolder(self.spark, f"{self.root}/tables", table)
         self.written.append(folder)
-        writer = output.rows.write.format("parquet").partitionBy(*output.partition_by)
+        writer = output.rows.write.format("parquet").options(**output.options).partitionBy(*output.partition_by)
         if output.buckets:
             count, column = output.buckets
             writer.bucketBy(count, column).sortBy(column).saveAsTable(_catalog_name(folder.path), path=folder.path)
