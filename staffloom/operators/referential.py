@@ -1,24 +1,30 @@
 """Carrying the delete or the new key of a parent row to the rows that refer to it."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from graphlib import TopologicalSorter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffloom.operators.changes import DELETE, Change, delete_where, log_of, old_rows, update_where
-from staffloom.operators.joins import all_of, lookup
-from staffloom.operators.rules import Action, ForeignKey, Rule, RulesBroken
-from staffloom.operators.validation import Tables
+from staffloom.operators.joins import all_of, any_of, lookup, union_all
+from staffloom.operators.rules import Action, ForeignKey, NotTaken, Rule, RulesBroken, Unique, required
+from staffloom.operators.validation import Tables, require_valid
 from staffloom.sources.scratch import measured, stored
 
 Rules = Mapping[str, Sequence[Rule]]
 
+_NEW = "_new"
+
+
+def foreign_keys(rules: Rules) -> list[tuple[str, ForeignKey]]:
+    """Every foreign key, behind the name of its table."""
+    return [(table, rule) for table, own in rules.items() for rule in own if isinstance(rule, ForeignKey)]
+
 
 def foreign_keys_to(parent: str, rules: Rules) -> Iterator[tuple[str, ForeignKey]]:
     """The tables that refer to ``parent``, each with the foreign key by which it does."""
-    for table, own in rules.items():
-        yield from ((table, rule) for rule in own if isinstance(rule, ForeignKey) and rule.parent == parent)
+    return ((table, link) for table, link in foreign_keys(rules) if link.parent == parent)
 
 
 def referring_rows(child: DataFrame, link: ForeignKey, parents: DataFrame) -> DataFrame:
@@ -53,23 +59,74 @@ def delete_with_actions(tables: Tables, rules: Rules, table: str, keys: DataFram
     return state.changes
 
 
-def rekey_with_actions(tables: Tables, rules: Rules, table: str, key: str, new_keys: DataFrame) -> dict[str, Change]:
+def rekey_with_actions(
+    tables: Tables, rules: Rules, table: str, key: str | Sequence[str], new_keys: DataFrame
+) -> dict[str, Change]:
     """Give rows of ``table`` new keys, all at once, and follow every foreign key's ``on_update``.
 
-    ``new_keys`` has one row per changed ``key`` with its ``new_key``, and must leave the keys unique.
+    ``new_keys`` has one row per changed ``key`` with its ``new_key``, which for a list of columns is a struct of them.
+    It must leave the keys unique. Where a foreign key is part of a key that others refer to, the change runs on, to any
+    depth, and only the changed keys are passed down. Each row is matched by the values that it had before, so keys can
+    be swapped, and a table that the change reaches by several ways is still changed once.
+
+    The result has a change for each table reached. ``RulesBroken`` is raised if a row that is not to follow refers to a
+    changed key, or a default would name no parent.
     """
+    moves, passed_on = {table: [_as_moves(key, new_keys)]}, []
+    for child, link in _update_order(table, _as_moves(key, new_keys).columns, rules):
+        changed = stored(_changed_keys(_moved(tables(link.parent), moves[link.parent]).log, link))
+        passed_on.append((child, link, changed.select(*link.columns).toDF(*link.columns.values())))
+        if link.on_update in (Action.SET_NULL, Action.SET_DEFAULT):
+            value = F.lit(link.default if link.on_update == Action.SET_DEFAULT else None)
+            changed = changed.withColumn(_NEW, F.struct(*(value.alias(name) for name in link.columns)))
+        if link.on_update != Action.NO_ACTION:
+            moves.setdefault(child, []).append(changed)
     state = _State(tables)
-    state.add(table, _replace_key(tables(table), key, new_keys))
-    for child, link in foreign_keys_to(table, rules):
-        (column,) = link.columns
-        if link.on_update == Action.CASCADE:
-            state.add(child, _replace_key(state.read(child), column, new_keys.withColumnRenamed(key, column)))
-        elif link.on_update != Action.NO_ACTION:
-            state.add(child, _detach(state.read(child), link, link.on_update, _as_child_keys(new_keys, link)))
-        _require_intact(state, child, link, link.on_update, new_keys)
+    for reached, own in moves.items():
+        state.add(reached, _moved(tables(reached), own))
+    for child, link, vacated in passed_on:
+        _require_intact(state, child, link, link.on_update, vacated)
     return state.changes
 
 
+def require_usable_keys(rows: DataFrame, key: str | Sequence[str], new_keys: DataFrame) -> None:
+    """Raise ``RulesBroken`` if ``new_keys`` change a key twice, or give it a null or a value that another will have."""
+    moves = _as_moves(key, new_keys)
+    columns = moves.drop(_NEW).columns
+    new = {f"{_NEW}_{name}": name for name in columns}
+    checks = [
+        Unique("changed_twice", columns),
+        required("null_key", *new),
+        Unique("given_twice", list(new)),
+        NotTaken("key_in_use", "unchanged", new),
+    ]
+    flat = moves.select(*columns, *(F.col(_NEW)[name].alias(alias) for alias, name in new.items()))
+    require_valid(flat, checks, columns, lambda _: rows.join(moves, columns, "left_anti"))
+
+
+def require_no_new_orphans(before: Mapping[str, DataFrame], tables: Tables, rules: Rules) -> None:
+    """Raise ``RulesBroken`` if a row of ``tables`` has lost its parent. ``before`` has the changed ones as they were.
+
+    Rows that had no parent before may stay without one. One that a new key happens to adopt makes up for no other.
+    """
+
+    def growth(child: str, link: ForeignKey) -> DataFrame:
+        columns, parents = list(link.columns), _as_child_keys(tables(link.parent), link)
+
+        def orphans(rows: DataFrame, known: DataFrame, sign: int) -> DataFrame:
+            counted = rows.select(*columns).dropna().groupBy(*columns).agg((F.count("*") * sign).alias("_rows"))
+            return counted.join(known, columns, "left_anti")
+
+        ever = parents.union(_as_child_keys(before[link.parent], link)) if link.parent in before else parents
+        both = orphans(tables(child), parents, 1).union(orphans(before.get(child, tables(child)), ever, -1))
+        return both.agg(F.lit(f"{child}.{link.name}").alias("rule"), F.sum("_rows").alias("rows"))
+
+    links = foreign_keys(rules)
+    touched = [growth(child, link) for child, link in links if child in before or link.parent in before]
+    if broken := touched and union_all(touched).where(F.col("rows") > 0).collect():
+        raise RulesBroken(", ".join(f"{rule} ({rows} new orphans)" for rule, rows in broken))
+
+
 class _State:
     """The tables with the changes made so far."""
 
@@ -115,9 +172,55 @@ def _detach(rows: DataFrame, link: ForeignKey, action: Action, keys: DataFrame)
     return update_where(_marked(rows, keys), F.col("_hit"), dict.fromkeys(link.columns, value), rows.columns)
 
 
-def _replace_key(rows: DataFrame, column: str, new_keys: DataFrame) -> Change:
-    joined = lookup(rows, new_keys.select(column, F.col("new_key").alias("_new_key")), column)
-    return update_where(joined, F.col("_new_key").isNotNull(), {column: F.col("_new_key")}, rows.columns)
+def _update_order(table: str, key: Sequence[str], rules: Rules) -> list[tuple[str, ForeignKey]]:
+    """The foreign keys that a change of ``key`` reaches, each after those that change what it refers to.
+
+    A table may refer to itself, but keys that change one another in a circle are an error.
+    """
+    links = foreign_keys(rules)
+
+    def referring_to(parent: str, columns: Iterable[str]) -> set[int]:
+        own = (number for number, (_, link) in enumerate(links) if link.parent == parent)
+        return {number for number in own if not set(columns).isdisjoint(links[number][1].columns.values())}
+
+    causes: dict[int, set[int]] = {number: set() for number in referring_to(table, key)}
+    pending = list(causes)
+    while pending:
+        child, link = links[cause := pending.pop()]
+        if link.on_update != Action.NO_ACTION:
+            for number in referring_to(child, link.columns) - {cause}:
+                if number not in causes:
+                    pending.append(number)
+                causes.setdefault(number, set()).add(cause)
+    return [links[number] for number in TopologicalSorter(causes).static_order()]
+
+
+def _as_moves(key: str | Sequence[str], new_keys: DataFrame) -> DataFrame:
+    """Moves are the old values of some columns, beside a struct of their new ones."""
+    if isinstance(key, str):
+        return new_keys.select(key, F.struct(F.col("new_key").alias(key)).alias(_NEW))
+    return new_keys.select(*key, F.col("new_key").alias(_NEW))
+
+
+def _changed_keys(log: DataFrame, link: ForeignKey) -> DataFrame:
+    """The moves that the ``log`` of a parent means for the columns of ``link``."""
+
+    def key_in(image: str) -> Column:
+        return F.struct(*(F.col(image)[theirs].alias(own) for own, theirs in link.columns.items()))
+
+    keys = log.select(key_in("old").alias("old"), key_in("new").alias(_NEW))
+    return keys.where(F.col("old") != F.col(_NEW)).distinct().select("old.*", _NEW)
+
+
+def _moved(rows: DataFrame, moves: Sequence[DataFrame]) -> Change:
+    """Apply all ``moves`` to the values that ``rows`` have now. Where two set one column, the first decides."""
+    joined, values, hits = rows, {}, []
+    for number, move in reversed(list(enumerate(moves))):
+        columns, new = move.drop(_NEW).columns, F.col(f"{_NEW}_{number}")
+        joined = lookup(joined, move.withColumnRenamed(_NEW, f"{_NEW}_{number}"), columns, origin=rows)
+        hits.append(new.isNotNull())
+        values |= {name: F.when(hits[-1], new[name]).otherwise(values.get(name, F.col(name))) for name in columns}
+    return update_where(joined, any_of(hits), values, rows.columns)
 
 
 def _require_intact(state: _State, child: str, link: ForeignKey, action: Action, vacated: DataFrame) -> None:

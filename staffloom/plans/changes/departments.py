@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,9 @@ from staffloom.operators.referential import delete_with_actions, referring_rows,
 from staffloom.operators.rules import Action, ForeignKey, NotTaken, RulesBroken, required
 from staffloom.operators.validation import with_broken_rules
 from staffloom.plans.bookkeeping import summary_after, take_new
-from staffloom.plans.staff_rules import FK_DEPT, FK_PROJECT
+from staffloom.plans.changes.rekeying import write_confirmed
+from staffloom.plans.staff_rules import FK_DEPT, FK_PROJECT, NUMBERED_PROJECT_RULES
+from staffloom.session import side_by_side
 from staffloom.sources.schemas import KEYS
 from staffloom.sources.scratch import stored
 from staffloom.sources.warehouse import Release, Warehouse
@@ -196,7 +199,8 @@ def _renumber(release: Release, on_update: Action) -> None:
     granted, refused = _settle_renumbers(release)
     new_keys = granted.select("dept_id", F.col("to_dept_id").alias("new_key"))
     link = replace(FK_DEPT, on_update=on_update)
-    changes = rekey_with_actions(release.read, dict.fromkeys(_CHILDREN, [link]), "departments", "dept_id", new_keys)
+    links = dict.fromkeys(_CHILDREN, [link]) | (NUMBERED_PROJECT_RULES if release.has("numbered_projects") else {})
+    changes = rekey_with_actions(release.read, links, "departments", "dept_id", new_keys)
 
     new_key = F.col("new_key")
     follows = (F.col("table_name") == "departments") | F.lit(on_update == Action.CASCADE)
@@ -210,6 +214,49 @@ def _renumber(release: Release, on_update: Action) -> None:
     )
 
 
+def renumber_with_project_keys(warehouse: Warehouse, projects: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Give departments their requested keys, carry those into their projects' keys, and these on to the assignments.
+
+    ``projects`` have the key ``dept_id`` and ``project_no``, by which ``assignments`` refer to them. They are published
+    with ``departments`` as ``numbered_projects`` and ``numbered_assignments``, once all are confirmed to have no new
+    orphan, and later runs go on from those. The folder's employees and plain projects follow too. Returns
+    ``key_cascade_effects``, the old and new department of each row of the first three tables.
+    """
+    given = dict(zip(NUMBERED_PROJECT_RULES, (projects, assignments), strict=True))
+    published = warehouse.publish_once("renumber_with_project_keys", partial(_renumber_chain, given=given), _FOLLOWS)
+    return published.read("key_cascade_effects")
+
+
+def _renumber_chain(release: Release, given: Mapping[str, DataFrame]) -> None:
+    granted, refused = _settle_renumbers(release)
+    unpublished = {table: rows for table, rows in given.items() if not release.has(table)}
+    links = NUMBERED_PROJECT_RULES | dict.fromkeys(filter(release.paths, _CHILDREN), [FK_DEPT])
+
+    def remembering(table: str) -> DataFrame:
+        rows = unpublished[table] if table in unpublished else release.read(table)
+        return rows.withColumn("old_dept_id", F.col("dept_id"))
+
+    new_keys = granted.select("dept_id", F.col("to_dept_id").alias("new_key"))
+    changes = rekey_with_actions(remembering, links, "departments", "dept_id", new_keys)
+
+    def effects(table: str, shown_as: str) -> DataFrame:
+        old_key = ("old_dept_id" if column == "dept_id" else column for column in KEYS[shown_as])
+        return changes[table].after.select(
+            F.lit(shown_as).alias("table_name"),
+            F.concat_ws(":", *old_key).alias("row_key"),
+            (F.col("project_no") if table in given else F.lit(None)).cast("bigint").alias("project_no"),
+            "old_dept_id",
+            F.col("dept_id").alias("new_dept_id"),
+        )
+
+    report = union_all(map(effects, ("departments", *given), ("departments", "projects", "emp_projects")))
+    side_by_side(
+        release.spark,
+        lambda: write_confirmed(release, links, changes, unpublished),
+        lambda: release.write({"key_cascade_effects": report, "renumbers_refused": refused}),
+    )
+
+
 def _settle_renumbers(release: Release) -> tuple[DataFrame, DataFrame]:
     """The renumber requests that are granted, and the others with their ``broken_rules``.
 

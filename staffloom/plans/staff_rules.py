@@ -47,3 +47,10 @@ RULES: dict[str, tuple[Rule, ...]] = {
     ),
     "emp_projects": (one_of("chk_role", "role", *PROJECT_ROLES), FK_EMP, FK_PROJECT),
 }
+
+# Where projects are numbered within their department, its key is part of theirs, and assignments refer to both.
+PROJECT_KEY = {"dept_id": "dept_id", "project_no": "project_no"}
+NUMBERED_PROJECT_RULES: dict[str, tuple[Rule, ...]] = {
+    "numbered_projects": (FK_DEPT,),
+    "numbered_assignments": (ForeignKey("fk_project", "numbered_projects", PROJECT_KEY, on_update=Action.CASCADE),),
+}
