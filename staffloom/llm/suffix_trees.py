@@ -30,11 +30,12 @@ MAX_CELLS = 1 << 24
 # The signs that end a piece of text. No phrase reaches across one.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 
-_CELLS_PER_BUDGET = 32
+_CELLS_PER_BUDGET, _CELLS_PER_BLOCK = 32, 4096
 _SPACE, _BREAK = ord(" "), ord("\n")
 _NORMAL_BYTES = bytes(range(256)).lower().translate(bytes.maketrans(PIECE_ENDS + b"\t", b"\n" * len(PIECE_ENDS) + b" "))
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _TOO_LARGE = -1
+_BLOCKS = "first bigint, sizes binary"
 _BUNDLES = "group int, lang binary, words binary, counts binary"
 _NODES = "lang binary, phrase binary, n_words int, count bigint"
 
@@ -103,12 +104,24 @@ def _cell_sizes(texts: DataFrame, plan: Partitioning) -> np.ndarray:
         for suffixes in _suffixes_of(batches, length):
             waiting = np.flatnonzero(suffixes.groups(shared.value) == _TOO_LARGE)
             np.add.at(sizes, suffixes.cells(waiting, length, cells), 1)
-        yield pa.record_batch({"cell": np.flatnonzero(sizes), "size": sizes[sizes > 0]})
+        yield _in_blocks(sizes)
 
-    counted = texts.mapInArrow(count, "cell bigint, size bigint").groupBy("cell").sum("size").toArrow()
-    shared.destroy()
+    counted = texts.mapInArrow(count, _BLOCKS).repartition("first")
+    totals = counted.mapInArrow(lambda blocks: iter([_in_blocks(_added_up(blocks, cells))]), _BLOCKS)
+    return _added_up(totals.toArrow().to_batches(), cells)
+
+
+def _in_blocks(sizes: np.ndarray) -> pa.RecordBatch:
+    """Every task counts into nearly every cell, so a row for each would grow with the square of the corpus."""
+    firsts = [first for first in range(0, len(sizes), _CELLS_PER_BLOCK) if sizes[first:][:_CELLS_PER_BLOCK].any()]
+    blocks = [zstandard.compress(sizes[first:][:_CELLS_PER_BLOCK].tobytes(), level=1) for first in firsts]
+    return pa.record_batch({"first": pa.array(firsts, pa.int64()), "sizes": pa.array(blocks, pa.binary())})
+
+
+def _added_up(batches: Iterable[pa.RecordBatch], cells: int) -> np.ndarray:
     sizes = np.zeros(cells, np.int64)
-    sizes[counted[0].to_numpy()] = counted[1].to_numpy()
+    for block in (block for batch in batches for block in batch.to_pylist()):
+        sizes[block["first"] :][:_CELLS_PER_BLOCK] += np.frombuffer(zstandard.decompress(block["sizes"]), np.int64)
     return sizes
 
 
