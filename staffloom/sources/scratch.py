@@ -51,6 +51,19 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def briefly_stored(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``stored``, for a large result that is removed when the block ends. What the block stores stays."""
+    made: list[OwnFolder] = []
+    try:
+        with _noting_folders(made):
+            read_back = stored(rows)
+        yield read_back
+    finally:
+        for folder in made:
+            folder.remove()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark, from the size of the files behind ``rows``, would broadcast them in a join."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -70,10 +83,18 @@ def measured(rows: DataFrame) -> DataFrame:
 def scratch_scope() -> Iterator[None]:
     """Remove the results stored inside the block when it ends, so that a long run leaves none behind."""
     made: list[OwnFolder] = []
+    try:
+        with _noting_folders(made):
+            yield
+    finally:
+        for folder in made:
+            folder.remove()
+
+
+@contextmanager
+def _noting_folders(made: list[OwnFolder]) -> Iterator[None]:
     token = _SCOPE.set(made)
     try:
         yield
     finally:
         _SCOPE.reset(token)
-        for folder in made:
-            folder.remove()
