@@ -85,8 +85,7 @@ def merged_files(rows: DataFrame, groups: Sequence[Sequence[Row]], key: str) ->
     """The rows of the grouped files, ready to be written as one sorted file per group. No other file is read."""
     numbers = [(file.file_path, number) for number, group in enumerate(groups) for file in group]
     small = rows.sparkSession.read.schema(rows.schema).parquet(*(unquote(path) for path, _ in numbers))
-    # One short row per file, which is no more than Spark itself holds to plan the scan.
-    group_of_file = F.broadcast(literal_rows(rows.sparkSession, numbers, "_file string, _group int"))
+    group_of_file = literal_rows(rows.sparkSession, numbers, "_file string, _group int")
     grouped = small.withColumn("_file", F.col("_metadata.file_path")).join(group_of_file, "_file").drop("_file")
     return grouped.repartitionById(len(groups), "_group").sortWithinPartitions(key).drop("_group")
 

@@ -1,6 +1,7 @@
 """Measuring how far stored tables have fallen out of key order, and tidying them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from functools import partial
 from urllib.parse import unquote
 
@@ -22,6 +23,7 @@ from staffloom.operators.layout import (
     with_disorder,
 )
 from staffloom.session import settings, side_by_side
+from staffloom.sources.files import qualified
 from staffloom.sources.literals import literal_rows
 from staffloom.sources.scratch import stored
 from staffloom.sources.warehouse import Arranged, Release, Snapshot, Warehouse
@@ -90,7 +92,7 @@ def orders_purge_and_compact(
     takes the place of the published table. See ``tidy_table`` for the options and for the report on the files.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    warehouse.publish_once("orders_purge", _purge, ["customer_orders"])
+    warehouse.publish_once("orders_purge", partial(_purge, target_bytes=target_bytes), ["customer_orders"])
     tidy_table(warehouse, "customer_orders", "order_id", action, target_bytes)
     return (
         warehouse.read("customer_orders")
@@ -104,8 +106,8 @@ def tidy_table(
 ) -> DataFrame:
     """Tidy the files of any table, such as one to which many small batches were appended.
 
-    ``action`` may be 'REORGANIZE' to merge small neighbouring files up to ``target_bytes`` and leave the others
-    where they are, 'REBUILD' to sort the whole table by ``key``, or 'OK' to leave it. By default the measured
+    ``action`` may be 'REORGANIZE' to merge small neighbouring files up to ``target_bytes`` without sorting the
+    others, 'REBUILD' to sort the whole table by ``key``, or 'OK' to leave it. By default the measured
     disorder decides. The new files are published only with their rows confirmed unchanged. Returns
     ``<table>_upkeep``, the files and disorder before and after.
     """
@@ -119,13 +121,37 @@ def _order_id_range() -> list[Column]:
     return [F.min("order_id").alias("min_order_id"), F.max("order_id").alias("max_order_id")]
 
 
-def _purge(release: Release) -> None:
+def _file_by_file(spark: SparkSession) -> AbstractContextManager:
+    """Spark packs small files into tasks by size, which would mix distant keys. At this cost each is read alone."""
+    return settings(spark, {"spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes")})
+
+
+def _purge(release: Release, target_bytes: int) -> None:
+    """Small and large files go to separate folders, so that merging the former need not copy the latter."""
     release.take_newer_extract("customer_orders")
-    change = delete_where(release.read("customer_orders"), text_in("status", "cancelled"))
-    # Spark packs small files into tasks by size, which would mix distant keys. At this cost each is read alone.
-    task_bytes = release.spark.conf.get("spark.sql.files.maxPartitionBytes")
-    with settings(release.spark, {"spark.sql.files.openCostInBytes": task_bytes}):
-        release.write({"customer_orders": change.after})
+    orders, is_small = release.read("customer_orders"), F.col("_metadata.file_size") * 2 < target_bytes
+    parts = (delete_where(orders.where(size), text_in("status", "cancelled")).after for size in (is_small, ~is_small))
+    with _file_by_file(release.spark):
+        release.rewrite("customer_orders", *parts)
+
+
+def _reorganize(release: Release, table: str, key: str, listing: Sequence[Row], target_bytes: int) -> None:
+    """Merge small neighbours. A folder without any stays as it is, and other folders' other files are copied."""
+    spark, rows = release.spark, release.read(table)
+    if not (groups := small_neighbours(listing, target_bytes)):
+        return
+    paths = {file: qualified(spark, unquote(file.file_path)) for file in listing}
+    merged = {paths[file] for group in groups for file in group}
+    kept, copied = [], []
+    for folder in release.paths(table):
+        own = {path for path in paths.values() if f"{path}/".startswith(f"{folder}/")}
+        if own & merged:
+            copied += own - merged
+        else:
+            kept.append(folder)
+    copies = [spark.read.schema(rows.schema).parquet(*copied)] if copied else []
+    with _file_by_file(spark):
+        release.rewrite(table, merged_files(rows, groups, key), *copies, kept=kept)
 
 
 def _condition(assessed_files: DataFrame) -> Row:
@@ -144,10 +170,10 @@ def _tidy(release: Release, table: str, key: str, action: str | None, target_byt
     action = action or before.advice
     if action == "REBUILD":
         # The hash spreads the rows of a key that is far from unique over several files.
-        release.rewrite(table, clustered(rows, [key, F.xxhash64(*rows.columns)]), kept=[])
-    elif action == "REORGANIZE" and (groups := small_neighbours(listing := ranges.collect(), target_bytes)):
-        untouched = set(listing).difference(*groups)
-        release.rewrite(table, merged_files(rows, groups, key), sorted(unquote(file.file_path) for file in untouched))
+        release.rewrite(table, clustered(rows, [key, F.xxhash64(*rows.columns)]))
+    elif action == "REORGANIZE":
+        # One row per file, which is no more than Spark itself holds to plan a scan.
+        _reorganize(release, table, key, ranges.collect(), target_bytes)
     if release.paths(table) != paths:
         after, _ = side_by_side(
             release.spark,

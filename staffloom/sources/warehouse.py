@@ -1,21 +1,22 @@
 """Publishing a job's tables to an output folder, all together and only once.
 
-Parquet files cannot change in place, so a job writes each table to a new folder and then adds one small
-JSON manifest that names the current folders of every table. Readers follow the newest manifest. They see
-all of a job's tables or none, a stopped job leaves the earlier state as it was, and nothing is overwritten.
+Parquet files cannot change in place, so a job writes each table to a new folder and then adds a commit marker that
+names the current folders of every table. Readers follow the newest marker. They see all of a job's tables or none, a
+stopped job leaves the earlier state as it was, and nothing is overwritten or removed.
 
     <output>/_releases/00000007.json
     <output>/tables/employees-<random name>/part-*.parquet
 
-One job at a time may publish to an output folder.
+What has been done before is kept in ordinary tables, such as ``finished_runs`` and ``extract_origins``. One job at a
+time may publish to an output folder.
 """
 
 import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from copy import deepcopy
-from dataclasses import asdict, dataclass, field
-from functools import partial
+from dataclasses import dataclass, field
+from functools import cached_property, partial
 from typing import Any, NamedTuple
 from uuid import NAMESPACE_URL, uuid5
 
@@ -24,16 +25,17 @@ from pyspark.sql.types import StructType
 
 from staffloom.session import side_by_side
 from staffloom.sources import files
-from staffloom.sources.checksums import same_rows
 from staffloom.sources.extracts import extract_path, read_extract
+from staffloom.sources.literals import literal_rows
+from staffloom.sources.markers import Marker, read_marker, write_marker
+from staffloom.sources.origins import KEEP_PUBLISHED_SETTING, Origins
 from staffloom.sources.schemas import COLUMNS, PUBLISHED_TYPES
 from staffloom.sources.scratch import scratch_folder, scratch_scope
 
 RUN_ID_SETTING = "spark.staffloom.runId"
-KEEP_PUBLISHED_SETTING = "spark.staffloom.keepPublished"
+FINISHED_RUNS, EXTRACT_ORIGINS = "finished_runs", "extract_origins"
 
 _LOG = logging.getLogger(__name__)
-_RELEASES = "_releases"
 _ROUTE = "set_aside"
 
 
@@ -54,38 +56,11 @@ class Arranged:
     options: Mapping[str, str] = field(default_factory=dict)
 
 
-@dataclass
-class _Manifest:
-    version: int = 0
-    input_dirs: list[str] = field(default_factory=list)
-    tables: dict[str, dict[str, Any]] = field(default_factory=dict)
-    origins: dict[str, dict[str, list[str]]] = field(default_factory=dict)
-    records: dict[str, Any] = field(default_factory=dict)
-    finished_runs: dict[str, int] = field(default_factory=dict)
-
-
 class _Delivery(NamedTuple):
     paths: list[str]
     rows: DataFrame | None
 
 
-def _manifest_path(root: str, version: int) -> str:
-    return f"{root}/{_RELEASES}/{version:08d}.json"
-
-
-def _newest_version(spark: SparkSession, root: str) -> int:
-    names = files.list_names(spark, f"{root}/{_RELEASES}")
-    return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
-
-
-def _load_manifest(spark: SparkSession, root: str, version: int | None = None) -> _Manifest:
-    if version is None:
-        version = _newest_version(spark, root)
-    if version == 0:
-        return _Manifest()
-    return _Manifest(**json.loads(files.read_text(spark, _manifest_path(root, version))))
-
-
 def _catalog_name(path: str) -> str:
     return f"staffloom_{uuid5(NAMESPACE_URL, path).hex}"
 
@@ -99,36 +74,36 @@ def _in_published_types(table: str, rows: DataFrame) -> DataFrame:
 
 
 class Snapshot:
-    """The tables of a folder as one manifest names them."""
+    """The tables of a folder as one marker names them."""
 
-    def __init__(self, spark: SparkSession, root: str, manifest: _Manifest):
+    def __init__(self, spark: SparkSession, root: str, marker: Marker):
         self.spark = spark
         self.root = root
-        self._manifest = manifest
+        self._marker = marker
 
     @classmethod
     def of(cls, spark: SparkSession, folder: str, version: int | None = None) -> "Snapshot":
         """The newest state of ``folder``, or the state that it had at an earlier ``version``."""
-        return cls(spark, folder, _load_manifest(spark, folder, version))
+        return cls(spark, folder, read_marker(spark, folder, version))
 
     @property
     def version(self) -> int:
         """The number of releases so far."""
-        return self._manifest.version
+        return self._marker.version
 
     @property
     def table_names(self) -> list[str]:
         """The published tables."""
-        return sorted(self._manifest.tables)
+        return sorted(self._marker.tables)
 
     @property
     def records(self) -> Mapping[str, Any]:
         """The small values, such as key counters, that jobs recorded with their tables."""
-        return dict(self._manifest.records)
+        return dict(self._marker.records)
 
     def has(self, table: str) -> bool:
         """Whether ``table`` has been published here."""
-        return table in self._manifest.tables
+        return table in self._marker.tables
 
     def published(self, table: str) -> DataFrame | None:
         """The current rows of ``table``, or None if it has not been published here."""
@@ -138,23 +113,23 @@ class Snapshot:
         """The current rows of ``table``: as published or, if no job has changed it, as last delivered."""
         if not self.has(table):
             return self.last_delivered(table)
-        entry = self._manifest.tables[table]
-        if any(map(_is_foreign, entry["folders"])) and not self._origin_is_intact(table):
-            raise ExtractChanged(f"{table} includes {self._manifest.origins[table]['paths']}, which has been changed")
+        entry = self._marker.tables[table]
+        if any(map(_is_foreign, entry["folders"])) and not self._origins.is_intact(table):
+            raise ExtractChanged(f"{table} includes {self._origins.paths(table)}, which has been changed")
         schema = StructType.fromJson(entry["schema"])
         if entry["buckets"]:
             return self._read_buckets(self._path(*entry["folders"]), schema, *entry["buckets"])
         return self._read_folders(entry["folders"], schema)
 
     def paths(self, table: str) -> list[str]:
-        """The folders or files that ``read`` takes the table from."""
+        """The folders and extracts that ``read`` takes the table from."""
         if not self.has(table):
             return self._last_delivery(table).paths
-        return [self._path(folder) for folder in self._manifest.tables[table]["folders"]]
+        return [self._path(folder) for folder in self._marker.tables[table]["folders"]]
 
     def delivered(self, table: str) -> DataFrame:
         """The rows of ``table`` in the latest input folder, whatever has been published since."""
-        return read_table(self.spark, [*self._manifest.input_dirs, self.root][0], table)
+        return read_table(self.spark, [*self._marker.input_dirs, self.root][0], table)
 
     def last_delivered(self, table: str) -> DataFrame:
         """Like ``delivered``, but from an earlier input folder if the latest doesn't have the table."""
@@ -167,27 +142,29 @@ class Snapshot:
 
         Batch jobs never remove them. The folder's owner may, at a time when no job or reader is at work there.
         """
-        in_use = self._folders_in_use()
-        return [self._path(name) for name in files.list_names(self.spark, self._path("")) if name not in in_use]
+        return sorted(set(map(self._path, files.list_names(self.spark, self._path("")))) - self.folders_in_use())
+
+    def folders_in_use(self) -> set[str]:
+        """The folders below ``tables`` that this state needs."""
+        named = (folder for entry in self._marker.tables.values() for folder in entry["folders"])
+        return {self._path(folder.partition("/")[0]) for folder in named if not _is_foreign(folder)}
 
-    def _folders_in_use(self) -> set[str]:
-        return {folder.partition("/")[0] for entry in self._manifest.tables.values() for folder in entry["folders"]}
+    @cached_property
+    def _origins(self) -> Origins:
+        """A few rows for each table of the database."""
+        return Origins(self.spark, Snapshot.read(self, EXTRACT_ORIGINS).collect() if self.has(EXTRACT_ORIGINS) else ())
 
     def _path(self, folder: str) -> str:
         return folder if _is_foreign(folder) else f"{self.root}/tables/{folder}"
 
     def _last_delivery(self, table: str) -> _Delivery:
-        for folder in [*self._manifest.input_dirs, self.root]:
+        for folder in [*self._marker.input_dirs, self.root]:
             if folder != self.root and (upstream := Snapshot.of(self.spark, folder)).has(table):
                 return _Delivery(upstream.paths(table), upstream.read(table))
             if table in COLUMNS and files.exists(self.spark, path := extract_path(folder, table)):
                 return _Delivery([path], read_extract(self.spark, folder, table))
         return _Delivery([], None)
 
-    def _origin_is_intact(self, table: str) -> bool:
-        origin = self._manifest.origins[table]
-        return files.fingerprint(self.spark, origin["paths"]) == origin["fingerprints"][0]
-
     def _read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*map(self._path, folders))
 
@@ -215,25 +192,18 @@ class _JobState(Snapshot):
         return super().read(table)
 
     def _has_newer_extract(self, table: str) -> bool:
-        """An empty extract is no news, nor is a copy of the first. Either is remembered, to be compared only once."""
-        origin = self._manifest.origins.get(table)
-        if origin is None or (latest := self._last_delivery(table)).rows is None:
+        if not self._origins.knows(table) or (latest := self._last_delivery(table)).rows is None:
             return False
-        if (fingerprint := files.fingerprint(self.spark, latest.paths)) not in origin["fingerprints"]:
-            passed_over = self.spark.conf.get(KEEP_PUBLISHED_SETTING, "false") == "true" or latest.rows.isEmpty()
-            first = partial(self.spark.read.schema(latest.rows.schema).parquet, *origin["paths"])
-            if not (passed_over or (self._origin_is_intact(table) and same_rows(first(), latest.rows))):
-                return True
-            origin["fingerprints"].append(fingerprint)
-        return False
+        return self._origins.is_outdated_by(table, *latest)
 
 
 class Release(_JobState):
-    """The next state of a warehouse while a job builds it. Only this object sees what has been written."""
+    """The next state of a warehouse while a job builds it. Only this object sees what has been ``written``."""
 
-    def __init__(self, spark: SparkSession, root: str, manifest: _Manifest):
-        super().__init__(spark, root, manifest)
-        self.written: list[files.OwnFolder] = []
+    def __init__(self, before: Snapshot):
+        super().__init__(before.spark, before.root, deepcopy(before._marker))
+        self._origins = Origins(before.spark, before._origins.entries)
+        self.written: list[files.Own] = []
 
     def write(
         self,
@@ -257,19 +227,22 @@ class Release(_JobState):
             kept = self.paths(table) if table in append else []
             self._enter(table, [folder], output.rows.schema, kept, output.buckets)
 
-    def rewrite(self, table: str, rows: DataFrame, kept: Sequence[str]) -> None:
-        """Write ``rows`` in place of all of ``table`` but the ``kept`` files or folders, which are not touched."""
-        kept = [files.qualified(self.spark, path) for path in kept]
-        self._enter(table, [self._write_folder(table, Arranged(rows))], rows.schema, kept)
+    def rewrite(self, table: str, *parts: DataFrame, kept: Sequence[str] = ()) -> None:
+        """Write ``parts``, each to its own folder, in place of all of ``table`` but the ``kept`` ones of its paths."""
+        if strangers := set(kept) - set(self.paths(table)):
+            raise ValueError(f"Only whole folders of {table} can be kept, and not {sorted(strangers)}")
+        folders = side_by_side(self.spark, *(partial(self._write_folder, table, Arranged(part)) for part in parts))
+        self._enter(table, folders, parts[0].schema, kept)
 
     def take_newer_extract(self, table: str) -> None:
-        """If ``table`` has been delivered anew since it was published, go on from that extract."""
+        """If ``table`` has been delivered anew since it was published, even without rows, go on from that extract."""
         if self._has_newer_extract(table):
-            del self._manifest.tables[table], self._manifest.origins[table]
+            self.drop(table)
+            self._origins.note(table, self.paths(table))
 
     def drop(self, table: str) -> None:
         """Leave ``table``, if there is one, out of this release."""
-        self._manifest.tables.pop(table, None)
+        self._marker.tables.pop(table, None)
 
     def route(self, rows: DataFrame, reason: str, table: str, quarantine: str, append: bool = False) -> DataFrame:
         """Write ``rows`` in one pass: to ``quarantine`` if the column ``reason`` has text, else to ``table``.
@@ -291,7 +264,7 @@ class Release(_JobState):
 
     def record(self, name: str, value: Any) -> None:
         """Publish a small JSON value, such as a key counter, together with the tables."""
-        self._manifest.records[name] = value
+        self._marker.records[name] = value
 
     def _write_folder(self, table: str, output: Arranged) -> str:
         folder = files.OwnFolder(self.spark, f"{self.root}/tables", table)
@@ -312,10 +285,9 @@ class Release(_JobState):
         kept: Sequence[str],
         buckets: tuple[int, str] | None = None,
     ) -> None:
-        if table in COLUMNS and table not in self._manifest.origins:
-            paths = self._last_delivery(table).paths
-            self._manifest.origins[table] = {"paths": paths, "fingerprints": [files.fingerprint(self.spark, paths)]}
-        self._manifest.tables[table] = {
+        if table in COLUMNS and not self._origins.knows(table):
+            self._origins.note(table, self._last_delivery(table).paths)
+        self._marker.tables[table] = {
             "folders": [path.removeprefix(self._path("")) for path in kept] + folders,
             "schema": schema.toNullable().jsonValue(),
             "buckets": buckets,
@@ -330,12 +302,10 @@ class Warehouse(_JobState):
 
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None):
         root = files.qualified(spark, output_dir or scratch_folder(spark, "output"))
-        super().__init__(spark, root, _load_manifest(spark, root))
+        super().__init__(spark, root, read_marker(spark, root))
         self.input_dir = files.qualified(spark, input_dir)
-        newest_first = [self.input_dir, *_load_manifest(spark, self.input_dir).input_dirs, *self._manifest.input_dirs]
-        self._manifest.input_dirs = list(dict.fromkeys(newest_first))
-        self._own_releases: list[tuple[files.Own, set[str]]] = []
-        self._own_folders: dict[str, files.OwnFolder] = {}
+        newest_first = [self.input_dir, *read_marker(spark, self.input_dir).input_dirs, *self._marker.input_dirs]
+        self._marker.input_dirs = list(dict.fromkeys(newest_first))
 
     def publish(self, build: Callable[..., None], **arguments: Any) -> Snapshot:
         """Call ``build(release, **arguments)`` and, unless it raises an error, publish and return what it made."""
@@ -357,37 +327,28 @@ class Warehouse(_JobState):
         paths = [path for table in follows for path in self._last_delivery(table).paths]
         delivery, run_id = files.fingerprint(self.spark, paths), self.spark.conf.get(RUN_ID_SETTING, None)
         run = json.dumps([job, self.input_dir, delivery, arguments, run_id], sort_keys=True, default=str)
-        if run in self._manifest.finished_runs:
+        runs = self.published(FINISHED_RUNS)
+        if runs is not None and (earlier := runs.where(runs.run == run).first()):
             _LOG.warning("%s has already run on %s; set another %s to repeat it", job, self.input_dir, RUN_ID_SETTING)
-            return Snapshot.of(self.spark, self.root, self._manifest.finished_runs[run])
-        return self._publish(partial(build, **arguments), run)
-
-    def keep_last(self, releases: int) -> None:
-        """Remove the manifests and folders that this very object wrote, unless its last ``releases`` need them."""
-        while len(self._own_releases) > max(releases, 1):
-            manifest, _ = self._own_releases.pop(0)
-            manifest.remove()
-        for name in self._own_folders.keys() - set().union(*(in_use for _, in_use in self._own_releases)):
-            self._own_folders.pop(name).remove()
-
-    def _publish(self, build: Callable[[Release], None], run: str | None = None) -> Snapshot:
-        manifest = deepcopy(self._manifest)
-        release = Release(self.spark, self.root, manifest)
+            return Snapshot.of(self.spark, self.root, earlier.release)
+        entry = literal_rows(self.spark, [(run, self.version + 1)], "run string, release int")
+        return self._publish(partial(build, **arguments), {FINISHED_RUNS: entry if runs is None else runs.union(entry)})
+
+    def _publish(self, build: Callable[[Release], None], ledgers: Mapping[str, DataFrame] | None = None) -> Snapshot:
+        release, ledgers = Release(self), dict(ledgers or {})
         with scratch_scope():
             build(release)
-        if run or manifest != self._manifest:
-            if _newest_version(self.spark, self.root) != manifest.version:
-                raise FileExistsError(f"Another job has published to {self.root} meanwhile")
-            manifest.version += 1
-            if run:
-                manifest.finished_runs[run] = manifest.version
-            content = json.dumps(asdict(manifest), indent=1).encode()
-            marker = files.create_file(self.spark, _manifest_path(self.root, manifest.version), content)
-            self._manifest = manifest
-            self._own_releases.append((marker, self._folders_in_use()))
-            self._own_folders |= {folder.name: folder for folder in release.written}
-            _LOG.info("Published release %d of %s", manifest.version, self.root)
-        return Snapshot(self.spark, self.root, manifest)
+        if release._origins.entries != self._origins.entries:
+            ledgers[EXTRACT_ORIGINS] = release._origins.as_table()
+        release.write({table: rows.coalesce(1) for table, rows in ledgers.items()})
+        if release._marker != self._marker:
+            release._marker.version += 1
+            release.written.append(write_marker(self.spark, self.root, release._marker))
+            self._marker, self._origins = release._marker, release._origins
+            _LOG.info("Published release %d of %s", self.version, self.root)
+        published = Snapshot(self.spark, self.root, self._marker)
+        published._origins = self._origins
+        return published
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:

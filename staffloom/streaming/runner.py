@@ -1,7 +1,6 @@
 """Following a feed of files and publishing after every batch."""
 
 from collections.abc import Callable
-from itertools import accumulate
 from math import ceil
 from uuid import NAMESPACE_URL, uuid5
 
@@ -35,20 +34,25 @@ def follow(
     tell from the published tables, which is why no watermark is needed and no late row is ever dropped. A new
     ``generation`` reads the feed from its start again.
 
-    A table that batches append to is kept to ``MAX_FOLDERS``. Of what the running stream has itself published, only
-    the last ``spark.staffloom.keptReleases`` stay, so a reader must finish within that many batches.
+    A table that batches append to has its small folders merged when there are more than ``MAX_FOLDERS``. Of what the
+    running stream has itself published, only the last ``spark.staffloom.keptReleases`` stay, so a reader must finish
+    within that many batches.
     """
-    kept_releases = int(warehouse.spark.conf.get(KEPT_RELEASES_SETTING, str(DEFAULT_KEPT_RELEASES)))
+    kept_releases = max(int(warehouse.spark.conf.get(KEPT_RELEASES_SETTING, str(DEFAULT_KEPT_RELEASES))), 1)
+    releases: list[Release] = []
 
     def build(release: Release, batch: DataFrame) -> None:
         apply(release, batch)
         for table in release.table_names:
             if len(release.paths(table)) > MAX_FOLDERS and release.paths(table) != warehouse.paths(table):
-                _merge_smallest_folders(release, table)
+                _merge_small_folders(release, table)
+        if release.written:
+            releases.append(release)
 
     def publish(batch: DataFrame, _batch_id: int | None = None) -> None:
         warehouse.publish(build, batch=batch)
-        warehouse.keep_last(kept_releases)
+        if len(releases) > kept_releases:
+            _retire(releases.pop(0), successor=releases[0])
 
     checkpoint = f"{warehouse.root}/_streams/{target}-{generation}-{uuid5(NAMESPACE_URL, warehouse.input_dir).hex}"
     query = (
@@ -66,10 +70,19 @@ def follow(
         publish(literal_rows(warehouse.spark, [], stream.schema))
 
 
-def _merge_smallest_folders(release: Release, table: str) -> None:
-    """Merge the smaller half, and larger folders only once the others outweigh them, so history is rarely copied."""
-    sizes, paths = zip(*sorted((files.total_bytes(release.spark, path), path) for path in release.paths(table)))
-    totals = list(accumulate(sizes))
-    count = next((n for n in range(len(paths) - MAX_FOLDERS // 2, len(paths)) if sizes[n] > totals[n - 1]), len(paths))
-    rows = release.spark.read.schema(release.read(table).schema).parquet(*paths[:count])
-    release.rewrite(table, rows.coalesce(ceil(totals[count - 1] / TARGET_FILE_BYTES)), kept=paths[count:])
+def _merge_small_folders(release: Release, table: str) -> None:
+    sizes = {path: files.total_bytes(release.spark, path) for path in release.paths(table)}
+    if len(small := [path for path in sizes if sizes[path] < TARGET_FILE_BYTES]) > MAX_FOLDERS:
+        rows = release.spark.read.schema(release.read(table).schema).parquet(*small)
+        merged = rows.coalesce(ceil(sum(map(sizes.get, small)) / TARGET_FILE_BYTES))
+        release.rewrite(table, merged, kept=[path for path in sizes if path not in small])
+
+
+def _retire(release: Release, successor: Release) -> None:
+    """Remove what this very stream wrote for ``release``, and hand on to its ``successor`` what that still needs."""
+    needed = successor.folders_in_use()
+    for own in release.written:
+        if own.path in needed:
+            successor.written.append(own)
+        else:
+            own.remove()

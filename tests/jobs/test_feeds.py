@@ -33,6 +33,7 @@ def stop_after_publishing(patch, releases: int) -> None:
         published.append(create_file(*arguments))
         if len(published) == releases:
             raise InterruptedError
+        return published[-1]
 
     patch.setattr(files, "create_file", publish_and_stop)
 
