@@ -29,6 +29,7 @@ from staffloom.sources.warehouse import Release, Snapshot
 
 AUDITED_COLUMNS = ("salary", "status")
 STAMP_COLUMNS = ("change_id", "changed_at", "changed_by")
+LEDGER_COLUMNS = ("request_id", "digest")
 AUDIT_COLUMNS = (
     "audit_id",
     "change_id",
@@ -88,12 +89,17 @@ def delivery_number(release: Release, feed: str, turn: int, news: DataFrame) ->
     return None if release.records.get(counter, 0) > turn and news.isEmpty() else next_number(release, counter)
 
 
-def take_new(release: Release, ledger: str, requests: DataFrame) -> DataFrame:
-    """The requests that the table ``ledger`` doesn't list with the same id and content. From now on it does."""
-    marked = requests.withColumn("digest", F.xxhash64(F.to_json(F.struct(*requests.columns))))
-    if release.has(ledger):
-        marked = stored(not_among(marked, "request_id", release.read(ledger), "digest"))
-    release.write(append={ledger: marked.select("request_id", "digest")})
+def with_digest(requests: DataFrame) -> DataFrame:
+    """Add the ``digest`` of each request's content. With its id, that is how ledgers know a request."""
+    return requests.withColumn("digest", F.xxhash64(F.to_json(F.struct(*requests.columns))))
+
+
+def take_new(release: Release, ledger: str, requests: DataFrame, *other_ledgers: str) -> DataFrame:
+    """The requests that neither the table ``ledger`` nor one of the others lists. From now on the first does."""
+    marked = with_digest(requests)
+    if (listed := rows_of_any(release, (ledger, *other_ledgers), *LEDGER_COLUMNS)) is not None:
+        marked = stored(not_among(marked, "request_id", listed, "digest"))
+    release.write(append={ledger: marked.select(*LEDGER_COLUMNS)})
     return marked.drop("digest")
 
 

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from staffloom.plans.staff_rules import EMPLOYEE_TEXT_WIDTHS, REQUIRED_EMPLOYEE_
 from staffloom.sources.literals import literal_rows
 from staffloom.sources.schemas import COLUMNS
 from staffloom.sources.scratch import stored
-from staffloom.sources.warehouse import Release, Warehouse
+from staffloom.sources.warehouse import Release, Snapshot, Warehouse
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,9 @@ DEFAULT_STATEMENTS = (
     Statement("age NOT BETWEEN 18 AND 65 AND NOT is_manager", delete=True),
 )
 
-_LOG_COLUMNS = "statement_no int, statement string, refused_by string"
+_LOG = "statement_log"
+_LOG_COLUMNS = "release int, call_id string, statement_no int, statement string, refused_by string, left_as string"
+_TABLES_USED = ("employees", "departments", "employee_details", "emp_projects")
 _COLUMN_RULES = (
     *RULES["employees"],
     NotTaken("uq_email", "other_employees", {"email": "email"}),
@@ -67,6 +70,7 @@ def conditional_employee_change(
     statements: Sequence[Statement | Mapping] = DEFAULT_STATEMENTS,
     changed_at: date | None = None,
     changed_by: str | None = None,
+    call_id: str | None = None,
 ) -> DataFrame:
     """Run updates and deletes on employees in order, each on the result of the last and each all or nothing.
 
@@ -74,23 +78,52 @@ def conditional_employee_change(
     update is refused if a value that it writes breaks a rule, and a delete if someone who stays reports to a deleted
     employee. Otherwise it is published with its cascades, audit records and ``dept_summary``. ``statement_log``
     names the rules that refused each. Returns one row per statement and matched employee.
+
+    Statements that are issued again take effect again, unless the call is a rerun. It is one if their last call was
+    stopped, or if it has the same user and finds the tables as that call left them. A ``call_id`` settles the question:
+    the same statements run once under each id.
     """
     statements = [item if isinstance(item, Statement) else Statement(**item) for item in statements]
     if not statements:
         raise ValueError("Give at least one statement")
     warehouse = Warehouse(spark, input_dir, output_dir)
-    run = partial(_run_statement, changed_at=changed_at, changed_by=changed_by)
+    script = _digest(statements)
+    call = f"{script}/{call_id}" if call_id else _call_to_make(warehouse, script, len(statements), changed_by)
+    run = partial(_run_statement, statements=statements, changed_at=changed_at, changed_by=changed_by)
     states = [
-        warehouse.publish_once("conditional_employee_change", run, so_far=statements[:number])
+        warehouse.publish_once("conditional_employee_change", run, call=call, number=number)
         for number in range(1, len(statements) + 1)
     ]
     return union_all(state.read("statement_outcomes") for state in states)
 
 
+def _digest(value: object) -> str:
+    return sha256(repr(value).encode()).hexdigest()[:16]
+
+
+def _situation(state: Snapshot, user: str | None) -> str:
+    """The same for as long as the user is, and none of the tables is published anew."""
+    return _digest([user, *map(state.paths, _TABLES_USED)])
+
+
+def _call_to_make(state: Snapshot, script: str, length: int, user: str | None) -> str:
+    """The id of the last call of ``script`` if this is its rerun, and otherwise a new one."""
+    if state.has(_LOG):
+        last = state.read(_LOG).where(F.col("call_id").startswith(f"{script}#")).orderBy(F.desc("release")).first()
+        if last and (last.statement_no < length or last.left_as == _situation(state, user)):
+            return last.call_id
+    return f"{script}#{state.version + 1}"
+
+
 def _run_statement(
-    release: Release, so_far: Sequence[Statement], changed_at: date | None, changed_by: str | None
+    release: Release,
+    statements: Sequence[Statement],
+    call: str,
+    number: int,
+    changed_at: date | None,
+    changed_by: str | None,
 ) -> None:
-    number, statement = len(so_far), so_far[-1]
+    statement = statements[number - 1]
     start_summary(release)
     log = stored(stamped(_intended_log(release, statement), changed_at, changed_by))
     try:
@@ -98,13 +131,14 @@ def _run_statement(
     except RulesBroken as broken:
         changes, refusal = {}, str(broken)
 
-    entry = literal_rows(release.spark, [(number, repr(statement), refusal)], _LOG_COLUMNS)
     tables = {table: change.after for table, change in changes.items()}
     tables["statement_outcomes"] = _outcomes(log, changes).select(F.lit(number).alias("statement_no"), "*")
     if changes:
-        write_with_audit(release, log, tables, {"statement_log": entry})
+        write_with_audit(release, log, tables)
     else:
-        release.write(tables, {"statement_log": entry})
+        release.write(tables)
+    entry = release.version + 1, call, number, repr(statement), refusal, _situation(release, changed_by)
+    release.write(append={_LOG: literal_rows(release.spark, [entry], _LOG_COLUMNS)})
 
 
 def _named_columns(expressions: Iterable[str]) -> set[str]:

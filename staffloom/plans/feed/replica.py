@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +14,9 @@ from staffloom.plans.bookkeeping import (
     MERGED_VERSIONS,
     TABLE_AUDIT,
     catch_up_summary,
+    delivery_number,
     employee_feed_log,
     key_counter,
-    next_number,
     start_summary,
     summary_of_table,
     write_with_audit,
@@ -27,14 +28,24 @@ from staffloom.sources.warehouse import Release, Warehouse
 _FEED = "employee_changes"
 
 
-def merge_changes(release: Release, log: DataFrame) -> DataFrame:
+def merge_changes(release: Release, log: DataFrame) -> None:
     """Bring ``employees``, its audit trail and a kept summary up to date with any part of the feed's log.
 
-    Doing so again changes nothing: ``employee_versions`` holds the last change applied to each employee, deleted
-    ones included. Returns the log of what really happened to the table.
+    Doing so again writes nothing: ``employee_versions`` holds the last change applied to each employee, deleted
+    ones included.
     """
+    deciding = _deciding_changes(release, log)
+    if not (release.has(MERGED_VERSIONS) and deciding.isEmpty()):
+        _apply_changes(release, deciding)
+
+
+def _deciding_changes(release: Release, log: DataFrame) -> DataFrame:
+    return stored(latest_changes(log.drop("old"), "emp_id", "change_id", release.published(MERGED_VERSIONS)))
+
+
+def _apply_changes(release: Release, deciding: DataFrame) -> DataFrame:
+    """Returns the log of what really happened to the table."""
     employees, versions = release.read("employees"), release.published(MERGED_VERSIONS)
-    deciding = stored(latest_changes(log.drop("old"), "emp_id", "change_id", versions))
     applied, real = deciding.select("emp_id", "change_id"), stored(resolve_upserts(employees, deciding, "emp_id"))
     catch_up_summary(release, applied)
     tables = {
@@ -61,8 +72,12 @@ def employee_changes_merge(
     return warehouse.read("employees")
 
 
-def _merge_batch(release: Release, period: Period) -> DataFrame:
-    return merge_changes(release, employee_feed_log(release.delivered(_FEED).where(in_period("published_at", period))))
+def _published_in(release: Release, period: Period) -> DataFrame:
+    return employee_feed_log(release.delivered(_FEED).where(in_period("published_at", period)))
+
+
+def _merge_batch(release: Release, period: Period) -> None:
+    merge_changes(release, _published_in(release, period))
 
 
 def audited_feed_apply(
@@ -72,19 +87,23 @@ def audited_feed_apply(
 
     A new delivery starts on each of ``cutoffs``, and takes effect in ``employees``, ``employee_audit`` and
     ``dept_summary`` together. Returns ``feed_deliveries``, to which later runs add: per delivery and department
-    with staff before or after it, the audit records of each kind and the summary afterwards.
+    with staff before or after it, the audit records of each kind and the summary afterwards. A later run makes only
+    the deliveries that it has new changes for.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    for period in periods(cutoffs):
-        warehouse.publish_once("audited_feed_apply", _apply_delivery, [_FEED], period=period)
+    for turn, period in enumerate(periods(cutoffs)):
+        warehouse.publish_once("audited_feed_apply", partial(_apply_delivery, turn=turn), [_FEED], period=period)
     return warehouse.read("feed_deliveries")
 
 
-def _apply_delivery(release: Release, period: Period) -> None:
+def _apply_delivery(release: Release, period: Period, turn: int) -> None:
+    deciding = _deciding_changes(release, _published_in(release, period))
+    if not (number := delivery_number(release, _FEED, turn, deciding)):
+        return
     start_summary(release)
     staffed_before = summary_of_table(release).select("dept_id")
     first_record = key_counter(release, TABLE_AUDIT).next
-    log = _merge_batch(release, period)
+    log = _apply_changes(release, deciding)
 
     department = F.when(F.col("op") == DELETE, F.col("old.dept_id")).otherwise(F.col("new.dept_id"))
     records = release.read(TABLE_AUDIT).where(F.col("audit_id") >= first_record).select("emp_id", "action")
@@ -100,8 +119,7 @@ def _apply_delivery(release: Release, period: Period) -> None:
             or_zero(F.max("active_count")).alias("active_count"),
         )
     )
-    number = F.lit(next_number(release, "deliveries/employee_changes")).alias("delivery")
-    release.write(append={"feed_deliveries": report.select(number, "*")})
+    release.write(append={"feed_deliveries": report.select(F.lit(number).alias("delivery"), "*")})
 
 
 def employee_band_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

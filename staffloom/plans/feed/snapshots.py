@@ -1,11 +1,24 @@
 """Deriving the changes of employees from two snapshots, for a source that sends no feed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffloom.operators.changes import diff_snapshots, new_rows, old_rows
 from staffloom.sources.scratch import stored
-from staffloom.sources.warehouse import Release, Warehouse
+from staffloom.sources.warehouse import Release, Warehouse, read_table
+
+
+def employee_snapshot_diff(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, newer_dir: str | None = None
+) -> DataFrame:
+    """Compare the employees with the later snapshot in ``newer_dir``: who was inserted, deleted or updated.
+
+    See ``compare_employee_snapshots`` for the tables that this publishes.
+    """
+    if newer_dir is None:
+        raise ValueError("Name the folder of the later snapshot as newer_dir")
+    newer = read_table(spark, newer_dir, "employees")
+    return compare_employee_snapshots(Warehouse(spark, input_dir, output_dir), newer)
 
 
 def compare_employee_snapshots(warehouse: Warehouse, newer: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +18,15 @@ from staffloom.operators.rules import Check, NotTaken, Rule, Unique, max_lengths
 from staffloom.operators.skew import HotKeys
 from staffloom.operators.validation import scorecard, with_broken_rules
 from staffloom.plans.bookkeeping import (
+    LEDGER_COLUMNS,
+    delivery_number,
     key_counter,
-    next_number,
     record_keys,
     stamped,
     start_summary,
     take_new,
     used_employee_keys,
+    with_digest,
     write_with_audit,
 )
 from staffloom.plans.staff_rules import (
@@ -57,6 +60,9 @@ BATCH_RULES = (
 )
 SALARY_CAP = Check("chk_salary_cap", "salary < 200000")
 
+# The requests that have become employees. Every job that hires adds to it and passes over what it lists.
+HIRED_REQUESTS = "hired_requests"
+
 
 def with_hire_defaults(requests: DataFrame, overrides: Mapping[str, object] | None = None) -> DataFrame:
     """Hire requests with defaults filled and ``hire_date`` as a date; ``bad_date`` flags text that is none.
@@ -75,7 +81,7 @@ def with_hire_defaults(requests: DataFrame, overrides: Mapping[str, object] | No
 def as_sent(requests: DataFrame) -> DataFrame:
     """Take ``with_hire_defaults`` back, so that a quarantine shows exactly what was offered."""
     restored = requests.withColumns({name: F.col("sent")[name] for name in ("status", "hire_date")})
-    return restored.drop("sent", "bad_date", "created_at")
+    return restored.drop("sent", "bad_date", "created_at", "digest")
 
 
 def hire_defaults_fill(
@@ -91,8 +97,8 @@ def hire_batch_load(spark: SparkSession, input_dir: str, output_dir: str | None
 
     Accepted requests get consecutive keys and are appended to ``employees`` and, in their sender's name, to
     ``employee_audit``. Refused batches go, as sent, to ``hire_batches_refused``, and the counter is recorded as
-    ``keys/employees``. Returns ``hire_verdicts``: for each request that no earlier run has judged, its broken
-    rules, whether its batch was accepted, and its new key.
+    ``keys/employees``. Returns ``hire_verdicts``: for each request that no earlier run has judged and no other
+    job has hired, its broken rules, whether its batch was accepted, and its new key.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
     return warehouse.publish_once("hire_batch_load", _load_batches, ["hire_requests"]).read("hire_verdicts")
@@ -100,7 +106,8 @@ def hire_batch_load(spark: SparkSession, input_dir: str, output_dir: str | None
 
 def _load_batches(release: Release) -> None:
     spark, employees = release.spark, release.read("employees")
-    requests = with_hire_defaults(take_new(release, "hire_batches_taken", release.delivered("hire_requests")))
+    offered = take_new(release, "hire_batches_taken", release.delivered("hire_requests"), HIRED_REQUESTS)
+    requests = with_hire_defaults(with_digest(offered))
     checked, counter = side_by_side(
         spark,
         lambda: stored(with_broken_rules(requests, BATCH_RULES, ["request_id"], release.read)),
@@ -121,6 +128,7 @@ def _load_batches(release: Release) -> None:
 
     report = verdicts(hires, True, F.col("emp_id")).union(verdicts(refused, False, F.lit(None)))
     appended = {"employees": change.inserted, "hire_batches_refused": refused}
+    appended[HIRED_REQUESTS] = hires.select(*LEDGER_COLUMNS)
     write_with_audit(release, _in_senders_name(change.log), {"hire_verdicts": report}, appended, keyed_by=drawn)
 
 
@@ -187,22 +195,30 @@ def hire_keyed_insert(
     'invalid', and one whose key was ever given out is a 'clash'. Both go, as sent, to ``keyed_hires_refused``. The
     'supplied' and 'generated' ones are appended to ``employees``, audited, and counted in ``dept_summary``. Returns
     every request so far with its delivery and outcome, and the main columns of its stored employee.
+
+    Requests that another job has hired are left out. A later run makes only the deliveries that it has requests for.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    for period in periods(cutoffs):
-        state = warehouse.publish_once("hire_keyed_insert", _insert_delivery, ["hire_requests"], period=period)
+    for turn, period in enumerate(periods(cutoffs)):
+        insert = partial(_insert_delivery, turn=turn)
+        state = warehouse.publish_once("hire_keyed_insert", insert, ["hire_requests"], period=period)
     outcomes, hired = state.read("keyed_hire_outcomes"), F.col("emp_id").isNotNull()
     stored_rows = state.read("employees").select("emp_id", "email", "salary", "status", "hire_date")
     inserted = outcomes.where(hired).join(stored_rows, "emp_id", "left")
     return outcomes.where(~hired).unionByName(inserted, allowMissingColumns=True)
 
 
-def _insert_delivery(release: Release, period: Period) -> None:
+def _insert_delivery(release: Release, period: Period, turn: int) -> None:
     delivered = release.delivered("hire_requests").where(in_period("submitted_at", period))
     requests, _ = side_by_side(
-        release.spark, lambda: take_new(release, "keyed_hires_taken", delivered), lambda: start_summary(release)
+        release.spark,
+        lambda: take_new(release, "keyed_hires_taken", delivered, HIRED_REQUESTS),
+        lambda: start_summary(release),
     )
-    checked = with_broken_rules(with_hire_defaults(requests), (NOT_NULL, READABLE_DATE), ["request_id"], release.read)
+    if not (number := delivery_number(release, "hire_requests", turn, requests)):
+        return
+    filled = with_hire_defaults(with_digest(requests))
+    checked = with_broken_rules(filled, (NOT_NULL, READABLE_DATE), ["request_id"], release.read)
     checked = checked.withColumn("sent_key", F.col("emp_id")).withColumnRenamed("broken_rules", "faults")
     is_valid = F.col("faults") == ""
     invalid = checked.where(~is_valid).withColumns({"outcome": F.lit("invalid"), "emp_id": F.lit(None)})
@@ -212,11 +228,11 @@ def _insert_delivery(release: Release, period: Period) -> None:
     change = insert_rows(release.read("employees"), settled.where(hired), "submitted_at", "submitted_by")
     reason = F.when(is_valid, F.col("outcome")).otherwise(F.col("faults"))
     refused = as_sent(settled.where(~hired)).withColumn("emp_id", F.col("sent_key"))
-    number = F.lit(next_number(release, "deliveries/hire_requests")).alias("delivery")
     appended = {
         "employees": change.inserted,
         "keyed_hires_refused": refused.select(*requests.columns, reason.alias("reason")),
-        "keyed_hire_outcomes": settled.select("request_id", number, "outcome", "emp_id"),
+        "keyed_hire_outcomes": settled.select("request_id", F.lit(number).alias("delivery"), "outcome", "emp_id"),
+        HIRED_REQUESTS: settled.where(hired).select(*LEDGER_COLUMNS),
     }
     write_with_audit(release, _in_senders_name(change.log), {}, appended)
 

@@ -25,6 +25,9 @@ def order_lines_add_key(spark: SparkSession, input_dir: str, output_dir: str | N
     'orphan', or is in 'conflict' with a different line of the same key. The 'kept' lines are published as
     ``order_items`` once they are confirmed to hold both keys. Returns ``order_line_outcomes``: every different line
     with its number of rows and its outcome.
+
+    A newer export is judged as a whole, since a new line can conflict with a kept one, and replaces both tables. Run on
+    the published table, the job only adds to the quarantine. So each line is there once, however many files arrive.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
     return warehouse.publish_once("order_lines_add_key", _add_keys, ["order_items"]).read("order_line_outcomes")
@@ -32,6 +35,8 @@ def order_lines_add_key(spark: SparkSession, input_dir: str, output_dir: str | N
 
 def _add_keys(release: Release) -> None:
     release.take_newer_extract("order_items")
+    if not release.has("order_items"):
+        release.drop("order_items_quarantined")
     items = release.read("order_items")
     lines = items.groupBy(*items.columns).agg(F.count("*").alias("row_count"))
     checked = with_broken_rules(stored(lines), LINE_RULES, LINE_KEY, release.read)
