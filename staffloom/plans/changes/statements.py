@@ -51,8 +51,8 @@ DEFAULT_STATEMENTS = (
     Statement("age NOT BETWEEN 18 AND 65 AND NOT is_manager", delete=True),
 )
 
-_LOG = "statement_log"
-_LOG_COLUMNS = "release int, call_id string, statement_no int, statement string, refused_by string, left_as string"
+_LOG, _LAST_CALL = "statement_log", "last_statement_call"
+_LOG_COLUMNS = "release int, call_id string, statement_no int, statement string, refused_by string"
 _TABLES_USED = ("employees", "departments", "employee_details", "emp_projects")
 _COLUMN_RULES = (
     *RULES["employees"],
@@ -80,8 +80,8 @@ def conditional_employee_change(
     names the rules that refused each. Returns one row per statement and matched employee.
 
     Statements that are issued again take effect again, unless the call is a rerun. It is one if their last call was
-    stopped, or if it has the same user and finds the tables as that call left them. A ``call_id`` settles the question:
-    the same statements run once under each id.
+    stopped, or if that was the last call of all, by the same user, and the tables are as it left them. A ``call_id``
+    settles the question: the same statements run once under each id.
     """
     statements = [item if isinstance(item, Statement) else Statement(**item) for item in statements]
     if not statements:
@@ -101,16 +101,16 @@ def _digest(value: object) -> str:
     return sha256(repr(value).encode()).hexdigest()[:16]
 
 
-def _situation(state: Snapshot, user: str | None) -> str:
-    """The same for as long as the user is, and none of the tables is published anew."""
-    return _digest([user, *map(state.paths, _TABLES_USED)])
+def _situation(state: Snapshot, call: str, user: str | None) -> str:
+    """The same for as long as the call and the user are, and none of the tables is published anew."""
+    return _digest([call, user, *map(state.paths, _TABLES_USED)])
 
 
 def _call_to_make(state: Snapshot, script: str, length: int, user: str | None) -> str:
     """The id of the last call of ``script`` if this is its rerun, and otherwise a new one."""
     if state.has(_LOG):
         last = state.read(_LOG).where(F.col("call_id").startswith(f"{script}#")).orderBy(F.desc("release")).first()
-        if last and (last.statement_no < length or last.left_as == _situation(state, user)):
+        if last and (last.statement_no < length or state.records[_LAST_CALL] == _situation(state, last.call_id, user)):
             return last.call_id
     return f"{script}#{state.version + 1}"
 
@@ -137,7 +137,8 @@ def _run_statement(
         write_with_audit(release, log, tables)
     else:
         release.write(tables)
-    entry = release.version + 1, call, number, repr(statement), refusal, _situation(release, changed_by)
+    entry = release.version + 1, call, number, repr(statement), refusal
+    release.record(_LAST_CALL, _situation(release, call, changed_by))
     release.write(append={_LOG: literal_rows(release.spark, [entry], _LOG_COLUMNS)})
 
 

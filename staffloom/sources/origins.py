@@ -43,12 +43,12 @@ class Origins:
 
     def paths(self, table: str) -> list[str]:
         """Where that extract lies."""
-        return [path for _, path in self._seen[table] if path]
+        return [path for _, path in self._seen.get(table, []) if path]
 
     def is_intact(self, table: str) -> bool:
         """Whether it still has the files that it had."""
         fingerprint = files.fingerprint(self._spark, self.paths(table))
-        return all(noted == fingerprint for noted, path in self._seen[table] if path)
+        return all(noted == fingerprint for noted, path in self._seen.get(table, []) if path)
 
     def is_outdated_by(self, table: str, paths: Sequence[str], rows: DataFrame) -> bool:
         """Whether the extract at ``paths`` has other ``rows``. A mere copy is remembered, to be compared only once."""

@@ -73,6 +73,11 @@ def test_an_unchanged_table_comes_from_the_last_delivery_that_has_it(spark, smal
         read_table(spark, output_dir, "no_such_table")
 
 
+def test_a_table_of_an_earlier_output_folder_can_be_appended_to_in_another(spark, empty_dir, output_dir):
+    Warehouse(spark, empty_dir, output_dir).publish(write_numbers, count=2)
+    assert Warehouse(spark, output_dir).publish(write_numbers, count=3).read("history").count() == 5
+
+
 def test_buckets_are_known_again_after_the_catalog_has_forgotten_them(spark, empty_dir, output_dir):
     known = {table.name for table in spark.catalog.listTables()}
     bucketed = Arranged(spark.range(50), buckets=(4, "id"))
