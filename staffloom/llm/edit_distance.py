@@ -1,4 +1,7 @@
-"""An exact test of edit similarity that takes about linear time on near copies, however long they are."""
+"""An exact test of edit similarity that is fast on near copies of any length, also if words have moved.
+
+Texts that are far apart, or that have hardly five words in a row in common, take quadratic time.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -65,13 +68,42 @@ def _edits_in_place(pair: Column) -> Column:
 def _edits_around_anchors(pair: Column) -> Column:
     """The cost of deleting and inserting all but the words that begin a run of five in both texts.
 
-    Those words are a common subsequence if the runs come in the same order. If not, nothing is spared.
+    Such words are a common subsequence as far as their runs come in the same order.
     """
 
-    def spared(runs: Column) -> Column:
-        shared = F.array_intersect(runs[0], runs[1])
-        first_words = F.aggregate(shared, F.lit(0), lambda total, run: total + F.instr(run, " "))
-        return F.when(shared == F.array_intersect(runs[1], runs[0]), first_words).otherwise(0)
+    def spared(shared: Column) -> Column:
+        return F.when(shared[0] == shared[1], _first_words_length(shared[0])).otherwise(_best_chain(shared))
+
+    def in_both_orders(runs: Column) -> Column:
+        return F.array(F.array_intersect(runs[0], runs[1]), F.array_intersect(runs[1], runs[0]))
 
     runs = F.transform(pair, lambda text: F.regexp_extract_all(text, F.lit(_FIVE_WORDS), 1))
-    return F.length(pair[0]) + F.length(pair[1]) - 2 * let(runs, spared)
+    return F.length(pair[0]) + F.length(pair[1]) - 2 * let(let(runs, in_both_orders), spared)
+
+
+def _first_words_length(runs: Column) -> Column:
+    return F.aggregate(runs, F.lit(0), lambda total, run: total + F.instr(run, " "))
+
+
+def _best_chain(orders: Column) -> Column:
+    """The most that is spared by stretches of runs which follow one another in both of two ``orders``."""
+    by_run = (F.sort_array(F.transform(orders[side], lambda run, at: F.struct(run, at.alias("at")))) for side in (0, 1))
+    paired = F.zip_with(*by_run, lambda one, other: F.struct(one["at"], other["at"].alias("other")))
+
+    def stretches(places: Column) -> Column:
+        def stretch(start: Column, end: Column) -> Column:
+            runs = F.slice(orders[0], start + 1, F.coalesce(end, F.size(places)) - start)
+            return F.struct(places[start].alias("place"), _first_words_length(runs).alias("spared"))
+
+        def is_start(at: Column) -> Column:
+            return ~places[at].eqNullSafe(F.get(places, at - 1) + 1)
+
+        starts = F.filter(F.sequence(F.lit(0), F.size(places) - 1), is_start)
+        return let(starts, lambda own: F.transform(own, lambda start, number: stretch(start, F.get(own, number + 1))))
+
+    def with_chain_to(chains: Column, last: Column) -> Column:
+        before = F.array_max(F.filter(chains, lambda chain: chain["place"] < last["place"])["spared"])
+        return F.array_append(chains, last.withField("spared", last["spared"] + F.coalesce(before, F.lit(0))))
+
+    none = F.array().cast("array<struct<place: int, spared: int>>")
+    return F.array_max(F.aggregate(let(F.sort_array(paired)["other"], stretches), none, with_chain_to)["spared"])
