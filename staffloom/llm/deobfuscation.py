@@ -3,13 +3,15 @@
 The channel says what each written character may stand for and at what cost, which makes a lattice of readings.
 A character language model, counted on the whole corpus, says how likely each spelling is. Viterbi decoding finds
 the reading with the lowest sum of both costs. All costs are negative natural logarithms of probabilities.
+
+The model remembers only the last few letters. So all paths through a text's lattice meet again after that many plain
+letters, or at the end of a word, and each stretch between such places is decoded by itself with the same result.
 """
 
 import re
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from functools import cached_property
-from itertools import groupby
+from functools import cached_property, lru_cache
 from math import log
 
 import numpy as np
@@ -34,16 +36,27 @@ SPACERS = " .-_*~/"
 
 _SUBSTITUTED, _SPACED, _DOUBLED, _STRETCHED, _SIGN = 1.5, 1.0, 5.0, 0.5, 4.0
 _SMOOTHING = 8.0
+# Costs that differ by less are equal, and the reading that is closer to the written form stays.
+_ROUNDING = 1e-9
 _ALPHABET_SIZE = 64
 _SPARK_SEED = 42
 _WORD_START = " " * (ORDER - 1)
 
 _LETTER = r"[^\W\d_]"
 _HAS_LETTER = re.compile(_LETTER)
-_SPAN = re.compile(r"\S(?: \S){2,}[,.!?]*(?!\S)|[^ \n]+")
-_DISGUISING_SIGNS = re.escape("".join(LEET) + SPACERS.strip())
-_SIGN_IN_WORD = re.compile(rf"[{_DISGUISING_SIGNS}](?:{_LETTER}|(?<={_LETTER}[0-9$@€]))")
-_SPACED_OUT = re.compile(r" \S \S(?<=\S \S \S)(?<!\S\S \S \S)")
+_LEET_SIGNS, _INNER_SPACERS = re.escape("".join(LEET)), re.escape(SPACERS.strip())
+_SINGLE, _GAP = f"(?:{_LETTER}|[{_LEET_SIGNS}])", f"[ {_INNER_SPACERS}]{{0,2}} "
+# Only between three or more single characters may a blank have been put into a word.
+_NEXT_SINGLE = rf"(?:{_GAP}{_SINGLE}(?![^\W_]))"
+_THREE_SINGLES = re.compile(rf"(?<![^\W_])(?<!\w['’]){_SINGLE}{_NEXT_SINGLE}{{2}}")
+_BLANK_BEFORE_TWO_SINGLES = re.compile(rf" (?=\S{_GAP}\S(?![^\W_]))")
+_ANY_SIGN = f"[{_LEET_SIGNS}{_INNER_SPACERS}]"
+_SIGN_WITH_CHOICE = re.compile(f"{_ANY_SIGN}(?:(?<=[{_LEET_SIGNS}])|(?=[{_INNER_SPACERS}]|{_SINGLE}))")
+_CHOICE = rf"{_THREE_SINGLES.pattern}{_NEXT_SINGLE}*|{_SIGN_WITH_CHOICE.pattern}|({_LETTER})\1+"
+_STRETCH = re.compile(f"(?:{_LETTER}{{0,{ORDER - 2}}}?(?:{_CHOICE}))+(?P<after>{_LETTER}{{0,{ORDER - 1}}})")
+_RUN = re.compile(r"((.)\2*)", re.DOTALL)
+_PLAIN_START = re.compile(rf"(?:({_LETTER})(?!\1)(?={_LETTER})){{0,{ORDER - 2}}}")
+_LAST_LETTERS = re.compile(rf"{_LETTER}*\Z")
 # Java tests listed characters first and far faster than a category.
 _PLAIN_WORD = r"[[abcdefghijklmnopqrstuvwxyz]\p{L}]+"
 
@@ -88,7 +101,7 @@ class Deobfuscator:
         self._block_names = block_names
 
     def __reduce__(self) -> tuple:
-        return Deobfuscator, (self._block_names,)
+        return _shared_decoder, (tuple(self._block_names),)
 
     def count(self, key: str) -> int:
         """How often the corpus has an n-gram or a history. It is found by its digest and confirmed by its text."""
@@ -105,26 +118,27 @@ class Deobfuscator:
         return 0
 
     def restore(self, text: bytes) -> str:
-        """Decode every word, or run of spaced-out characters, in which the channel may have been at work."""
-        lowered, pieces, done = text.decode(errors="replace").lower(), [], 0
-        for place in sorted(self._suspect_places(lowered)):
-            if place >= done:
-                start = max(lowered.rfind(" ", done, place), lowered.rfind("\n", done, place), done - 1) + 1
-                span = _SPAN.match(lowered, start)[0]
-                pieces += lowered[done:start], self._restored[span]
-                done = start + len(span)
-        return "".join(pieces) + lowered[done:]
-
-    def best_reading(self, span: str) -> tuple[float, str]:
-        """The cheapest path through the lattice of ``span``, with its cost. A state is the last few letters."""
-        paths = {_WORD_START: (0.0, None)}
+        """Decode every stretch that has more than one reading. Only numbers and signs without a letter stay."""
+        lowered, pieces, copied, decoded = text.decode(errors="replace").lower(), [], 0, 0
+        for place in sorted(_places_with_a_choice(lowered)):
+            if place >= decoded:
+                start = _LAST_LETTERS.search(lowered, place - ORDER + 1, place).start()
+                decoded, end = _STRETCH.match(lowered, place).span("after")
+                if (reading := self._other_readings[lowered[start:end]]) is not None:
+                    pieces += lowered[copied:place], reading[place - start : len(reading) - (end - decoded)]
+                    copied = decoded
+        return "".join(pieces) + lowered[copied:]
+
+    def best_reading(self, span: str, state: str = _WORD_START) -> tuple[float, str]:
+        """The cheapest path through the lattice of ``span``, with its cost. A ``state`` is the last few letters."""
+        paths, transitions = {state: (0.0, None)}, self._transitions
         for readings in (*lattice(span), [(" ", 0.0)]):
             extended = {}
             for history, (cost, trail) in paths.items():
                 for reading, channel_cost in readings:
-                    state, language_cost = self._transitions[history, reading]
+                    state, language_cost = transitions[history, reading]
                     total = cost + channel_cost + language_cost
-                    if state not in extended or total < extended[state][0]:
+                    if state not in extended or total < extended[state][0] - _ROUNDING:
                         extended[state] = total, (trail, reading)
             paths = extended
         cost, (trail, _) = paths[_WORD_START]
@@ -159,26 +173,17 @@ class Deobfuscator:
         return Memo(lambda step: self.language_cost(step[1], step[0]))
 
     @cached_property
-    def _restored(self) -> Memo:
-        return Memo(lambda span: self.best_reading(span)[1] if _HAS_LETTER.search(span) else span)
-
-    @cached_property
-    def _is_odd_repeat(self) -> Memo:
-        """Whether the last of a few characters is a letter for the third time, or unexpectedly for the second."""
-
-        def is_odd(window: str) -> bool:
-            history, letter = self.language_cost(window[:-1])[0], window[-1]
-            return letter.isalpha() and (window.endswith(3 * letter) or self._surprise(history, letter) > _DOUBLED)
+    def _other_readings(self) -> Memo:
+        """The best reading of a stretch, or None if that is the stretch as it was written."""
 
-        return Memo(is_odd)
+        def other_reading(stretch: str) -> str | None:
+            if not _HAS_LETTER.search(stretch):
+                return None
+            plain = _PLAIN_START.match(stretch)[0]
+            reading = plain + self.best_reading(stretch[len(plain) :], plain.rjust(ORDER - 1))[1]
+            return None if reading == stretch else reading
 
-    def _suspect_places(self, text: str) -> Iterator[int]:
-        """Numbers, punctuation and plainly spelled words are taken as written and need no search."""
-        yield from (match.start() for match in _SIGN_IN_WORD.finditer(text))
-        yield from (match.start() - 1 for match in _SPACED_OUT.finditer(text))
-        codes, is_odd = np.frombuffer(text.encode("utf-32-le"), np.uint32), self._is_odd_repeat
-        repeats = np.flatnonzero(codes[:-1] == codes[1:]).tolist()
-        yield from (n for n in repeats if text[n].isalpha() and is_odd[text[max(n + 2 - ORDER, 0) : n + 2]])
+        return Memo(other_reading)
 
     def _surprise(self, history: str, character: str) -> float:
         """Each longer history refines the estimate of the shorter one, as far as its counts bear that out."""
@@ -190,17 +195,36 @@ class Deobfuscator:
         return -log(probability)
 
 
-def lattice(span: str) -> Iterator[list[tuple[str, float]]]:
+@lru_cache(maxsize=1)
+def _shared_decoder(block_names: tuple[str, ...]) -> Deobfuscator:
+    """A worker keeps one decoder with all that it remembers, however often it is sent there."""
+    return Deobfuscator(block_names)
+
+
+def _places_with_a_choice(text: str) -> Iterator[int]:
+    """Where a sign may be a letter or part two, single characters are spaced out, or a letter is repeated."""
+    yield from (match.start() for match in _SIGN_WITH_CHOICE.finditer(text))
+    for blank in _BLANK_BEFORE_TWO_SINGLES.finditer(text):
+        yield from (n for n in range(max(blank.start() - 3, 0), blank.start()) if _THREE_SINGLES.match(text, n))
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    yield from (n for n in np.flatnonzero(codes[:-1] == codes[1:]).tolist() if text[n].isalpha())
+
+
+def lattice(span: str) -> list[Sequence[tuple[str, float]]]:
     """For each run of one character, what may have been meant, with the cost of its being written that way."""
-    runs = [(character, sum(1 for _ in run)) for character, run in groupby(span)]
-    for number, (character, length) in enumerate(runs):
-        if character.isalpha():
-            letters, cost, readings = character, 0.0, [(character * length, 0.0)]
-        else:
-            letters, cost = LEET.get(character, ""), _SUBSTITUTED
-            as_written = 0.0 if character == " " else _SPACED if character in SPACERS else _SIGN
-            readings = [(character * length, as_written)]
-            readings += [(letter * length, cost) for letter in letters if length <= 2]
-        repeated = cost + (_DOUBLED if length == 2 else _STRETCHED)
-        readings += [(letter * meant, repeated) for letter in letters for meant in (1, 2) if meant < length]
-        yield [*readings, ("", _SPACED)] if character in SPACERS and 0 < number < len(runs) - 1 else readings
+    runs = _RUN.findall(span)
+    return [_readings(one, len(run), 0 < number < len(runs) - 1) for number, (run, one) in enumerate(runs)]
+
+
+@lru_cache(maxsize=4096)
+def _readings(character: str, length: int, is_inner: bool) -> Sequence[tuple[str, float]]:
+    if character.isalpha():
+        letters, cost, readings = character, 0.0, [(character * length, 0.0)]
+    else:
+        letters, cost = LEET.get(character, ""), _SUBSTITUTED
+        as_written = 0.0 if character == " " else _SPACED if character in SPACERS else _SIGN
+        readings = [(character * length, as_written)]
+        readings += [(letter * length, cost) for letter in letters if length <= 2]
+    repeated = cost + (_DOUBLED if length == 2 else _STRETCHED)
+    readings += [(letter * meant, repeated) for letter in letters for meant in (1, 2) if meant < length]
+    return [*readings, ("", _SPACED)] if character in SPACERS and is_inner else readings

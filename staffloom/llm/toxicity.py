@@ -20,10 +20,10 @@ from xxhash import xxh64_intdigest
 from staffloom.llm.deobfuscation import Deobfuscator, fit_character_model
 from staffloom.llm.documents import text_bytes
 from staffloom.llm.tasks import Memo, for_each, with_computed
+from staffloom.operators.joins import lookup
 from staffloom.sources.scratch import stored
 
 MAX_TRAINING_ROWS = 200_000
-MAX_TERMS = 100_000
 
 # Before any label is seen, this share of terms is abusive, and such a term is this much likelier in toxic text.
 _ABUSIVE_SHARE, _ABUSIVE_LIFT = 0.002, 20.0
@@ -76,21 +76,22 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS, max_terms: int = MAX_TERMS
+    docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS, copy_similarity: float = 0.8
 ) -> ToxicityModel:
     """Count the language model on all ``docs``, and fit the classifier on those that ``labels`` marks.
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Other values and null ids are skipped, and an id with both
-    labels is toxic. At most ``max_rows`` labelled texts are used, chosen by hash, and near copies among them count
-    about once. The classifier keeps its ``max_terms`` most telling terms. Without toxic examples, nothing is toxic.
+    labels is toxic. At most ``max_rows`` labelled texts are used, chosen by hash, and all their terms count. A text
+    is passed over as a copy if its vocabulary has a Jaccard similarity of ``copy_similarity`` to that of one with the
+    same label and least shingle. Without toxic examples, nothing is toxic.
     """
     context = docs.sparkSession.sparkContext
     deobfuscator = fit_character_model(docs)
-    examples = _training_examples(docs, labels, deobfuscator, max_rows)
+    examples = _training_examples(docs, labels, deobfuscator, max_rows, copy_similarity)
     size = F.size("words")
     toxic, total = examples.agg(F.sum(size * F.col("toxic")), F.sum(size)).first()
     share = ((toxic or 0) + 1) / ((total or 0) + 2)
-    model = ToxicityModel(deobfuscator, _telling_terms(examples, share, max_terms), share)
+    model = ToxicityModel(deobfuscator, _telling_terms(examples, share), share)
 
     shared = context.broadcast(model)
     kernel = for_each(lambda example: shared.value.evidence(example["words"], example["toxic"])[:1])
@@ -116,8 +117,10 @@ def _words(text: str) -> list[str]:
     return plain.encode().translate(_ASCII_LETTERS_ONLY).decode().split()
 
 
-def _training_examples(docs: DataFrame, labels: DataFrame, deobfuscator: Deobfuscator, max_rows: int) -> DataFrame:
-    """``toxic`` and the distinct restored ``words``, once for all texts with the same least five-word shingle."""
+def _training_examples(
+    docs: DataFrame, labels: DataFrame, deobfuscator: Deobfuscator, max_rows: int, copy_similarity: float
+) -> DataFrame:
+    """``toxic`` and the distinct restored ``words`` of the texts to learn from."""
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
     chosen = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_rows)
     decoder = docs.sparkSession.sparkContext.broadcast(deobfuscator)
@@ -129,13 +132,26 @@ def _training_examples(docs: DataFrame, labels: DataFrame, deobfuscator: Deobfus
 
     texts = docs.select("doc_id", "text").join(F.broadcast(stored(chosen)), "doc_id")
     described = with_computed(texts, text_bytes(), "words array<string>, shingle bigint", for_each(describe))
-    examples = stored(described.groupBy("shingle", "toxic").agg(F.min("words").alias("words")))
+    examples = stored(described.select("toxic", "words", "shingle", F.monotonically_increasing_id().alias("row")))
+    originals = examples.join(_copies(examples, copy_similarity), "row", "left_anti")
     # Different texts under one id could still exceed the bound.
-    allowed = examples.select("shingle", "toxic").orderBy(F.xxhash64("shingle", "toxic")).limit(max_rows)
-    return examples.join(F.broadcast(stored(allowed)), ["shingle", "toxic"], "left_semi")
+    allowed = originals.orderBy(F.xxhash64("shingle", "toxic"), "row").limit(max_rows).select("row")
+    return examples.join(F.broadcast(stored(allowed)), "row", "left_semi")
 
 
-def _telling_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> dict[str, tuple[int, int]]:
+def _copies(examples: DataFrame, similarity: float) -> DataFrame:
+    """The ``row`` of each example that is similar to the first of those with its label and least five-word shingle."""
+    group = ["shingle", "toxic"]
+    alike = lookup(examples, stored(examples.groupBy(*group).count().where("count > 1")), group, "left_semi")
+    firsts = stored(alike.groupBy(*group).agg(F.min(F.struct("words", "row")).alias("first")))
+    shared = F.size(F.array_intersect("words", "first.words"))
+    is_similar = shared >= similarity * (F.size("words") + F.size("first.words") - shared)
+    compared = lookup(alike, firsts, group, "inner", origin=examples)
+    return compared.where((F.col("row") != F.col("first.row")) & is_similar).select("row")
+
+
+def _telling_terms(examples: DataFrame, toxic_share: float) -> dict[str, tuple[int, int]]:
+    """The terms that have any weight. They all occur in the toxic ones of the examples, whose number is bounded."""
     counts = [F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")]
     words = examples.select(F.explode("words").alias("word"), "toxic", (1 - F.col("toxic")).alias("clean"))
     stems = (F.when(F.length("word") >= length, F.substring("word", 1, length)) for length in _STEM_LENGTHS)
@@ -150,7 +166,7 @@ def _telling_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> d
         .agg(*counts)
         .where(F.col("term").isNotNull() & (odds > _NEGLIGIBLE_LOG_ODDS))
     )
-    return {term: (toxic, clean) for term, toxic, clean in telling.orderBy(odds.desc(), "term").take(max_terms)}
+    return {term: (toxic, clean) for term, toxic, clean in telling.collect()}
 
 
 def _log_odds(toxic: int | Column, clean: int | Column, toxic_share: float) -> float | Column:

@@ -7,7 +7,7 @@ from zlib import crc32
 import pytest
 
 from staffloom.llm import queries
-from staffloom.llm.deobfuscation import fit_character_model, lattice, with_restored_text
+from staffloom.llm.deobfuscation import LEET, fit_character_model, lattice, with_restored_text
 from staffloom.llm.toxicity import fit_toxicity_model, with_toxicity
 from tests.llm.support import documents, in_id_order, prose, write_corpus
 from tests.support import bag, frame
@@ -28,6 +28,10 @@ DISGUISES = {
     "worthle$$$": "worthless",
     "worthle$$$$$ fool": "worthless fool",
     "stuupid": "stupid",
+    "idio+": "idiot",
+    "l  o  s  e  r": "loser",
+    '"i d i o t"': '"idiot"',
+    "i d i o t;": "idiot;",
 }
 
 
@@ -51,6 +55,29 @@ def test_viterbi_finds_the_cheapest_of_all_readings(model, span):
     assert decoder.best_reading(span) == (pytest.approx(min(costs)[0]), min(costs)[1])
 
 
+def disguised(seed: int) -> str:
+    random = Random(seed)
+    letters = [
+        random.choice([letter] * 4 + [sign for sign in LEET if letter in LEET[sign]])
+        for letter in "".join(random.choices(INSULTS, k=random.randint(1, 3)))
+    ]
+    if gap := random.choice(["", "", "", " ", "  ", ".", "-", ". ", " - "]):
+        return random.choice(["", '"', "("]) + gap.join(letters) + random.choice(';"!.)')
+    return "".join(one * random.choice([1] * 12 + [2, 2, 3, 6]) + random.choice([""] * 30 + ["_"]) for one in letters)
+
+
+def test_decoding_stretch_by_stretch_equals_decoding_the_whole_lattice(model):
+    decoder = model.deobfuscator
+    spans = [span for span in map(disguised, range(3000)) if any(map(str.isalpha, span))]
+    assert decoder.restore("\n".join(spans).encode()).split("\n") == [decoder.best_reading(span)[1] for span in spans]
+
+
+def test_any_jumble_of_signs_can_be_decoded_and_keeps_its_plain_letters(model):
+    for seed in range(5000):
+        jumble = "".join(Random(seed).choices("aab  ..-_*1$!(|'’²é\n€İ/", k=seed % 15))
+        assert model.deobfuscator.restore(f"{jumble}汉{jumble}".encode()).count("汉") == 1
+
+
 def test_unseen_spellings_never_take_the_counts_of_others(spark):
     letters = [chr(code) for code in range(0x4E00, 0x5E00)]
     seen, unseen = letters[:2000], letters[2000:]
@@ -73,11 +100,19 @@ def test_disguised_insults_score_like_plain_ones(spark, model):
 
 def test_the_training_rows_are_bounded(spark):
     labels = frame(spark, "doc_id bigint, toxic int", *LABELS, (None, 1), (1, None), (0, 0))
-    small = fit_toxicity_model(documents(spark, TEXTS), labels, max_rows=120, max_terms=20)
-    assert len(small.terms) == 20
+    small = fit_toxicity_model(documents(spark, TEXTS), labels, max_rows=120)
+    assert all(0 < sum(small.terms[f"{insult} "]) < 25 for insult in INSULTS)
     assert max(map(sum, small.terms.values())) < 25
 
 
+def test_copies_count_once_but_a_shared_line_makes_no_copy(spark):
+    notice = prose(0, 100)
+    texts = [f"{notice} {prose(n, 30)} loser" for n in range(1, 21)] + [f"{prose(99, 60)} idiot"] * 20
+    labels = frame(spark, "doc_id bigint, toxic int", *((n, int(n < 40)) for n in range(1040)))
+    terms = fit_toxicity_model(documents(spark, texts + [prose(n, 90) for n in range(100, 1100)]), labels).terms
+    assert (terms["loser "], terms["idiot "]) == ((20, 0), (1, 0))
+
+
 def test_held_out_labels_have_no_effect(spark, tmp_path):
     flipped = [(n, 1 - toxic if crc32(str(n).encode()) % 5 == 0 else toxic) for n, toxic in LABELS]
     one, other = (
