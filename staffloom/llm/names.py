@@ -3,14 +3,18 @@
 # Common given names that are not also ordinary words, by script and gender.
 GIVEN_NAMES = {
     ("Latin", "female"): (
-        "Alice Amelia Anna Barbara Camille Carmen Charlotte Claire Elena Elizabeth Emily Emma Fatima Hannah Helga "
-        "Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucía Margaret Maria Marie Mary María Monika "
-        "Nancy Olivia Patricia Priya Sabine Sarah Sofia Sophie Susan"
+        "Aisha Alice Amanda Amelia Amy Ana Angela Ann Anna Anne Ashley Barbara Betty Camille Carmen Catherine "
+        "Charlotte Christine Claire Claudia Cynthia Deborah Diana Donna Dorothy Elena Elizabeth Emily Emma Fatima "
+        "Francesca Giulia Hannah Helen Helga Ingrid Isabel Jane Jennifer Jessica Julia Karen Katherine Kimberly Laura "
+        "Linda Lisa Lucía Margaret Maria Marie Mary María Melissa Michelle Monika Nancy Nicole Olivia Patricia Priya "
+        "Rachel Rebecca Sabine Sandra Sarah Sharon Sofia Sophie Stephanie Susan"
     ).split(),
     ("Latin", "male"): (
-        "Ahmed Andrew Anthony Antonio Bob Carlos Charles Christopher Daniel David Diego Edward François George Hans "
-        "Henry Jacques James Javier John Joseph José Juan Jürgen Klaus Louis Luis Matthew Michael Miguel Mohammed "
-        "Paul Peter Pierre Richard Robert Stefan Steven Thomas William"
+        "Ahmed Alexander Ali Andrew Anthony Antonio Benjamin Bob Brian Carlos Charles Christopher Daniel David Diego "
+        "Donald Edward Eric François Gary George Giovanni Hans Henry Jacob Jacques James Jason Javier Jeffrey John "
+        "Jonathan Joseph Joshua José Juan Jürgen Kenneth Kevin Klaus Louis Luis Marco Matthew Michael Miguel Mohammed "
+        "Nicholas Omar Patrick Paul Peter Pierre Rahul Richard Robert Ronald Ryan Samuel Scott Stefan Stephen Steven "
+        "Thomas Timothy William"
     ).split(),
     ("Cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия".split(),
     ("Cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей".split(),
@@ -18,8 +22,21 @@ GIVEN_NAMES = {
     ("Greek", "male"): "Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης".split(),
 }
 
-# Forms of address, after which a capitalised word is a name.
-TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sra Господин Госпожа".split()
+# Forms of address, after which a capitalised word is a name, by the gender that they show.
+TITLES = {
+    "female": "Frau Madame Miss Mme Mrs Ms Señora Sra Госпожа".split(),
+    "male": "Herr Monsieur Mr Señor Господин".split(),
+    None: "Dr Prof".split(),
+}
+
+# Small words that stand inside a name.
+PARTICLES = "al bin da de del della der di dos du ibn la le ten ter van von zu".split()
+
+# Words that are often capitalised next to a name without being part of it.
+NOT_NAMES = "And At Cheers Dear For Hello Hi In Is No Of On Regards Sincerely Sorry Thanks The To Was Yes".split()
+
+# Names that are also ordinary words.
+ORDINARY_WORDS = "April August Bill Hope June March Mark May Rose Will".split()
 
 # Endings that show a name's gender and therefore stay.
 GENDERED_ENDINGS = (

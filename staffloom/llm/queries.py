@@ -159,7 +159,7 @@ def pii_surrogates(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
     replaced = with_surrogates(docs, spark.conf.get(SURROGATE_KEY_SETTING, "trial"))
     total = F.size("replacements").cast("bigint").alias("n_replaced")
-    return replaced.select("doc_id", "text", total, *map(count_of, KINDS))
+    return replaced.select("doc_id", "text", total, *map(count_of, KINDS), "n_reshaped")
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

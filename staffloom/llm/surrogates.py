@@ -8,12 +8,15 @@ does, in every document, while collision checks keep different things apart.
 | Kind | What the surrogate keeps |
 |---|---|
 | ``email`` | Punctuation, script, case and the top-level domain |
-| ``phone`` | Country code and grouping; neither area nor exchange starts with 0 or 1 |
+| ``phone`` | Country code or leading 0, and grouping; neither area nor exchange starts with 0 or 1 |
 | ``iban`` | Country, grouping and the places of letters; the check digits are right |
 | ``card`` | First digit, grouping, and whether the Luhn check holds |
 | ``ssn`` | Grouping; area, group and serial are in the ranges that get issued |
 | ``ipv4``, ``ipv6`` | The width of each part; the address is valid |
-| ``name`` | Script, case and gender: a listed given name becomes another, any other keeps a gendered ending |
+| ``name`` | Script, case, gender, initials and particles |
+
+A listed given name becomes another, one whose gender the corpus shows becomes a double name of listed ones, and any
+other name keeps a gendered ending.
 """
 
 import hmac
@@ -24,7 +27,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffloom.llm.documents import let, unused_name
-from staffloom.llm.names import ALPHABETS, GENDERED_ENDINGS, GIVEN_NAMES, TITLES
+from staffloom.llm.names import ALPHABETS, GENDERED_ENDINGS, GIVEN_NAMES
+from staffloom.llm.people import CANDIDATE, WORD_END, WORD_START, find_people, name_pattern
 from staffloom.operators.joins import cut_down_for, lookup, union_all
 from staffloom.sources.scratch import stored
 
@@ -34,15 +38,22 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}"
 _IBAN_COUNTRIES = "AT|BE|BG|CH|CY|CZ|DE|DK|EE|ES|FI|FR|GB|GR|HR|HU|IE|IS|IT|LI|LT|LU|LV|MT|NL|NO|PL|PT|RO|SE|SI|SK"
 PATTERNS = {
-    "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
+    "email": (
+        r"(?:[\p{LC}\p{N}][\p{LC}\p{N}._%+-]{0,63}+|\p{Lo}(?<!\p{L}.)[\p{Lo}\p{Lm}\p{N}._%+-]{0,63}+)"
+        r"@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}(?:\p{LC}{2,24}|\p{Lo}{2,24})"
+    ),
     "ipv4": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}",
-    "ipv6": rf"(?:{_HEXTET}:){{2}}(?:(?:{_HEXTET}:){{5}}{_HEXTET}|(?:{_HEXTET}:){{0,4}}(?::{_HEXTET}){{1,5}})",
+    "ipv6": (
+        rf"(?={_HEXTET}:)(?=[\p{{XDigit}}:]{{0,38}}\d)(?:(?:{_HEXTET}:){{7}}{_HEXTET}"
+        rf"|(?:\p{{XDigit}}{{4}}|{_HEXTET}:{_HEXTET})(?::{_HEXTET}){{0,5}}::(?:{_HEXTET}(?::{_HEXTET}){{0,5}})?)"
+    ),
     "iban": rf"(?:{_IBAN_COUNTRIES})\d\d(?:[A-Z\d]{{11,30}}|(?: [A-Z\d]{{4}}){{2,7}}(?: ?\d{{1,3}})?(?<=\d))",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "card": r"(?<!\d\.)(?:\d{14,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})",
     "phone": (
         r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
         r"|\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){6,11}"
+        r"|(?:\(0[1-9]\d{1,3}\) ?|0[1-9]\d{1,3}[ /-])\d{3,4}[ -]?\d{3,4}|0[1-9](?:[ .]\d\d){4}"
     ),
 }
 KINDS = (*PATTERNS, "name")
@@ -55,8 +66,8 @@ _GROUPED_DIGITS = ("ssn", "card", "phone")
 # The digits that keep a number valid at these places, whatever stands at the others.
 _SSN_DIGITS = {0: "1234578", 4: "123456789", 8: "123456789"}
 _PHONE_DIGITS = {0: "23456789", 3: "23456789"}
-_BEFORE, _AFTER = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}]|\.\d)"
-_CAPITALISED = r"(?:\p{Lu}')?\p{Lu}\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?(?![\p{L}\p{N}])"
+# The country codes of one and of two digits. All others have three.
+_COUNTRY_CODE = r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}"
 
 # In a character followed by all alphabets, group 1 is its own alphabet, else Latin for a letter, else itself.
 _CLASSES = [r"\p{N}", *(rf"\p{{Is{script}}}" for script in ALPHABETS)]
@@ -66,36 +77,47 @@ _OWN_ALPHABET = "^(?:" + "|".join(f"{own}.*? (?={own})" for own in _CLASSES) + r
 def with_surrogates(docs: DataFrame, key: str, given_names: GivenNames = GIVEN_NAMES) -> DataFrame:
     """Replace the personal data in every whole ``text``, and list each ``kind`` and ``surrogate`` in ``replacements``.
 
-    A name is found after a title, or as one of ``given_names`` before a capitalised word. Its parts are then
-    replaced wherever that document has them, also alone or in capitals. Different entities of a kind never share
-    a surrogate, and none gets a value that the corpus really has, except that given names trade places.
+    Names are found as ``people`` describes, starting from ``given_names``. Different entities of a kind never share a
+    surrogate, and none gets a value that the corpus really has, except that listed given names trade places. Where a
+    format has too few free values for that, a surrogate is longer than its original; ``n_reshaped`` counts those.
 
-    The result depends only on ``key`` and on the set of entities. Every row comes back, also a repeated one or one
-    without an id. A text without personal data, or a null one, is unchanged and has no replacements.
+    The result depends only on ``key`` and on the corpus. Every row comes back, also a repeated one or one without an
+    id. A text without personal data, or a null one, is unchanged and has no replacements.
     """
     name = unused_name(docs)
-    work = F.col(name)
+    work, text = F.col(name), F.col("text")
     # Written once, the rows have lasting numbers, and only those with a mention need to be searched and shuffled.
-    any_mention = _mention_pattern(F.lit(_named_person(given_names)))
-    numbered = stored(docs.withColumn(name, F.when(F.rlike("text", any_mention), F.monotonically_increasing_id())))
+    any_mention = _mention_pattern(F.lit(CANDIDATE))
+    numbered = stored(docs.withColumn(name, F.when(F.rlike(text, any_mention), F.monotonically_increasing_id())))
     affected = numbered.where(work.isNotNull())
-    mentions = stored(_mentions(affected.select(work.alias("row"), "text"), given_names))
-
-    surrogates = assign_surrogates(mentions.select(*_ENTITY).distinct(), key, given_names)
-    replacement = F.struct("place", "kind", _in_layout_of_mention().alias("surrogate"))
-    by_row = lookup(mentions, surrogates, _ENTITY).groupBy("row").agg(F.sort_array(F.collect_list(replacement)))
-    joined = affected.drop("replacements").join(stored(by_row.toDF(name, "replacements")), name, "left")
+    texts = affected.select(work.alias("row"), text)
+    people = find_people(texts, (given for names in given_names.values() for given in names))
+    mentions = stored(_mentions(texts.join(people.by_row, "row", "left")))
+
+    genders = people.genders.withColumn("kind", F.lit("name"))
+    entities = mentions.select(*_ENTITY).distinct().join(genders, _ENTITY, "left")
+    replacements = F.sort_array(F.collect_list(F.struct("place", "kind", _in_layout_of_mention().alias("surrogate"))))
+    found = unused_name(numbered)
+    by_row = stored(
+        lookup(mentions, assign_surrogates(entities, key, given_names), _ENTITY)
+        .groupBy("row")
+        .agg(replacements.alias("replacements"), F.count_if("reshaped").alias("n_reshaped"))
+        .join(people.by_row, "row", "left")
+        .select(F.col("row").alias(name), F.struct("replacements", "n_reshaped", "parts").alias(found))
+    )
 
-    replacements = F.coalesce(F.transform("replacements", lambda item: item.dropFields("place")), F.array())
-    gaps = F.split("text", _document_pattern(given_names))
-    pieces = F.zip_with(gaps, replacements, lambda gap, item: F.concat_ws("", gap, item["surrogate"]))
-    rewritten = joined.withColumns({"text": F.concat_ws("", pieces), "replacements": replacements})
-    nothing = F.array().cast(rewritten.schema["replacements"].dataType)
-    return numbered.where(work.isNull()).withColumn("replacements", nothing).unionByName(rewritten).drop(name)
+    own = F.col(found)
+    listed = F.coalesce(F.transform(own["replacements"], lambda item: item.dropFields("place")), F.array())
+    gaps = F.split(text, _mention_pattern(name_pattern(text, own["parts"])))
+    pieces = F.zip_with(gaps, listed, lambda gap, item: F.concat_ws("", gap, item["surrogate"]))
+    results = {"text": F.concat_ws("", pieces), "replacements": listed, "n_reshaped": F.zeroifnull(own["n_reshaped"])}
+    rewritten = affected.join(by_row, name, "left").withColumns(results).drop(found)
+    nothing = {"replacements": F.array().cast(rewritten.schema["replacements"].dataType), "n_reshaped": F.lit(0)}
+    return numbered.where(work.isNull()).withColumns(nothing).unionByName(rewritten).drop(name)
 
 
 def assign_surrogates(entities: DataFrame, key: str, given_names: GivenNames = GIVEN_NAMES) -> DataFrame:
-    """Add a ``surrogate`` to distinct entities of ``kind`` and ``value``.
+    """Give distinct entities of ``kind``, ``value`` and perhaps ``gender`` a ``surrogate``, which may be ``reshaped``.
 
     An entity draws again if its surrogate is a real value, is already given out, or is also drawn by a smaller
     entity. Each pass handles only the entities that are still waiting.
@@ -106,13 +128,16 @@ def assign_surrogates(entities: DataFrame, key: str, given_names: GivenNames = G
     def is_given_name(column: str) -> Column:
         return (F.col("kind") == "name") & F.col(column).isin(*trades)
 
-    entities, slot = stored(entities), ["kind", "surrogate"]
-    settled = [entities.where(is_given_name("value")).withColumn("surrogate", traded[F.col("value")])]
-    waiting, taken = entities.where(~is_given_name("value")), entities.toDF(*slot)
+    gender = F.col("gender") if "gender" in entities.columns else F.lit(None).cast("string")
+    entities, slot = stored(entities.select(*_ENTITY, gender.alias("gender"))), ["kind", "surrogate"]
+    listed = entities.where(is_given_name("value"))
+    settled = [listed.select(*_ENTITY, traded[F.col("value")].alias("surrogate"), F.lit(False).alias("reshaped"))]
+    waiting, taken = entities.where(~is_given_name("value")), entities.select(*_ENTITY).toDF(*slot)
     for attempt in range(_MAX_ATTEMPTS):
-        offers = stored(waiting.withColumn("surrogate", _drawn(key, attempt)))
+        offers = stored(waiting.withColumn("surrogate", _drawn(key, attempt, given_names)))
         free = offers.where(~is_given_name("surrogate")).join(cut_down_for(offers, taken, slot), slot, "left_anti")
-        settled.append(stored(free.groupBy(*slot).agg(F.min("value").alias("value"))))
+        reshaped = F.lit(attempt >= _ATTEMPTS_PER_FORMAT).alias("reshaped")
+        settled.append(stored(free.groupBy(*slot).agg(F.min("value").alias("value"), reshaped)))
         waiting = stored(waiting.join(settled[-1], _ENTITY, "left_anti"))
         if waiting.isEmpty():
             return union_all(settled)
@@ -120,38 +145,25 @@ def assign_surrogates(entities: DataFrame, key: str, given_names: GivenNames = G
     raise RuntimeError(f"The corpus leaves almost no unused value of the kind {waiting.first()['kind']}")
 
 
-def _named_person(given_names: GivenNames) -> str:
-    """Group 1 is one or two capitalised words that follow a title or begin with a given name."""
-    titles = "|".join(TITLES)
-    given = "|".join(rf"\Q{name}\E" for names in given_names.values() for name in names) or "(?!)"
-    lead = rf"(?:(?:{titles})\.? ){{1,3}}+|(?=(?:{given}) {_CAPITALISED})"
-    return rf"(?=\p{{Lu}})(?:{lead})({_CAPITALISED}(?: {_CAPITALISED})?)"
-
-
 def _mention_pattern(person: Column) -> Column:
-    return F.concat(F.lit(f"{_BEFORE}(?:(?:{'|'.join(PATTERNS.values())}){_AFTER}|"), person, F.lit(")"))
-
-
-def _document_pattern(given_names: GivenNames) -> Column:
-    """The pattern of all mentions in one ``text``, which spells out the names that this text introduces."""
-    people = F.regexp_extract_all("text", F.lit(_BEFORE + _named_person(given_names)), 1)
-    parts = F.array_distinct(F.flatten(F.transform(people, lambda person: F.split(person, " "))))
-    spellings = F.flatten(F.transform(parts, lambda part: F.array(part, F.upper(part))))
-    longest_first = F.concat_ws("|", F.sort_array(spellings, asc=False), F.lit("(?!)"))
-    return _mention_pattern(F.concat(F.lit(r"(?=\p{Lu})(?:"), longest_first, F.lit(r")(?![\p{L}\p{N}])")))
+    return F.concat(F.lit(rf"{WORD_START}(?:(?:{'|'.join(PATTERNS.values())}){WORD_END}(?!\.\d)|"), person, F.lit(")"))
 
 
-def _mentions(texts: DataFrame, given_names: GivenNames) -> DataFrame:
+def _mentions(texts: DataFrame) -> DataFrame:
     """Each ``mention`` with its ``row``, its ``place`` among that row's mentions, and its entity."""
-    mention = F.col("mention")
-    found = F.posexplode(F.regexp_extract_all("text", _document_pattern(given_names), 0))
-    kinds = (F.when(mention.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in PATTERNS.items())
-    digits = F.regexp_replace(mention, r"^\+(?:\d{1,3}(?=\D)|[17]|\d\d)|\D", "")
-    plain = F.replace(F.lower(mention), F.lit(" "))
+    mention, kind = F.col("mention"), F.col("kind")
+    pattern = _mention_pattern(name_pattern(F.col("text"), F.col("parts")))
+    found = F.posexplode(F.regexp_extract_all("text", pattern, 0))
+    kinds = (F.when(mention.rlike(f"^(?:{own})$"), name) for name, own in PATTERNS.items())
+    value = (
+        F.when(kind == "phone", F.regexp_replace(mention, rf"^\+(?:{_COUNTRY_CODE}) ?(?:\(0\))?|^\(?0(?=[1-9])|\D", ""))
+        .when(kind.isin(*_GROUPED_DIGITS), F.regexp_replace(mention, r"\D", ""))
+        .otherwise(F.replace(F.lower(mention), F.lit(" ")))
+    )
     return (
         texts.select("row", found.alias("place", "mention"))
         .withColumn("kind", F.coalesce(*kinds, F.lit("name")))
-        .withColumn("value", F.when(F.col("kind").isin(*_GROUPED_DIGITS), digits).otherwise(plain))
+        .withColumn("value", value)
     )
 
 
@@ -173,7 +185,7 @@ def _keyed_hash(key: str, message: Column) -> Column:
     return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))), 256)
 
 
-def _drawn(key: str, attempt: int) -> Column:
+def _drawn(key: str, attempt: int, given_names: GivenNames) -> Column:
     """The surrogate that an entity is offered at this attempt."""
     kind, value, growth = F.col("kind"), F.col("value"), attempt // _ATTEMPTS_PER_FORMAT
 
@@ -208,10 +220,16 @@ def _drawn(key: str, attempt: int) -> Column:
                 digits = F.overlay(digits, _picked(F.lit(alphabet), seed, F.lit(place)), place + 1)
             return digits
 
+        def double_name(script: str, gender: str) -> Column:
+            names = F.split(F.lit(" ".join(given_names[script, gender]).lower()), " ")
+            picks = (names[F.pmod(F.hash(seed, F.lit(place)), F.size(names))] for place in range(2 + growth))
+            return F.when((F.col("gender") == gender) & value.rlike(rf"^\p{{Is{script}}}"), F.concat_ws("-", *picks))
+
+        gendered = (double_name(*group) for group, names in given_names.items() if len(names) > 1)
         account = F.concat(F.left(value, F.lit(1)), redrawn(F.substring(value, 2, F.length(value) - 2)))
         return (
             F.when(kind == "email", keeping(r"\.[^.]+"))
-            .when(kind == "name", keeping("|".join([*GENDERED_ENDINGS, ""])))
+            .when(kind == "name", F.coalesce(*gendered, keeping("|".join([*GENDERED_ENDINGS, ""]))))
             .when(kind == "ipv4", F.concat_ws(".", F.transform(F.split(value, r"\."), octet)))
             .when(kind == "ipv6", F.concat_ws("", F.transform(_characters(value), hex_digit)))
             .when(kind == "card", let(account, with_check_digit))
@@ -239,12 +257,14 @@ def _in_layout_of_mention() -> Column:
     mention, surrogate = F.col("mention"), F.col("surrogate")
     old_digits = F.regexp_replace(mention, r"\D", "")
     digits = F.concat(F.left(old_digits, F.length(old_digits) - F.length("value")), surrogate)
+    each_capitalised = F.transform(F.split(surrogate, "-"), lambda part: F.initcap(part))
     pairs = _characters(mention), _characters(surrogate)
     cased = F.zip_with(*pairs, lambda old, new: F.when(old != F.lower(old), F.upper(new)).otherwise(new))
     return (
         F.when(F.col("kind").isin(*_GROUPED_DIGITS), _filled_in(mention, r"\d", digits))
         .when(F.col("kind") == "iban", _filled_in(mention, r"\S", F.upper(surrogate)))
         .when((mention == F.upper(mention)) & (mention != F.lower(mention)), F.upper(surrogate))
+        .when((F.col("kind") == "name") & surrogate.contains("-"), F.concat_ws("-", each_capitalised))
         .otherwise(F.concat_ws("", cased))
     )
 

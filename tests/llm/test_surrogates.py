@@ -81,6 +81,42 @@ def test_names_keep_gender_and_script_and_still_refer_to_one_person(spark):
     assert regex.fullmatch(r"\p{Cyrillic}{4}ева \p{Cyrillic}{4}ев \p{Greek}{5}", families)
 
 
+# Each mention stands in braces, behind a letter that is the same for mentions of one entity.
+MARKED_TEXTS = [
+    "Yesterday {a:Kevin} {b:Brown} met {c:Michelle} {d:Okafor} and {e:John} F. {f:Kennedy}.",
+    "{e:JOHN} {g:SMITH} WAS HERE, wrote {g:Smith}\n{g:Smith}, {e:John}",
+    "{h:Mary} {i:Ann} {j:Jones}; Dr. {k:Ludwig} van {l:Beethoven}",
+    "Mrs. {m:Gertrude} {n:Stein}",
+    "Without a title here, {m:Gertrude} {o:Quillby} is known from another text.",
+    "{p:fe80::1ff:fe23:4567:890a} and {q:2001::1}, but not std::add or list[1::2]",
+    "{r:020 7946 0958} is {r:+44 20 7946 0958}. 请致电{s:202-555-0143}或写信给{t:jo@example.com}谢谢",
+    "{u:+353861234567} is {u:+353 86 123 4567}",
+    "Dr. {v:May} said so. May is warm.",
+    "Mr. {w:Long} waited a long time. Long queues are common.",
+    "Thanks, John. However, Mary left for New York",
+]
+MARK = r"\{(\w):(.*?)\}"
+
+
+def test_exactly_the_marked_mentions_are_replaced_and_each_entity_alike(spark):
+    result = with_surrogates(documents(spark, (re.sub(MARK, r"\2", text) for text in MARKED_TEXTS)), "test key")
+    drawn = {}
+    for marked, (text, replacements) in zip(MARKED_TEXTS, in_id_order(result, "text", "replacements"), strict=True):
+        for (entity, old), (_, new) in zip(re.findall(MARK, marked), replacements, strict=True):
+            assert new != old
+            drawn.setdefault(entity, []).append(new)
+        assert text == re.sub(MARK, "{}", marked).format(*(new for _, new in replacements))
+    values = [{re.sub(r"^(0|\+44)| ", "", new).lower() for new in own} for own in drawn.values()]
+    assert sum(map(len, values)) == len(values) == len(set().union(*values))
+    assert set(drawn["m"][0].split("-")) <= set(GIVEN_NAMES["Latin", "female"])
+    assert drawn["u"][0].startswith("+353")
+
+
+def test_one_stray_title_does_not_make_a_common_word_a_given_name(spark):
+    texts = ["Dr. New Quillby", *["New York"] * 200]
+    assert replaced(spark, texts)[1:] == texts[1:]
+
+
 def test_an_address_keeps_its_script(spark):
     texts = [f"{first[0]}{second[-1] * 4}@example.org" for first, second in ALPHABETS.values()]
     for script, old, new in zip(ALPHABETS, texts, replaced(spark, texts), strict=True):
@@ -132,6 +168,7 @@ def test_crowded_formats_stay_distinct_and_avoid_real_values(spark, entities):
     assigned = assign_surrogates(frame(spark, "kind string, value string", *entities), "test key")
     assert sorted(bag(assigned, "kind", "value").elements()) == sorted(entities)
     assert len(bag(assigned, "kind", "surrogate").keys() - set(entities)) == len(entities)
+    assert bag(assigned.where("length(surrogate) <> length(value)"), "reshaped").keys() == {(True,)}
 
 
 def test_the_keyed_hash_is_an_hmac(spark):
@@ -147,3 +184,14 @@ def test_no_personal_data_of_the_sample_survives(spark, sample_dir):
     assert originals
     assert not any(original in corpus for original in originals)
     assert [old != new for old, new in zip(before, after)] == [bool(personal.search(text)) for text in before]
+
+
+def test_the_sample_is_rewritten_as_by_a_plain_search_with_one_surrogate_per_entity(spark, sample_dir):
+    personal = re.compile(r"[\w.]+@[\w.]+\.com|\+1 \(\d+\) 555-\d+|\b\d+\.\d+\.\d+\.\d+\b|\b\d{16}\b")
+    docs = queries.read_corpus_table(spark, sample_dir, "documents").withColumn("original", F.col("text"))
+    pairs = set()
+    for row in with_surrogates(docs, "test key").collect():
+        new = [replacement.surrogate for replacement in row.replacements]
+        pairs |= {(old.lower(), own.lower()) for old, own in zip(personal.findall(row.original), new, strict=True)}
+        assert row.text == personal.sub(lambda _: new.pop(0), row.original)
+    assert len(pairs) == len({old for old, _ in pairs}) == len({own for _, own in pairs}) > 0
