@@ -7,7 +7,7 @@ import pytest
 import zstandard
 
 from staffloom.llm import queries
-from staffloom.llm.compression import Band, with_quality
+from staffloom.llm.compression import BANDS, Band, with_quality
 from tests.llm.support import ODD_TEXTS, documents, in_id_order, prose, write_corpus
 from tests.support import bag, read_records
 
@@ -26,6 +26,16 @@ def plain_counts(text: str) -> tuple:
     return len(words), len("".join(words)), len(re.findall("[#*$%&|<>]", text)), repeated_lines, repeated, failed
 
 
+def plainly_kept(text: str) -> bool:
+    def is_in_band(part: bytes) -> bool:
+        band = max(band for band in BANDS if band.min_bytes <= len(part))
+        return band.lowest <= len(zstandard.compress(part)) / len(part) <= band.highest
+
+    whole = text.encode()
+    chunks = [whole[: start + 2048][-2048:] for start in range(0, len(whole), 2048)]
+    return not plain_counts(text)[-1] and is_in_band(whole) and 10 * sum(map(is_in_band, chunks)) >= 7 * len(chunks)
+
+
 def noise(words: int) -> str:
     """Random Base64 words, made up for the test."""
     return " ".join(base64.b64encode(Random(seed).randbytes(24)).decode() for seed in range(words))
@@ -35,11 +45,13 @@ def noise(words: int) -> str:
 def test_counts_equal_their_plain_definitions(spark, small_dir, tmp_path, corpus):
     half_repeated = f"{prose(1, 25)} {prose(2, 50)} {prose(1, 25)}"
     texts = [*ODD_TEXTS, prose(0, 49), prose(0, 50), half_repeated]
+    texts += [f"{prose(3, 1000)} {noise(words)}" for words in (0, 50, 100, 200, 3000)]
     folder = small_dir if corpus == "sample" else write_corpus(tmp_path, documents=list(enumerate(texts)))
     judged = queries.compression_quality(spark, folder)
     expected = [(row["doc_id"], *plain_counts(row["text"] or "")) for row in read_records(folder, "documents")]
     assert bag(judged, *judged.columns[:7]) == Counter(expected)
-    assert judged.where("kept AND base_failed").isEmpty()
+    verdicts = [(row["doc_id"], plainly_kept(row["text"] or "")) for row in read_records(folder, "documents")]
+    assert bag(judged, "doc_id", "kept") == Counter(verdicts)
 
 
 def test_prose_stays_at_every_length_and_junk_is_rejected(spark):
