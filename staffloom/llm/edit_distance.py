@@ -1,6 +1,6 @@
 """An exact test of edit similarity that is fast on near copies of any length, also if words have moved.
 
-Texts that are far apart, or that have hardly five words in a row in common, take quadratic time.
+Texts that are far apart, close to the limit, or have hardly a word in common take quadratic time.
 """
 
 from pyspark.sql import Column
@@ -11,6 +11,9 @@ from staffloom.operators.joins import any_of
 
 _FIVE_WORDS = r"(?<![^ ])(?=((?:[^ ]++ ){5}))"
 
+# A short word recurs by chance, so it is sought less far ahead than a long one.
+_REACH_PER_BYTE, _MOST_REACH_BYTES, _MOST_GAP_BYTES = 4, 48, 64
+
 
 def allowed_edits(length: Column, min_similarity: float) -> Column:
     """The most edits that leave two texts similar, if the longer has this ``length``."""
@@ -26,7 +29,8 @@ def similar_by_edits(one: Column, other: Column, min_similarity: float) -> Colum
     rest = _trimmed(_trimmed(F.array(one, other), at_start=True), at_start=False)
 
     def within(allowed: Column, pair: Column) -> Column:
-        bounds = F.greatest(F.length(pair[0]), F.length(pair[1])), _edits_in_place(pair), _edits_around_anchors(pair)
+        longer = F.greatest(F.length(pair[0]), F.length(pair[1]))
+        bounds = longer, _edits_in_place(pair), _edits_in_step(pair, allowed), _edits_around_anchors(pair)
         exactly = F.call_function("levenshtein", pair[0], pair[1], allowed) >= 0
         return any_of([*(bound <= allowed for bound in bounds), exactly])
 
@@ -65,6 +69,44 @@ def _edits_in_place(pair: Column) -> Column:
     return F.length(pair[0]) + F.length(pair[1]) - 2 * let(F.transform(pair, lambda text: F.split(text, " ")), spared)
 
 
+def _edits_in_step(pair: Column, allowed: Column) -> Column:
+    """The cost of reading both texts side by side, seeking each word of the first a little way ahead in the second.
+
+    Only the short gaps between the words that are found need a table. Once more than ``allowed`` is spent, the rest is
+    passed over, and the result says no more than that.
+    """
+
+    def progress(read: Column, gap: Column, cost: Column) -> Column:
+        return F.struct(read.alias("read"), gap.alias("gap"), cost.alias("cost"))
+
+    def along(other: Column) -> Column:
+        def step(so_far: Column, word: Column) -> Column:
+            read, gap, cost, size = so_far["read"], so_far["gap"], so_far["cost"], F.octet_length(word)
+            sought, longer_gap = F.concat(F.lit(" "), word, F.lit(" ")), F.concat(gap, F.lit(" "), word)
+            reach = F.octet_length(gap) + F.least(size * _REACH_PER_BYTE, F.lit(_MOST_REACH_BYTES))
+            ahead = F.substring(other, read + 1, reach + size + 2).cast("string")
+
+            def found_after(skipped: Column) -> Column:
+                edits = F.levenshtein(gap, skipped)
+                return progress(read + F.octet_length(skipped) + size + 1, F.lit(""), cost + edits)
+
+            before_word = F.call_function("substring_index", ahead, sought, F.lit(1))
+            return (
+                F.when(cost > allowed, so_far)
+                .when(ahead.contains(sought), let(before_word, found_after))
+                .when(F.octet_length(gap) + size < _MOST_GAP_BYTES, progress(read, longer_gap, cost))
+                .otherwise(progress(read, F.lit(""), cost + F.length(longer_gap)))
+            )
+
+        def with_rest(so_far: Column) -> Column:
+            unread = F.length(F.substring(other, so_far["read"] + 1, F.length(other)).cast("string")) - 1
+            return so_far["cost"] + F.greatest(F.length(so_far["gap"]), unread)
+
+        return F.aggregate(F.split(pair[0], " "), progress(F.lit(0), F.lit(""), F.lit(0)), step, with_rest)
+
+    return let(F.concat(F.lit(" "), pair[1], F.lit(" ")).cast("binary"), along)
+
+
 def _edits_around_anchors(pair: Column) -> Column:
     """The cost of deleting and inserting all but the words that begin a run of five in both texts.
 
