@@ -165,8 +165,20 @@ class Deobfuscator:
         return [(block["digest"].to_numpy().data, block["key"], block["count"].to_numpy().data) for block in blocks]
 
     @cached_property
-    def _counts(self) -> Memo:
-        return Memo(self.count)
+    def _probabilities(self) -> Memo:
+        """How likely the last character of an n-gram is after the others.
+
+        Each longer history refines the estimate of the shorter one, as far as its counts bear that out.
+        """
+        histories = Memo(self.count, 24 << 20)
+
+        def probability(gram: str) -> float:
+            shorter = self._probabilities[gram[1:]] if len(gram) > 1 else 1 / _ALPHABET_SIZE
+            seen = histories[f"{gram[:-1]}?"]
+            followed = self.count(gram) if seen else 0
+            return (followed + _SMOOTHING * shorter) / (seen + _SMOOTHING)
+
+        return Memo(probability)
 
     @cached_property
     def _transitions(self) -> Memo:
@@ -186,13 +198,7 @@ class Deobfuscator:
         return Memo(other_reading)
 
     def _surprise(self, history: str, character: str) -> float:
-        """Each longer history refines the estimate of the shorter one, as far as its counts bear that out."""
-        probability = 1 / _ALPHABET_SIZE
-        for start in range(len(history), -1, -1):
-            seen = self._counts[f"{history[start:]}?"]
-            followed = self._counts[history[start:] + character]
-            probability = (followed + _SMOOTHING * probability) / (seen + _SMOOTHING)
-        return -log(probability)
+        return -log(self._probabilities[history + character])
 
 
 @lru_cache(maxsize=1)

@@ -94,8 +94,10 @@ def fit_toxicity_model(
     model = ToxicityModel(deobfuscator, _telling_terms(examples, share), share)
 
     shared = context.broadcast(model)
-    kernel = for_each(lambda example: shared.value.evidence(example["words"], example["toxic"])[:1])
-    inputs = with_computed(examples, F.struct("words", "toxic"), "features array<double>", kernel)
+    kernel = for_each(lambda example: shared.value.evidence(example["words"].split(), example["toxic"])[:1])
+    # Python takes one string from Arrow far faster than a list of them.
+    joined = F.struct(F.concat_ws(" ", "words").alias("words"), "toxic")
+    inputs = with_computed(examples, joined, "features array<double>", kernel)
     rows = sorted(inputs.select("features", "toxic").collect())
     # One clean empty text is always among the examples, so that the fit is defined without any.
     features, answers = map(np.array, zip((replace(model).evidence([])[0], 0), *rows, strict=True))
