@@ -36,7 +36,7 @@ def plain_result(text: str) -> tuple:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assign, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
     spans = sorted(
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(kinds)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -51,6 +51,13 @@ def test_spans_equal_scanning_every_text_with_every_rule(spark, sample_dir, tmp_
     assert in_id_order(found, *found.columns[1:]) == [plain_result(text or "") for text in texts]
 
 
+def test_an_assignment_is_reported_from_its_name_but_judged_by_its_value(spark, tmp_path):
+    texts = [f'é token = "{"0a" * 16}"', "password=1234567", "password=12345678", FORMATS["bearer"]]
+    found = queries.secret_spans(spark, write_corpus(tmp_path, documents=list(enumerate(texts))))
+    assert in_id_order(found, "spans") == ["assign:2:43,hex:11:43", "", "assign:0:17", "bearer:7:31"]
+    assert in_id_order(found, "base_sha256")[0] == sha256(b"assign:2:43,hex:11:43").hexdigest()
+
+
 def test_each_known_format_is_found(spark):
     found = with_secrets(documents(spark, (f"see: {text}, then" for text in FORMATS.values())))
     assert in_id_order(found, "secrets.kind") == [[kind] for kind in FORMATS]
