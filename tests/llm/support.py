@@ -48,6 +48,16 @@ def edited(text: str, seed: int, edits: int = 1) -> str:
     return " ".join(words)
 
 
+def templated_lines(count: int) -> tuple[list[str], list[str]]:
+    """Dissimilar lines with one opening, and a similar copy of each that is deliberately corrupted for the tests.
+
+    A copy lacks every sixth character after the opening, so it shares hardly a shingle with its line beyond that.
+    """
+    opening, rests = prose(-1, 16), [prose(seed + 2, 16).replace(" ", "") for seed in range(count)]
+    damaged = ["".join(letter for place, letter in enumerate(rest) if place % 6 != 3) for rest in rests]
+    return [f"{opening} {rest}" for rest in rests], [f"{opening} {rest}" for rest in damaged]
+
+
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     """The texts with ids from 0."""
     return frame(spark, "doc_id bigint, text string", *enumerate(texts))
